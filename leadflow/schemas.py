@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 
-def _s(*fields: tuple) -> StructType:
+def schema_of(*fields: tuple) -> StructType:
     return StructType([StructField(name, typ, True) for name, typ in fields])
 
 
@@ -28,7 +28,7 @@ S, L, I, B, TS, D = StringType(), LongType(), IntegerType(), BooleanType(), Time
 
 PHONE_COLUMNS = [c for i in range(1, 8) for c in (f"area{i}", f"phone{i}")]
 
-LEAD_ROWS = _s(
+LEAD_ROWS = schema_of(
     ("file", S),
     ("row_idx", L),
     ("raw_tax_id", S),
@@ -41,7 +41,7 @@ LEAD_ROWS = _s(
     *[(c, S) for c in PHONE_COLUMNS],
 )
 
-IMPORTS = _s(
+IMPORTS = schema_of(
     ("id", L),
     ("filename", S),
     ("target", S),
@@ -52,11 +52,11 @@ IMPORTS = _s(
     ("finished_at", TS),
 )
 
-CUSTOMERS = _s(("id", L), ("tax_id", S), ("name", S), ("birth_date", D), ("created_at", TS), ("updated_at", TS))
+CUSTOMERS = schema_of(("id", L), ("tax_id", S), ("name", S), ("birth_date", D), ("created_at", TS), ("updated_at", TS))
 
-UNITS = _s(("id", L), ("customer_id", L), ("unit_no", S), ("enabled", B), ("created_at", TS))
+UNITS = schema_of(("id", L), ("customer_id", L), ("unit_no", S), ("enabled", B), ("created_at", TS))
 
-TASKS = _s(
+TASKS = schema_of(
     ("id", L),
     ("customer_id", L),
     ("unit_id", L),
@@ -69,9 +69,9 @@ TASKS = _s(
     ("extracted_at", TS),
 )
 
-PHONES = _s(("id", L), ("customer_id", L), ("number", L), ("kind", S), ("created_at", TS))
+PHONES = schema_of(("id", L), ("customer_id", L), ("number", L), ("kind", S), ("created_at", TS))
 
-ADDRESSES = _s(
+ADDRESSES = schema_of(
     ("id", L),
     ("customer_id", L),
     ("unit_id", L),
@@ -82,9 +82,9 @@ ADDRESSES = _s(
     ("created_at", TS),
 )
 
-MANIFEST_RECORD = _s(("task_id", L), ("tax_id", S), ("unit_no", S), ("status", S))
+MANIFEST_RECORD = schema_of(("task_id", L), ("tax_id", S), ("unit_no", S), ("status", S))
 
-MANIFESTS = _s(
+MANIFESTS = schema_of(
     ("batch", S),
     ("generated_at", S),
     ("total", L),
@@ -92,7 +92,7 @@ MANIFESTS = _s(
     ("records", ArrayType(MANIFEST_RECORD, True)),
 )
 
-ANSWERS = _s(
+ANSWERS = schema_of(
     ("file", S),
     ("row_idx", L),
     ("tax_id", S),
@@ -102,14 +102,14 @@ ANSWERS = _s(
     ("error", S),
 )
 
-SCREEN_CAPTURES = _s(("batch", S), ("tax_id", S), ("unit_no", S), ("cell3", S), ("cell4", S))
+SCREEN_CAPTURES = schema_of(("batch", S), ("tax_id", S), ("unit_no", S), ("cell3", S), ("cell4", S))
 
-CUSTOMER_ORIGIN = _s(("customer_id", L), ("supplier", S))
+CUSTOMER_ORIGIN = schema_of(("customer_id", L), ("supplier", S))
 
-RESPONSES = _s(("id", I), ("message", S), ("status", S))
+RESPONSES = schema_of(("id", I), ("message", S), ("status", S))
 
 # Ledger rows written by the staging job (the imported-file ledger plus counts).
-LEDGER = _s(
+LEDGER = schema_of(
     ("id", L),
     ("filename", S),
     ("target", S),
@@ -124,7 +124,7 @@ LEDGER = _s(
     ("rows_loaded", L),
 )
 
-DAILY_AGG = _s(
+DAILY_AGG = schema_of(
     ("day", D),
     ("status", S),
     ("message", S),
@@ -132,7 +132,7 @@ DAILY_AGG = _s(
     ("n", L),
 )
 
-FILE_AGG = _s(
+FILE_AGG = schema_of(
     ("import_id", L),
     ("file", S),
     ("load_date", D),
@@ -144,7 +144,7 @@ FILE_AGG = _s(
     ("inactive", L),
 )
 
-COVERAGE_AGG = _s(
+COVERAGE_AGG = schema_of(
     ("import_id", L),
     ("file", S),
     ("load_date", D),
