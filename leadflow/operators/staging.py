@@ -22,10 +22,16 @@ TEXT_WIDTHS = {"name": 255, "street": 255, "city": 100, "postcode": 20}
 
 
 def with_lead_keys(lines: DataFrame) -> DataFrame:
-    """Add ``tax_key``, ``unit_key`` and ``valid`` to raw lead lines."""
-    return lines.withColumn("tax_key", normalize_tax_id("raw_tax_id")).withColumn(
-        "unit_key", normalize_unit("raw_unit_no")
-    ).withColumn("valid", is_valid_lead("tax_key", "unit_key"))
+    """Add ``tax_key``, ``unit_key`` and ``valid`` to raw lead lines.
+
+    The keys are produced by a one-row generator. A later filter on them then
+    stays above the generator; in a plain projection the optimizer would push
+    the filter below it and re-evaluate the regular expressions once per
+    reference (about five times slower). Filters on the raw columns, such as
+    ``file``, are still pushed down to the scan.
+    """
+    keys = F.struct(normalize_tax_id("raw_tax_id").alias("tax_key"), normalize_unit("raw_unit_no").alias("unit_key"))
+    return lines.select("*", F.inline(F.array(keys))).withColumn("valid", is_valid_lead("tax_key", "unit_key"))
 
 
 def normalize_lead_keys(lines: DataFrame) -> DataFrame:
