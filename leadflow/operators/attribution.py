@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.operators.reports import finished
-from leadflow.operators.staging import with_lead_keys
+from leadflow.operators.staging import keyed
 
 DEFAULT_SUPPLIER = "fornecedor2"  # label of lookups whose customer has no supplier
 HISTORICAL = "historical"  # never extracted: imported by hand
@@ -20,7 +20,7 @@ OPERATIONAL = "operational"  # extracted, but no staged file is known for the cu
 
 def latest_file_per_customer(lines: DataFrame) -> DataFrame:
     """File and row of each tax id's last valid line in staging order (file, row_idx)."""
-    k = with_lead_keys(lines).where("valid")
+    k = keyed(lines).where("valid")
     last = k.groupBy("tax_key").agg(F.max(F.struct("file", "row_idx")).alias("_last"))
     return last.select(F.col("tax_key").alias("tax_id"), F.col("_last.file").alias("file"), F.col("_last.row_idx").alias("row_idx"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.phones import keep_phone, phone_kind, phone_slots
-from leadflow.operators.staging import cleaned_payload_columns, with_lead_keys
+from leadflow.operators.staging import cleaned_payload_columns, keyed, with_lead_keys
 from leadflow.schemas import PHONE_COLUMNS
 
 OPEN_STATUSES = ("pending", "processing")
@@ -20,7 +20,7 @@ PENDING_RESPONSE = 4
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
-    return with_lead_keys(lines).where("valid")
+    return keyed(lines).where("valid")
 
 
 def kept_lines(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.numbers import allocate, coerce_count, percent_2dp, percent_label
 from leadflow.functions.text import strip
-from leadflow.operators.staging import with_lead_keys
+from leadflow.operators.staging import keyed
 
 OPEN_STATUSES = ("pending", "processing")
 TOTAL_LABEL = "Total"
@@ -93,7 +93,7 @@ def _pairs_per_file(lines: DataFrame) -> DataFrame:
     Invalid lines keep their file (with null keys) so files without a valid
     line still produce a row of zeros.
     """
-    k = with_lead_keys(lines).select(
+    k = keyed(lines).select(
         "file",
         F.when(F.col("valid"), F.col("tax_key")).alias("tk"),
         F.when(F.col("valid"), F.col("unit_key")).alias("uk"),
@@ -114,7 +114,7 @@ def file_distincts(lines: DataFrame) -> DataFrame:
 
 def approx_file_distincts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct tax ids and pairs per file (one pass, no shuffle of keys)."""
-    k = with_lead_keys(lines)
+    k = keyed(lines)
     tk = F.when(F.col("valid"), F.col("tax_key"))
     pair = F.when(F.col("valid"), F.concat_ws("|", "tax_key", "unit_key"))
     return k.groupBy("file").agg(

@@ -34,6 +34,16 @@ def with_lead_keys(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.inline(F.array(keys))).withColumn("valid", is_valid_lead("tax_key", "unit_key"))
 
 
+def keyed(lines: DataFrame) -> DataFrame:
+    """Lines with keys: staged rows already carry them (``status`` holds validity)."""
+    cols = set(lines.columns)
+    if {"tax_key", "unit_key", "valid"} <= cols:
+        return lines
+    if {"tax_key", "unit_key", "status"} <= cols:
+        return lines.withColumn("valid", F.col("status") == "valid")
+    return with_lead_keys(lines)
+
+
 def normalize_lead_keys(lines: DataFrame) -> DataFrame:
     k = with_lead_keys(lines)
     return k.select("file", "row_idx", "tax_key", "unit_key")
@@ -144,7 +154,7 @@ def staged_rows(lines: DataFrame, imports: DataFrame) -> DataFrame:
 
 def import_ledger(lines: DataFrame) -> DataFrame:
     """Total, valid and invalid lines per file."""
-    k = with_lead_keys(lines)
+    k = keyed(lines)
     return k.groupBy("file").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if("valid").alias("rows_valid"),

@@ -1,0 +1,109 @@
+"""Repeated claim, lookup and apply cycles, end to end.
+
+The lookup robot's data effect is replaced by the captured portal cells: each
+claimed pair that has a capture gets the classified answer of its most recent
+capture, written as the robot's ``CPF;UC;PN;ATIVO;ERRO`` result file and read
+back through the same reader the apply job uses. Every captured answer is
+used once. Cycles stop when no pending candidate has an unused answer left.
+
+The loop runs on the driver, one Spark job per step; between cycles the state
+lives in the table store (a committed version), so lineage never grows.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+from leadflow.operators import queue as queue_ops
+from leadflow.operators.results import classify_screen_cells
+from leadflow.plans import jobs
+from leadflow.plans.common import AS_OF, CYCLE_CLAIM_SIZE
+from leadflow.session import work_dir
+from leadflow.sources import files
+from leadflow.sources.store import Store
+
+CYCLE_INTERVAL = timedelta(seconds=60)  # pause between cycles of the automatic loop
+
+CYCLE_SCHEMA = StructType(
+    [
+        StructField("cycle", IntegerType()),
+        StructField("batch", StringType()),
+        StructField("started_at", TimestampNTZType()),
+        StructField("claimed", LongType()),
+        StructField("answered", LongType()),
+        StructField("applied", LongType()),
+        StructField("ignored", LongType()),
+        StructField("unmatched", LongType()),
+        StructField("expired", LongType()),
+    ]
+)
+
+
+def portal_answers(captures: DataFrame) -> DataFrame:
+    """One classified answer per exact (tax_id, unit_no): that of its latest captured batch."""
+    cls = classify_screen_cells(captures).where(F.col("tax_id").isNotNull() & F.col("unit_no").isNotNull())
+    latest = cls.groupBy("tax_id", "unit_no").agg(F.max(F.struct("batch", "partner_no", "flag", "error")).alias("_a"))
+    return latest.select("tax_id", "unit_no", *[F.col(f"_a.{c}").alias(c) for c in ("partner_no", "flag", "error")])
+
+
+def run_cycles(
+    spark: SparkSession,
+    store: Store,
+    answers: DataFrame,
+    now: datetime,
+    out_dir: str,
+    claim_size: int = CYCLE_CLAIM_SIZE,
+    interval: timedelta = CYCLE_INTERVAL,
+    max_cycles: int | None = None,
+) -> list[dict]:
+    """Run cycles until the answers are exhausted; one statistics dict per cycle."""
+    out_dir = out_dir.rstrip("/")
+    used_dir = f"{out_dir}/used"
+    spark.createDataFrame([], "tax_id string, unit_no string").write.mode("errorifexists").parquet(f"{used_dir}/cycle=-1")
+    stats: list[dict] = []
+    k = 0
+    while max_cycles is None or k < max_cycles:
+        used = spark.read.schema("tax_id string, unit_no string").parquet(used_dir)
+        unused = answers.join(used, ["tax_id", "unit_no"], "left_anti")
+        snap = store.snapshot()
+        cand = queue_ops.candidates(jobs.tasks_of(snap), snap.read("customers"), snap.read("units"))
+        if cand.join(unused, ["tax_id", "unit_no"], "left_semi").limit(1).count() == 0:
+            break
+        at = now + interval * k
+        claim = jobs.claim_batch(spark, store, claim_size, at, out_dir, seq=k % 100)
+        batch = claim.stats["batch"]
+        hits = claim.frames["claimed"].join(unused, ["tax_id", "unit_no"]).select(
+            F.col("claim_pos").cast("bigint").alias("row_idx"), "tax_id", "unit_no", "partner_no", "flag", "error"
+        )
+        files.write_results(hits, f"{out_dir}/results/{batch}.csv")
+        lines = files.read_result_files(spark, f"{out_dir}/results").where(F.col("file") == f"results/{batch}.csv")
+        applied = jobs.apply_results(spark, store, lines, at)
+        hits.select("tax_id", "unit_no").write.mode("errorifexists").parquet(f"{used_dir}/cycle={k}")
+        stats.append(
+            {
+                "cycle": k,
+                "batch": batch,
+                "started_at": at,
+                "claimed": claim.stats["claimed"],
+                "answered": lines.count(),
+                "applied": applied.stats["applied"],
+                "ignored": applied.stats["ignored"],
+                "unmatched": applied.stats["unmatched"],
+                "expired": applied.stats["expired"],
+            }
+        )
+        k += 1
+    return stats
+
+
+def verification_cycle(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    """Run cycles over a store seeded from the tables under ``root``; one row per cycle."""
+    base = work_dir(spark, "verification-cycle")
+    store = jobs.init_store(spark, root, f"{base}/store")
+    answers = portal_answers(store.read("screen_captures"))
+    stats = run_cycles(spark, store, answers, now, f"{base}/batches")
+    return spark.createDataFrame(stats, CYCLE_SCHEMA)

@@ -170,3 +170,39 @@ TABLES: dict[str, StructType] = {
     "file_agg": FILE_AGG,
     "coverage_agg": COVERAGE_AGG,
 }
+
+# Staged lead lines as written by the staging job: keys, validation and the
+# cleaned payload, with the raw phone cells kept for the load.
+STAGED_ROWS = schema_of(
+    ("import_id", L),
+    ("file", S),
+    ("row_idx", L),
+    ("raw_tax_id", S),
+    ("tax_key", S),
+    ("unit_key", S),
+    ("status", S),
+    ("reason", S),
+    ("name", S),
+    ("street", S),
+    ("city", S),
+    ("state", S),
+    ("postcode", S),
+    *[(c, S) for c in PHONE_COLUMNS],
+)
+
+# One row per loaded import: when its valid staged lines were loaded.
+LOAD_MARKS = schema_of(("import_id", L), ("processed_at", TS), ("rows_loaded", L))
+
+ARCHIVED_ANSWERS = schema_of(*[(f.name, f.dataType) for f in ANSWERS.fields], ("batch", S), ("stamp", S))
+ARCHIVED_MANIFESTS = schema_of(*[(f.name, f.dataType) for f in MANIFESTS.fields], ("stamp", S))
+
+STORE_TABLES: dict[str, StructType] = {
+    **{k: v for k, v in TABLES.items() if k not in ("tasks", "imports", "lead_rows")},
+    "imports": LEDGER,
+    "tasks_open": TASKS,
+    "tasks_done": TASKS,
+    "staged_rows": STAGED_ROWS,
+    "load_marks": LOAD_MARKS,
+    "archived_answers": ARCHIVED_ANSWERS,
+    "archived_manifests": ARCHIVED_MANIFESTS,
+}
