@@ -30,7 +30,7 @@ from leadflow.operators import staging as staging_ops
 from leadflow.operators.catalog import delete_customers
 from leadflow.operators.ordinal import with_ordinal
 from leadflow.operators.quality import repair_states
-from leadflow.schemas import STORE_TABLES, TASKS
+from leadflow.schemas import STORE_PARTITIONS, STORE_TABLES, TASKS
 from leadflow.session import ts
 from leadflow.sources import files
 from leadflow.sources.store import Snapshot, Store
@@ -41,7 +41,7 @@ SEEDED_TABLES = ("customers", "units", "phones", "addresses", "responses", "mani
 
 
 def open_store(spark: SparkSession, root: str) -> Store:
-    return Store(spark, root, STORE_TABLES)
+    return Store(spark, root, STORE_TABLES, STORE_PARTITIONS)
 
 
 def is_open(status_col="status"):
@@ -91,6 +91,16 @@ def init_store(spark: SparkSession, snapshot_root: str, store_root: str) -> Stor
     return store
 
 
+def create_store(spark: SparkSession, store_root: str, responses: DataFrame) -> Store:
+    """Create an empty store holding only the answer catalogue."""
+    store = open_store(spark, store_root)
+    tx = store.transaction()
+    for name, schema in STORE_TABLES.items():
+        tx.replace(name, responses if name == "responses" else spark.createDataFrame([], schema))
+    tx.commit()
+    return store
+
+
 @dataclass
 class JobResult:
     stats: dict
@@ -135,7 +145,7 @@ def stage(
     ids = _with_ids(take, ["file"], _max_id(imports), "import_id")
     staged = _staged_payload(lines).join(ids.select("file", "import_id"), "file")
     tx = store.transaction()
-    written = staged if dry_run else tx.append("staged_rows", staged, partition_by=["import_id"])
+    written = staged if dry_run else tx.append("staged_rows", staged)
     counts = written.groupBy("import_id", "file").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("status") == "valid").alias("rows_valid"),

@@ -206,3 +206,6 @@ STORE_TABLES: dict[str, StructType] = {
     "archived_answers": ARCHIVED_ANSWERS,
     "archived_manifests": ARCHIVED_MANIFESTS,
 }
+
+# Tables the store writes partitioned, with their partition columns.
+STORE_PARTITIONS: dict[str, list[str]] = {"staged_rows": ["import_id"]}

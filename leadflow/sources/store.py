@@ -33,10 +33,17 @@ _COMMITS = "_commits"
 
 
 class Store:
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: dict[str, StructType],
+        partitions: dict[str, list[str]] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
+        self.partitions = dict(partitions or {})
 
     def latest(self) -> int | None:
         names = [n for n in fs.list_names(self.spark, f"{self.root}/{_COMMITS}") if n.endswith(".json")]
@@ -83,11 +90,11 @@ class Transaction:
         self.store, self.base = store, base
         self.tables = {k: list(v) for k, v in base._tables.items()}
 
-    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None) -> str:
+    def _write(self, name: str, df: DataFrame) -> str:
         path = f"{self.store.root}/{name}/data-{uuid.uuid4().hex}"
         writer = df.select(*self.store.schemas[name].names).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        if self.store.partitions.get(name):
+            writer = writer.partitionBy(*self.store.partitions[name])
         writer.parquet(path)
         return path
 
@@ -95,19 +102,19 @@ class Transaction:
         """Read back a folder this transaction wrote (to reuse it without recomputing)."""
         return self.store.spark.read.schema(self.store.schemas[name]).parquet(path)
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        path = self._write(name, df, partition_by)
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        path = self._write(name, df)
         self.tables.setdefault(name, []).append({"path": path, "key": None})
         return self.written(path, name)
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        path = self._write(name, df, partition_by)
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        path = self._write(name, df)
         self.tables[name] = [{"path": path, "key": None}]
         return self.written(path, name)
 
     def replace_part(self, name: str, key: str, df: DataFrame) -> DataFrame:
         """Replace the folder that holds one key (e.g. one archive stamp) of a table."""
-        path = self._write(name, df, None)
+        path = self._write(name, df)
         kept = [e for e in self.tables.get(name, []) if e.get("key") != key]
         self.tables[name] = kept + [{"path": path, "key": key}]
         return self.written(path, name)
