@@ -32,7 +32,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    """Stream every Parquet file that appears anywhere under ``path``."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
