@@ -19,15 +19,30 @@ TAX_ID_WIDTH = 11
 UNIT_NO_WIDTH = 10
 
 
+def lead_digits(c: Column | str) -> Column:
+    """The digits a lead key is built from: those of the text before the first '.'."""
+    return digits(head(col_of(c)))
+
+
+def tax_id_from_digits(raw: Column | str, d: Column | str) -> Column:
+    """Tax key from the raw cell and its ``lead_digits``."""
+    d = col_of(d)
+    return F.when(col_of(raw).isNotNull() & (F.length(d) <= TAX_ID_WIDTH), F.lpad(d, TAX_ID_WIDTH, "0"))
+
+
+def unit_from_digits(d: Column | str) -> Column:
+    """Installation key from ``lead_digits`` of the raw cell."""
+    d = col_of(d)
+    return F.when(F.length(d) > 0, zfill(d, UNIT_NO_WIDTH))
+
+
 def normalize_tax_id(c: Column | str) -> Column:
     """Lead tax key: digits before the first '.', padded to 11.
 
     Null when the cell is null or holds more than 11 digits (company ids);
     text without digits becomes ``00000000000``.
     """
-    raw = col_of(c)
-    d = digits(head(raw))
-    return F.when(raw.isNotNull() & (F.length(d) <= TAX_ID_WIDTH), F.lpad(d, TAX_ID_WIDTH, "0"))
+    return tax_id_from_digits(c, lead_digits(c))
 
 
 def normalize_unit(c: Column | str) -> Column:
@@ -36,8 +51,7 @@ def normalize_unit(c: Column | str) -> Column:
     Null when no digit remains; longer numbers are kept whole so that the
     validation step can reject them instead of silently truncating.
     """
-    d = digits(head(col_of(c)))
-    return F.when(F.length(d) > 0, zfill(d, UNIT_NO_WIDTH))
+    return unit_from_digits(lead_digits(c))
 
 
 def match_key(c: Column | str, width: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.phones import keep_phone, phone_kind, phone_slots
-from leadflow.operators.staging import cleaned_payload_columns, keyed, with_lead_keys
+from leadflow.operators.staging import cleaned_columns, keyed, with_lead_keys
 from leadflow.schemas import PHONE_COLUMNS
 
 OPEN_STATUSES = ("pending", "processing")
@@ -23,14 +23,20 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return keyed(lines).where("valid")
 
 
-def kept_lines(lines: DataFrame) -> DataFrame:
+PAYLOAD_COLUMNS = ["name", "city", "state", "street", "postcode", *PHONE_COLUMNS]
+NAME_COLUMNS = ["name"]
+ADDRESS_COLUMNS = ["street", "city", "state", "postcode"]
+
+
+def kept_lines(lines: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """First valid line (lowest ``row_idx``) of each pair within each file.
 
-    The min of a struct led by ``row_idx`` carries the whole payload of that
-    line through a partial aggregation, so no join back to the lines is needed.
+    The min of a struct led by ``row_idx`` carries the payload of that line
+    through a partial aggregation, so no join back to the lines is needed. Only
+    the ``payload`` columns a caller needs travel in the struct.
     """
-    payload = ["row_idx", "name", "city", "state", "street", "postcode", *PHONE_COLUMNS]
-    present = [c for c in payload if c in lines.columns]
+    wanted = PAYLOAD_COLUMNS if payload is None else payload
+    present = ["row_idx", *[c for c in wanted if c in lines.columns]]
     firsts = valid_lines(lines).groupBy("file", "tax_key", "unit_key").agg(F.min(F.struct(*present)).alias("_first"))
     return firsts.select("file", "tax_key", "unit_key", *[F.col(f"_first.{c}").alias(c) for c in present])
 
@@ -54,7 +60,7 @@ def new_customers(kept: DataFrame, customers: DataFrame) -> DataFrame:
     from its kept line with the highest row index; a null name there stays null.
     Existing customers are never updated.
     """
-    cleaned = kept.select("file", "tax_key", "row_idx", cleaned_payload_columns()[0])
+    cleaned = kept.select("file", "tax_key", "row_idx", *cleaned_columns(NAME_COLUMNS))
     per_file = cleaned.groupBy("tax_key", "file").agg(F.max(F.struct("row_idx", "name")).alias("_last"))
     per_tax = per_file.groupBy("tax_key").agg(F.min(F.struct("file", F.col("_last.name").alias("name"))).alias("_first"))
     return per_tax.select(F.col("tax_key").alias("tax_id"), F.col("_first.name").alias("name")).join(
@@ -94,26 +100,38 @@ def enqueue(pairs: DataFrame, customers: DataFrame, units: DataFrame, tasks: Dat
     )
 
 
-def kept_phones(kept: DataFrame) -> DataFrame:
-    """Distinct (tax_id, number) with kind from the phone slots of kept lines."""
+def kept_phone_numbers(kept: DataFrame) -> DataFrame:
+    """Distinct (tax_id, number) from the phone slots of kept lines."""
     slots = kept.select("tax_key", F.inline(phone_slots(set(kept.columns))))
-    phones = slots.where(keep_phone(F.col("text"))).select(
-        F.col("tax_key").alias("tax_id"), F.col("text").cast("bigint").alias("number"), phone_kind(F.col("text")).alias("kind")
+    numbers = slots.where(keep_phone(F.col("text"))).select(
+        F.col("tax_key").alias("tax_id"), F.col("text").cast("bigint").alias("number")
     )
-    # kind depends only on the number's digits, so any row of a group gives it
-    return phones.groupBy("tax_id", "number").agg(F.min("kind").alias("kind"))
+    return numbers.distinct()
+
+
+def with_phone_kind(df: DataFrame) -> DataFrame:
+    """Kind from the stored number: leading zeros only pad on the left, so the
+    9th digit from the right of the number equals that of the text it came from
+    (or the text had fewer than 9 digits, or a padding zero there)."""
+    return df.withColumn("kind", phone_kind(F.col("number").cast("string")))
+
+
+def kept_phones(kept: DataFrame) -> DataFrame:
+    """Distinct (tax_id, number) with kind from the phone slots of kept lines."""
+    return with_phone_kind(kept_phone_numbers(kept))
 
 
 def new_phones(kept: DataFrame, customers: DataFrame, phones: DataFrame) -> DataFrame:
     stored = phones.select("customer_id", "number").join(
         customers.select(F.col("id").alias("customer_id"), "tax_id"), "customer_id"
     )
-    return kept_phones(kept).join(stored.select("tax_id", "number"), ["tax_id", "number"], "left_anti")
+    fresh = kept_phone_numbers(kept).join(stored.select("tax_id", "number"), ["tax_id", "number"], "left_anti")
+    return with_phone_kind(fresh)
 
 
 def kept_addresses(kept: DataFrame) -> DataFrame:
     """First address line per (pair, postcode or '') by file name, then row index."""
-    cleaned = kept.select("file", "row_idx", "tax_key", "unit_key", *cleaned_payload_columns()).where(
+    cleaned = kept.select("file", "row_idx", "tax_key", "unit_key", *cleaned_columns(ADDRESS_COLUMNS)).where(
         F.col("street").isNotNull()
     )
     first = cleaned.groupBy(
@@ -175,14 +193,13 @@ def load_counts(
     addresses: DataFrame,
 ) -> dict[str, DataFrame]:
     """The five delta frames of one load, keyed by entity name."""
-    kept = kept_lines(lines)
-    pairs = kept.select(F.col("tax_key").alias("tax_id"), F.col("unit_key").alias("unit_no")).distinct()
+    pairs = incoming_pairs(valid_lines(lines))
     return {
-        "customers": new_customers(kept, customers),
+        "customers": new_customers(kept_lines(lines, NAME_COLUMNS), customers),
         "units": new_units(pairs, customers, units),
         "tasks": enqueue(pairs, customers, units, tasks),
-        "phones": new_phones(kept, customers, phones),
-        "addresses": new_addresses(kept, customers, units, addresses),
+        "phones": new_phones(kept_lines(lines, PHONE_COLUMNS), customers, phones),
+        "addresses": new_addresses(kept_lines(lines, ADDRESS_COLUMNS), customers, units, addresses),
     }
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.keys import is_valid_lead, normalize_tax_id, normalize_unit, rejection_reason
+from leadflow.functions.keys import is_valid_lead, lead_digits, rejection_reason, tax_id_from_digits, unit_from_digits
 from leadflow.functions.phones import keep_phone, phone_kind, phone_slots
 from leadflow.functions.text import clean_text, normalize_state
 from leadflow.operators.ordinal import with_ordinal
@@ -24,14 +24,16 @@ TEXT_WIDTHS = {"name": 255, "street": 255, "city": 100, "postcode": 20}
 def with_lead_keys(lines: DataFrame) -> DataFrame:
     """Add ``tax_key``, ``unit_key`` and ``valid`` to raw lead lines.
 
-    The keys are produced by a one-row generator. A later filter on them then
-    stays above the generator; in a plain projection the optimizer would push
-    the filter below it and re-evaluate the regular expressions once per
-    reference (about five times slower). Filters on the raw columns, such as
-    ``file``, are still pushed down to the scan.
+    The digit strings behind the keys come out of a one-row generator, so each
+    regular expression runs once per line: a filter on the keys stays above the
+    generator, whereas in a plain projection the optimizer would push it below
+    and re-evaluate the expressions once per reference (about five times
+    slower). Filters on the raw columns, such as ``file``, still reach the scan.
     """
-    keys = F.struct(normalize_tax_id("raw_tax_id").alias("tax_key"), normalize_unit("raw_unit_no").alias("unit_key"))
-    return lines.select("*", F.inline(F.array(keys))).withColumn("valid", is_valid_lead("tax_key", "unit_key"))
+    d = F.struct(lead_digits("raw_tax_id").alias("_td"), lead_digits("raw_unit_no").alias("_ud"))
+    k = lines.select("*", F.inline(F.array(d)))
+    k = k.withColumn("tax_key", tax_id_from_digits("raw_tax_id", "_td")).withColumn("unit_key", unit_from_digits("_ud"))
+    return k.drop("_td", "_ud").withColumn("valid", is_valid_lead("tax_key", "unit_key"))
 
 
 def keyed(lines: DataFrame) -> DataFrame:
@@ -71,14 +73,16 @@ def rejected_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_columns(names: list[str]) -> list:
+    """Cleaned name and address cells, in the stored form, for the given columns."""
+    out = []
+    for n in names:
+        out.append((normalize_state(n) if n == "state" else clean_text(n, TEXT_WIDTHS[n])).alias(n))
+    return out
+
+
 def cleaned_payload_columns() -> list:
-    return [
-        clean_text("name", TEXT_WIDTHS["name"]).alias("name"),
-        clean_text("street", TEXT_WIDTHS["street"]).alias("street"),
-        clean_text("city", TEXT_WIDTHS["city"]).alias("city"),
-        normalize_state("state").alias("state"),
-        clean_text("postcode", TEXT_WIDTHS["postcode"]).alias("postcode"),
-    ]
+    return cleaned_columns(["name", "street", "city", "state", "postcode"])
 
 
 def clean_payload(lines: DataFrame) -> DataFrame:

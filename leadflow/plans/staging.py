@@ -64,7 +64,7 @@ def dedupe_lead_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def new_customers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return load.new_customers(load.kept_lines(t.lead_rows), t.customers)
+    return load.new_customers(load.kept_lines(t.lead_rows, load.NAME_COLUMNS), t.customers)
 
 
 def new_units(spark: SparkSession, root: str) -> DataFrame:
@@ -79,12 +79,12 @@ def enqueue_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 def new_phones(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return load.new_phones(load.kept_lines(t.lead_rows), t.customers, t.phones)
+    return load.new_phones(load.kept_lines(t.lead_rows, load.PHONE_COLUMNS), t.customers, t.phones)
 
 
 def new_addresses(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return load.new_addresses(load.kept_lines(t.lead_rows), t.customers, t.units, t.addresses)
+    return load.new_addresses(load.kept_lines(t.lead_rows, load.ADDRESS_COLUMNS), t.customers, t.units, t.addresses)
 
 
 def load_staged_leads(spark: SparkSession, root: str) -> DataFrame:
