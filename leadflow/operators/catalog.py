@@ -79,30 +79,38 @@ def cascade_counts(
     addresses: DataFrame,
     tax_id: str = PLACEHOLDER_TAX_ID,
 ) -> DataFrame:
-    """Rows deleted and references nulled per table when deleting customers with ``tax_id``."""
+    """Rows deleted and references nulled per table when deleting customers with ``tax_id``.
+
+    Each count is one semi- or anti-join against the (small) set of deleted
+    customer or unit ids; no table is counted twice.
+    """
     doomed = customers.where(F.col("tax_id") == tax_id)
-    after = delete_customers(doomed, units, tasks, phones, addresses)
+    gone = doomed.select(F.col("id").alias("customer_id")).distinct()
+    gone_units = units.join(gone, "customer_id", "left_semi").select(F.col("id").alias("unit_id")).distinct()
 
-    def deleted(before: DataFrame, remaining: DataFrame, name: str, nulled: DataFrame | None) -> DataFrame:
-        b = before.agg(F.count(F.lit(1)).alias("_b"))
-        r = remaining.agg(F.count(F.lit(1)).alias("_r"))
+    def owned(df: DataFrame) -> DataFrame:
+        return df.join(gone, "customer_id", "left_semi")
+
+    def orphaned(df: DataFrame) -> DataFrame:
+        # survivors (null customer ids included) that point at a deleted unit
+        return df.join(gone, "customer_id", "left_anti").join(gone_units, "unit_id", "left_semi")
+
+    def row(name: str, deleted: DataFrame, nulled: DataFrame | None) -> DataFrame:
+        d = deleted.agg(F.count(F.lit(1)).cast("bigint").alias("deleted"))
         n = (
-            nulled.agg(F.count_if("_nulled").alias("nulled"))
+            nulled.agg(F.count(F.lit(1)).cast("bigint").alias("nulled"))
             if nulled is not None
-            else b.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("nulled"))
-        )
-        # three single-row aggregates
-        return b.crossJoin(r).crossJoin(n).select(
-            F.lit(name).alias("table_name"), (F.col("_b") - F.col("_r")).cast("bigint").alias("deleted"), F.col("nulled").cast("bigint")
+            else d.select(F.lit(0).cast("bigint").alias("nulled"))
         )
+        # two single-row aggregates
+        return d.crossJoin(n).select(F.lit(name).alias("table_name"), "deleted", "nulled")
 
-    customers_left = customers.join(doomed.select("id"), "id", "left_anti")
     parts = [
-        deleted(customers, customers_left, "customers", None),
-        deleted(units, after["units"], "units", None),
-        deleted(tasks, after["tasks"], "tasks", after["tasks"]),
-        deleted(phones, after["phones"], "phones", None),
-        deleted(addresses, after["addresses"], "addresses", after["addresses"]),
+        row("customers", doomed, None),
+        row("units", owned(units), None),
+        row("tasks", owned(tasks), orphaned(tasks)),
+        row("phones", owned(phones), None),
+        row("addresses", owned(addresses), orphaned(addresses)),
     ]
     out = parts[0]
     for p in parts[1:]:

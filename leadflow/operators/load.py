@@ -185,21 +185,25 @@ def pending_imports(imports: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def load_counts(
-    lines: DataFrame,
+    kept: DataFrame,
     customers: DataFrame,
     units: DataFrame,
     tasks: DataFrame,
     phones: DataFrame,
     addresses: DataFrame,
 ) -> dict[str, DataFrame]:
-    """The five delta frames of one load, keyed by entity name."""
-    pairs = incoming_pairs(valid_lines(lines))
+    """The five delta frames of one load, keyed by entity name.
+
+    ``kept`` is the output of ``kept_lines`` (first line per pair and file);
+    materialise it once when all five frames are computed.
+    """
+    pairs = incoming_pairs(kept)
     return {
-        "customers": new_customers(kept_lines(lines, NAME_COLUMNS), customers),
+        "customers": new_customers(kept, customers),
         "units": new_units(pairs, customers, units),
         "tasks": enqueue(pairs, customers, units, tasks),
-        "phones": new_phones(kept_lines(lines, PHONE_COLUMNS), customers, phones),
-        "addresses": new_addresses(kept_lines(lines, ADDRESS_COLUMNS), customers, units, addresses),
+        "phones": new_phones(kept, customers, phones),
+        "addresses": new_addresses(kept, customers, units, addresses),
     }
 
 

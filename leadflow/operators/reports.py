@@ -129,7 +129,8 @@ def _completed_imports(imports: DataFrame) -> DataFrame:
     )
 
 
-def _import_stats(imports: DataFrame, lines: DataFrame) -> DataFrame:
+def import_stats(imports: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per completed import: valid lines, distinct tax ids and distinct pairs (0 without lines)."""
     stats = _pairs_per_file(lines)
     return _completed_imports(imports).join(stats, "file", "left").select(
         "import_id",
@@ -151,17 +152,25 @@ def task_totals(tasks: DataFrame) -> DataFrame:
     )
 
 
-def global_totals(imports: DataFrame, lines: DataFrame, tasks: DataFrame) -> DataFrame:
-    """total_pairs over completed imports (a pair in two imports counts twice) and task counts."""
-    pairs = _import_stats(imports, lines).agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("total_pairs"))
+def totals_from_stats(stats: DataFrame, tasks: DataFrame) -> DataFrame:
+    pairs = stats.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("total_pairs"))
     # both sides are single-row aggregates, so this cross join is 1 x 1
     return pairs.crossJoin(task_totals(tasks)).select("total_pairs", "finished", "active", "inactive")
 
 
-def file_agg(imports: DataFrame, lines: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per completed import: lines, distinct tax ids and pairs, and pro-rata lookups."""
-    stats = _import_stats(imports, lines)
-    totals = global_totals(imports, lines, tasks)
+def global_totals(imports: DataFrame, lines: DataFrame, tasks: DataFrame) -> DataFrame:
+    """total_pairs over completed imports (a pair in two imports counts twice) and task counts."""
+    return totals_from_stats(import_stats(imports, lines), tasks)
+
+
+def file_agg(imports: DataFrame, lines: DataFrame, tasks: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """Per completed import: lines, distinct tax ids and pairs, and pro-rata lookups.
+
+    ``stats`` (from ``import_stats``) feeds both the rows and the global total;
+    pass it materialised to scan the lines once.
+    """
+    stats = import_stats(imports, lines) if stats is None else stats
+    totals = totals_from_stats(stats, tasks)
     # totals is one row; the cross join broadcasts it
     both = stats.crossJoin(F.broadcast(totals))
     return both.select(
@@ -177,10 +186,10 @@ def file_agg(imports: DataFrame, lines: DataFrame, tasks: DataFrame) -> DataFram
     )
 
 
-def coverage_agg(imports: DataFrame, lines: DataFrame, tasks: DataFrame) -> DataFrame:
+def coverage_agg(imports: DataFrame, lines: DataFrame, tasks: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Per completed import: pairs, allocated processed count and coverage percentage."""
-    stats = _import_stats(imports, lines)
-    totals = global_totals(imports, lines, tasks)
+    stats = import_stats(imports, lines) if stats is None else stats
+    totals = totals_from_stats(stats, tasks)
     both = stats.crossJoin(F.broadcast(totals))
     return both.select(
         "import_id",

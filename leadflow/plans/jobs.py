@@ -31,7 +31,7 @@ from leadflow.operators.catalog import delete_customers
 from leadflow.operators.ordinal import with_ordinal
 from leadflow.operators.quality import repair_states
 from leadflow.schemas import STORE_PARTITIONS, STORE_TABLES, TASKS
-from leadflow.session import ts
+from leadflow.session import checkpointed, ts
 from leadflow.sources import files
 from leadflow.sources.store import Snapshot, Store
 from leadflow.sources.tables import read_table, table_path
@@ -200,7 +200,8 @@ def load(
         todo = imports.where(F.col("id") == import_id).select(F.col("id").alias("import_id"))
     todo = todo.join(marks.select("import_id"), "import_id", "left_anti")
     rows = live_staged(snap).join(todo, "import_id", "left_semi")
-    kept = load_ops.kept_lines(rows)
+    # the kept lines feed five inserts and the per-import marks: compute them once
+    kept = checkpointed(load_ops.kept_lines(rows))
     customers, units, tasks = snap.read("customers"), snap.read("units"), tasks_of(snap)
     phones, addresses = snap.read("phones"), snap.read("addresses")
     tx = store.transaction()
@@ -413,10 +414,11 @@ def refresh_reports(
     tasks = tasks_of(snap)
     staged = live_staged(snap)
     ledger = snap.read("imports")
+    stats = checkpointed(report_ops.import_stats(ledger, staged))
     built = {
         "daily_agg": report_ops.daily_agg(tasks, snap.read("responses")),
-        "file_agg": report_ops.file_agg(ledger, staged, tasks),
-        "coverage_agg": report_ops.coverage_agg(ledger, staged, tasks),
+        "file_agg": report_ops.file_agg(ledger, staged, tasks, stats),
+        "coverage_agg": report_ops.coverage_agg(ledger, staged, tasks, stats),
     }
     if dry_run:
         return JobResult({k: v.count() for k, v in built.items()}, built)

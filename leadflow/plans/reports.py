@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import attribution, catalog, quality, reports
+from leadflow.session import checkpointed
 from leadflow.sources.tables import Tables
 
 # Period selection offered by the report's filter in the shipped example.
@@ -57,12 +58,14 @@ def global_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def file_agg(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return reports.file_agg(t.imports, t.lead_rows, t.tasks)
+    stats = checkpointed(reports.import_stats(t.imports, t.lead_rows))
+    return reports.file_agg(t.imports, t.lead_rows, t.tasks, stats)
 
 
 def coverage_agg(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return reports.coverage_agg(t.imports, t.lead_rows, t.tasks)
+    stats = checkpointed(reports.import_stats(t.imports, t.lead_rows))
+    return reports.coverage_agg(t.imports, t.lead_rows, t.tasks, stats)
 
 
 def file_report(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +90,7 @@ def top_origins(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def check_summary(spark: SparkSession, root: str) -> DataFrame:
-    daily = daily_agg(spark, root)
+    daily = checkpointed(daily_agg(spark, root))
     return quality.check_summary(daily, reports.message_distribution(daily), reports.daily_summary(daily))
 
 
@@ -122,10 +125,11 @@ def delete_customers_cascade(spark: SparkSession, root: str) -> DataFrame:
 def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the three rebuilt report tables (dry run: nothing is written)."""
     t = Tables(spark, root)
+    stats = checkpointed(reports.import_stats(t.imports, t.lead_rows))
     built = {
         "daily_agg": reports.daily_agg(t.tasks, t.responses),
-        "file_agg": reports.file_agg(t.imports, t.lead_rows, t.tasks),
-        "coverage_agg": reports.coverage_agg(t.imports, t.lead_rows, t.tasks),
+        "file_agg": reports.file_agg(t.imports, t.lead_rows, t.tasks, stats),
+        "coverage_agg": reports.coverage_agg(t.imports, t.lead_rows, t.tasks, stats),
     }
     return report_counts(built)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import load, staging
 from leadflow.plans.common import AS_OF
-from leadflow.session import ts
+from leadflow.session import checkpointed, ts
 from leadflow.sources.tables import Tables
 
 
@@ -89,7 +89,8 @@ def new_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def load_staged_leads(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    deltas = load.load_counts(t.lead_rows, t.customers, t.units, t.tasks, t.phones, t.addresses)
+    kept = checkpointed(load.kept_lines(t.lead_rows))
+    deltas = load.load_counts(kept, t.customers, t.units, t.tasks, t.phones, t.addresses)
     return load.count_deltas(deltas)
 
 

@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOCAL_CONF = {
@@ -57,6 +57,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan and column
+    pruning would otherwise keep Spark from reusing it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ts(value: datetime | str) -> Column:
     """A TIMESTAMP_NTZ literal (wall-clock time, no zone)."""
     text = value.strftime("%Y-%m-%d %H:%M:%S") if isinstance(value, datetime) else value
