@@ -49,6 +49,14 @@ def stage_stream(spark: SparkSession, lines: DataFrame, imports: DataFrame, out:
     staged_dir, ledger_dir = f"{out}/staged", f"{out}/ledger"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # the micro-batch feeds the file check and the staged rows; read it once
+        batch = batch.persist()
+        try:
+            stage_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def stage_batch(batch: DataFrame, batch_id: int) -> None:
         seen = earlier_output(spark, ledger_dir, STREAM_LEDGER_SCHEMA, batch_id).select("filename", "status")
         ledger = imports.select("filename", "status").unionByName(seen)
         files = staging.distinct_files(batch)

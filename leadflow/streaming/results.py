@@ -41,6 +41,14 @@ def apply_stream(
     expired_dir, archive_dir = f"{out}/expired", f"{out}/archive"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # the micro-batch feeds the correlation and the archive; read it once
+        batch = batch.persist()
+        try:
+            apply_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         answered_before = earlier_output(spark, appended_dir, APPENDED_SCHEMA, batch_id).select(
             F.col("task_id").alias("id")
         )
