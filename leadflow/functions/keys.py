@@ -36,13 +36,20 @@ def unit_from_digits(d: Column | str) -> Column:
     return F.when(F.length(d) > 0, zfill(d, UNIT_NO_WIDTH))
 
 
-def normalize_tax_id(c: Column | str) -> Column:
+def normalize_tax_id(c: Column | str, strict: bool = False) -> Column:
     """Lead tax key: digits before the first '.', padded to 11.
 
     Null when the cell is null or holds more than 11 digits (company ids);
-    text without digits becomes ``00000000000``.
+    text without digits becomes ``00000000000``. This keeps the stored data's
+    behaviour, where a dotted ``123.456.789-09`` becomes ``00000000123``.
+    ``strict=True`` instead removes only a trailing ``.0`` (a spreadsheet
+    artefact), keeps every other digit and rejects text without digits.
     """
-    return tax_id_from_digits(c, lead_digits(c))
+    if not strict:
+        return tax_id_from_digits(c, lead_digits(c))
+    raw = col_of(c)
+    d = digits(F.regexp_replace(raw, r"\.0\s*$", ""))
+    return F.when(raw.isNotNull() & (F.length(d) > 0) & (F.length(d) <= TAX_ID_WIDTH), F.lpad(d, TAX_ID_WIDTH, "0"))
 
 
 def normalize_unit(c: Column | str) -> Column:

@@ -81,6 +81,21 @@ def supplier_filter(attributed: DataFrame, supplier: str) -> DataFrame:
     return attributed.where(F.col("supplier") == F.lit(supplier))
 
 
+def filter_dimensions(
+    attributed: DataFrame,
+    supplier: str | None = None,
+    origins: str | list[str] | None = None,
+) -> DataFrame:
+    """The report's dimension filters, ANDed: one supplier (exact), one or several origins."""
+    out = attributed
+    if supplier is not None:
+        out = out.where(F.col("supplier") == F.lit(supplier))
+    if origins is not None:
+        values = [origins] if isinstance(origins, str) else list(origins)
+        out = out.where(F.col("origin").isin(*values))
+    return out
+
+
 def top_origins(attributed: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` origins with the most lookups, ties by origin name."""
     per_origin = attributed.groupBy("origin").agg(F.sum("n").cast("bigint").alias("n"))

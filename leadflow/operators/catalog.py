@@ -71,6 +71,31 @@ def delete_customers(
     }
 
 
+def null_references(df: DataFrame, column: str, gone_ids: DataFrame) -> DataFrame:
+    """``df`` with ``column`` set to null where it points at one of ``gone_ids`` (column ``id``)."""
+    gone = gone_ids.select(F.col("id").alias("_gone")).distinct()
+    flagged = df.join(gone, F.col(column) == F.col("_gone"), "left")
+    value = F.when(F.col("_gone").isNotNull(), F.lit(None).cast(df.schema[column].dataType)).otherwise(F.col(column))
+    return flagged.select(*[value.alias(c) if c == column else F.col(c) for c in df.columns])
+
+
+def delete_units(doomed: DataFrame, units: DataFrame, tasks: DataFrame, addresses: DataFrame) -> dict[str, DataFrame]:
+    """Delete the ``doomed`` unit ids; tasks and addresses keep their rows with a null unit."""
+    return {
+        "units": units.join(doomed.select("id"), "id", "left_anti"),
+        "tasks": null_references(tasks, "unit_id", doomed),
+        "addresses": null_references(addresses, "unit_id", doomed),
+    }
+
+
+def delete_responses(doomed: DataFrame, responses: DataFrame, tasks: DataFrame) -> dict[str, DataFrame]:
+    """Delete catalogue rows; tasks that used them keep their rows with a null response."""
+    return {
+        "responses": responses.join(doomed.select("id"), "id", "left_anti"),
+        "tasks": null_references(tasks, "response_id", doomed),
+    }
+
+
 def cascade_counts(
     customers: DataFrame,
     units: DataFrame,

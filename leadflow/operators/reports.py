@@ -247,6 +247,11 @@ def period_options(daily: DataFrame) -> DataFrame:
     return day_rows.unionByName(month_rows)
 
 
+def period_counts(daily: DataFrame) -> DataFrame:
+    """Size of the period filter's input: report rows (not lookups) and distinct days."""
+    return daily.agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("day").alias("n_days"))
+
+
 def filter_period(daily: DataFrame, days: list[str] | None = None, months: list[str] | None = None) -> DataFrame:
     """Keep rows on one of ``days`` or within one of ``months`` (``YYYY-MM``), the union.
 
@@ -262,3 +267,17 @@ def filter_period(daily: DataFrame, days: list[str] | None = None, months: list[
     if months:
         cond = cond | F.date_format("day", "yyyy-MM").isin(*months)
     return daily.where(cond)
+
+
+def report(
+    daily: DataFrame,
+    file_rows: DataFrame,
+    days: list[str] | None = None,
+    months: list[str] | None = None,
+) -> dict[str, DataFrame]:
+    """The three report tables for a period selection: summary, messages and files.
+
+    The file table ignores the period filter, as the report always shows every file.
+    """
+    kept = filter_period(daily, days, months)
+    return {"summary": daily_summary(kept), "messages": message_distribution(kept), "files": file_report(file_rows)}

@@ -333,11 +333,13 @@ def apply_results(
     now: datetime,
     dry_run: bool = False,
     ttl: timedelta = queue_ops.DEFAULT_TTL,
+    requeue: bool = True,
 ) -> JobResult:
     """Apply answer lines (``answers`` layout) to claimed tasks.
 
     Appends one classified row per answered processing task, returns answered
-    originals to the back of the queue, then expires claims older than ``ttl``,
+    originals to the back of the queue (or, with ``requeue=False``, drops them,
+    so that a pair is looked up once), then expires claims older than ``ttl``,
     and archives the answer lines and manifests under their batch stamp.
     """
     snap = store.snapshot()
@@ -378,6 +380,8 @@ def apply_results(
             for c in TASKS.names
         ]
     )
+    if not requeue:
+        reopened = reopened.join(answered.select("id"), "id", "left_anti")
     rows = appended.select(*TASKS.names)
     next_open = reopened.unionByName(rows.where(is_open()))
     stats = result_ops.apply_stats(answers, manifests, tasks).first().asDict()

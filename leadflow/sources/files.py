@@ -30,12 +30,20 @@ LEAD_HEADER_ALIASES = {
 }
 LEAD_REQUIRED = ("raw_tax_id", "raw_unit_no")
 
-# Header of the robot's result files and the column each one feeds.
-RESULT_HEADER_ALIASES = {"CPF": "tax_id", "UC": "unit_no", "PN": "partner_no", "ATIVO": "flag", "ERRO": "error"}
+# Header of the robot's result files and the column each one feeds (either case).
+RESULT_COLUMNS = {"CPF": "tax_id", "UC": "unit_no", "PN": "partner_no", "ATIVO": "flag", "ERRO": "error"}
+RESULT_HEADER_ALIASES = {**RESULT_COLUMNS, **{k.lower(): v for k, v in RESULT_COLUMNS.items()}}
 RESULT_REQUIRED = ("tax_id", "unit_no")
 RESULT_DEFAULTS = ("partner_no", "flag", "error")  # missing columns read as ''
 
 BATCH_HEADER = ("CPF", "UC")
+
+# Cell texts read as missing in lead files: the tokens pandas' CSV reader treats
+# as missing by default, which lead files were always read with.
+NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 OVERFLOW = "_overflow"
 
 
@@ -127,11 +135,13 @@ def _read_delimited(
     return with_line_index(kept.withColumn("file", file))
 
 
-def read_lead_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_lead_files(spark: SparkSession, folder: str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Lead lines of every ``*.csv`` file in ``folder`` as the ``lead_rows`` layout.
 
     Files are grouped by header so columns bind by name; a file lacking the tax
-    id or installation column is skipped. Missing optional columns read as null.
+    id or installation column is skipped. Missing optional columns read as null,
+    and so do cells holding exactly one of ``null_tokens``. A line with more
+    cells than the header is skipped; a shorter one is padded with nulls.
     """
     parts = []
     for header, group in _group_by_header(spark, list_files(spark, folder)).items():
@@ -139,7 +149,15 @@ def read_lead_files(spark: SparkSession, folder: str) -> DataFrame:
         if not all(r in mapped for r in LEAD_REQUIRED):
             continue
         df = _read_delimited(spark, group, list(header), LEAD_HEADER_ALIASES, folder)
-        parts.append(df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in LEAD_ROWS.names]))
+        cells = []
+        for c in LEAD_ROWS.names:
+            if c not in df.columns:
+                cells.append(F.lit(None).cast("string").alias(c))
+            elif c in ("file", "row_idx") or not null_tokens:
+                cells.append(F.col(c))
+            else:
+                cells.append(F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c))
+        parts.append(df.select(*cells))
     if not parts:
         return spark.createDataFrame([], LEAD_ROWS)
     out = parts[0]
@@ -174,6 +192,17 @@ def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def read_batch_file(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """An exported ``CPF;UC`` batch, as the lookup robot reads it (Latin-1 by default).
+
+    Returns ``row_idx``, ``tax_id`` and ``unit_no`` in file order.
+    """
+    header = list(read_headers(spark, [p for p in list_files(spark, path, recursive=True)], encoding=encoding).values())[0]
+    aliases = {BATCH_HEADER[0]: "tax_id", BATCH_HEADER[1]: "unit_no"}
+    df = _read_delimited(spark, [path], list(header), aliases, None, encoding=encoding)
+    return df.select("row_idx", "tax_id", "unit_no")
+
+
 def export_batch(batch: DataFrame, path: str) -> None:
     """Write a claimed batch as ``CPF;UC`` with a header, in claim order."""
     (
