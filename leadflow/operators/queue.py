@@ -2,9 +2,10 @@
 
 Top-N selections compile to ``TakeOrderedAndProject`` (each partition keeps
 its own N best rows, then one merge of at most N rows per partition), so the
-claim size, not the queue size, bounds the single-task work. Per-pair "newest
-row" uses a max-of-struct aggregation, which is partially aggregated before the
-shuffle instead of sorting whole groups in a window.
+claim size, not the queue size, bounds the single-task work; a claim joins only
+its top-k rows to customers and installations, never the whole queue.
+Per-pair "newest row" uses a max-of-struct aggregation, which is partially
+aggregated before the shuffle instead of sorting whole groups in a window.
 """
 
 from __future__ import annotations
@@ -34,6 +35,30 @@ def candidates(tasks: DataFrame, customers: DataFrame, units: DataFrame) -> Data
     return with_pair(pending_tasks(tasks), customers, units, "inner")
 
 
+def oldest_candidates(tasks: DataFrame, customers: DataFrame, units: DataFrame, n: int) -> DataFrame:
+    """The ``n`` oldest candidates by (updated_at, id), without joining the whole queue.
+
+    The k oldest pending tasks that have a unit are taken first (a top-k over
+    the task scan, k starting at n), and only those k rows are joined, as the
+    broadcast side, to customers and units. If fewer than n survive the joins
+    and the queue holds more tasks, k grows fourfold and the step repeats.
+    The result is exact: any candidate outside the first k is newer than all
+    of them. Returns the candidate rows with ``tax_id`` and ``unit_no``.
+    """
+    pending = pending_tasks(tasks).where(F.col("unit_id").isNotNull())
+    cust = customers.select(F.col("id").alias("customer_id"), "tax_id")
+    unit = units.select(F.col("id").alias("unit_id"), "unit_no")
+    k = max(n, 1)
+    while True:
+        head = pending.orderBy("updated_at", "id").limit(k)
+        # head holds at most k rows, so broadcasting it is bounded
+        joined = cust.join(F.broadcast(head), "customer_id").join(unit, "unit_id")
+        found, taken = joined.count(), head.count()
+        if found >= n or taken < k:
+            return joined.orderBy("updated_at", "id").limit(n)
+        k *= 4
+
+
 def _ranked(df: DataFrame, n: int, order: list) -> DataFrame:
     top = df.orderBy(*order).limit(n)
     return top.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -41,7 +66,7 @@ def _ranked(df: DataFrame, n: int, order: list) -> DataFrame:
 
 def next_batch(tasks: DataFrame, customers: DataFrame, units: DataFrame, n: int = 500) -> DataFrame:
     """Oldest ``n`` candidates by (updated_at, id); nothing is modified."""
-    c = candidates(tasks, customers, units).select(
+    c = oldest_candidates(tasks, customers, units, n).select(
         F.col("id").alias("task_id"), "tax_id", "unit_no", "updated_at"
     )
     return _ranked(c, n, [F.col("updated_at"), F.col("task_id")])
@@ -70,7 +95,9 @@ def next_batch_distinct(tasks: DataFrame, customers: DataFrame, units: DataFrame
 
 def select_claim(tasks: DataFrame, customers: DataFrame, units: DataFrame, n: int, now) -> DataFrame:
     """The batch a claim takes: task id, keys, status before and claim time."""
-    c = candidates(tasks, customers, units).select(F.col("id").alias("task_id"), "tax_id", "unit_no", "updated_at", "status")
+    c = oldest_candidates(tasks, customers, units, n).select(
+        F.col("id").alias("task_id"), "tax_id", "unit_no", "updated_at", "status"
+    )
     top = c.orderBy("updated_at", "task_id").limit(n)
     return top.select(
         "task_id",

@@ -50,6 +50,21 @@ def portal_answers(captures: DataFrame) -> DataFrame:
     return latest.select("tax_id", "unit_no", *[F.col(f"_a.{c}").alias(c) for c in ("partner_no", "flag", "error")])
 
 
+def answerable(store: Store, unused: DataFrame) -> bool:
+    """Whether some pending candidate's pair still has an unused answer.
+
+    The answers are mapped to (customer id, unit id) first, so the queue is
+    only semi-joined against that set instead of being joined to customers and
+    installations as a whole.
+    """
+    snap = store.snapshot()
+    cust = snap.read("customers").select(F.col("id").alias("customer_id"), "tax_id")
+    unit = snap.read("units").select(F.col("id").alias("unit_id"), "unit_no")
+    ids = unused.select("tax_id", "unit_no").join(cust, "tax_id").join(unit, "unit_no").select("customer_id", "unit_id")
+    pending = queue_ops.pending_tasks(jobs.tasks_of(snap))
+    return pending.join(ids, ["customer_id", "unit_id"], "left_semi").limit(1).count() > 0
+
+
 def run_cycles(
     spark: SparkSession,
     store: Store,
@@ -69,9 +84,7 @@ def run_cycles(
     while max_cycles is None or k < max_cycles:
         used = spark.read.schema("tax_id string, unit_no string").parquet(used_dir)
         unused = answers.join(used, ["tax_id", "unit_no"], "left_anti")
-        snap = store.snapshot()
-        cand = queue_ops.candidates(jobs.tasks_of(snap), snap.read("customers"), snap.read("units"))
-        if cand.join(unused, ["tax_id", "unit_no"], "left_semi").limit(1).count() == 0:
+        if not answerable(store, unused):
             break
         at = now + interval * k
         claim = jobs.claim_batch(spark, store, claim_size, at, out_dir, seq=k % 100)
@@ -80,7 +93,7 @@ def run_cycles(
             F.col("claim_pos").cast("bigint").alias("row_idx"), "tax_id", "unit_no", "partner_no", "flag", "error"
         )
         files.write_results(hits, f"{out_dir}/results/{batch}.csv")
-        lines = files.read_result_files(spark, f"{out_dir}/results").where(F.col("file") == f"results/{batch}.csv")
+        lines = files.read_result_files(spark, f"{out_dir}/results/{batch}.csv", base=out_dir)
         applied = jobs.apply_results(spark, store, lines, at)
         hits.select("tax_id", "unit_no").write.mode("errorifexists").parquet(f"{used_dir}/cycle={k}")
         stats.append(

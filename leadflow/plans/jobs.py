@@ -302,7 +302,7 @@ def claim_batch(
     """
     snap = store.snapshot()
     nowc = ts(now)
-    cand = queue_ops.candidates(tasks_of(snap), snap.read("customers"), snap.read("units")).select(
+    cand = queue_ops.oldest_candidates(tasks_of(snap), snap.read("customers"), snap.read("units"), n).select(
         F.col("id").alias("task_id"), "tax_id", "unit_no", "updated_at", F.col("status").alias("status_before")
     )
     order = [F.col("updated_at"), F.col("task_id")]

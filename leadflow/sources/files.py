@@ -166,13 +166,14 @@ def read_lead_files(spark: SparkSession, folder: str, null_tokens: tuple[str, ..
     return out
 
 
-def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_result_files(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Robot answer lines (``CPF;UC;PN;ATIVO;ERRO``) as the ``answers`` layout.
 
-    ``file`` is the path relative to the parent of ``folder`` (``results/<batch>.csv``);
-    a result file written by Spark is a folder of part files and reads as one file.
+    ``file`` is the path relative to ``base``, by default the parent of
+    ``folder`` (giving ``results/<batch>.csv``); a result file written by Spark
+    is a folder of part files and reads as one file.
     """
-    parent = folder.rstrip("/").rsplit("/", 1)[0]
+    parent = base.rstrip("/") if base else folder.rstrip("/").rsplit("/", 1)[0]
     parts = []
     for header, group in _group_by_header(spark, list_files(spark, folder, recursive=True)).items():
         mapped = [RESULT_HEADER_ALIASES.get(h) for h in header]
