@@ -56,10 +56,12 @@ def manifest_records(manifests: DataFrame) -> DataFrame:
 
 def manifest_index(manifests: DataFrame) -> DataFrame:
     """(batch, tax_key, unit_key) -> task id of the last such record in the manifest."""
+    # positions are unique within a manifest; max_by keeps a fixed-width buffer,
+    # so this runs as a hash aggregate
     last = manifest_records(manifests).groupBy("batch", "tax_key", "unit_key").agg(
-        F.max(F.struct("record_pos", "task_id")).alias("_last")
+        F.max_by("task_id", "record_pos").alias("task_id")
     )
-    return last.select("batch", "tax_key", "unit_key", F.col("_last.task_id").alias("task_id"))
+    return last.select("batch", "tax_key", "unit_key", "task_id")
 
 
 def correlate(answers: DataFrame, manifests: DataFrame) -> DataFrame:
