@@ -86,3 +86,24 @@ def test_approx_distincts_within_five_percent(spark, sf001):
     assert exact.keys() == approx.keys()
     for f, (tx, pr) in exact.items():
         assert abs(approx[f][0] - tx) <= 0.05 * tx and abs(approx[f][1] - pr) <= 0.05 * pr
+
+
+def test_pending_imports_against_brute_force(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from leadflow.plans.staging import pending_imports
+
+    lines = pq.read_table(f"{sf001}/lead_rows.parquet", columns=["file", "raw_tax_id", "raw_unit_no"]).to_pylist()
+    imports = pq.read_table(f"{sf001}/imports.parquet").to_pylist()
+    valid = {}
+    for r in lines:
+        t, u = tax_rule(r["raw_tax_id"]), unit_rule(r["raw_unit_no"])
+        if t is not None and u is not None and len(u) == 10:
+            valid[r["file"]] = valid.get(r["file"], 0) + 1
+    want = sorted(
+        (i["id"], i["filename"], valid[i["filename"]])
+        for i in imports
+        if i["status"] == "completed" and valid.get(i["filename"], 0) > 0
+    )
+    got = sorted((r.import_id, r.filename, r.n_unprocessed) for r in pending_imports(spark, sf001).collect())
+    assert got == want
