@@ -468,3 +468,21 @@ def repair_task_states(spark: SparkSession, store: Store, dry_run: bool = False)
     tx.replace("tasks_open", fixed.where(is_open()))
     tx.replace("tasks_done", fixed.where(~is_open()))
     return JobResult({}, {"tasks": fixed}, tx.commit())
+
+
+def compact(spark: SparkSession, store: Store, name: str, files: int | None = None) -> JobResult:
+    """Rewrite a table's data folders as one new version (fewer, larger files).
+
+    Appending jobs add one folder per run; compaction keeps listing and scan
+    planning cheap. ``files`` sets the number of output files (default: let
+    Spark keep the input partitioning). Old folders stay readable as earlier
+    versions; nothing is deleted.
+    """
+    snap = store.snapshot()
+    before = len(snap.paths(name))
+    df = snap.read(name)
+    if files:
+        df = df.repartition(files)
+    tx = store.transaction()
+    tx.replace(name, df)
+    return JobResult({"folders_before": before, "folders_after": 1}, {}, tx.commit())

@@ -194,3 +194,11 @@ def test_cascade_and_repair(spark, tmp_path):
     jobs.repair_task_states(spark, store)
     snap = store.snapshot()
     assert [r.status for r in snap.read("tasks_open").collect()] == ["pending"] and snap.read("tasks_done").count() == 0
+
+
+def test_compact_keeps_rows(spark, tmp_path):
+    store = staged_and_loaded(spark, tmp_path)
+    before = sorted(store.read("customers").collect())
+    res = jobs.compact(spark, store, "customers", files=1)
+    assert store.snapshot().paths("customers") and len(store.snapshot().paths("customers")) == 1
+    assert sorted(store.read("customers").collect()) == before and res.version is not None
