@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators.reports import finished
 from leadflow.schemas import DAILY_AGG
-from leadflow.sources import fs
-from leadflow.streaming.common import BATCH_COL, max_batch_id, run_available, write_batch_output
+from leadflow.streaming.common import latest_output, run_available, write_batch_output
 
 
 def daily_stream(spark: SparkSession, tasks: DataFrame, responses: DataFrame, out: str) -> None:
@@ -40,7 +39,7 @@ def daily_stream(spark: SparkSession, tasks: DataFrame, responses: DataFrame, ou
 
 def current_daily(spark: SparkSession, out: str) -> DataFrame:
     """The daily report as of the last completed micro-batch."""
-    last = max_batch_id(spark, f"{out}/daily")
-    if last is None or not fs.exists(spark, f"{out}/daily/{BATCH_COL}={last}"):
+    last = latest_output(spark, f"{out}/daily")
+    if last is None:
         return spark.createDataFrame([], DAILY_AGG)
-    return spark.read.schema(DAILY_AGG).parquet(f"{out}/daily/{BATCH_COL}={last}")
+    return spark.read.schema(DAILY_AGG).parquet(last)

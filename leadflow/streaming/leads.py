@@ -62,8 +62,7 @@ def stage_stream(spark: SparkSession, lines: DataFrame, imports: DataFrame, out:
         files = staging.distinct_files(batch)
         take = staging.new_files(files, ledger)
         staged = staged_with_payload(batch.join(take.select("file"), "file", "left_semi"))
-        write_batch_output(staged, staged_dir, batch_id)
-        written = spark.read.schema(STAGED_SCHEMA).parquet(f"{staged_dir}/micro_batch={batch_id}")
+        written = spark.read.schema(STAGED_SCHEMA).parquet(write_batch_output(staged, staged_dir, batch_id))
         counts = written.groupBy(F.col("file").alias("filename")).agg(
             F.count(F.lit(1)).alias("total_rows"),
             F.count_if(F.col("status") == "valid").alias("rows_valid"),

@@ -55,7 +55,7 @@ def apply_stream(
         # tasks answered earlier are pending again, so they can no longer match
         live = tasks.join(answered_before, "id", "left_anti")
         first = results.first_answers(results.correlate(batch, manifests), live)
-        write_batch_output(
+        path = write_batch_output(
             first.select(
                 "task_id", "customer_id", "unit_id", "response_id", "status", "partner_no",
                 now.cast("timestamp_ntz").alias("recorded_at"),
@@ -63,7 +63,7 @@ def apply_stream(
             appended_dir,
             batch_id,
         )
-        done = spark.read.schema(APPENDED_SCHEMA).parquet(f"{appended_dir}/micro_batch={batch_id}")
+        done = spark.read.schema(APPENDED_SCHEMA).parquet(path)
         write_batch_output(
             done.select("task_id", F.lit("pending").alias("status"), F.col("recorded_at").alias("updated_at")),
             released_dir,
@@ -75,7 +75,7 @@ def apply_stream(
         archived = batch.withColumn("batch", results.batch_of_file(F.col("file"))).withColumn(
             "stamp", results.batch_stamp(F.col("batch"))
         )
-        archived.write.mode("overwrite").partitionBy("stamp").parquet(f"{archive_dir}/micro_batch={batch_id}")
+        write_batch_output(archived, archive_dir, batch_id, partition_by=["stamp"])
 
     run_available(answers.writeStream.foreachBatch(process), f"{out}/checkpoint")
 
@@ -85,4 +85,11 @@ def appended_output(spark: SparkSession, out: str) -> DataFrame:
 
 
 def archived_answers(spark: SparkSession, out: str) -> DataFrame:
-    return all_output(spark, f"{out}/archive", schema_of(*[(f.name, f.dataType) for f in ANSWERS.fields], ("batch", S), ("stamp", S)))
+    """Archived answer lines of every micro-batch, with batch and stamp."""
+    from leadflow.streaming.common import committed_outputs
+
+    paths = [p for _, p in sorted(committed_outputs(spark, f"{out}/archive").items())]
+    schema = schema_of(*[(f.name, f.dataType) for f in ANSWERS.fields], ("batch", S))
+    if not paths:
+        return spark.createDataFrame([], schema_of(*[(f.name, f.dataType) for f in schema.fields], ("stamp", S)))
+    return spark.read.parquet(*paths)

@@ -63,3 +63,19 @@ def test_apply_stream_matches_batch_apply(spark, sf001, tmp_path):
     got = spark_rows(stream_results.appended_output(spark, out))
     want = spark_rows(results.appended_results(answers, t.manifests, t.tasks, ts(NOW)))
     assert got == want
+
+
+def test_replayed_micro_batch_replaces_its_output(spark, tmp_path):
+    from leadflow.streaming.common import all_output, earlier_output, write_batch_output
+
+    folder = str(tmp_path / "out")
+    schema = "k long"
+    write_batch_output(spark.createDataFrame([(1,), (2,)], schema), folder, 0)
+    write_batch_output(spark.createDataFrame([(3,)], schema), folder, 1)
+    # micro-batch 1 runs again after a crash, with a different result
+    write_batch_output(spark.createDataFrame([(4,), (5,)], schema), folder, 1)
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    st = StructType([StructField("k", LongType())])
+    assert sorted(r.k for r in all_output(spark, folder, st).collect()) == [1, 2, 4, 5]
+    assert sorted(r.k for r in earlier_output(spark, folder, st, 1).collect()) == [1, 2]
