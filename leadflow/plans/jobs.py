@@ -48,9 +48,48 @@ def is_open(status_col="status"):
     return F.coalesce(F.col(status_col).isin(*OPEN), F.lit(False))
 
 
+def open_tasks(snap: Snapshot) -> DataFrame:
+    """Open rows with their latest status change applied.
+
+    Open rows and their changes are both append-only: a claim, release or
+    expiry appends one small change row per task instead of rewriting the
+    queue. ``compact_tasks`` folds the changes back into the open rows.
+    """
+    base = snap.read("tasks_open")
+    changes = snap.read("task_changes")
+    latest = changes.groupBy("id").agg(F.max(F.struct("seq", "status", "updated_at", "dropped")).alias("_c"))
+    joined = base.join(latest, "id", "left")
+    changed = F.col("_c").isNotNull()
+    out = joined.where(~F.coalesce(F.col("_c.dropped"), F.lit(False)))
+    return out.select(
+        *[
+            F.when(changed, F.col("_c.status")).otherwise(F.col("status")).alias("status")
+            if c == "status"
+            else F.when(changed, F.col("_c.updated_at")).otherwise(F.col("updated_at")).alias("updated_at")
+            if c == "updated_at"
+            else F.col(c)
+            for c in TASKS.names
+        ]
+    )
+
+
 def tasks_of(snap: Snapshot) -> DataFrame:
-    """The task table: open rows (rewritten by jobs) plus finished history (append-only)."""
-    return snap.read("tasks_open").unionByName(snap.read("tasks_done"))
+    """The task table: open rows (with their changes) plus finished history (append-only)."""
+    return open_tasks(snap).unionByName(snap.read("tasks_done"))
+
+
+def _changes(ids: DataFrame, status, updated_at, seq: int, dropped: bool = False) -> DataFrame:
+    return ids.select(
+        F.col("id"),
+        status.cast("string").alias("status"),
+        updated_at.cast("timestamp_ntz").alias("updated_at"),
+        F.lit(dropped).alias("dropped"),
+        F.lit(seq).cast("bigint").alias("seq"),
+    )
+
+
+def _next_seq(snap: Snapshot) -> int:
+    return 0 if snap.version is None else snap.version + 1
 
 
 def live_staged(snap: Snapshot) -> DataFrame:
@@ -80,6 +119,7 @@ def init_store(spark: SparkSession, snapshot_root: str, store_root: str) -> Stor
     tasks = read_table(spark, snapshot_root, "tasks")
     tx.replace("tasks_open", tasks.where(is_open()))
     tx.replace("tasks_done", tasks.where(~is_open()))
+    tx.replace("task_changes", spark.createDataFrame([], STORE_TABLES["task_changes"]))
     imports = read_table(spark, snapshot_root, "imports")
     ledger = imports.select(
         *imports.columns, *[F.lit(None).cast("bigint").alias(c) for c in ("total_rows", "rows_valid", "rows_failed", "rows_loaded")]
@@ -320,7 +360,9 @@ def claim_batch(
     files.write_manifest(files.manifest_frame(claimed, name, now.isoformat(), False), f"{folder}/manifest.json")
     tx = store.transaction()
     tx.append("manifests", files.read_manifests(spark, f"{folder}/manifest.json"))
-    tx.replace("tasks_open", queue_ops.apply_claim(snap.read("tasks_open"), claimed, nowc))
+    # a claim changes at most n rows: record it as changes, not a rewrite of the queue
+    claimed_ids = claimed.select(F.col("task_id").alias("id"))
+    tx.append("task_changes", _changes(claimed_ids, F.lit("processing"), nowc, _next_seq(snap)))
     version = tx.commit()
     counts = {r["status_before"]: r["n"] for r in claimed.groupBy("status_before").agg(F.count(F.lit(1)).alias("n")).collect()}
     return JobResult({"batch": name, "claimed": sum(counts.values()), "by_status": counts, "folder": folder}, {"claimed": claimed}, version)
@@ -365,32 +407,26 @@ def apply_results(
         path = f"{store.root}/applied/data-{uuid.uuid4().hex}"
         appended.write.mode("errorifexists").parquet(path)
         appended = spark.read.parquet(path)
-    answered = appended.select(F.col("answers_task").alias("id"), F.lit(True).alias("_answered"))
+    answered = appended.select(F.col("answers_task").alias("id"))
     limit = nowc - F.expr(f"INTERVAL {int(ttl.total_seconds())} SECONDS")
-    opened = snap.read("tasks_open").join(answered, "id", "left")
-    released = F.coalesce(F.col("_answered"), F.lit(False)) & (F.col("status") == "processing")
-    expired = ~released & (F.col("status") == "processing") & (F.col("updated_at") < limit)
-    reopened = opened.select(
-        *[
-            F.when(released | expired, F.lit("pending")).otherwise(F.col("status")).alias("status")
-            if c == "status"
-            else F.when(released | expired, nowc).otherwise(F.col("updated_at")).alias("updated_at")
-            if c == "updated_at"
-            else F.col(c)
-            for c in TASKS.names
-        ]
-    )
-    if not requeue:
-        reopened = reopened.join(answered.select("id"), "id", "left_anti")
+    claims = open_tasks(snap).where(F.col("status") == "processing").select("id", "updated_at")
+    # answered originals go back to the queue (or are dropped); stale claims expire
+    expired = claims.join(answered, "id", "left_anti").where(F.col("updated_at") < limit).select("id")
+    seq = _next_seq(snap)
+    if requeue:
+        changes = _changes(answered, F.lit("pending"), nowc, seq)
+    else:
+        changes = _changes(answered, F.lit(None), F.lit(None), seq, dropped=True)
+    changes = changes.unionByName(_changes(expired, F.lit("pending"), nowc, seq))
     rows = appended.select(*TASKS.names)
-    next_open = reopened.unionByName(rows.where(is_open()))
     stats = result_ops.apply_stats(answers, manifests, tasks).first().asDict()
-    stats["expired"] = opened.where(expired).count()
+    stats["expired"] = expired.count()
     stats["appended"] = appended.count()
     if dry_run:
-        return JobResult(stats, {"appended": rows, "tasks_open": next_open})
+        return JobResult(stats, {"appended": rows, "changes": changes})
     tx.append("tasks_done", rows.where(~is_open()))
-    tx.replace("tasks_open", next_open)
+    tx.append("tasks_open", rows.where(is_open()))
+    tx.append("task_changes", changes)
     archive(tx, answers, manifests)
     version = tx.commit()
     return JobResult(stats, {"appended": rows}, version)
@@ -440,7 +476,7 @@ def delete_customers_cascade(spark: SparkSession, store: Store, tax_id: str, dry
     snap = store.snapshot()
     customers = snap.read("customers")
     doomed = customers.where(F.col("tax_id") == tax_id)
-    open_after = delete_customers(doomed, snap.read("units"), snap.read("tasks_open"), snap.read("phones"), snap.read("addresses"))
+    open_after = delete_customers(doomed, snap.read("units"), open_tasks(snap), snap.read("phones"), snap.read("addresses"))
     done_after = delete_customers(doomed, snap.read("units"), snap.read("tasks_done"), snap.read("phones"), snap.read("addresses"))
     tables = {
         "customers": customers.join(doomed.select("id"), "id", "left_anti"),
@@ -455,6 +491,7 @@ def delete_customers_cascade(spark: SparkSession, store: Store, tax_id: str, dry
     tx = store.transaction()
     for name, df in tables.items():
         tx.replace(name, df)
+    tx.replace("task_changes", spark.createDataFrame([], STORE_TABLES["task_changes"]))
     return JobResult({}, tables, tx.commit())
 
 
@@ -467,9 +504,20 @@ def repair_task_states(spark: SparkSession, store: Store, dry_run: bool = False)
     tx = store.transaction()
     tx.replace("tasks_open", fixed.where(is_open()))
     tx.replace("tasks_done", fixed.where(~is_open()))
+    tx.replace("task_changes", spark.createDataFrame([], STORE_TABLES["task_changes"]))
     return JobResult({}, {"tasks": fixed}, tx.commit())
 
 
+def compact_tasks(spark: SparkSession, store: Store) -> JobResult:
+    """Fold the status changes into the open rows and start an empty change log."""
+    snap = store.snapshot()
+    n_changes = snap.read("task_changes").count()
+    tx = store.transaction()
+    tx.replace("tasks_open", open_tasks(snap))
+    tx.replace("task_changes", spark.createDataFrame([], STORE_TABLES["task_changes"]))
+    return JobResult({"changes_folded": n_changes}, {}, tx.commit())
+
+
 def compact(spark: SparkSession, store: Store, name: str, files: int | None = None) -> JobResult:
     """Rewrite a table's data folders as one new version (fewer, larger files).
 

@@ -88,4 +88,4 @@ def test_apply_without_requeue_drops_the_answered_task(spark, tmp_path):
     jobs.apply_results(spark, store, answers, datetime(2024, 1, 1, 10, 5), requeue=False)
     rows = sorted(r.status for r in jobs.tasks_of(store.snapshot()).collect())
     assert rows == ["active", "processing"]
-    assert store.snapshot().read("tasks_open").first().status == "processing"
+    assert jobs.open_tasks(store.snapshot()).first().status == "processing"

@@ -64,7 +64,7 @@ def test_stage_then_load_sample(spark, tmp_path):
     assert sorted(r.tax_id for r in snap.read("customers").collect()) == [TAX_B, TAX_A]
     phone = snap.read("phones").collect()[0]
     assert (phone.number, phone.kind) == (11987654321, "mobile")
-    assert {r.status for r in snap.read("tasks_open").collect()} == {"pending"}
+    assert {r.status for r in jobs.open_tasks(snap).collect()} == {"pending"}
 
 
 def test_rerun_and_dry_run_change_nothing(spark, tmp_path):
@@ -133,7 +133,7 @@ def test_two_cycle_scenario(spark, tmp_path):
     empty = spark.createDataFrame([], ANSWERS)
     late = jobs.apply_results(spark, store, empty, datetime(2024, 1, 1, 12, 1))
     assert late.stats["expired"] == 1
-    assert {r.status for r in store.snapshot().read("tasks_open").collect()} == {"pending"}
+    assert {r.status for r in jobs.open_tasks(store.snapshot()).collect()} == {"pending"}
     nxt = jobs.claim_batch(spark, store, 1, datetime(2024, 1, 1, 12, 2), str(tmp_path / "batches"), dry_run=True)
     picked = nxt.frames["claimed"].collect()
     assert [(r.tax_id, r.unit_no) for r in picked] == [(TAX_A, UNIT_A)]
@@ -193,7 +193,7 @@ def test_cascade_and_repair(spark, tmp_path):
     tx.commit()
     jobs.repair_task_states(spark, store)
     snap = store.snapshot()
-    assert [r.status for r in snap.read("tasks_open").collect()] == ["pending"] and snap.read("tasks_done").count() == 0
+    assert [r.status for r in jobs.open_tasks(snap).collect()] == ["pending"] and snap.read("tasks_done").count() == 0
 
 
 def test_compact_keeps_rows(spark, tmp_path):
@@ -202,3 +202,16 @@ def test_compact_keeps_rows(spark, tmp_path):
     res = jobs.compact(spark, store, "customers", files=1)
     assert store.snapshot().paths("customers") and len(store.snapshot().paths("customers")) == 1
     assert sorted(store.read("customers").collect()) == before and res.version is not None
+
+
+def test_claims_are_recorded_as_changes_and_compact(spark, tmp_path):
+    store = staged_and_loaded(spark, tmp_path)
+    open_rows = store.snapshot().paths("tasks_open")
+    jobs.claim_batch(spark, store, 1, datetime(2024, 1, 1, 10, 0), str(tmp_path / "batches"))
+    snap = store.snapshot()
+    assert snap.paths("tasks_open") == open_rows and snap.read("task_changes").count() == 1
+    before = sorted(jobs.open_tasks(snap).collect())
+    res = jobs.compact_tasks(spark, store)
+    snap = store.snapshot()
+    assert res.stats["changes_folded"] == 1 and snap.read("task_changes").count() == 0
+    assert sorted(jobs.open_tasks(snap).collect()) == before
