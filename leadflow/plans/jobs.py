@@ -102,6 +102,11 @@ def _max_id(df: DataFrame, col: str = "id") -> int:
     return df.agg(F.max(col)).first()[0] or 0
 
 
+def _max_task_id(snap: Snapshot) -> int:
+    """Highest task id; changes never alter ids, so the raw rows suffice."""
+    return _max_id(snap.read("tasks_open").select("id").unionByName(snap.read("tasks_done").select("id")))
+
+
 def _with_ids(df: DataFrame, order: list[str], start_after: int, name: str = "id") -> DataFrame:
     return with_ordinal(df, [F.col(c) for c in order], name, start=start_after + 1)
 
@@ -266,7 +271,7 @@ def load(
     unit_id = all_u.select(F.col("id").alias("unit_id"), "customer_id", "unit_no")
 
     queued = load_ops.enqueue(pairs, all_c, all_u, tasks).join(cust_id, "tax_id").join(unit_id, ["customer_id", "unit_no"])
-    new_t = _with_ids(queued, ["customer_id", "unit_id"], _max_id(tasks)).select(
+    new_t = _with_ids(queued, ["customer_id", "unit_id"], _max_task_id(snap)).select(
         "id",
         "customer_id",
         "unit_id",
@@ -389,7 +394,7 @@ def apply_results(
     manifests, tasks = snap.read("manifests"), tasks_of(snap)
     corr = result_ops.correlate(answers, manifests)
     first = result_ops.first_answers(corr, tasks)
-    appended = _with_ids(first, ["task_id"], _max_id(tasks)).select(
+    appended = _with_ids(first, ["task_id"], _max_task_id(snap)).select(
         "id",
         "customer_id",
         "unit_id",
