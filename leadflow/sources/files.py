@@ -88,13 +88,19 @@ def _group_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple, list[
     return groups
 
 
-def with_line_index(df: DataFrame, file_col: str = "file") -> DataFrame:
+def with_line_index(
+    df: DataFrame, file_col: str = "file", path_col: str | None = None, block_col: str | None = None
+) -> DataFrame:
     """Add ``row_idx``, each line's 0-based position within its (logical) file.
 
     A logical file may be a folder of part files written by Spark; its splits
-    are ordered by part path, then by their start offset.
+    are ordered by part path, then by their start offset. The physical path and
+    split start come from the file metadata, or from ``path_col`` and
+    ``block_col`` when a stream carried them along.
     """
-    split = F.struct(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_block_start").alias("b"))
+    path = F.col(path_col) if path_col else F.col("_metadata.file_path")
+    block = F.col(block_col) if block_col else F.col("_metadata.file_block_start")
+    split = F.struct(path.alias("p"), block.alias("b"))
     tagged = df.withColumn("_split", split).withColumn("_mid", F.monotonically_increasing_id())
     splits = tagged.groupBy(file_col, "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(file_col).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
@@ -107,6 +113,33 @@ def with_line_index(df: DataFrame, file_col: str = "file") -> DataFrame:
     )
 
 
+def delimited_schema(header: list[str], aliases: dict[str, str]) -> StructType:
+    """All-string schema binding header cells to column names, plus an overflow column."""
+    names = [aliases.get(h, f"_extra{i}") for i, h in enumerate(header)]
+    return StructType([StructField(n, StringType(), True) for n in names] + [StructField(OVERFLOW, StringType(), True)])
+
+
+def relative_file(path_col, base: str | None):
+    """Logical file name: part-file suffix removed, made relative to ``base``."""
+    file = F.regexp_replace(path_col, "/part-[^/]*$", "")
+    if base:
+        file = F.regexp_replace(file, "^(file:)?" + base.rstrip("/").removeprefix("file:") + "/", "")
+    return file
+
+
+def lead_layout(df: DataFrame, null_tokens: tuple[str, ...] = ()) -> list:
+    """Columns of the ``lead_rows`` layout from conformed cells (missing ones null)."""
+    cells = []
+    for c in LEAD_ROWS.names:
+        if c not in df.columns:
+            cells.append(F.lit(None).cast("string").alias(c))
+        elif c in ("file", "row_idx") or not null_tokens:
+            cells.append(F.col(c))
+        else:
+            cells.append(F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c))
+    return cells
+
+
 def _read_delimited(
     spark: SparkSession,
     paths: list[str],
@@ -115,8 +148,7 @@ def _read_delimited(
     relative_to: str | None,
     encoding: str = "UTF-8",
 ) -> DataFrame:
-    names = [aliases.get(h, f"_extra{i}") for i, h in enumerate(header)]
-    schema = StructType([StructField(n, StringType(), True) for n in names] + [StructField(OVERFLOW, StringType(), True)])
+    schema = delimited_schema(header, aliases)
     raw = (
         spark.read.schema(schema)
         .option("sep", ";")
@@ -129,10 +161,7 @@ def _read_delimited(
     )
     # a line with more cells than the header fills the overflow column and is skipped
     kept = raw.where(F.col(OVERFLOW).isNull()).drop(OVERFLOW)
-    file = F.regexp_replace(F.col("_metadata.file_path"), "/part-[^/]*$", "")
-    if relative_to:
-        file = F.regexp_replace(file, "^(file:)?" + relative_to.rstrip("/").removeprefix("file:") + "/", "")
-    return with_line_index(kept.withColumn("file", file))
+    return with_line_index(kept.withColumn("file", relative_file(F.col("_metadata.file_path"), relative_to)))
 
 
 def read_lead_files(spark: SparkSession, folder: str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
@@ -149,15 +178,7 @@ def read_lead_files(spark: SparkSession, folder: str, null_tokens: tuple[str, ..
         if not all(r in mapped for r in LEAD_REQUIRED):
             continue
         df = _read_delimited(spark, group, list(header), LEAD_HEADER_ALIASES, folder)
-        cells = []
-        for c in LEAD_ROWS.names:
-            if c not in df.columns:
-                cells.append(F.lit(None).cast("string").alias(c))
-            elif c in ("file", "row_idx") or not null_tokens:
-                cells.append(F.col(c))
-            else:
-                cells.append(F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c))
-        parts.append(df.select(*cells))
+        parts.append(df.select(*lead_layout(df, null_tokens)))
     if not parts:
         return spark.createDataFrame([], LEAD_ROWS)
     out = parts[0]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadflow.operators import staging
+from leadflow.sources import files
 from leadflow.schemas import schema_of, B, L, S, TS
 from leadflow.streaming.common import all_output, earlier_output, run_available, write_batch_output
 
@@ -44,6 +45,38 @@ def staged_with_payload(lines: DataFrame) -> DataFrame:
     )
 
 
+def lead_csv_stream(
+    spark: SparkSession,
+    folder: str,
+    header: list[str],
+    max_files: int | None = None,
+    null_tokens: tuple[str, ...] = files.NULL_TOKENS,
+) -> DataFrame:
+    """Stream ``;``-separated lead files with one header layout as they arrive.
+
+    Each file is read whole within one micro-batch, so every line's position
+    in its file is computed inside the micro-batch (see ``stage_stream``).
+    """
+    schema = files.delimited_schema(header, files.LEAD_HEADER_ALIASES)
+    reader = (
+        spark.readStream.schema(schema)
+        .option("sep", ";")
+        .option("header", "true")
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", "")
+    )
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    raw = reader.csv(folder).where(F.col(files.OVERFLOW).isNull())
+    conformed = raw.withColumn("file", files.relative_file(F.col("_metadata.file_path"), folder))
+    # row_idx is not known yet: lead_layout gives a null placeholder, dropped here
+    return conformed.select(
+        *files.lead_layout(conformed, null_tokens),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    ).drop("row_idx")
+
+
 def stage_stream(spark: SparkSession, lines: DataFrame, imports: DataFrame, out: str, now) -> None:
     """Run the staging stream over everything available, writing under ``out``."""
     staged_dir, ledger_dir = f"{out}/staged", f"{out}/ledger"
@@ -57,10 +90,12 @@ def stage_stream(spark: SparkSession, lines: DataFrame, imports: DataFrame, out:
             batch.unpersist()
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
+        if "row_idx" not in batch.columns:
+            batch = files.with_line_index(batch, "file", "_path", "_block").drop("_path", "_block")
         seen = earlier_output(spark, ledger_dir, STREAM_LEDGER_SCHEMA, batch_id).select("filename", "status")
         ledger = imports.select("filename", "status").unionByName(seen)
-        files = staging.distinct_files(batch)
-        take = staging.new_files(files, ledger)
+        offered = staging.distinct_files(batch)
+        take = staging.new_files(offered, ledger)
         staged = staged_with_payload(batch.join(take.select("file"), "file", "left_semi"))
         written = spark.read.schema(STAGED_SCHEMA).parquet(write_batch_output(staged, staged_dir, batch_id))
         counts = written.groupBy(F.col("file").alias("filename")).agg(

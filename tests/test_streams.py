@@ -79,3 +79,23 @@ def test_replayed_micro_batch_replaces_its_output(spark, tmp_path):
     st = StructType([StructField("k", LongType())])
     assert sorted(r.k for r in all_output(spark, folder, st).collect()) == [1, 2, 4, 5]
     assert sorted(r.k for r in earlier_output(spark, folder, st, 1).collect()) == [1, 2]
+
+
+def test_csv_lead_stream_stages_each_file_once(spark, tmp_path):
+    from leadflow.sources import files
+
+    # made-up lead lines for the test
+    header = "Nome;CPF/CNPJ;Unidade (consumidora);Estado;DDD1;Telefone 1"
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "leads_a.csv").write_text(f"{header}\nAna;123;4001;sp;11;98765-4321\nBia;abc;;RS;;\n", encoding="utf-8")
+    (inbox / "leads_b.csv").write_text(f"{header}\nCai;456.0;40-02.0;S.P.;;3234-5678\n", encoding="utf-8")
+    empty = spark.createDataFrame([], "id long, filename string, status string")
+    out = str(tmp_path / "out")
+    cols = header.split(";")
+    leads.stage_stream(spark, leads.lead_csv_stream(spark, str(inbox), cols, 1), empty, out, ts(NOW))
+    (inbox / "leads_c.csv").write_text(f"{header}\nDan;789;4003;MG;21;99999-0000\nNA;1;4004;;;\n", encoding="utf-8")
+    leads.stage_stream(spark, leads.lead_csv_stream(spark, str(inbox), cols, 1), empty, out, ts(NOW))
+    got = spark_rows(leads.staged_output(spark, out))
+    want = spark_rows(staging.staged_rows(files.read_lead_files(spark, str(inbox)), empty))
+    assert got == want and sum(got.values()) == 5
