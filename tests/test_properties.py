@@ -107,3 +107,46 @@ def test_pending_imports_against_brute_force(spark, sf001):
     )
     got = sorted((r.import_id, r.filename, r.n_unprocessed) for r in pending_imports(spark, sf001).collect())
     assert got == want
+
+
+FLAGS = st.one_of(st.none(), st.sampled_from(["S", "s", " S ", "N", "n", " n\t", "", "X", "SN", "sim"]))
+ERRORS = st.one_of(
+    st.none(),
+    st.sampled_from(
+        [
+            "",
+            "Installation inactive",
+            "ENTERED DATA DOES NOT BELONG TO THE CURRENT HOLDER of the installation",
+            "entered data does not belong to the current holder",
+            "does not belong to the holder",
+            "Timeout waiting for the portal",
+        ]
+    ),
+)
+
+
+def interpret_rule(flag, error):
+    f = (flag or "").strip().upper()
+    e = (error or "").lower()
+    if f == "S":
+        return 1, "active"
+    if f == "N":
+        return (3, "inactive") if "does not belong to the current holder" in e else (2, "inactive")
+    return 4, "pending"
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(FLAGS, ERRORS), min_size=1, max_size=30))
+def test_answer_rules(spark, pairs):
+    from leadflow.functions.answers import interpret
+
+    df = spark.createDataFrame([(i, f, e) for i, (f, e) in enumerate(pairs)], "i int, flag string, error string")
+    got = {r.i: tuple(r.o) for r in df.select("i", interpret(F.col("flag"), F.col("error")).alias("o")).collect()}
+    for i, (f, e) in enumerate(pairs):
+        assert got[i] == interpret_rule(f, e), (f, e)
+
+
+def test_ledger_counts_add_up(spark, odd):
+    ledger = staging.import_ledger(spark, odd).collect()
+    assert ledger and all(r.rows_valid + r.rows_invalid == r.total_rows for r in ledger)
+    assert sum(r.total_rows for r in ledger) == Tables(spark, odd).lead_rows.count()
