@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.keys import is_valid_lead, lead_digits, rejection_reason, tax_id_from_digits, unit_from_digits
 from leadflow.functions.phones import keep_phone, phone_kind, phone_slots
 from leadflow.functions.text import clean_text, normalize_state
+from leadflow.schemas import PHONE_COLUMNS
 from leadflow.operators.ordinal import with_ordinal
 
 RAW_TAX_ID_KEEP = 50  # characters of the raw tax id kept on a staged row
@@ -85,6 +86,24 @@ def cleaned_payload_columns() -> list:
     return cleaned_columns(["name", "street", "city", "state", "postcode"])
 
 
+def staged_payload(lines: DataFrame) -> DataFrame:
+    """Staged rows as written: keys, status, reason, raw tax id cut to 50, the
+    cleaned name and address, and the raw phone cells (for the load)."""
+    k = with_lead_keys(lines)
+    phones = [F.col(c) if c in lines.columns else F.lit(None).cast("string").alias(c) for c in PHONE_COLUMNS]
+    return k.select(
+        "file",
+        "row_idx",
+        F.substring("raw_tax_id", 1, RAW_TAX_ID_KEEP).alias("raw_tax_id"),
+        "tax_key",
+        "unit_key",
+        F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("invalid")).alias("status"),
+        rejection_reason("tax_key", "unit_key").alias("reason"),
+        *cleaned_payload_columns(),
+        *phones,
+    )
+
+
 def clean_payload(lines: DataFrame) -> DataFrame:
     """Valid lines with name and address cells in their stored form."""
     k = with_lead_keys(lines)

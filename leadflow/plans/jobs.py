@@ -153,22 +153,6 @@ class JobResult:
     version: int | None = None
 
 
-def _staged_payload(lines: DataFrame) -> DataFrame:
-    k = staging_ops.with_lead_keys(lines)
-    phones = [F.col(c) if c in lines.columns else F.lit(None).cast("string").alias(c) for c in STORE_TABLES["staged_rows"].names[13:]]
-    return k.select(
-        "file",
-        "row_idx",
-        F.substring("raw_tax_id", 1, staging_ops.RAW_TAX_ID_KEEP).alias("raw_tax_id"),
-        "tax_key",
-        "unit_key",
-        F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("invalid")).alias("status"),
-        staging_ops.rejection_reason("tax_key", "unit_key").alias("reason"),
-        *staging_ops.cleaned_payload_columns(),
-        *phones,
-    )
-
-
 def stage(
     spark: SparkSession,
     store: Store,
@@ -188,7 +172,7 @@ def stage(
     stuck = staging_ops.stuck_imports(offered, imports)
     take = staging_ops.new_files(offered, imports)
     ids = _with_ids(take, ["file"], _max_id(imports), "import_id")
-    staged = _staged_payload(lines).join(ids.select("file", "import_id"), "file")
+    staged = staging_ops.staged_payload(lines).join(ids.select("file", "import_id"), "file")
     tx = store.transaction()
     written = staged if dry_run else tx.append("staged_rows", staged)
     counts = written.groupBy("import_id", "file").agg(

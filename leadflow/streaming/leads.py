@@ -14,15 +14,13 @@ from pyspark.sql.types import StructType
 
 from leadflow.operators import staging
 from leadflow.sources import files
-from leadflow.schemas import schema_of, B, L, S, TS
+from leadflow.schemas import STAGED_ROWS, B, L, S, TS, schema_of
 from leadflow.streaming.common import all_output, earlier_output, run_available, write_batch_output
 
 STAGED_COLUMNS = ["file", "row_idx", "raw_tax_id", "tax_key", "unit_key", "status", "reason"]
 
-STAGED_SCHEMA: StructType = schema_of(
-    ("file", S), ("row_idx", L), ("raw_tax_id", S), ("tax_key", S), ("unit_key", S), ("status", S), ("reason", S),
-    ("name", S), ("street", S), ("city", S), ("state", S), ("postcode", S),
-)
+# staged rows as the batch job writes them, without the import id
+STAGED_SCHEMA: StructType = StructType([f for f in STAGED_ROWS.fields if f.name != "import_id"])
 
 STREAM_LEDGER_SCHEMA: StructType = schema_of(
     ("filename", S), ("status", S), ("total_rows", L), ("rows_valid", L), ("rows_failed", L),
@@ -30,21 +28,6 @@ STREAM_LEDGER_SCHEMA: StructType = schema_of(
 )
 
 
-def staged_with_payload(lines: DataFrame) -> DataFrame:
-    """Validated lines with their cleaned payload, as written by staging."""
-    k = staging.with_lead_keys(lines)
-    return k.select(
-        "file",
-        "row_idx",
-        F.substring("raw_tax_id", 1, staging.RAW_TAX_ID_KEEP).alias("raw_tax_id"),
-        "tax_key",
-        "unit_key",
-        F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("invalid")).alias("status"),
-        staging.rejection_reason("tax_key", "unit_key").alias("reason"),
-        *staging.cleaned_payload_columns(),
-    )
-
-
 def lead_csv_stream(
     spark: SparkSession,
     folder: str,
@@ -96,7 +79,7 @@ def stage_stream(spark: SparkSession, lines: DataFrame, imports: DataFrame, out:
         ledger = imports.select("filename", "status").unionByName(seen)
         offered = staging.distinct_files(batch)
         take = staging.new_files(offered, ledger)
-        staged = staged_with_payload(batch.join(take.select("file"), "file", "left_semi"))
+        staged = staging.staged_payload(batch.join(take.select("file"), "file", "left_semi"))
         written = spark.read.schema(STAGED_SCHEMA).parquet(write_batch_output(staged, staged_dir, batch_id))
         counts = written.groupBy(F.col("file").alias("filename")).agg(
             F.count(F.lit(1)).alias("total_rows"),
