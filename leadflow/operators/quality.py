@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.text import strip
-from leadflow.operators.reports import TOTAL_LABEL, finished
+from leadflow.operators.reports import TOTAL_LABEL, filter_period, finished
 
 TASK_STATUSES = ("pending", "processing", "active", "inactive")
 IMPORT_STATUSES = ("pending", "processing", "completed", "failed")
@@ -59,11 +59,14 @@ def check_summary(daily: DataFrame, messages: DataFrame, summary: DataFrame) ->
     return blank.unionByName(parts).unionByName(unmapped).unionByName(total)
 
 
-def reconcile(daily: DataFrame, tasks: DataFrame) -> DataFrame:
+def reconcile(
+    daily: DataFrame, tasks: DataFrame, days: list[str] | None = None, months: list[str] | None = None
+) -> DataFrame:
     """Report counts vs direct counts of finished rows, overall, by status and by day.
 
     Both sides are reduced to (day, status) counts first; the three grains are
-    grouping sets over those small frames.
+    grouping sets over those small frames. ``days``/``months`` restrict both
+    sides as the report's period filter does.
     """
 
     def grains(df: DataFrame, name: str) -> DataFrame:
@@ -80,11 +83,14 @@ def reconcile(daily: DataFrame, tasks: DataFrame) -> DataFrame:
             name,
         )
 
-    report = grains(daily.groupBy("day", "status").agg(F.sum("n").alias("n")), "report_n")
-    base = grains(
+    report_days = filter_period(daily.groupBy("day", "status").agg(F.sum("n").alias("n")), days, months)
+    base_days = filter_period(
         finished(tasks).groupBy(F.to_date("updated_at").alias("day"), "status").agg(F.count(F.lit(1)).alias("n")),
-        "base_n",
+        days,
+        months,
     )
+    report = grains(report_days, "report_n")
+    base = grains(base_days, "base_n")
     both = report.join(base, ["grain", "group_value"], "full")
     out = both.select(
         "grain",

@@ -89,3 +89,15 @@ def test_apply_without_requeue_drops_the_answered_task(spark, tmp_path):
     rows = sorted(r.status for r in jobs.tasks_of(store.snapshot()).collect())
     assert rows == ["active", "processing"]
     assert jobs.open_tasks(store.snapshot()).first().status == "processing"
+
+
+def test_reconcile_under_a_period_filter(spark, sf001):
+    from leadflow.operators.quality import reconcile
+    from leadflow.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    daily = reports.daily_agg(t.tasks, t.responses)
+    whole = {(r.grain, r.group_value) for r in reconcile(daily, t.tasks).collect()}
+    may = reconcile(daily, t.tasks, months=["2024-05"]).collect()
+    assert all(r.grain != "day" or r.group_value.startswith("2024-05") for r in may)
+    assert {(r.grain, r.group_value) for r in may if r.grain == "day"} <= whole
