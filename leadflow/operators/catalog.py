@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.operators.scalars import single_row
 from leadflow.schemas import RESPONSES
 
 # Seed answer catalogue: id, message, implied task status.
@@ -127,8 +128,7 @@ def cascade_counts(
             if nulled is not None
             else d.select(F.lit(0).cast("bigint").alias("nulled"))
         )
-        # two single-row aggregates
-        return d.crossJoin(n).select(F.lit(name).alias("table_name"), "deleted", "nulled")
+        return single_row(d, n).select(F.lit(name).alias("table_name"), "deleted", "nulled")
 
     parts = [
         row("customers", doomed, None),

@@ -40,12 +40,24 @@ def check_summary(daily: DataFrame, messages: DataFrame, summary: DataFrame) ->
         F.col("status"),
         F.concat(F.lit("rows: "), F.col("n").cast("string")),
     )
-    sums = days.agg(
-        F.coalesce(F.sum("total"), F.lit(0)).alias("s_total"),
-        F.coalesce(F.sum("active"), F.lit(0)).alias("s_active"),
-        F.coalesce(F.sum("inactive"), F.lit(0)).alias("s_inactive"),
-    )
-    total_rows = summary.where(F.col("day") == TOTAL_LABEL).crossJoin(sums)
+    is_day = F.col("day") != TOTAL_LABEL
+
+    def day_sum(c: str):
+        return F.coalesce(F.sum(F.when(is_day, F.col(c))), F.lit(0))
+
+    def total_of(c: str):
+        return F.max(F.when(~is_day, F.col(c)))
+
+    # the Total row and the sums over day rows, side by side in one aggregate
+    total_rows = summary.agg(
+        F.count_if(~is_day).alias("_n_total"),
+        total_of("total").alias("total"),
+        total_of("active").alias("active"),
+        total_of("inactive").alias("inactive"),
+        day_sum("total").alias("s_total"),
+        day_sum("active").alias("s_active"),
+        day_sum("inactive").alias("s_inactive"),
+    ).where(F.col("_n_total") > 0)
     total = _violation(
         total_rows.where(
             (F.col("total") != F.col("s_total"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.numbers import allocate, coerce_count, percent_2dp, percent_label
 from leadflow.functions.text import strip
+from leadflow.operators.scalars import single_row
 from leadflow.operators.staging import keyed
 
 OPEN_STATUSES = ("pending", "processing")
@@ -154,8 +155,19 @@ def task_totals(tasks: DataFrame) -> DataFrame:
 
 def totals_from_stats(stats: DataFrame, tasks: DataFrame) -> DataFrame:
     pairs = stats.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("total_pairs"))
-    # both sides are single-row aggregates, so this cross join is 1 x 1
-    return pairs.crossJoin(task_totals(tasks)).select("total_pairs", "finished", "active", "inactive")
+    return single_row(pairs, task_totals(tasks)).select("total_pairs", "finished", "active", "inactive")
+
+
+def _with_totals(stats: DataFrame, tasks: DataFrame, totals: dict | None) -> DataFrame:
+    """Per-import statistics with the four global totals as constant columns.
+
+    The totals are four numbers, fetched once (or passed in) and attached as
+    literals: the allocation is then a plain projection of the statistics.
+    """
+    t = totals if totals is not None else totals_from_stats(stats, tasks).first().asDict()
+    return stats.select(
+        "*", *[F.lit(int(t[k] or 0)).cast("bigint").alias(k) for k in ("total_pairs", "finished", "active", "inactive")]
+    )
 
 
 def global_totals(imports: DataFrame, lines: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -163,16 +175,20 @@ def global_totals(imports: DataFrame, lines: DataFrame, tasks: DataFrame) -> Dat
     return totals_from_stats(import_stats(imports, lines), tasks)
 
 
-def file_agg(imports: DataFrame, lines: DataFrame, tasks: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def file_agg(
+    imports: DataFrame,
+    lines: DataFrame,
+    tasks: DataFrame,
+    stats: DataFrame | None = None,
+    totals: dict | None = None,
+) -> DataFrame:
     """Per completed import: lines, distinct tax ids and pairs, and pro-rata lookups.
 
     ``stats`` (from ``import_stats``) feeds both the rows and the global total;
     pass it materialised to scan the lines once.
     """
     stats = import_stats(imports, lines) if stats is None else stats
-    totals = totals_from_stats(stats, tasks)
-    # totals is one row; the cross join broadcasts it
-    both = stats.crossJoin(F.broadcast(totals))
+    both = _with_totals(stats, tasks, totals)
     return both.select(
         "import_id",
         "file",
@@ -186,11 +202,16 @@ def file_agg(imports: DataFrame, lines: DataFrame, tasks: DataFrame, stats: Data
     )
 
 
-def coverage_agg(imports: DataFrame, lines: DataFrame, tasks: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def coverage_agg(
+    imports: DataFrame,
+    lines: DataFrame,
+    tasks: DataFrame,
+    stats: DataFrame | None = None,
+    totals: dict | None = None,
+) -> DataFrame:
     """Per completed import: pairs, allocated processed count and coverage percentage."""
     stats = import_stats(imports, lines) if stats is None else stats
-    totals = totals_from_stats(stats, tasks)
-    both = stats.crossJoin(F.broadcast(totals))
+    both = _with_totals(stats, tasks, totals)
     return both.select(
         "import_id",
         "file",

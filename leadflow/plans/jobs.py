@@ -444,10 +444,11 @@ def refresh_reports(
     staged = live_staged(snap)
     ledger = snap.read("imports")
     stats = checkpointed(report_ops.import_stats(ledger, staged))
+    totals = report_ops.totals_from_stats(stats, tasks).first().asDict()
     built = {
         "daily_agg": report_ops.daily_agg(tasks, snap.read("responses")),
-        "file_agg": report_ops.file_agg(ledger, staged, tasks, stats),
-        "coverage_agg": report_ops.coverage_agg(ledger, staged, tasks, stats),
+        "file_agg": report_ops.file_agg(ledger, staged, tasks, stats, totals),
+        "coverage_agg": report_ops.coverage_agg(ledger, staged, tasks, stats, totals),
     }
     if dry_run:
         return JobResult({k: v.count() for k, v in built.items()}, built)

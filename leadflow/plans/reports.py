@@ -126,10 +126,11 @@ def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the three rebuilt report tables (dry run: nothing is written)."""
     t = Tables(spark, root)
     stats = checkpointed(reports.import_stats(t.imports, t.lead_rows))
+    totals = reports.totals_from_stats(stats, t.tasks).first().asDict()
     built = {
         "daily_agg": reports.daily_agg(t.tasks, t.responses),
-        "file_agg": reports.file_agg(t.imports, t.lead_rows, t.tasks, stats),
-        "coverage_agg": reports.coverage_agg(t.imports, t.lead_rows, t.tasks, stats),
+        "file_agg": reports.file_agg(t.imports, t.lead_rows, t.tasks, stats, totals),
+        "coverage_agg": reports.coverage_agg(t.imports, t.lead_rows, t.tasks, stats, totals),
     }
     return report_counts(built)
 
