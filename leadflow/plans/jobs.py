@@ -524,3 +524,16 @@ def compact(spark: SparkSession, store: Store, name: str, files: int | None = No
     tx = store.transaction()
     tx.replace(name, df)
     return JobResult({"folders_before": before, "folders_after": 1}, {}, tx.commit())
+
+
+def upsert_responses(spark: SparkSession, store: Store, seed: DataFrame | None = None, dry_run: bool = False) -> JobResult:
+    """Insert or overwrite answer-catalogue rows by id (the seed catalogue by default)."""
+    from leadflow.operators.catalog import seed_responses, upsert_responses as upsert
+
+    snap = store.snapshot()
+    merged = upsert(snap.read("responses"), seed if seed is not None else seed_responses(spark))
+    if dry_run:
+        return JobResult({"rows": merged.count()}, {"responses": merged})
+    tx = store.transaction()
+    written = tx.replace("responses", merged)
+    return JobResult({"rows": written.count()}, {"responses": written}, tx.commit())

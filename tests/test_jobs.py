@@ -215,3 +215,14 @@ def test_claims_are_recorded_as_changes_and_compact(spark, tmp_path):
     snap = store.snapshot()
     assert res.stats["changes_folded"] == 1 and snap.read("task_changes").count() == 0
     assert sorted(jobs.open_tasks(snap).collect()) == before
+
+
+def test_upsert_responses_job(spark, tmp_path):
+    from leadflow.schemas import RESPONSES
+
+    # a made-up catalogue with a stale message and an extra code
+    old = spark.createDataFrame([(1, "old text", "active"), (9, "Extra code", "inactive")], RESPONSES)
+    store = jobs.create_store(spark, str(tmp_path / "store"), old)
+    res = jobs.upsert_responses(spark, store)
+    rows = {r.id: (r.message, r.status) for r in store.read("responses").collect()}
+    assert res.stats["rows"] == 5 and rows[1] == ("Installation active", "active") and rows[9] == ("Extra code", "inactive")
