@@ -27,6 +27,7 @@ from leadflow.operators import queue as queue_ops
 from leadflow.operators import reports as report_ops
 from leadflow.operators import results as result_ops
 from leadflow.operators import staging as staging_ops
+from leadflow.operators import catalog as catalog_ops
 from leadflow.operators.catalog import delete_customers
 from leadflow.operators.ordinal import with_ordinal
 from leadflow.operators.quality import repair_states
@@ -528,10 +529,8 @@ def compact(spark: SparkSession, store: Store, name: str, files: int | None = No
 
 def upsert_responses(spark: SparkSession, store: Store, seed: DataFrame | None = None, dry_run: bool = False) -> JobResult:
     """Insert or overwrite answer-catalogue rows by id (the seed catalogue by default)."""
-    from leadflow.operators.catalog import seed_responses, upsert_responses as upsert
-
     snap = store.snapshot()
-    merged = upsert(snap.read("responses"), seed if seed is not None else seed_responses(spark))
+    merged = catalog_ops.upsert_responses(snap.read("responses"), seed if seed is not None else catalog_ops.seed_responses(spark))
     if dry_run:
         return JobResult({"rows": merged.count()}, {"responses": merged})
     tx = store.transaction()
