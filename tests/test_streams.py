@@ -99,3 +99,30 @@ def test_csv_lead_stream_stages_each_file_once(spark, tmp_path):
     got = spark_rows(leads.staged_output(spark, out))
     want = spark_rows(staging.staged_rows(files.read_lead_files(spark, str(inbox)), empty))
     assert got == want and sum(got.values()) == 5
+
+
+def test_streams_into_store_match_batch_jobs(spark, tmp_path):
+    from datetime import datetime as dt
+
+    from leadflow.plans import jobs
+    from leadflow.streaming import store_jobs
+
+    from .test_jobs import LEAD_FILE, TAX_A, UNIT_A, answers_frame, new_store, write_leads
+
+    store = new_store(spark, tmp_path)
+    inbox = write_leads(tmp_path / "leads", "leads_a.csv", LEAD_FILE)
+    header = LEAD_FILE.splitlines()[0].split(";")
+    stream = leads.lead_csv_stream(spark, inbox, header, 1)
+    store_jobs.stage_into_store(spark, stream, store, dt(2024, 1, 1, 9), str(tmp_path / "ck1"))
+    # the same file again under the same name is not staged twice
+    store_jobs.stage_into_store(spark, leads.lead_csv_stream(spark, inbox, header, 1), store, dt(2024, 1, 1, 9), str(tmp_path / "ck2"))
+    assert store.read("imports").count() == 1 and store.read("staged_rows").count() == 5
+    jobs.load(spark, store, dt(2024, 1, 1, 9, 30))
+    claim = jobs.claim_batch(spark, store, 10, dt(2024, 1, 1, 10), str(tmp_path / "batches"))
+    answers = answers_frame(spark, claim.stats["batch"], [(TAX_A, UNIT_A, "700123", "S", "")])
+    answers.coalesce(1).write.parquet(str(tmp_path / "answers" / "a"))
+    store_jobs.apply_into_store(
+        spark, stream_folder(spark, str(tmp_path / "answers"), ANSWERS, 1), store, dt(2024, 1, 1, 10, 5), str(tmp_path / "ck3")
+    )
+    statuses = sorted(r.status for r in jobs.tasks_of(store.snapshot()).collect())
+    assert statuses == ["active", "pending", "processing"]
