@@ -80,8 +80,8 @@ def read_headers(spark: SparkSession, paths: list[str], sep: str = ";", encoding
     return out
 
 
-def _group_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple, list[str]]:
-    headers = read_headers(spark, paths)
+def _group_by_header(spark: SparkSession, paths: list[str], encoding: str = "UTF-8") -> dict[tuple, list[str]]:
+    headers = read_headers(spark, paths, encoding=encoding)
     groups: dict[tuple, list[str]] = {}
     for p in paths:
         groups.setdefault(headers.get(p, ()), []).append(p)
@@ -147,6 +147,7 @@ def _read_delimited(
     aliases: dict[str, str],
     relative_to: str | None,
     encoding: str = "UTF-8",
+    multi_line: bool = False,
 ) -> DataFrame:
     schema = delimited_schema(header, aliases)
     raw = (
@@ -157,6 +158,7 @@ def _read_delimited(
         .option("mode", "PERMISSIVE")
         .option("nullValue", "")
         .option("enforceSchema", "true")
+        .option("multiLine", str(multi_line).lower())
         .csv(paths)
     )
     # a line with more cells than the header fills the overflow column and is skipped
@@ -164,20 +166,29 @@ def _read_delimited(
     return with_line_index(kept.withColumn("file", relative_file(F.col("_metadata.file_path"), relative_to)))
 
 
-def read_lead_files(spark: SparkSession, folder: str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+def read_lead_files(
+    spark: SparkSession,
+    folder: str,
+    null_tokens: tuple[str, ...] = NULL_TOKENS,
+    encoding: str = "UTF-8",
+    multi_line: bool = False,
+) -> DataFrame:
     """Lead lines of every ``*.csv`` file in ``folder`` as the ``lead_rows`` layout.
 
     Files are grouped by header so columns bind by name; a file lacking the tax
     id or installation column is skipped. Missing optional columns read as null,
     and so do cells holding exactly one of ``null_tokens``. A line with more
     cells than the header is skipped; a shorter one is padded with nulls.
+    ``multi_line=True`` accepts line breaks inside quoted cells, at the price of
+    reading each file in one task.
     """
     parts = []
-    for header, group in _group_by_header(spark, list_files(spark, folder)).items():
+    groups = _group_by_header(spark, list_files(spark, folder), encoding=encoding)
+    for header, group in groups.items():
         mapped = {LEAD_HEADER_ALIASES.get(h) for h in header}
         if not all(r in mapped for r in LEAD_REQUIRED):
             continue
-        df = _read_delimited(spark, group, list(header), LEAD_HEADER_ALIASES, folder)
+        df = _read_delimited(spark, group, list(header), LEAD_HEADER_ALIASES, folder, encoding, multi_line)
         parts.append(df.select(*lead_layout(df, null_tokens)))
     if not parts:
         return spark.createDataFrame([], LEAD_ROWS)

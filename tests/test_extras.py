@@ -101,3 +101,14 @@ def test_reconcile_under_a_period_filter(spark, sf001):
     may = reconcile(daily, t.tasks, months=["2024-05"]).collect()
     assert all(r.grain != "day" or r.group_value.startswith("2024-05") for r in may)
     assert {(r.grain, r.group_value) for r in may if r.grain == "day"} <= whole
+
+
+def test_quoted_line_breaks_and_latin1_lead_files(spark, tmp_path):
+    folder = tmp_path / "leads"
+    folder.mkdir()
+    # made-up lines: a quoted street with a line break, in a Latin-1 file
+    text = 'Nome;CPF/CNPJ;Unidade (consumidora);End Logradouro\nJoão;1;4001;"Rua A;\nbloco 2"\nLuís;2;4002;Rua B\n'
+    (folder / "leads.csv").write_bytes(text.encode("latin-1"))
+    lines = files.read_lead_files(spark, str(folder), encoding="ISO-8859-1", multi_line=True)
+    rows = sorted((r.row_idx, r.name, r.street) for r in lines.collect())
+    assert rows == [(0, "João", "Rua A;\nbloco 2"), (1, "Luís", "Rua B")]
