@@ -38,14 +38,16 @@ def build_session(app: str = "leadflow", master: str = "local[*]", shuffle_parti
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set to a fresh local folder only when unset."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="leadflow-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    When the setting is absent (a local run), a fresh local folder is used as
+    the context's checkpoint folder; the setting itself cannot change at run time.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="leadflow-checkpoint-"))
+    return (named or sc.getCheckpointDir()).rstrip("/")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
