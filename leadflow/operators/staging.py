@@ -160,6 +160,19 @@ def stuck_imports(files: DataFrame, imports: DataFrame) -> DataFrame:
     )
 
 
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """A content key per file: SHA-256 of its line count and the sum of per-line hashes.
+
+    Each line's hash covers its position and every cell, so reordered or edited
+    lines change the key. The sum is a partial aggregation (exact in a 38-digit
+    decimal), so no file is ever read whole by one task.
+    """
+    cells = [c for c in lines.columns if c != "file"]
+    line_hash = F.xxhash64(*[F.col(c) for c in cells]).cast("decimal(38,0)")
+    per_file = lines.groupBy("file").agg(F.count(F.lit(1)).alias("_n"), F.sum(line_hash).alias("_s"))
+    return per_file.select("file", F.sha2(F.concat_ws(":", F.col("_n").cast("string"), F.col("_s").cast("string")), 256).alias("content_key"))
+
+
 def distinct_files(lines: DataFrame) -> DataFrame:
     return lines.select("file").distinct()
 

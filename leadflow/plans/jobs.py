@@ -128,7 +128,9 @@ def init_store(spark: SparkSession, snapshot_root: str, store_root: str) -> Stor
     tx.replace("task_changes", spark.createDataFrame([], STORE_TABLES["task_changes"]))
     imports = read_table(spark, snapshot_root, "imports")
     ledger = imports.select(
-        *imports.columns, *[F.lit(None).cast("bigint").alias(c) for c in ("total_rows", "rows_valid", "rows_failed", "rows_loaded")]
+        *imports.columns,
+        *[F.lit(None).cast("bigint").alias(c) for c in ("total_rows", "rows_valid", "rows_failed", "rows_loaded")],
+        F.lit(None).cast("string").alias("content_key"),
     )
     tx.replace("imports", ledger)
     tx.replace("staged_rows", spark.createDataFrame([], STORE_TABLES["staged_rows"]))
@@ -162,16 +164,28 @@ def stage(
     dry_run: bool = False,
     imported_by: str | None = None,
     target: str = "tasks",
+    identity: str = "path",
 ) -> JobResult:
     """Stage every offered file not yet in the ledger (stuck files again).
 
     ``lines`` has the ``lead_rows`` layout (from ``read_lead_files`` or a table).
+    With ``identity="content"`` a file is also skipped when a file with the same
+    content was staged before under any name (and, within one run, only the
+    first of several identical files by name is staged).
     """
     snap = store.snapshot()
     imports = snap.read("imports")
     offered = staging_ops.distinct_files(lines)
     stuck = staging_ops.stuck_imports(offered, imports)
     take = staging_ops.new_files(offered, imports)
+    keys = staging_ops.file_fingerprints(lines)
+    if identity == "content":
+        done = imports.where(~F.col("status").eqNullSafe("processing") & F.col("content_key").isNotNull())
+        fresh = take.join(keys, "file").join(done.select("content_key"), "content_key", "left_anti")
+        first = fresh.groupBy("content_key").agg(F.min("file").alias("file"))
+        take = take.join(first.select("file"), "file", "left_semi")
+    elif identity != "path":
+        raise ValueError(f"identity must be 'path' or 'content', not {identity!r}")
     ids = _with_ids(take, ["file"], _max_id(imports), "import_id")
     staged = staging_ops.staged_payload(lines).join(ids.select("file", "import_id"), "file")
     tx = store.transaction()
@@ -195,7 +209,7 @@ def stage(
         "rows_valid",
         "rows_failed",
         F.lit(None).cast("bigint").alias("rows_loaded"),
-    )
+    ).join(keys, F.col("filename") == keys["file"], "left").drop("file")
     kept = imports.join(stuck.select(F.col("import_id").alias("id")), "id", "left_anti")
     ledger = kept.unionByName(entries)
     summary = counts.agg(

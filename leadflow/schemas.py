@@ -122,6 +122,7 @@ LEDGER = schema_of(
     ("rows_valid", L),
     ("rows_failed", L),
     ("rows_loaded", L),
+    ("content_key", S),
 )
 
 DAILY_AGG = schema_of(

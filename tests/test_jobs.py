@@ -86,7 +86,7 @@ def test_stuck_import_is_staged_again(spark, tmp_path):
     store = new_store(spark, tmp_path)
     tx = store.transaction()
     stuck = spark.createDataFrame(
-        [(7, "leads_20240101.csv", "tasks", "processing", None, datetime(2024, 1, 1), datetime(2024, 1, 1), None, None, None, None, None)],
+        [(7, "leads_20240101.csv", "tasks", "processing", None, datetime(2024, 1, 1), datetime(2024, 1, 1), None, None, None, None, None, None)],
         store.schemas["imports"],
     )
     tx.replace("imports", stuck)
@@ -226,3 +226,21 @@ def test_upsert_responses_job(spark, tmp_path):
     res = jobs.upsert_responses(spark, store)
     rows = {r.id: (r.message, r.status) for r in store.read("responses").collect()}
     assert res.stats["rows"] == 5 and rows[1] == ("Installation active", "active") and rows[9] == ("Extra code", "inactive")
+
+
+def test_content_identity_skips_a_renamed_copy(spark, tmp_path):
+    store = new_store(spark, tmp_path)
+    folder = tmp_path / "leads"
+    write_leads(folder, "leads_20240101.csv")
+    jobs.stage(spark, store, files.read_lead_files(spark, str(folder)), datetime(2024, 1, 1), identity="content")
+    # the same content arrives again under another name, next to a changed file
+    write_leads(folder, "leads_copy.csv")
+    write_leads(folder, "leads_changed.csv", LEAD_FILE.replace("Rua Um 10", "Rua Um 11"))
+    lines = files.read_lead_files(spark, str(folder))
+    by_content = jobs.stage(spark, store, lines, datetime(2024, 1, 2), dry_run=True, identity="content")
+    assert by_content.stats["files_staged"] == 1
+    assert [r.filename for r in by_content.frames["ledger"].collect()] == ["leads_changed.csv"]
+    by_path = jobs.stage(spark, store, lines, datetime(2024, 1, 2), dry_run=True)
+    assert by_path.stats["files_staged"] == 2
+    keys = {r.filename: r.content_key for r in store.read("imports").collect()}
+    assert len(keys["leads_20240101.csv"]) == 64
