@@ -1,7 +1,7 @@
 """Command line for the pipeline jobs and the named queries.
 
     python -m leadflow init    --tables DIR --store DIR
-    python -m leadflow stage   --store DIR --leads DIR [--now T] [--dry-run]
+    python -m leadflow stage   --store DIR --leads DIR [--identity path|content] [--now T] [--dry-run]
     python -m leadflow load    --store DIR [--import-id N] [--now T] [--dry-run]
     python -m leadflow claim   --store DIR --out DIR [--size N] [--now T] [--dry-run]
     python -m leadflow apply   --store DIR --results DIR [--now T] [--no-requeue] [--dry-run]
@@ -58,7 +58,9 @@ def _parser() -> argparse.ArgumentParser:
 
     c = cmd("init")
     c.add_argument("--tables", required=True, help="folder of <table>.parquet snapshots")
-    cmd("stage").add_argument("--leads", required=True, help="folder of ;-separated lead files")
+    c = cmd("stage")
+    c.add_argument("--leads", required=True, help="folder of ;-separated lead files")
+    c.add_argument("--identity", choices=["path", "content"], default="path", help="what makes a file already staged")
     cmd("load").add_argument("--import-id", type=int)
     c = cmd("claim")
     c.add_argument("--out", required=True, help="folder for batch files and manifests")
@@ -90,7 +92,8 @@ def run(argv: list[str]) -> dict:
         return {"store": args.store, "version": store.latest()}
     store = jobs.open_store(spark, args.store)
     if args.command == "stage":
-        res = jobs.stage(spark, store, files.read_lead_files(spark, args.leads), args.now, dry_run=args.dry_run)
+        lines = files.read_lead_files(spark, args.leads)
+        res = jobs.stage(spark, store, lines, args.now, dry_run=args.dry_run, identity=args.identity)
     elif args.command == "load":
         res = jobs.load(spark, store, args.now, import_id=args.import_id, dry_run=args.dry_run)
     elif args.command == "claim":
