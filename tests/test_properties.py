@@ -150,3 +150,19 @@ def test_ledger_counts_add_up(spark, odd):
     ledger = staging.import_ledger(spark, odd).collect()
     assert ledger and all(r.rows_valid + r.rows_invalid == r.total_rows for r in ledger)
     assert sum(r.total_rows for r in ledger) == Tables(spark, odd).lead_rows.count()
+
+
+def test_load_and_queue_views_do_not_depend_on_partitioning(spark, sf001):
+    from leadflow.operators import load, queue
+
+    t = Tables(spark, sf001)
+
+    def counts(lines, tasks):
+        kept = load.kept_lines(lines)
+        deltas = load.load_counts(kept, t.customers, t.units, tasks, t.phones, t.addresses)
+        return sorted(load.count_deltas(deltas).collect())
+
+    assert counts(t.lead_rows.repartition(1), t.tasks) == counts(t.lead_rows.repartition(6, "file"), t.tasks.repartition(5))
+    a = queue.latest_pending(t.tasks.repartition(1), t.customers, t.units)
+    b = queue.latest_pending(t.tasks.repartition(7, "customer_id"), t.customers.repartition(3), t.units)
+    assert sorted(a.collect()) == sorted(b.collect())
