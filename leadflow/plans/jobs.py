@@ -171,14 +171,19 @@ def stage(
     ``lines`` has the ``lead_rows`` layout (from ``read_lead_files`` or a table).
     With ``identity="content"`` a file is also skipped when a file with the same
     content was staged before under any name (and, within one run, only the
-    first of several identical files by name is staged).
+    first of several identical files by name is staged); only such runs record
+    content keys in the ledger.
     """
     snap = store.snapshot()
     imports = snap.read("imports")
     offered = staging_ops.distinct_files(lines)
     stuck = staging_ops.stuck_imports(offered, imports)
     take = staging_ops.new_files(offered, imports)
-    keys = staging_ops.file_fingerprints(lines)
+    # fingerprints cost a pass over every line, so they are computed (and
+    # recorded in the ledger) only when files are identified by content
+    keys = staging_ops.file_fingerprints(lines) if identity == "content" else offered.select(
+        "file", F.lit(None).cast("string").alias("content_key")
+    )
     if identity == "content":
         done = imports.where(~F.col("status").eqNullSafe("processing") & F.col("content_key").isNotNull())
         fresh = take.join(keys, "file").join(done.select("content_key"), "content_key", "left_anti")
