@@ -63,3 +63,43 @@ def test_claims_exactly_two_hours_old_stay(spark):
     )
     expired = [r.task_id for r in queue.expired_claims(tasks, ts(datetime(2024, 1, 1, 12, 0))).collect()]
     assert expired == [2]
+
+
+def lead_frame(spark, rows):
+    from leadflow.schemas import LEAD_ROWS
+
+    full = [(f, i, t, u, n, None, None, st, pc, *([None] * 14)) for f, i, t, u, n, st, pc in rows]
+    return spark.createDataFrame(full, LEAD_ROWS)
+
+
+def test_new_customer_name_from_earliest_file_last_line(spark):
+    customers, _, _ = frames(spark, [])
+    lines = lead_frame(
+        spark,
+        [
+            ("b.csv", 0, "777", "1", "Later file", None, None),
+            ("a.csv", 0, "777", "1", "First line", None, None),
+            ("a.csv", 5, "777", "2", None, None, None),
+            ("a.csv", 9, "777", "1", "Repeat of a pair", None, None),
+        ],
+    )
+    got = [(r.tax_id, r.name) for r in load.new_customers(load.kept_lines(lines), customers).collect()]
+    assert got == [("00000000777", None)]
+
+
+def test_address_keys_treat_null_and_blank_postcode_alike(spark):
+    customers, units, _ = frames(spark, [])
+    addresses = spark.createDataFrame(
+        [(1, 1, 10, "Rua", None, None, None, T0)],
+        "id long, customer_id long, unit_id long, street string, city string, state string, postcode string, created_at timestamp_ntz",
+    )
+    lines = lead_frame(
+        spark,
+        [
+            ("a.csv", 0, "1", "10", "A", "Rua Nova", "  "),
+            ("a.csv", 1, "2", "20", "B", "  ", "13000-000"),
+            ("a.csv", 2, "2", "21", "B", "Rua C", "13000-000"),
+        ],
+    )
+    got = [(r.tax_id, r.unit_no, r.postcode) for r in load.new_addresses(load.kept_lines(lines), customers, units, addresses).collect()]
+    assert got == [("00000000002", "0000000021", "13000-000")]
