@@ -103,3 +103,22 @@ def test_address_keys_treat_null_and_blank_postcode_alike(spark):
     )
     got = [(r.tax_id, r.unit_no, r.postcode) for r in load.new_addresses(load.kept_lines(lines), customers, units, addresses).collect()]
     assert got == [("00000000002", "0000000021", "13000-000")]
+
+
+def test_summary_total_row_rules_and_file_report_labels(spark):
+    from datetime import date
+
+    from leadflow.operators import reports
+    from leadflow.schemas import DAILY_AGG
+
+    one_day = spark.createDataFrame([(date(2024, 5, 1), "active", "m", "active", 1), (date(2024, 5, 1), "inactive", "m", "inactive", 15)], DAILY_AGG)
+    rows = reports.daily_summary(one_day).collect()
+    assert [(r.day, r.total, r.pct_active, r.pct_inactive) for r in rows] == [("2024-05-01", 16, "6.2%", "93.8%")]
+    assert reports.daily_summary(one_day.limit(0)).count() == 0
+    files = spark.createDataFrame(
+        [(1, "a.csv", date(2024, 5, 1), 3, 2, 0, 0, 0), (2, "b.csv", date(2024, 5, 1), 3, 1, 3, 2, 1)],
+        "import_id long, file string, load_date date, rows_in_file long, pairs long, processed long, active long, inactive long",
+    )
+    rep = {r.import_id: r for r in reports.file_report(files).collect()}
+    assert (rep[1].pending, rep[1].pct_active, rep[1].pct_inactive) == (2, "-", "-")
+    assert (rep[2].pending, rep[2].pct_active, rep[2].pct_inactive) == (0, "66.7%", "33.3%")
