@@ -112,3 +112,20 @@ def test_quoted_line_breaks_and_latin1_lead_files(spark, tmp_path):
     lines = files.read_lead_files(spark, str(folder), encoding="ISO-8859-1", multi_line=True)
     rows = sorted((r.row_idx, r.name, r.street) for r in lines.collect())
     assert rows == [(0, "João", "Rua A;\nbloco 2"), (1, "Luís", "Rua B")]
+
+
+def test_line_positions_across_many_splits(spark, tmp_path):
+    folder = tmp_path / "leads"
+    folder.mkdir()
+    # made-up lines; the name cell carries the expected position
+    body = "".join(f"P{i};{i};4001;Rua {i}\n" for i in range(20000))
+    (folder / "big.csv").write_text("Nome;CPF/CNPJ;Unidade (consumidora);End Logradouro\n" + body, encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        lines = files.read_lead_files(spark, str(folder))
+        assert lines.rdd.getNumPartitions() > 4
+        bad = lines.where(F.concat(F.lit("P"), F.col("row_idx").cast("string")) != F.col("name")).count()
+        assert bad == 0 and lines.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
