@@ -5,6 +5,7 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.keys import match_key, normalize_tax_id, normalize_unit
@@ -166,3 +167,14 @@ def test_load_and_queue_views_do_not_depend_on_partitioning(spark, sf001):
     a = queue.latest_pending(t.tasks.repartition(1), t.customers, t.units)
     b = queue.latest_pending(t.tasks.repartition(7, "customer_id"), t.customers.repartition(3), t.units)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_ordinal_on_many_partitions(spark):
+    n = 200_000
+    df = spark.range(n).select(F.xxhash64("id").alias("k")).repartition(16)
+    out = with_ordinal(df, [F.col("k")], "pos")
+    stats = out.agg(F.min("pos"), F.max("pos"), F.countDistinct("pos"), F.count(F.lit(1))).first()
+    assert tuple(stats) == (1, n, n, n)
+    # a check on the test's own output: one window over the numbered rows
+    ordered = out.withColumn("_prev", F.lag("k").over(Window.orderBy("pos")))
+    assert ordered.where(F.col("_prev") >= F.col("k")).count() == 0
