@@ -50,12 +50,23 @@ def _encoder(path: str) -> tuple[PieceTable, int]:
 
     tokenizer = Tokenizer.from_file(path)
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
-    if any(" " in token.content for token in tokenizer.get_added_tokens_decoder().values()):
+    special = tokenizer.get_added_tokens_decoder()
+    if any(" " in token.content for token in special.values()):
         raise ValueError("texts can't be cut at spaces for a tokenizer whose special tokens contain one")
+    # A special token parts the pieces of a group: the library takes far longer for many short texts.
+    mark_id, mark = next(((i, t.content) for i, t in special.items() if not (t.lstrip or t.rstrip or t.single_word)), (None, None))
 
     def encode(pieces: list[str]) -> Iterator[bytes]:
         whole = [piece[1:] if piece[0] == _OPENS_TEXT else f" {piece}" for piece in pieces]
-        return (np.array(e.ids, f"<u{width}").tobytes() for e in tokenizer.encode_batch_fast(whole, add_special_tokens=False))
+        size = 1 if mark is None or any(mark in piece for piece in whole) else 64
+        groups = [whole[i : i + size] for i in range(0, len(whole), size)]
+        for group, found in zip(groups, tokenizer.encode_batch_fast([(mark or "").join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, f"<u{width}")
+            ends = [*(np.flatnonzero(ids == mark_id).tolist() if size > 1 else ()), len(ids)]
+            data, start = ids.tobytes(), 0
+            for _, end in zip(group, ends, strict=True):
+                yield data[start * width : end * width]
+                start = end + 1
 
     return PieceTable(encode), width
 
