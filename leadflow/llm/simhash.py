@@ -143,15 +143,18 @@ def plan_groups(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int]
 
 def probes(marks: DataFrame, plan: list[tuple[list[int], int]]) -> DataFrame:
     """A row for each bucket in which a fingerprint meets others: its own value of a group, and those up to the threshold away."""
-    buckets = []
-    for number, (bits, threshold) in enumerate(plan):
+
+    def signed(bits: Iterable[int]) -> int:
         mask = sum(1 << bit for bit in bits)
-        flips = [sum(1 << bit for bit in some) for k in range(threshold + 1) for some in combinations(bits, k)]
-        signed = [flip - (1 << 64) if flip >> 63 else flip for flip in flips]
-        own = F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
-        values = F.transform(F.array(*map(F.lit, signed)), lambda flip, own=own: own.bitwiseXOR(flip))
-        buckets.append(F.transform(values, lambda value, number=number: F.struct(F.lit(number).alias("group"), value.alias("value"))))
-    return marks.select("fingerprint", F.explode(F.concat(*buckets)).alias("bucket")).select("fingerprint", "bucket.*")
+        return mask - (1 << 64) if mask >> 63 else mask
+
+    def buckets(number: int, bits: list[int], threshold: int) -> list[Column]:
+        own = F.col("fingerprint").bitwiseAND(F.lit(signed(bits)))
+        flips = [some for k in range(threshold + 1) for some in combinations(bits, k)]
+        return [F.struct(F.lit(number).alias("group"), own.bitwiseXOR(F.lit(signed(some))).alias("value")) for some in flips]
+
+    met = [bucket for number, (bits, threshold) in enumerate(plan) for bucket in buckets(number, bits, threshold)]
+    return marks.select("fingerprint", F.explode(F.array(*met)).alias("bucket")).select("fingerprint", "bucket.*")
 
 
 def connecting_links(values: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
