@@ -43,7 +43,7 @@ def byte_batches(texts: Iterable[str | None], cut: re.Pattern, size: int = 1 <<
 class PieceTable(dict):
     """What ``encode`` gives for each piece seen so far, at most about ``most`` pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], most: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], most: int = 1_000_000):
         super().__init__()
         self.encode, self.most, self.unseen = encode, most, []
 
