@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.session import work_dir
+from leadflow.session import stored as saved
+
+__all__ = ["WHITE", "by_batch", "fold", "saved", "table", "tokenizer_file"]
 
 WHITE = "\x20\x09-\x0d"
 """ASCII white space, as the inside of a regular expression's character class."""
@@ -24,17 +26,6 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared folder once and read it back.
-
-    Several branches then read only their own columns, nothing is computed
-    twice, and a lost executor costs no more than its running tasks.
-    """
-    path = f"{work_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document; a missing id falls in fold 0."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
