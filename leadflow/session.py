@@ -4,7 +4,7 @@ On a cluster the session comes from the platform; ``build_session`` is for
 local runs and tests. Jobs never pick a machine-local folder themselves: any
 intermediate output goes under ``spark.checkpoint.dir``, the shared folder the
 cluster names. Only when that setting is absent (a local run) is a fresh
-temporary folder created and registered.
+temporary folder created and registered; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -40,16 +40,23 @@ def build_session(app: str = "leadflow", master: str = "local[*]", shuffle_parti
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local run), a fresh local folder is used as
-    the context's checkpoint folder; the setting itself cannot change at run time.
+    Only a local run may leave the setting out: it gets a fresh local folder. On a
+    cluster such a folder would be another one on every machine.
     """
     named = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    if not named and not sc.getCheckpointDir() and not is_local(sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="leadflow-checkpoint-"))
     return (named or sc.getCheckpointDir()).rstrip("/")
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     base = shared_dir(spark)
@@ -59,6 +66,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder once and read it back.
+
+    Several branches then read only their own columns, nothing is computed
+    twice, and a lost executor costs no more than its running tasks.
+    """
+    path = f"{work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
