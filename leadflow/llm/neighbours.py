@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.common import saved, table
 
-DEGREE = 16
+DEGREE = 20
 """Neighbours that each vector keeps in the graph."""
-BLOCK = 2048
+BLOCK = 4096
 """Vectors compared with each other at the start."""
-PROJECTIONS = 6
+PROJECTIONS = 10
 ROUNDS = 2
-BEAM = 80
+BEAM = 120
 """Best vectors that a query keeps."""
-STEP = 20
+STEP = 30
 """Of these, how many it looks at in one step."""
 MOST_STEPS = 12
 
