@@ -35,9 +35,17 @@ def div_half_even(num: Column | str, den: Column | str) -> Column:
 
 
 def allocate(share: Column | str, total: Column | str, amount: Column | str) -> Column:
-    """Pro-rata allocation round(share / total * amount) half-up; 0 when total is 0."""
-    product = col_of(share).cast("bigint") * col_of(amount).cast("bigint")
-    return F.coalesce(div_half_up(product, total), F.lit(0).cast("bigint"))
+    """Pro-rata allocation round(share / total * amount) half-up; 0 when total is 0.
+
+    The product of two counts may exceed a bigint, so it is a decimal.
+    """
+    wide = "decimal(19,0)"
+    n = (col_of(share).cast(wide) * col_of(amount).cast(wide)).cast("decimal(38,0)")
+    d = F.when(col_of(total) != 0, col_of(total).cast(wide))
+    # Whole quotient and remainder apart: doubling the product could exceed the decimal.
+    rest = n % d
+    whole = ((n - rest) / d).cast("decimal(38,0)")
+    return F.coalesce((whole + F.when(rest * 2 >= d, 1).otherwise(0)).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def percent_label(num: Column | str, den: Column | str, empty: str) -> Column:

@@ -441,18 +441,21 @@ def apply_results(
     return JobResult(stats, {"appended": rows}, version)
 
 
-def archive(tx, answers: DataFrame, manifests: DataFrame) -> list[str]:
-    """Keep answer lines and manifests under their batch stamp, replacing earlier copies."""
+def archive(tx, answers: DataFrame, manifests: DataFrame) -> None:
+    """Add answer lines and their batches' manifests to the archive, each line once.
+
+    A batch may be applied in parts: lines archived before stay, and lines that a
+    rerun brings again are not added twice. Lines without a stamp are kept too.
+    """
     lines = answers.withColumn("batch", result_ops.batch_of_file(F.col("file"))).withColumn(
         "stamp", result_ops.batch_stamp(F.col("batch"))
     )
-    # one folder per stamp; the stamps come from the answered batches only
-    stamps = [r.stamp for r in lines.select("stamp").where(F.col("stamp").isNotNull()).distinct().collect()]
-    man = manifests.withColumn("stamp", result_ops.batch_stamp(F.col("batch")))
-    for s in sorted(stamps):
-        tx.replace_part("archived_answers", s, lines.where(F.col("stamp") == s))
-        tx.replace_part("archived_manifests", s, man.where(F.col("stamp") == s))
-    return stamps
+    earlier = tx.base.read("archived_answers").select("file", "row_idx")
+    tx.append("archived_answers", lines.join(earlier, ["file", "row_idx"], "left_anti"))
+    earlier = tx.base.read("archived_manifests").select("batch")
+    answered = lines.select("batch").distinct()
+    new = manifests.join(answered, "batch", "left_semi").join(earlier, "batch", "left_anti")
+    tx.append("archived_manifests", new.withColumn("stamp", result_ops.batch_stamp(F.col("batch"))))
 
 
 def refresh_reports(

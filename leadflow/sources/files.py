@@ -276,7 +276,8 @@ def write_manifest(manifest: DataFrame, path: str) -> None:
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MANIFESTS).json(path)
+    """Read manifests, each a file of its own, on one line or indented over several."""
+    return spark.read.schema(MANIFESTS).option("multiLine", "true").json(path)
 
 
 def write_results(answers: DataFrame, path: str) -> None:
