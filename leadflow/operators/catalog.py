@@ -97,6 +97,24 @@ def delete_responses(doomed: DataFrame, responses: DataFrame, tasks: DataFrame)
     }
 
 
+def delete_imports(before, imports: DataFrame, staged: DataFrame) -> dict[str, DataFrame]:
+    """Delete the imports created before a time, with their staged rows.
+
+    ``imports`` and ``staged_rows`` are what is left; ``deleted`` has a row for each
+    deleted import with its staged rows and those of them that were never loaded.
+    """
+    old = F.col("created_at") < before
+    doomed = imports.where(old).select(F.col("id").alias("import_id"), "filename", "status")
+    waiting = (F.col("status") == "valid") & F.col("processed_at").isNull()
+    rows = staged.groupBy("import_id").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(waiting).alias("n_unprocessed"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_unprocessed")]
+    return {
+        "imports": imports.where(~F.coalesce(old, F.lit(False))),
+        "staged_rows": staged.join(doomed.select("import_id"), "import_id", "left_anti").select(*staged.columns),
+        "deleted": doomed.join(rows, "import_id", "left").select("import_id", "filename", "status", *counts),
+    }
+
+
 def cascade_counts(
     customers: DataFrame,
     units: DataFrame,

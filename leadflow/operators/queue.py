@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_CLAIM_SIZE = 2000
 DEFAULT_TTL = timedelta(hours=2)
+MOST_BROADCAST_TASKS = 100_000  # about 10 MB of task rows
 
 
 def pending_tasks(tasks: DataFrame) -> DataFrame:
@@ -39,8 +40,9 @@ def oldest_candidates(tasks: DataFrame, customers: DataFrame, units: DataFrame,
     """The ``n`` oldest candidates by (updated_at, id), without joining the whole queue.
 
     The k oldest pending tasks that have a unit are taken first (a top-k over
-    the task scan, k starting at n), and only those k rows are joined, as the
-    broadcast side, to customers and units. If fewer than n survive the joins
+    the task scan, k starting at n), and only those k rows are joined to units
+    and customers. While k is small they are broadcast, so that neither table is
+    shuffled; a larger k is left to Spark. If fewer than n survive the joins
     and the queue holds more tasks, k grows fourfold and the step repeats.
     The result is exact: any candidate outside the first k is newer than all
     of them. Returns the candidate rows with ``tax_id`` and ``unit_no``.
@@ -51,8 +53,8 @@ def oldest_candidates(tasks: DataFrame, customers: DataFrame, units: DataFrame,
     k = max(n, 1)
     while True:
         head = pending.orderBy("updated_at", "id").limit(k)
-        # head holds at most k rows, so broadcasting it is bounded
-        joined = cust.join(F.broadcast(head), "customer_id").join(unit, "unit_id")
+        small = F.broadcast if k <= MOST_BROADCAST_TASKS else lambda rows: rows
+        joined = cust.join(small(unit.join(small(head), "unit_id")), "customer_id")
         found, taken = joined.count(), head.count()
         if found >= n or taken < k:
             return joined.orderBy("updated_at", "id").limit(n)

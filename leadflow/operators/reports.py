@@ -8,7 +8,7 @@ instead of two ``countDistinct`` that would duplicate every row through Expand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.numbers import allocate, coerce_count, percent_2dp, percent_label
@@ -113,15 +113,20 @@ def file_distincts(lines: DataFrame) -> DataFrame:
     return _pairs_per_file(lines).select("file", F.col("tax_ids").cast("bigint").alias("tax_ids"), "pairs")
 
 
-def approx_file_distincts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct tax ids and pairs per file (one pass, no shuffle of keys)."""
+def approx_file_distincts(lines: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimates of distinct tax ids and pairs per file (one pass, no shuffle of keys).
+
+    The sketches keep the hashes themselves while there are few, so small files
+    are counted exactly; with 2^14 buckets larger counts are off by under 1% as a rule.
+    """
     k = keyed(lines)
     tk = F.when(F.col("valid"), F.col("tax_key"))
     pair = F.when(F.col("valid"), F.concat_ws("|", "tax_key", "unit_key"))
-    return k.groupBy("file").agg(
-        F.approx_count_distinct(tk, rsd).cast("double").alias("tax_ids"),
-        F.approx_count_distinct(pair, rsd).cast("double").alias("pairs"),
-    )
+
+    def estimate(key: Column) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, log_buckets)), F.lit(0)).cast("double")
+
+    return k.groupBy("file").agg(estimate(tk).alias("tax_ids"), estimate(pair).alias("pairs"))
 
 
 def _completed_imports(imports: DataFrame) -> DataFrame:
@@ -256,6 +261,26 @@ def file_report(file_rows: DataFrame) -> DataFrame:
     )
 
 
+def file_report_by_month(file_rows: DataFrame) -> DataFrame:
+    """The per-file report summed by load month; shares are of the month's processed count."""
+    counts = ("rows_in_file", "pairs", "processed", "active", "inactive")
+    months = file_rows.groupBy(F.date_format("load_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("imports"), *[F.sum(c).cast("bigint").alias(c) for c in counts]
+    )
+    return months.select(
+        "month",
+        "imports",
+        "rows_in_file",
+        "pairs",
+        "processed",
+        F.greatest(F.col("pairs") - F.col("processed"), F.lit(0)).cast("bigint").alias("pending"),
+        "active",
+        percent_label("active", "processed", "-").alias("pct_active"),
+        "inactive",
+        percent_label("inactive", "processed", "-").alias("pct_inactive"),
+    )
+
+
 def period_options(daily: DataFrame) -> DataFrame:
     """Days and months the period filter offers, with labels."""
     days = daily.select(F.col("day")).where(F.col("day").isNotNull()).distinct()

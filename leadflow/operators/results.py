@@ -7,7 +7,7 @@ which is at most one row per claimed record, and through a single equi-join on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.answers import classify_cells, clean_partner_no, interpret
@@ -162,6 +162,25 @@ def remaining(manifests: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def portal_answers(portal: DataFrame) -> DataFrame:
+    """``answer`` (partner_no, flag, error) of each pair that the portal shows."""
+    return portal.select("tax_id", "unit_no", classify_cells("cell3", "cell4").alias("answer")).dropDuplicates(["tax_id", "unit_no"])
+
+
+def resumed_answers(manifests: DataFrame, answers: DataFrame, portal: DataFrame) -> DataFrame:
+    """New lines for the result files of unfinished batches, numbered on from each file's last line.
+
+    Pairs that the portal does not show stay open.
+    """
+    found = remaining(manifests, answers).join(portal_answers(portal), ["tax_id", "unit_no"])
+    last = answers.groupBy("file").agg(F.max("row_idx").alias("last"))
+    lines = found.withColumn("file", F.concat(F.lit("results/"), "batch", F.lit(".csv"))).join(last, "file", "left")
+    # A manifest holds one claim, so a file's new lines are few.
+    place = F.row_number().over(Window.partitionBy("file").orderBy("record_pos"))
+    row_idx = (F.coalesce("last", F.lit(-1)) + place).cast("bigint").alias("row_idx")
+    return lines.select("file", row_idx, "tax_id", "unit_no", "answer.*")
+
+
 def classify_screen_cells(captures: DataFrame) -> DataFrame:
     c = classify_cells(F.col("cell3"), F.col("cell4"))
     return captures.select(
@@ -198,7 +217,7 @@ def batch_stamp(batch_col) -> F.Column:
 def archive_summary(manifests: DataFrame, answers: DataFrame) -> DataFrame:
     """Per manifest: its stamp, record count and answer-line count (repeats included)."""
     lines = answers.groupBy(batch_of_file(F.col("file")).alias("batch")).agg(F.count(F.lit(1)).alias("n_answer_lines"))
-    n_records = F.aggregate("records", F.lit(0).cast("bigint"), lambda acc, _x: acc + 1)
+    n_records = F.when(F.col("records").isNotNull(), F.size("records").cast("bigint"))
     return manifests.select("batch", batch_stamp(F.col("batch")).alias("stamp"), F.coalesce(n_records, F.lit(0).cast("bigint")).alias("n_records")).join(
         lines, "batch", "left"
     ).select("batch", "stamp", "n_records", F.coalesce(F.col("n_answer_lines"), F.lit(0)).cast("bigint").alias("n_answer_lines"))

@@ -508,6 +508,23 @@ def delete_customers_cascade(spark: SparkSession, store: Store, tax_id: str, dry
     return JobResult({}, tables, tx.commit())
 
 
+def delete_imports(spark: SparkSession, store: Store, before: datetime, dry_run: bool = False) -> JobResult:
+    """Delete the imports created before a time together with their staged rows and load marks."""
+    snap = store.snapshot()
+    marks = snap.read("load_marks")
+    staged = snap.read("staged_rows").join(marks.select("import_id", "processed_at"), "import_id", "left")
+    left = catalog_ops.delete_imports(ts(before), snap.read("imports"), staged)
+    deleted = checkpointed(left["deleted"])
+    stats = {"imports": deleted.count()}
+    if dry_run:
+        return JobResult(stats, {"deleted": deleted})
+    tx = store.transaction()
+    tx.replace("imports", left["imports"])
+    tx.replace("staged_rows", left["staged_rows"].select(*STORE_TABLES["staged_rows"].names))
+    tx.replace("load_marks", marks.join(deleted, "import_id", "left_anti"))
+    return JobResult(stats, {"deleted": deleted}, tx.commit())
+
+
 def repair_task_states(spark: SparkSession, store: Store, dry_run: bool = False) -> JobResult:
     """Reset non-pending rows without a response to pending (they move to the open rows)."""
     snap = store.snapshot()

@@ -130,13 +130,13 @@ SELECT file, row_idx, tax_key, unit_key, response_id, status, partner_no FROM ib
 
 _C3 = f"coalesce({_strip('cell3')}, '')"
 
-CLASSIFY_SCREEN_CELLS = f"""SELECT batch, tax_id, unit_no,
-  CASE WHEN regexp_full_match({_C3}, '[0-9]+') THEN {_C3} ELSE '' END AS partner_no,
+_CELLS = f"""CASE WHEN regexp_full_match({_C3}, '[0-9]+') THEN {_C3} ELSE '' END AS partner_no,
   CASE WHEN regexp_full_match({_C3}, '[0-9]+') THEN 'S' ELSE 'N' END AS flag,
   CASE WHEN regexp_full_match({_C3}, '[0-9]+') THEN ''
        WHEN {_C3} = '' AND contains(lower(coalesce(cell4, '')), 'inactive') THEN 'Installation inactive'
-       ELSE {_C3} END AS error
-FROM screen_captures"""
+       ELSE {_C3} END AS error"""
+
+CLASSIFY_SCREEN_CELLS = f"SELECT batch, tax_id, unit_no, {_CELLS} FROM screen_captures"
 
 DEDUPE_LEAD_PAIRS = f"""WITH {LEAD_KEYS_CTE}
 SELECT file, tax_key, unit_key, min(row_idx) AS row_idx FROM lv WHERE valid GROUP BY file, tax_key, unit_key"""
@@ -530,6 +530,81 @@ SELECT 'blank_message' AS check_name, message AS subject, 'blank message' AS det
 UNION ALL SELECT 'parts', day, 'parts do not add up' FROM pd WHERE active + inactive <> total
 UNION ALL SELECT DISTINCT 'unmapped_status', status, 'unmapped status' FROM da WHERE status NOT IN ('active', 'inactive')"""
 
+RESUME_BATCHES = f"""WITH {_ANSWERED_PAIRS}, {RECORDS_CTE}, shown AS (SELECT DISTINCT tax_id, unit_no, {_CELLS} FROM portal_records),
+last AS (SELECT file, max(row_idx) AS n FROM answers GROUP BY file),
+found AS (
+  SELECT 'results/' || rec.batch || '.csv' AS file, rec.record_pos, tax_id, unit_no, shown.partner_no, shown.flag, shown.error
+  FROM rec JOIN shown USING (tax_id, unit_no)
+  WHERE NOT EXISTS (SELECT 1 FROM ap WHERE ap.batch = rec.batch AND ap.tax_key = rec.tax_key AND ap.unit_key = rec.unit_key)
+)
+SELECT file, row_idx, tax_id, unit_no, partner_no, flag, error FROM answers
+UNION ALL
+SELECT file, coalesce(n, -1) + row_number() OVER (PARTITION BY file ORDER BY record_pos), tax_id, unit_no, partner_no, flag, error
+FROM found LEFT JOIN last USING (file)"""
+
+_LATER = "TIMESTAMP '2024-07-01 01:00:00'"
+
+CLAIM_THEN_APPLY_STATE = f"""WITH {_CANDIDATES}, claimed AS (SELECT * FROM cand ORDER BY updated_at, task_id LIMIT 2000),
+shown AS (SELECT DISTINCT tax_id, unit_no, {_CELLS} FROM portal_records),
+answered AS (
+  SELECT task_id, CAST({_ANSWER_OUTCOME} AS INTEGER) AS response_id, NULLIF(partner_no, '') AS partner_no
+  FROM claimed JOIN shown USING (tax_id, unit_no)
+  QUALIFY row_number() OVER (PARTITION BY tax_id, unit_no ORDER BY updated_at DESC, task_id DESC) = 1
+), changed AS (
+  SELECT t.*, CASE WHEN a.task_id IS NOT NULL THEN 'answered' WHEN c.task_id IS NOT NULL THEN 'claimed'
+    WHEN t.status = 'processing' AND t.updated_at < {_LATER} - INTERVAL 2 HOUR THEN 'expired' END AS change
+  FROM tasks t LEFT JOIN claimed c ON c.task_id = t.id LEFT JOIN answered a ON a.task_id = t.id
+)
+SELECT id AS task_id, false AS appended, customer_id, unit_id, response_id,
+  CASE WHEN change IS NULL THEN status WHEN change = 'claimed' THEN 'processing' ELSE 'pending' END AS status, partner_no, created_at,
+  CASE WHEN change IS NULL THEN updated_at WHEN change = 'claimed' THEN {NOW} ELSE {_LATER} END AS updated_at, extracted_at
+FROM changed
+UNION ALL
+SELECT task_id, true, t.customer_id, t.unit_id, a.response_id, CASE a.response_id WHEN 1 THEN 'active' WHEN 4 THEN 'pending' ELSE 'inactive' END,
+  a.partner_no, {_LATER}, {_LATER}, {_LATER}
+FROM answered a JOIN tasks t ON t.id = a.task_id"""
+
+ANSWER_PERIODS = f"""WITH l AS (SELECT * FROM tasks WHERE {_FINISHED} AND unit_id IS NOT NULL AND response_id IS NOT NULL), c AS (
+  SELECT *, CAST(response_id IS DISTINCT FROM lag(response_id) OVER w AS INTEGER) AS changed FROM l
+  WINDOW w AS (PARTITION BY customer_id, unit_id ORDER BY updated_at, id)
+), p AS (
+  SELECT *, sum(changed) OVER (PARTITION BY customer_id, unit_id ORDER BY updated_at, id ROWS UNBOUNDED PRECEDING) AS period_no FROM c
+), g AS (
+  SELECT customer_id, unit_id, CAST(period_no AS BIGINT) AS period_no, min(response_id) AS response_id, min(updated_at) AS valid_from,
+    max(updated_at) AS last_seen, count(*) AS n_lookups, last(partner_no ORDER BY updated_at, id) AS partner_no
+  FROM p GROUP BY customer_id, unit_id, period_no
+)
+SELECT customer_id, unit_id, period_no, response_id, valid_from,
+  lead(valid_from) OVER (PARTITION BY customer_id, unit_id ORDER BY period_no) AS valid_to, last_seen, n_lookups, partner_no
+FROM g"""
+
+LEAD_FILE_YIELD = f"""WITH {LEAD_KEYS_CTE}, {_STORED_PAIRS}, fp AS (SELECT DISTINCT file, tax_key, unit_key FROM lv WHERE valid),
+latest AS (
+  SELECT sp.tax_id, sp.unit_no, t.status FROM tasks t JOIN sp ON sp.unit_id = t.unit_id AND sp.customer_id = t.customer_id
+  WHERE t.{_FINISHED}
+  QUALIFY row_number() OVER (PARTITION BY sp.tax_id, sp.unit_no ORDER BY t.updated_at DESC, t.id DESC) = 1
+), j AS (
+  SELECT fp.*, latest.status, row_number() OVER (PARTITION BY tax_key, unit_key ORDER BY file) = 1 AS is_new
+  FROM fp LEFT JOIN latest ON latest.tax_id = tax_key AND latest.unit_no = unit_key
+)
+SELECT f.file, count(tax_key) AS pairs, count(*) FILTER (WHERE is_new) AS new_pairs, count(status) AS processed,
+  count(tax_key) - count(status) AS pending, count(*) FILTER (WHERE status = 'active') AS active, count(*) FILTER (WHERE status = 'inactive') AS inactive
+FROM (SELECT DISTINCT file FROM lead_rows) f LEFT JOIN j USING (file) GROUP BY f.file"""
+
+FILE_REPORT_BY_MONTH = f"""WITH {_FILE_STATS}, m AS (
+  SELECT strftime(load_date, '%Y-%m') AS month, count(*) AS imports, CAST(sum(rows_in_file) AS BIGINT) AS rows_in_file, CAST(sum(pairs) AS BIGINT) AS pairs,
+    CAST(sum(processed) AS BIGINT) AS processed, CAST(sum(active) AS BIGINT) AS active, CAST(sum(inactive) AS BIGINT) AS inactive
+  FROM fa GROUP BY 1
+)
+SELECT month, imports, rows_in_file, pairs, processed, greatest(pairs - processed, 0) AS pending,
+  active, {_label('active', 'processed', '-')} AS pct_active, inactive, {_label('inactive', 'processed', '-')} AS pct_inactive
+FROM m"""
+
+DELETE_IMPORTS_CASCADE = """SELECT i.id AS import_id, i.filename, i.status, count(s.id) AS n_rows,
+  count(*) FILTER (WHERE s.status = 'valid' AND s.processed_at IS NULL) AS n_unprocessed
+FROM imports i LEFT JOIN staged_rows s ON s.import_id = i.id
+WHERE i.created_at < TIMESTAMP '2024-03-01 00:00:00' GROUP BY ALL"""
+
 # Query name -> reference SQL, for every query whose result SQL can state.
 ORACLE_SQL: dict[str, str] = {
     "normalize_lead_keys": NORMALIZE_LEAD_KEYS,
@@ -593,4 +668,10 @@ ORACLE_SQL: dict[str, str] = {
     "file_distincts": FILE_DISTINCTS,
     "global_totals": GLOBAL_TOTALS,
     "file_agg": FILE_AGG,
+    "resume_batches": RESUME_BATCHES,
+    "claim_then_apply_state": CLAIM_THEN_APPLY_STATE,
+    "answer_periods": ANSWER_PERIODS,
+    "lead_file_yield": LEAD_FILE_YIELD,
+    "file_report_by_month": FILE_REPORT_BY_MONTH,
+    "delete_imports_cascade": DELETE_IMPORTS_CASCADE,
 }

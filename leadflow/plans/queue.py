@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.operators import queue, results
+from leadflow.operators import history, queue, results, transitions
 from leadflow.plans.common import AS_OF, CLAIM_SIZE, CYCLE_CLAIM_SIZE
-from leadflow.session import ts
+from leadflow.session import stored, ts
 from leadflow.sources.tables import Tables
 
 
@@ -97,3 +97,20 @@ def active_results(spark: SparkSession, root: str) -> DataFrame:
 def archive_batches(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return results.archive_summary(t.manifests, t.answers)
+
+
+def resume_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All result files after the remaining pairs of every batch were looked up."""
+    t = Tables(spark, root)
+    return t.answers.unionByName(results.resumed_answers(t.manifests, t.answers, t.portal_records))
+
+
+def claim_then_apply_state(spark: SparkSession, root: str, n: int = CLAIM_SIZE, now: datetime = AS_OF, wait: timedelta = timedelta(hours=1)) -> DataFrame:
+    """The task table after a batch of ``n`` is claimed now and its answers are applied after ``wait``."""
+    t = Tables(spark, root)
+    claimed = stored(queue.oldest_candidates(t.tasks, t.customers, t.units, n), "claim")
+    return transitions.after_claim_and_answers(t.tasks, claimed, t.portal_records, ts(now), ts(now + wait))
+
+
+def answer_periods(spark: SparkSession, root: str) -> DataFrame:
+    return history.answer_periods(Tables(spark, root).tasks)

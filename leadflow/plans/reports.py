@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.operators import attribution, catalog, quality, reports
-from leadflow.session import checkpointed
+from leadflow.operators import attribution, catalog, history, quality, reports
+from leadflow.session import checkpointed, ts
 from leadflow.sources.tables import Tables
 
 # Period selection offered by the report's filter in the shipped example.
 EXAMPLE_DAYS = ["2024-03-04", "2024-03-05", "2024-06-30"]
 EXAMPLE_MONTHS = ["2024-05"]
 EXAMPLE_SUPPLIER = "Norte Cadastro"
+OLD_IMPORTS_BEFORE = "2024-03-01 00:00:00"
 
 
 def finished_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -72,6 +73,21 @@ def file_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.file_report(file_agg(spark, root))
 
 
+def file_report_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.file_report_by_month(file_agg(spark, root))
+
+
+def lead_file_yield(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return history.lead_file_yield(t.lead_rows, t.customers, t.units, t.tasks)
+
+
+def delete_imports_cascade(spark: SparkSession, root: str, before: str = OLD_IMPORTS_BEFORE) -> DataFrame:
+    """What deleting the imports created before a time removes (dry run: nothing is written)."""
+    t = Tables(spark, root)
+    return catalog.delete_imports(ts(before), t.imports, t.staged_rows)["deleted"]
+
+
 def latest_file_per_customer(spark: SparkSession, root: str) -> DataFrame:
     return attribution.latest_file_per_customer(Tables(spark, root).lead_rows)
 

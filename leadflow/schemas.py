@@ -108,6 +108,14 @@ CUSTOMER_ORIGIN = schema_of(("customer_id", L), ("supplier", S))
 
 RESPONSES = schema_of(("id", I), ("message", S), ("status", S))
 
+# What the portal shows at present, one row per pair.
+PORTAL_RECORDS = schema_of(("tax_id", S), ("unit_no", S), ("cell3", S), ("cell4", S))
+
+# Lines of earlier imports with the time they were loaded.
+STAGED_HISTORY = schema_of(
+    ("id", L), ("import_id", L), ("row_idx", L), ("tax_key", S), ("unit_key", S), ("status", S), ("reason", S), ("processed_at", TS)
+)
+
 # Ledger rows written by the staging job (the imported-file ledger plus counts).
 LEDGER = schema_of(
     ("id", L),
@@ -167,6 +175,8 @@ TABLES: dict[str, StructType] = {
     "screen_captures": SCREEN_CAPTURES,
     "customer_origin": CUSTOMER_ORIGIN,
     "responses": RESPONSES,
+    "portal_records": PORTAL_RECORDS,
+    "staged_rows": STAGED_HISTORY,
     "daily_agg": DAILY_AGG,
     "file_agg": FILE_AGG,
     "coverage_agg": COVERAGE_AGG,
@@ -202,7 +212,7 @@ ARCHIVED_ANSWERS = schema_of(*[(f.name, f.dataType) for f in ANSWERS.fields], ("
 ARCHIVED_MANIFESTS = schema_of(*[(f.name, f.dataType) for f in MANIFESTS.fields], ("stamp", S))
 
 STORE_TABLES: dict[str, StructType] = {
-    **{k: v for k, v in TABLES.items() if k not in ("tasks", "imports", "lead_rows")},
+    **{k: v for k, v in TABLES.items() if k not in ("tasks", "imports", "lead_rows", "portal_records")},
     "imports": LEDGER,
     "tasks_open": TASKS,
     "tasks_done": TASKS,

@@ -280,8 +280,8 @@ def read_manifests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MANIFESTS).option("multiLine", "true").json(path)
 
 
-def write_results(answers: DataFrame, path: str) -> None:
-    """Write answer lines in the robot's ``CPF;UC;PN;ATIVO;ERRO`` layout."""
+def write_results(answers: DataFrame, path: str, append: bool = False) -> None:
+    """Write answer lines in the robot's ``CPF;UC;PN;ATIVO;ERRO`` layout, or ``append`` them to a batch's earlier ones."""
     out = answers.orderBy("row_idx").select(
         F.col("tax_id").alias("CPF"),
         F.col("unit_no").alias("UC"),
@@ -290,5 +290,5 @@ def write_results(answers: DataFrame, path: str) -> None:
         F.col("error").alias("ERRO"),
     )
     out.coalesce(1).write.option("sep", ";").option("header", "true").option("emptyValue", "").mode(
-        "errorifexists"
+        "append" if append else "errorifexists"
     ).csv(path)

@@ -3,8 +3,9 @@
 Manifests and tasks are static inputs. A task answered in an earlier
 micro-batch is no longer ``processing``, so it gets no second row; within a
 micro-batch the line with the lowest row index wins, exactly as in the batch
-job. Each micro-batch writes its appended rows, releases, expiries and
-archived lines into folders keyed by its id.
+job. Each micro-batch writes its appended rows, releases and archived lines
+into folders keyed by its id. Claims expire once a run has applied all answers
+that have arrived, so that no task expires which a later file answers.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from leadflow.operators import queue, results
 from leadflow.schemas import ANSWERS, schema_of, I, L, S, TS
+from leadflow.session import stored
 from leadflow.streaming.common import all_output, earlier_output, run_available, write_batch_output
 
 APPENDED_SCHEMA: StructType = schema_of(
@@ -38,7 +40,8 @@ def apply_stream(
 ) -> None:
     """Run the apply stream over everything available, writing under ``out``."""
     appended_dir, released_dir = f"{out}/appended", f"{out}/released"
-    expired_dir, archive_dir = f"{out}/expired", f"{out}/archive"
+    archive_dir = f"{out}/archive"
+    claimed = stored(tasks.where(F.col("status") == "processing"), "claimed-tasks")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # the micro-batch feeds the correlation and the archive; read it once
@@ -53,7 +56,7 @@ def apply_stream(
             F.col("task_id").alias("id")
         )
         # tasks answered earlier are pending again, so they can no longer match
-        live = tasks.join(answered_before, "id", "left_anti")
+        live = claimed.join(answered_before, "id", "left_anti")
         first = results.first_answers(results.correlate(batch, manifests), live)
         path = write_batch_output(
             first.select(
@@ -69,21 +72,25 @@ def apply_stream(
             released_dir,
             batch_id,
         )
-        answered_all = answered_before.unionByName(done.select(F.col("task_id").alias("id")))
-        still_claimed = tasks.join(answered_all, "id", "left_anti")
-        write_batch_output(queue.expired_claims(still_claimed, now, ttl), expired_dir, batch_id)
         archived = batch.withColumn("batch", results.batch_of_file(F.col("file"))).withColumn(
             "stamp", results.batch_stamp(F.col("batch"))
         )
         write_batch_output(archived, archive_dir, batch_id, partition_by=["stamp"])
 
     run_available(answers.writeStream.foreachBatch(process), f"{out}/checkpoint")
+    unanswered = claimed.join(appended_output(spark, out).select(F.col("task_id").alias("id")), "id", "left_anti")
+    # One folder for all runs: the newest attempt holds every expired claim once.
+    write_batch_output(queue.expired_claims(unanswered, now, ttl), f"{out}/expired", 0)
 
 
 def appended_output(spark: SparkSession, out: str) -> DataFrame:
     return all_output(spark, f"{out}/appended", APPENDED_SCHEMA)
 
 
+def expired_output(spark: SparkSession, out: str) -> DataFrame:
+    return all_output(spark, f"{out}/expired", EXPIRED_SCHEMA)
+
+
 def archived_answers(spark: SparkSession, out: str) -> DataFrame:
     """Archived answer lines of every micro-batch, with batch and stamp."""
     from leadflow.streaming.common import committed_outputs

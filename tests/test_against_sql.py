@@ -10,7 +10,7 @@ from leadflow.testing import diff, duckdb_rows, spark_rows
 
 TABLES = [
     "lead_rows", "imports", "customers", "units", "tasks", "phones", "addresses",
-    "manifests", "answers", "screen_captures", "customer_origin", "responses",
+    "manifests", "answers", "screen_captures", "customer_origin", "responses", "portal_records", "staged_rows",
 ]
 
 PLANS = {

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from leadflow.operators import reports, results, staging
+from leadflow.operators import queue, reports, results, staging
 from leadflow.schemas import ANSWERS, LEAD_ROWS, TASKS
 from leadflow.session import ts
 from leadflow.sources.tables import Tables
@@ -63,6 +63,9 @@ def test_apply_stream_matches_batch_apply(spark, sf001, tmp_path):
     got = spark_rows(stream_results.appended_output(spark, out))
     want = spark_rows(results.appended_results(answers, t.manifests, t.tasks, ts(NOW)))
     assert got == want
+    answered = stream_results.appended_output(spark, out).selectExpr("task_id AS id")
+    unanswered = t.tasks.join(answered, "id", "left_anti")
+    assert spark_rows(stream_results.expired_output(spark, out)) == spark_rows(queue.expired_claims(unanswered, ts(NOW)))
 
 
 def test_replayed_micro_batch_replaces_its_output(spark, tmp_path):
