@@ -35,7 +35,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def hashed_words(texts: list[str | None], letters: bytes = LOWER_WORDS, size: int = 1 << 20) -> Iterator[Words]:
+def hashed_words(texts: list[str | None], letters: bytes = LOWER_WORDS, size: int = 1 << 19) -> Iterator[Words]:
     """The words of all texts in order, in batches of about ``size`` characters; a long text may span several.
 
     A word's hash is a polynomial of its bytes, taken from running sums over the
@@ -49,7 +49,7 @@ def hashed_words(texts: list[str | None], letters: bytes = LOWER_WORDS, size: in
         space = data == 32
         starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
         ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-        up, down = _powers(max(22, len(data).bit_length()))
+        up, down = _powers(max(21, len(data).bit_length()))
         sums = np.cumsum(data * up[: len(data)], dtype="uint64")
         hashes = (sums[ends - 1] - sums[starts - 1]) * down[starts]
         hashes = (hashes ^ (hashes >> np.uint64(31))) * _MIX
