@@ -6,7 +6,6 @@
     python -m leadflow claim   --store DIR --out DIR [--size N] [--now T] [--dry-run]
     python -m leadflow apply   --store DIR --results DIR [--now T] [--no-requeue] [--dry-run]
     python -m leadflow refresh --store DIR [--export DIR] [--dry-run]
-    python -m leadflow compact --store DIR [--table NAME]
     python -m leadflow query   NAME --tables DIR [--out DIR] [--show N]
 
 Every command prints one JSON line with its statistics. Under ``spark-submit``
@@ -23,7 +22,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from leadflow.plans import cycle, jobs, queue, reports, staging, streams
+from leadflow.plans import jobs, queue, reports, staging, streams
 from leadflow.plans.common import AS_OF, CLAIM_SIZE
 from leadflow.session import build_session
 from leadflow.sources import files
@@ -40,7 +39,6 @@ def _plans() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
                 out[name] = fn
-    out["verification_cycle"] = cycle.verification_cycle
     return out
 
 
@@ -69,7 +67,6 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--results", required=True, help="folder of CPF;UC;PN;ATIVO;ERRO result files")
     c.add_argument("--no-requeue", action="store_true")
     cmd("refresh").add_argument("--export", help="folder for JSON exports of the reports")
-    cmd("compact").add_argument("--table", help="table to compact (default: fold task changes)")
     c = cmd("query", store=False)
     c.add_argument("name")
     c.add_argument("--tables", required=True)
@@ -88,8 +85,8 @@ def run(argv: list[str]) -> dict:
         rows = [r.asDict() for r in df.limit(args.show).collect()] if args.show else []
         return {"query": args.name, "columns": df.columns, "rows": rows}
     if args.command == "init":
-        store = jobs.init_store(spark, args.tables, args.store)
-        return {"store": args.store, "version": store.latest()}
+        jobs.init_store(spark, args.tables, args.store)
+        return {"store": args.store}
     store = jobs.open_store(spark, args.store)
     if args.command == "stage":
         lines = files.read_lead_files(spark, args.leads)
@@ -101,11 +98,9 @@ def run(argv: list[str]) -> dict:
     elif args.command == "apply":
         answers = files.read_result_files(spark, args.results)
         res = jobs.apply_results(spark, store, answers, args.now, dry_run=args.dry_run, requeue=not args.no_requeue)
-    elif args.command == "refresh":
-        res = jobs.refresh_reports(spark, store, export_dir=args.export, dry_run=args.dry_run)
     else:
-        res = jobs.compact(spark, store, args.table) if args.table else jobs.compact_tasks(spark, store)
-    return {"command": args.command, "version": res.version, **res.stats}
+        res = jobs.refresh_reports(spark, store, export_dir=args.export, dry_run=args.dry_run)
+    return {"command": args.command, **res.stats}
 
 
 def main() -> None:

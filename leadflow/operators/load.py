@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.phones import keep_phone, phone_kind, phone_slots
+from leadflow.operators.ordinal import numbered_after
+from leadflow.operators.scalars import highest
 from leadflow.operators.staging import cleaned_columns, keyed, with_lead_keys
 from leadflow.schemas import PHONE_COLUMNS
 
@@ -214,3 +216,49 @@ def count_deltas(deltas: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def numbered_rows(
+    kept: DataFrame, customers: DataFrame, units: DataFrame, tasks: DataFrame, phones: DataFrame, addresses: DataFrame
+) -> dict[str, DataFrame]:
+    """The new rows of one load by table, with fresh ids and the ids that they refer to.
+
+    Each row also carries its natural key (``tax_id``, ``unit_no``). Where a tax id
+    or pair is stored more than once, the lowest id is taken. Tasks are numbered in
+    the order in which their pairs first appear in the lead files.
+    """
+    fresh = load_counts(kept, customers, units, tasks, phones, addresses)
+    new_c = numbered_after(fresh["customers"], ["tax_id"], highest(customers, "id"))
+    owners = customers.select("tax_id", "id").unionByName(new_c.select("tax_id", "id"))
+    owners = owners.groupBy("tax_id").agg(F.min("id").alias("customer_id"))
+
+    new_u = numbered_after(fresh["units"].join(owners, "tax_id"), ["tax_id", "unit_no"], highest(units, "id"))
+    pair = ["tax_id", "unit_no"]
+    held = stored_pairs(customers, units).select(*pair, "customer_id", "unit_id")
+    held = held.unionByName(new_u.select(*pair, "customer_id", F.col("id").alias("unit_id")))
+    held = held.groupBy(*pair).agg(F.min(F.struct("customer_id", "unit_id")).alias("_u")).select(*pair, "_u.*")
+
+    places = kept.groupBy(F.col("tax_key").alias("tax_id"), F.col("unit_key").alias("unit_no")).agg(
+        F.min(F.struct("file", "row_idx")).alias("_place")
+    )
+    new_t = fresh["tasks"].join(held, pair).join(places, pair)
+    new_t = numbered_after(new_t, ["_place", *pair], highest(tasks, "id")).drop("_place")
+    new_p = numbered_after(fresh["phones"].join(owners, "tax_id"), ["tax_id", "number"], highest(phones, "id"))
+    new_a = numbered_after(fresh["addresses"].join(held, pair), [*pair, "postcode"], highest(addresses, "id"))
+    return {"customers": new_c, "units": new_u, "tasks": new_t, "phones": new_p, "addresses": new_a}
+
+
+def listed_rows(new: dict[str, DataFrame]) -> DataFrame:
+    """The new rows of all tables in one list: entity, ids and natural key."""
+    columns = {
+        "customers": ["id", "tax_id"],
+        "units": ["id", "customer_id", "tax_id", "unit_no"],
+        "tasks": ["id", "customer_id", "unit_id", "tax_id", "unit_no"],
+        "phones": ["id", "customer_id", "tax_id", "number"],
+        "addresses": ["id", "customer_id", "unit_id", "tax_id", "unit_no", "postcode"],
+    }
+    parts = [new[name].select(F.lit(name).alias("entity"), *wanted) for name, wanted in columns.items()]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.select("entity", "id", "customer_id", "unit_id", "tax_id", "unit_no", "number", "postcode")

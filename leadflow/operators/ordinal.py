@@ -34,3 +34,8 @@ def with_ordinal(df: DataFrame, order_by: list[Column | str], name: str = "ordin
         .withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(start))
         .drop("_mid", "_part", "_pos", "_offset")
     )
+
+
+def numbered_after(df: DataFrame, order_by: list[str], last: int, name: str = "id") -> DataFrame:
+    """``df`` with fresh ids that follow ``last``, in ``order_by`` order."""
+    return with_ordinal(df, [F.col(c) for c in order_by], name, start=last + 1)

@@ -17,3 +17,8 @@ def single_row(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         stacked = stacked.unionByName(f, allowMissingColumns=True)
     return stacked.agg(*[F.max(c).alias(c) for c in cols])
+
+
+def highest(df: DataFrame, column: str) -> int:
+    """The largest id in ``column``, 0 when there is none."""
+    return df.agg(F.max(column)).first()[0] or 0

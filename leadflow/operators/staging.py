@@ -15,6 +15,7 @@ from leadflow.functions.phones import keep_phone, phone_kind, phone_slots
 from leadflow.functions.text import clean_text, normalize_state
 from leadflow.schemas import PHONE_COLUMNS
 from leadflow.operators.ordinal import with_ordinal
+from leadflow.session import stored
 
 RAW_TAX_ID_KEEP = 50  # characters of the raw tax id kept on a staged row
 
@@ -161,16 +162,28 @@ def stuck_imports(files: DataFrame, imports: DataFrame) -> DataFrame:
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
-    """A content key per file: SHA-256 of its line count and the sum of per-line hashes.
+    """A content key per file: equal keys mean equal cells at equal line positions.
 
-    Each line's hash covers its position and every cell, so reordered or edited
-    lines change the key. The sum is a partial aggregation (exact in a 38-digit
-    decimal), so no file is ever read whole by one task.
+    Each line's SHA-256 covers its position and every cell by name, null apart from
+    blank. A file's key holds its line count and the sums of four 60-bit parts of
+    those hashes: they are partially aggregated, so no file is read whole by one task.
     """
-    cells = [c for c in lines.columns if c != "file"]
-    line_hash = F.xxhash64(*[F.col(c) for c in cells]).cast("decimal(38,0)")
-    per_file = lines.groupBy("file").agg(F.count(F.lit(1)).alias("_n"), F.sum(line_hash).alias("_s"))
-    return per_file.select("file", F.sha2(F.concat_ws(":", F.col("_n").cast("string"), F.col("_s").cast("string")), 256).alias("content_key"))
+    cells = F.to_json(F.struct(*sorted(c for c in lines.columns if c != "file")))
+    hashed = lines.select("file", F.sha2(cells, 256).alias("_h"))
+    parts = [F.sum(F.conv(F.substring("_h", 1 + 15 * i, 15), 16, 10).cast("decimal(20,0)")).cast("string") for i in range(4)]
+    per_file = hashed.groupBy("file").agg(F.count(F.lit(1)).alias("n_lines"), F.concat_ws(":", *parts).alias("_sums"))
+    return per_file.select("file", "n_lines", F.sha2(F.concat_ws(":", "n_lines", "_sums"), 256).alias("content_key"))
+
+
+def duplicate_files(lines: DataFrame) -> DataFrame:
+    """Every file with its line count and the first file by name with equal content.
+
+    ``duplicate_of`` is null for that first file itself, so that the files without
+    it hold each content once.
+    """
+    keys = stored(file_fingerprints(lines), "fingerprints")
+    firsts = keys.groupBy("content_key").agg(F.min("file").alias("_first"))
+    return keys.join(firsts, "content_key").select("file", "n_lines", F.when(F.col("_first") != F.col("file"), F.col("_first")).alias("duplicate_of"))
 
 
 def distinct_files(lines: DataFrame) -> DataFrame:

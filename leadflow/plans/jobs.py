@@ -1,44 +1,41 @@
-"""Pipeline jobs over a table store: stage, load, claim, apply and refresh.
-
-Each job reads one pinned version of the store, computes its changes as
-DataFrames, writes them, and commits all changed tables together. With
-``dry_run=True`` a job computes the same frames and statistics and writes
-nothing. Reruns are safe: staging skips files already in the ledger, loading
-only inserts unseen keys and skips loaded imports, and applying answers twice
-adds nothing because answered tasks are no longer ``processing``.
-
-Fresh ids are the current maximum plus a distributed ordinal over a unique
-key, so they are deterministic for a given input. A frame used twice (written,
-then joined or counted) is read back from the folder just written instead of
-being recomputed.
+"""Pipeline jobs over the stored tables: stage, load, claim, apply and refresh.
+
+Each job computes its changes as DataFrames from the tables as they are, then
+writes them. With ``dry_run=True`` a job computes the same frames and statistics
+and writes nothing. Reruns are safe: staging skips files already in the ledger,
+loading only inserts unseen keys and skips loaded imports, and applying answers
+twice adds nothing. What marks a job's work as done is written last, so a rerun
+also completes a job that was interrupted between two tables.
+
+Fresh ids are the current maximum plus a distributed ordinal over a unique key,
+so they are deterministic for a given input.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadflow.operators import catalog as catalog_ops
 from leadflow.operators import load as load_ops
 from leadflow.operators import queue as queue_ops
 from leadflow.operators import reports as report_ops
 from leadflow.operators import results as result_ops
 from leadflow.operators import staging as staging_ops
-from leadflow.operators import catalog as catalog_ops
-from leadflow.operators.catalog import delete_customers
-from leadflow.operators.ordinal import with_ordinal
+from leadflow.operators.ordinal import numbered_after
 from leadflow.operators.quality import repair_states
+from leadflow.operators.scalars import highest
 from leadflow.schemas import STORE_PARTITIONS, STORE_TABLES, TASKS
-from leadflow.session import checkpointed, ts
+from leadflow.session import checkpointed, stored, ts
 from leadflow.sources import files
-from leadflow.sources.store import Snapshot, Store
-from leadflow.sources.tables import read_table, table_path
+from leadflow.sources.store import Store
+from leadflow.sources.tables import read_table
 
 OPEN = ("pending", "processing")
-SEEDED_TABLES = ("customers", "units", "phones", "addresses", "responses", "manifests", "answers", "customer_origin", "screen_captures")
+COPIED_TABLES = ("customers", "units", "phones", "addresses", "responses", "manifests", "imports")
 
 
 def open_store(spark: SparkSession, root: str) -> Store:
@@ -49,103 +46,37 @@ def is_open(status_col="status"):
     return F.coalesce(F.col(status_col).isin(*OPEN), F.lit(False))
 
 
-def open_tasks(snap: Snapshot) -> DataFrame:
-    """Open rows with their latest status change applied.
-
-    Open rows and their changes are both append-only: a claim, release or
-    expiry appends one small change row per task instead of rewriting the
-    queue. ``compact_tasks`` folds the changes back into the open rows.
-    """
-    base = snap.read("tasks_open")
-    changes = snap.read("task_changes")
-    latest = changes.groupBy("id").agg(F.max(F.struct("seq", "status", "updated_at", "dropped")).alias("_c"))
-    joined = base.join(latest, "id", "left")
-    changed = F.col("_c").isNotNull()
-    out = joined.where(~F.coalesce(F.col("_c.dropped"), F.lit(False)))
-    return out.select(
-        *[
-            F.when(changed, F.col("_c.status")).otherwise(F.col("status")).alias("status")
-            if c == "status"
-            else F.when(changed, F.col("_c.updated_at")).otherwise(F.col("updated_at")).alias("updated_at")
-            if c == "updated_at"
-            else F.col(c)
-            for c in TASKS.names
-        ]
-    )
+def open_tasks(store: Store) -> DataFrame:
+    """Pending and claimed tasks. Claims and answers restate these alone, never the history."""
+    return store.read("tasks_open")
 
 
-def tasks_of(snap: Snapshot) -> DataFrame:
-    """The task table: open rows (with their changes) plus finished history (append-only)."""
-    return open_tasks(snap).unionByName(snap.read("tasks_done"))
+def tasks_of(store: Store) -> DataFrame:
+    """The task table: open rows plus the finished history, which only grows."""
+    return open_tasks(store).unionByName(store.read("tasks_done").select(*TASKS.names))
 
 
-def _changes(ids: DataFrame, status, updated_at, seq: int, dropped: bool = False) -> DataFrame:
-    return ids.select(
-        F.col("id"),
-        status.cast("string").alias("status"),
-        updated_at.cast("timestamp_ntz").alias("updated_at"),
-        F.lit(dropped).alias("dropped"),
-        F.lit(seq).cast("bigint").alias("seq"),
-    )
-
-
-def _next_seq(snap: Snapshot) -> int:
-    return 0 if snap.version is None else snap.version + 1
-
-
-def live_staged(snap: Snapshot) -> DataFrame:
+def live_staged(store: Store) -> DataFrame:
     """Staged rows whose import is in the ledger (rows of a dropped stuck import are ignored)."""
-    ids = snap.read("imports").select(F.col("id").alias("import_id"))
-    return snap.read("staged_rows").join(ids, "import_id", "left_semi")
-
-
-def _max_id(df: DataFrame, col: str = "id") -> int:
-    return df.agg(F.max(col)).first()[0] or 0
-
-
-def _max_task_id(snap: Snapshot) -> int:
-    """Highest task id; changes never alter ids, so the raw rows suffice."""
-    return _max_id(snap.read("tasks_open").select("id").unionByName(snap.read("tasks_done").select("id")))
-
-
-def _with_ids(df: DataFrame, order: list[str], start_after: int, name: str = "id") -> DataFrame:
-    return with_ordinal(df, [F.col(c) for c in order], name, start=start_after + 1)
+    ids = store.read("imports").select(F.col("id").alias("import_id"))
+    return store.read("staged_rows").join(ids, "import_id", "left_semi")
 
 
 def init_store(spark: SparkSession, snapshot_root: str, store_root: str) -> Store:
-    """Create a store from a folder of ``<table>.parquet`` snapshots.
-
-    Most tables are referenced in place (no copy); tasks are split once into
-    open and finished rows, and the ledger gains its count columns.
-    """
+    """Create the stored tables from a folder of ``<table>.parquet`` snapshots."""
     store = open_store(spark, store_root)
-    tx = store.transaction()
-    for name in SEEDED_TABLES:
-        tx.seed(name, [table_path(snapshot_root, name)])
+    for name in COPIED_TABLES:
+        store.restate(name, read_table(spark, snapshot_root, name))
     tasks = read_table(spark, snapshot_root, "tasks")
-    tx.replace("tasks_open", tasks.where(is_open()))
-    tx.replace("tasks_done", tasks.where(~is_open()))
-    tx.replace("task_changes", spark.createDataFrame([], STORE_TABLES["task_changes"]))
-    imports = read_table(spark, snapshot_root, "imports")
-    ledger = imports.select(
-        *imports.columns,
-        *[F.lit(None).cast("bigint").alias(c) for c in ("total_rows", "rows_valid", "rows_failed", "rows_loaded")],
-        F.lit(None).cast("string").alias("content_key"),
-    )
-    tx.replace("imports", ledger)
-    tx.replace("staged_rows", spark.createDataFrame([], STORE_TABLES["staged_rows"]))
-    tx.replace("load_marks", spark.createDataFrame([], STORE_TABLES["load_marks"]))
-    tx.commit()
+    store.restate("tasks_open", tasks.where(is_open()))
+    store.restate("tasks_done", tasks.where(~is_open()))
     return store
 
 
 def create_store(spark: SparkSession, store_root: str, responses: DataFrame) -> Store:
-    """Create an empty store holding only the answer catalogue."""
+    """Create a store that holds only the answer catalogue."""
     store = open_store(spark, store_root)
-    tx = store.transaction()
-    for name, schema in STORE_TABLES.items():
-        tx.replace(name, responses if name == "responses" else spark.createDataFrame([], schema))
-    tx.commit()
+    store.restate("responses", responses)
     return store
 
 
@@ -153,7 +84,6 @@ def create_store(spark: SparkSession, store_root: str, responses: DataFrame) ->
 class JobResult:
     stats: dict
     frames: dict[str, DataFrame] = field(default_factory=dict)
-    version: int | None = None
 
 
 def stage(
@@ -174,14 +104,13 @@ def stage(
     first of several identical files by name is staged); only such runs record
     content keys in the ledger.
     """
-    snap = store.snapshot()
-    imports = snap.read("imports")
+    imports = store.read("imports")
     offered = staging_ops.distinct_files(lines)
     stuck = staging_ops.stuck_imports(offered, imports)
     take = staging_ops.new_files(offered, imports)
     # fingerprints cost a pass over every line, so they are computed (and
     # recorded in the ledger) only when files are identified by content
-    keys = staging_ops.file_fingerprints(lines) if identity == "content" else offered.select(
+    keys = staging_ops.file_fingerprints(lines).drop("n_lines") if identity == "content" else offered.select(
         "file", F.lit(None).cast("string").alias("content_key")
     )
     if identity == "content":
@@ -191,11 +120,14 @@ def stage(
         take = take.join(first.select("file"), "file", "left_semi")
     elif identity != "path":
         raise ValueError(f"identity must be 'path' or 'content', not {identity!r}")
-    ids = _with_ids(take, ["file"], _max_id(imports), "import_id")
+    # an interrupted run may have left staged rows whose import never reached the ledger
+    last = max(highest(imports, "id"), highest(store.read("staged_rows"), "import_id"))
+    ids = numbered_after(take, ["file"], last, "import_id")
     staged = staging_ops.staged_payload(lines).join(ids.select("file", "import_id"), "file")
-    tx = store.transaction()
-    written = staged if dry_run else tx.append("staged_rows", staged)
-    counts = written.groupBy("import_id", "file").agg(
+    if not dry_run and not ids.isEmpty():
+        store.append("staged_rows", staged)
+        staged = store.read("staged_rows").join(ids.select("import_id"), "import_id", "left_semi")
+    counts = staged.groupBy("import_id", "file").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("status") == "valid").alias("rows_valid"),
         F.count_if(F.col("status") == "invalid").alias("rows_failed"),
@@ -226,11 +158,9 @@ def stage(
     summary["stuck_dropped"] = stuck.count()
     summary["files_offered"] = offered.count()
     summary["files_skipped"] = summary["files_offered"] - summary["files_staged"]
-    version = None
     if not dry_run and (summary["files_staged"] or summary["stuck_dropped"]):
-        tx.replace("imports", ledger)
-        version = tx.commit()
-    return JobResult(summary, {"staged": written, "ledger": entries, "stuck": stuck}, version)
+        store.restate("imports", ledger)
+    return JobResult(summary, {"staged": staged, "ledger": entries, "stuck": stuck})
 
 
 def load(
@@ -241,90 +171,35 @@ def load(
     dry_run: bool = False,
 ) -> JobResult:
     """Load valid staged lines of completed, not yet loaded imports into the stored tables."""
-    snap = store.snapshot()
-    nowc = ts(now)
-    imports, marks = snap.read("imports"), snap.read("load_marks")
-    todo = imports.where(F.col("status") == "completed").select(F.col("id").alias("import_id"))
-    if import_id is not None:
-        todo = imports.where(F.col("id") == import_id).select(F.col("id").alias("import_id"))
-    todo = todo.join(marks.select("import_id"), "import_id", "left_anti")
-    rows = live_staged(snap).join(todo, "import_id", "left_semi")
-    # the kept lines feed five inserts and the per-import marks: compute them once
-    kept = checkpointed(load_ops.kept_lines(rows))
-    customers, units, tasks = snap.read("customers"), snap.read("units"), tasks_of(snap)
-    phones, addresses = snap.read("phones"), snap.read("addresses")
-    tx = store.transaction()
-
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        return df if dry_run else tx.append(name, df)
-
-    new_c = _with_ids(load_ops.new_customers(kept, customers), ["tax_id"], _max_id(customers)).select(
-        "id", "tax_id", "name", F.lit(None).cast("date").alias("birth_date"), nowc.alias("created_at"), nowc.alias("updated_at")
-    )
-    new_c = keep("customers", new_c)
-    all_c = customers.select("id", "tax_id").unionByName(new_c.select("id", "tax_id"))
-    cust_id = all_c.select(F.col("id").alias("customer_id"), "tax_id")
-
-    pairs = kept.select(F.col("tax_key").alias("tax_id"), F.col("unit_key").alias("unit_no")).distinct()
-    new_u = load_ops.new_units(pairs, customers, units).join(cust_id, "tax_id")
-    new_u = _with_ids(new_u, ["customer_id", "unit_no"], _max_id(units)).select(
-        "id", "customer_id", "unit_no", F.lit(None).cast("boolean").alias("enabled"), nowc.alias("created_at")
-    )
-    new_u = keep("units", new_u)
-    all_u = units.select("id", "customer_id", "unit_no").unionByName(new_u.select("id", "customer_id", "unit_no"))
-    unit_id = all_u.select(F.col("id").alias("unit_id"), "customer_id", "unit_no")
-
-    queued = load_ops.enqueue(pairs, all_c, all_u, tasks).join(cust_id, "tax_id").join(unit_id, ["customer_id", "unit_no"])
-    new_t = _with_ids(queued, ["customer_id", "unit_id"], _max_task_id(snap)).select(
-        "id",
-        "customer_id",
-        "unit_id",
-        "response_id",
-        F.lit(None).cast("string").alias("partner_no"),
-        "status",
-        F.lit(False).alias("extracted"),
-        nowc.alias("created_at"),
-        nowc.alias("updated_at"),
-        F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
+    at = ts(now)
+    imports, marks = store.read("imports"), store.read("load_marks")
+    todo = imports.where(F.col("status") == "completed" if import_id is None else F.col("id") == import_id)
+    todo = todo.select(F.col("id").alias("import_id")).join(marks, "import_id", "left_anti")
+    rows = live_staged(store).join(todo, "import_id", "left_semi")
+    kept = stored(load_ops.kept_lines(rows), "kept-lines")
+    new = load_ops.numbered_rows(
+        kept, store.read("customers"), store.read("units"), tasks_of(store), store.read("phones"), store.read("addresses")
     )
-    new_t = keep("tasks_open", new_t)
-
-    new_p = load_ops.new_phones(kept, customers, phones).join(cust_id, "tax_id")
-    new_p = _with_ids(new_p, ["customer_id", "number"], _max_id(phones)).select(
-        "id", "customer_id", "number", "kind", nowc.alias("created_at")
-    )
-    new_p = keep("phones", new_p)
-
-    new_a = load_ops.new_addresses(kept, customers, units, addresses).join(cust_id, "tax_id").join(
-        unit_id, ["customer_id", "unit_no"]
-    )
-    new_a = _with_ids(new_a, ["unit_id", "postcode", "street"], _max_id(addresses)).select(
-        "id", "customer_id", "unit_id", "street", "city", "state", "postcode", nowc.alias("created_at")
-    )
-    new_a = keep("addresses", new_a)
-
+    new = {name: df.withColumn("created_at", at) for name, df in new.items()}
+    new["customers"] = new["customers"].withColumn("updated_at", at)
+    new["tasks"] = new["tasks"].withColumn("updated_at", at).withColumn("extracted", F.lit(False))
     loaded = kept.groupBy("file").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    per_import = rows.select("import_id", "file").distinct().join(loaded, "file", "left")
-    new_marks = per_import.select("import_id", nowc.alias("processed_at"), F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"))
-    new_marks = keep("load_marks", new_marks)
-
-    stats = {
-        "customers": new_c.count(),
-        "units": new_u.count(),
-        "tasks": new_t.count(),
-        "phones": new_p.count(),
-        "addresses": new_a.count(),
-        "imports": new_marks.count(),
-    }
-    version = None if dry_run or stats["imports"] == 0 else tx.commit()
-    frames = {"customers": new_c, "units": new_u, "tasks": new_t, "phones": new_p, "addresses": new_a, "marks": new_marks}
-    return JobResult(stats, frames, version)
+    new_marks = (
+        rows.select("import_id", "file").distinct().join(loaded, "file", "left")
+        .select("import_id", at.alias("processed_at"), F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"))
+    )
+    stats = {name: df.count() for name, df in new.items()} | {"imports": new_marks.count()}
+    if not dry_run and stats["imports"]:
+        for name, df in new.items():
+            store.append("tasks_open" if name == "tasks" else name, df)
+        store.append("load_marks", new_marks)
+    return JobResult(stats, new | {"marks": new_marks})
 
 
-def processed_stamps(snap: Snapshot) -> DataFrame:
+def processed_stamps(store: Store) -> DataFrame:
     """Every staged line with ``processed_at`` (null until its import is loaded; invalid lines stay null)."""
-    marks = snap.read("load_marks").select("import_id", F.col("processed_at").alias("_loaded_at"))
-    rows = live_staged(snap).join(marks, "import_id", "left")
+    marks = store.read("load_marks").select("import_id", F.col("processed_at").alias("_loaded_at"))
+    rows = live_staged(store).join(marks, "import_id", "left")
     return rows.select(
         "import_id", "file", "row_idx", F.when(F.col("status") == "valid", F.col("_loaded_at")).alias("processed_at")
     )
@@ -345,36 +220,33 @@ def claim_batch(
 ) -> JobResult:
     """Claim the oldest ``n`` pending tasks with a stored installation.
 
-    Writes ``<out_dir>/<batch>/batch.csv`` (``CPF;UC``) and ``manifest.json``,
-    appends the manifest to the store and marks the tasks ``processing``. An
-    empty queue gives an empty batch.
+    Marks the tasks ``processing`` first, then stores the manifest and writes
+    ``<out_dir>/<batch>/batch.csv`` (``CPF;UC``) and ``manifest.json``: the robot
+    never gets a task that isn't claimed, and a claim whose files were never
+    written expires. An empty queue gives an empty batch.
     """
-    snap = store.snapshot()
-    nowc = ts(now)
-    cand = queue_ops.oldest_candidates(tasks_of(snap), snap.read("customers"), snap.read("units"), n).select(
+    at = ts(now)
+    tasks = open_tasks(store)
+    cand = queue_ops.oldest_candidates(tasks, store.read("customers"), store.read("units"), n).select(
         F.col("id").alias("task_id"), "tax_id", "unit_no", "updated_at", F.col("status").alias("status_before")
     )
     order = [F.col("updated_at"), F.col("task_id")]
     # the claim is at most n rows, so numbering it in one window is bounded
     claimed = cand.orderBy(*order).limit(n).withColumn("claim_pos", F.row_number().over(Window.orderBy(*order)))
-    claimed = claimed.withColumn("claimed_at", nowc)
+    claimed = stored(claimed.withColumn("claimed_at", at), "claim")
     name = batch_name(now, seq)
     manifest = files.manifest_frame(claimed, name, now.isoformat(), dry_run)
+    counts = {r["status_before"]: r["n"] for r in claimed.groupBy("status_before").agg(F.count(F.lit(1)).alias("n")).collect()}
+    stats = {"batch": name, "claimed": sum(counts.values())}
     if dry_run:
-        return JobResult({"batch": name, "claimed": claimed.count()}, {"claimed": claimed, "manifest": manifest})
+        return JobResult(stats, {"claimed": claimed, "manifest": manifest})
+    if stats["claimed"]:
+        store.restate("tasks_open", queue_ops.apply_claim(tasks, claimed, at))
     folder = f"{out_dir.rstrip('/')}/{name}"
-    claimed.write.mode("errorifexists").parquet(f"{folder}/claimed")
-    claimed = spark.read.parquet(f"{folder}/claimed")
+    files.write_manifest(manifest, f"{folder}/manifest.json")
+    store.append("manifests", files.read_manifests(spark, f"{folder}/manifest.json"))
     files.export_batch(claimed, f"{folder}/batch.csv")
-    files.write_manifest(files.manifest_frame(claimed, name, now.isoformat(), False), f"{folder}/manifest.json")
-    tx = store.transaction()
-    tx.append("manifests", files.read_manifests(spark, f"{folder}/manifest.json"))
-    # a claim changes at most n rows: record it as changes, not a rewrite of the queue
-    claimed_ids = claimed.select(F.col("task_id").alias("id"))
-    tx.append("task_changes", _changes(claimed_ids, F.lit("processing"), nowc, _next_seq(snap)))
-    version = tx.commit()
-    counts = {r["status_before"]: r["n"] for r in claimed.groupBy("status_before").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return JobResult({"batch": name, "claimed": sum(counts.values()), "by_status": counts, "folder": folder}, {"claimed": claimed}, version)
+    return JobResult(stats | {"by_status": counts, "folder": folder}, {"claimed": claimed})
 
 
 def apply_results(
@@ -390,58 +262,44 @@ def apply_results(
 
     Appends one classified row per answered processing task, returns answered
     originals to the back of the queue (or, with ``requeue=False``, drops them,
-    so that a pair is looked up once), then expires claims older than ``ttl``,
-    and archives the answer lines and manifests under their batch stamp.
+    so that a pair is looked up once), expires claims older than ``ttl``, and
+    archives the answer lines and manifests under their batch stamp. The history
+    names the claim that each row answers: a rerun after an interruption releases
+    such claims instead of answering them again.
     """
-    snap = store.snapshot()
-    nowc = ts(now)
-    manifests, tasks = snap.read("manifests"), tasks_of(snap)
-    corr = result_ops.correlate(answers, manifests)
-    first = result_ops.first_answers(corr, tasks)
-    appended = _with_ids(first, ["task_id"], _max_task_id(snap)).select(
-        "id",
-        "customer_id",
-        "unit_id",
-        "response_id",
-        "partner_no",
-        "status",
-        F.lit(False).alias("extracted"),
-        nowc.alias("created_at"),
-        nowc.alias("updated_at"),
-        nowc.alias("extracted_at"),
-        F.col("task_id").alias("answers_task"),
+    at = ts(now)
+    manifests, tasks, waiting = store.read("manifests"), tasks_of(store), open_tasks(store)
+    claims = waiting.where(F.col("status") == "processing").select(F.col("id").alias("answered_task"), F.col("updated_at").alias("claimed_at"))
+    recorded = claims.join(store.read("tasks_done").select(*claims.columns), claims.columns, "left_semi")
+    live = waiting.join(recorded.select(F.col("answered_task").alias("id")), "id", "left_anti")
+    first = result_ops.first_answers(result_ops.correlate(answers, manifests), live)
+    first = first.withColumnRenamed("task_id", "answered_task").join(claims, "answered_task")
+    appended = numbered_after(first, ["answered_task"], highest(tasks, "id")).withColumn("extracted", F.lit(False))
+    for column in ("created_at", "updated_at", "extracted_at"):
+        appended = appended.withColumn(column, at)
+    answered = appended.select("answered_task").unionByName(recorded.select("answered_task")).distinct()
+    marked = waiting.join(answered.select(F.col("answered_task").alias("id"), F.lit(True).alias("_answered")), "id", "left")
+    is_answered = F.coalesce("_answered", F.lit(False))
+    too_old = at - F.expr(f"INTERVAL {int(ttl.total_seconds())} SECONDS")
+    is_expired = ~is_answered & (F.col("status") == "processing") & (F.col("updated_at") < too_old)
+    back = is_answered | F.coalesce(is_expired, F.lit(False))
+    queue = (marked if requeue else marked.where(~is_answered)).withColumns(
+        {"status": F.when(back, F.lit("pending")).otherwise(F.col("status")), "updated_at": F.when(back, at).otherwise(F.col("updated_at"))}
     )
-    tx = store.transaction()
-    if not dry_run:
-        path = f"{store.root}/applied/data-{uuid.uuid4().hex}"
-        appended.write.mode("errorifexists").parquet(path)
-        appended = spark.read.parquet(path)
-    answered = appended.select(F.col("answers_task").alias("id"))
-    limit = nowc - F.expr(f"INTERVAL {int(ttl.total_seconds())} SECONDS")
-    claims = open_tasks(snap).where(F.col("status") == "processing").select("id", "updated_at")
-    # answered originals go back to the queue (or are dropped); stale claims expire
-    expired = claims.join(answered, "id", "left_anti").where(F.col("updated_at") < limit).select("id")
-    seq = _next_seq(snap)
-    if requeue:
-        changes = _changes(answered, F.lit("pending"), nowc, seq)
-    else:
-        changes = _changes(answered, F.lit(None), F.lit(None), seq, dropped=True)
-    changes = changes.unionByName(_changes(expired, F.lit("pending"), nowc, seq))
     rows = appended.select(*TASKS.names)
     stats = result_ops.apply_stats(answers, manifests, tasks).first().asDict()
-    stats["expired"] = expired.count()
-    stats["appended"] = appended.count()
+    stats |= {"expired": marked.where(is_expired).count(), "appended": appended.count()}
     if dry_run:
-        return JobResult(stats, {"appended": rows, "changes": changes})
-    tx.append("tasks_done", rows.where(~is_open()))
-    tx.append("tasks_open", rows.where(is_open()))
-    tx.append("task_changes", changes)
-    archive(tx, answers, manifests)
-    version = tx.commit()
-    return JobResult(stats, {"appended": rows}, version)
+        return JobResult(stats, {"appended": rows, "queue": queue.select(*TASKS.names)})
+    if stats["appended"]:
+        store.append("tasks_done", appended.where(~is_open()))
+    if stats["expired"] or not answered.isEmpty():
+        store.restate("tasks_open", queue.select(*TASKS.names).unionByName(rows.where(is_open())))
+    archive(store, answers, manifests)
+    return JobResult(stats, {"appended": rows})
 
 
-def archive(tx, answers: DataFrame, manifests: DataFrame) -> None:
+def archive(store: Store, answers: DataFrame, manifests: DataFrame) -> None:
     """Add answer lines and their batches' manifests to the archive, each line once.
 
     A batch may be applied in parts: lines archived before stay, and lines that a
@@ -450,128 +308,80 @@ def archive(tx, answers: DataFrame, manifests: DataFrame) -> None:
     lines = answers.withColumn("batch", result_ops.batch_of_file(F.col("file"))).withColumn(
         "stamp", result_ops.batch_stamp(F.col("batch"))
     )
-    earlier = tx.base.read("archived_answers").select("file", "row_idx")
-    tx.append("archived_answers", lines.join(earlier, ["file", "row_idx"], "left_anti"))
-    earlier = tx.base.read("archived_manifests").select("batch")
-    answered = lines.select("batch").distinct()
-    new = manifests.join(answered, "batch", "left_semi").join(earlier, "batch", "left_anti")
-    tx.append("archived_manifests", new.withColumn("stamp", result_ops.batch_stamp(F.col("batch"))))
+    store.append("archived_answers", lines.join(store.read("archived_answers"), ["file", "row_idx"], "left_anti"))
+    new = manifests.join(lines, "batch", "left_semi").join(store.read("archived_manifests"), "batch", "left_anti")
+    store.append("archived_manifests", new.withColumn("stamp", result_ops.batch_stamp(F.col("batch"))))
 
 
 def refresh_reports(
     spark: SparkSession, store: Store, export_dir: str | None = None, dry_run: bool = False
 ) -> JobResult:
     """Rebuild the daily, per-file and coverage reports; optionally export them as JSON."""
-    snap = store.snapshot()
-    tasks = tasks_of(snap)
-    staged = live_staged(snap)
-    ledger = snap.read("imports")
+    tasks, staged, ledger = tasks_of(store), live_staged(store), store.read("imports")
     stats = checkpointed(report_ops.import_stats(ledger, staged))
     totals = report_ops.totals_from_stats(stats, tasks).first().asDict()
     built = {
-        "daily_agg": report_ops.daily_agg(tasks, snap.read("responses")),
+        "daily_agg": report_ops.daily_agg(tasks, store.read("responses")),
         "file_agg": report_ops.file_agg(ledger, staged, tasks, stats, totals),
         "coverage_agg": report_ops.coverage_agg(ledger, staged, tasks, stats, totals),
     }
-    if dry_run:
-        return JobResult({k: v.count() for k, v in built.items()}, built)
-    tx = store.transaction()
-    written = {k: tx.replace(k, v) for k, v in built.items()}
-    version = tx.commit()
-    if export_dir:
-        for k, v in written.items():
-            v.coalesce(1).write.mode("errorifexists").json(f"{export_dir.rstrip('/')}/{k}")
-    return JobResult({k: v.count() for k, v in written.items()}, written, version)
+    if not dry_run:
+        for name, df in built.items():
+            store.restate(name, df)
+        built = {name: store.read(name) for name in built}
+        if export_dir:
+            for name, df in built.items():
+                df.write.mode("errorifexists").json(f"{export_dir.rstrip('/')}/{name}")
+    return JobResult({k: v.count() for k, v in built.items()}, built)
 
 
 def delete_customers_cascade(spark: SparkSession, store: Store, tax_id: str, dry_run: bool = False) -> JobResult:
     """Delete the customers with ``tax_id`` and everything that depends on them."""
-    snap = store.snapshot()
-    customers = snap.read("customers")
+    customers = store.read("customers")
     doomed = customers.where(F.col("tax_id") == tax_id)
-    open_after = delete_customers(doomed, snap.read("units"), open_tasks(snap), snap.read("phones"), snap.read("addresses"))
-    done_after = delete_customers(doomed, snap.read("units"), snap.read("tasks_done"), snap.read("phones"), snap.read("addresses"))
+    units, phones, addresses = store.read("units"), store.read("phones"), store.read("addresses")
+    after = catalog_ops.delete_customers(doomed, units, open_tasks(store), phones, addresses)
+    done = catalog_ops.delete_customers(doomed, units, store.read("tasks_done"), phones, addresses)
     tables = {
+        "tasks_open": after["tasks"],
+        "tasks_done": done["tasks"],
+        "phones": after["phones"],
+        "addresses": after["addresses"],
+        "units": after["units"],
         "customers": customers.join(doomed.select("id"), "id", "left_anti"),
-        "units": open_after["units"],
-        "tasks_open": open_after["tasks"].drop("_nulled"),
-        "tasks_done": done_after["tasks"].drop("_nulled"),
-        "phones": open_after["phones"],
-        "addresses": open_after["addresses"].drop("_nulled"),
     }
-    if dry_run:
-        return JobResult({}, tables)
-    tx = store.transaction()
-    for name, df in tables.items():
-        tx.replace(name, df)
-    tx.replace("task_changes", spark.createDataFrame([], STORE_TABLES["task_changes"]))
-    return JobResult({}, tables, tx.commit())
+    if not dry_run:
+        for name, df in tables.items():
+            store.restate(name, df)
+    return JobResult({}, tables)
 
 
 def delete_imports(spark: SparkSession, store: Store, before: datetime, dry_run: bool = False) -> JobResult:
     """Delete the imports created before a time together with their staged rows and load marks."""
-    snap = store.snapshot()
-    marks = snap.read("load_marks")
-    staged = snap.read("staged_rows").join(marks.select("import_id", "processed_at"), "import_id", "left")
-    left = catalog_ops.delete_imports(ts(before), snap.read("imports"), staged)
+    marks = store.read("load_marks")
+    staged = store.read("staged_rows").join(marks.select("import_id", "processed_at"), "import_id", "left")
+    left = catalog_ops.delete_imports(ts(before), store.read("imports"), staged)
     deleted = checkpointed(left["deleted"])
-    stats = {"imports": deleted.count()}
-    if dry_run:
-        return JobResult(stats, {"deleted": deleted})
-    tx = store.transaction()
-    tx.replace("imports", left["imports"])
-    tx.replace("staged_rows", left["staged_rows"].select(*STORE_TABLES["staged_rows"].names))
-    tx.replace("load_marks", marks.join(deleted, "import_id", "left_anti"))
-    return JobResult(stats, {"deleted": deleted}, tx.commit())
+    if not dry_run:
+        store.restate("staged_rows", left["staged_rows"])
+        store.restate("load_marks", marks.join(deleted, "import_id", "left_anti"))
+        store.restate("imports", left["imports"])
+    return JobResult({"imports": deleted.count()}, {"deleted": deleted})
 
 
 def repair_task_states(spark: SparkSession, store: Store, dry_run: bool = False) -> JobResult:
     """Reset non-pending rows without a response to pending (they move to the open rows)."""
-    snap = store.snapshot()
-    fixed = repair_states(tasks_of(snap))
-    if dry_run:
-        return JobResult({}, {"tasks": fixed})
-    tx = store.transaction()
-    tx.replace("tasks_open", fixed.where(is_open()))
-    tx.replace("tasks_done", fixed.where(~is_open()))
-    tx.replace("task_changes", spark.createDataFrame([], STORE_TABLES["task_changes"]))
-    return JobResult({}, {"tasks": fixed}, tx.commit())
-
-
-def compact_tasks(spark: SparkSession, store: Store) -> JobResult:
-    """Fold the status changes into the open rows and start an empty change log."""
-    snap = store.snapshot()
-    n_changes = snap.read("task_changes").count()
-    tx = store.transaction()
-    tx.replace("tasks_open", open_tasks(snap))
-    tx.replace("task_changes", spark.createDataFrame([], STORE_TABLES["task_changes"]))
-    return JobResult({"changes_folded": n_changes}, {}, tx.commit())
-
-
-def compact(spark: SparkSession, store: Store, name: str, files: int | None = None) -> JobResult:
-    """Rewrite a table's data folders as one new version (fewer, larger files).
-
-    Appending jobs add one folder per run; compaction keeps listing and scan
-    planning cheap. ``files`` sets the number of output files (default: let
-    Spark keep the input partitioning). Old folders stay readable as earlier
-    versions; nothing is deleted.
-    """
-    snap = store.snapshot()
-    before = len(snap.paths(name))
-    df = snap.read(name)
-    if files:
-        df = df.repartition(files)
-    tx = store.transaction()
-    tx.replace(name, df)
-    return JobResult({"folders_before": before, "folders_after": 1}, {}, tx.commit())
+    waiting, done = open_tasks(store), repair_states(store.read("tasks_done"))
+    if not dry_run:
+        moved = done.where(is_open()).select(*TASKS.names).join(waiting.select("id"), "id", "left_anti")
+        store.restate("tasks_open", repair_states(waiting).unionByName(moved))
+        store.restate("tasks_done", done.where(~is_open()))
+    return JobResult({}, {"tasks": repair_states(waiting).unionByName(done.select(*TASKS.names))})
 
 
 def upsert_responses(spark: SparkSession, store: Store, seed: DataFrame | None = None, dry_run: bool = False) -> JobResult:
     """Insert or overwrite answer-catalogue rows by id (the seed catalogue by default)."""
-    snap = store.snapshot()
-    merged = catalog_ops.upsert_responses(snap.read("responses"), seed if seed is not None else catalog_ops.seed_responses(spark))
-    if dry_run:
-        return JobResult({"rows": merged.count()}, {"responses": merged})
-    tx = store.transaction()
-    written = tx.replace("responses", merged)
-    return JobResult({"rows": written.count()}, {"responses": written}, tx.commit())
+    merged = catalog_ops.upsert_responses(store.read("responses"), seed if seed is not None else catalog_ops.seed_responses(spark))
+    if not dry_run:
+        store.restate("responses", merged)
+    return JobResult({"rows": merged.count()}, {"responses": merged})

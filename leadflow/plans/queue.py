@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.operators import history, queue, results, transitions
+from leadflow.operators import cycles, history, queue, results, transitions
 from leadflow.plans.common import AS_OF, CLAIM_SIZE, CYCLE_CLAIM_SIZE
 from leadflow.session import stored, ts
 from leadflow.sources.tables import Tables
@@ -114,3 +114,11 @@ def claim_then_apply_state(spark: SparkSession, root: str, n: int = CLAIM_SIZE,
 
 def answer_periods(spark: SparkSession, root: str) -> DataFrame:
     return history.answer_periods(Tables(spark, root).tasks)
+
+
+def verification_cycle(
+    spark: SparkSession, root: str, n: int = CYCLE_CLAIM_SIZE, now: datetime = AS_OF, pause: timedelta = timedelta(seconds=60)
+) -> DataFrame:
+    """What each cycle of ``n`` tasks claims and answers, until the captured answers are used up."""
+    t = Tables(spark, root)
+    return cycles.verification_cycles(t.tasks, t.customers, t.units, t.screen_captures, now, n, pause)

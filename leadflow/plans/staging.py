@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import load, staging
 from leadflow.plans.common import AS_OF
-from leadflow.session import checkpointed, ts
+from leadflow.session import stored, ts
 from leadflow.sources.tables import Tables
 
 
@@ -89,11 +89,18 @@ def new_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def load_staged_leads(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    kept = checkpointed(load.kept_lines(t.lead_rows))
+    kept = stored(load.kept_lines(t.lead_rows), "kept-lines")
     deltas = load.load_counts(kept, t.customers, t.units, t.tasks, t.phones, t.addresses)
     return load.count_deltas(deltas)
 
 
+def load_staged_leads_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that the load adds, with the id it receives and the ids it refers to."""
+    t = Tables(spark, root)
+    kept = stored(load.kept_lines(t.lead_rows), "kept-lines")
+    return load.listed_rows(load.numbered_rows(kept, t.customers, t.units, t.tasks, t.phones, t.addresses))
+
+
 def mark_processed(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
     return load.mark_processed(Tables(spark, root).lead_rows, ts(now))
 

@@ -204,9 +204,8 @@ STAGED_ROWS = schema_of(
 # One row per loaded import: when its valid staged lines were loaded.
 LOAD_MARKS = schema_of(("import_id", L), ("processed_at", TS), ("rows_loaded", L))
 
-# Status changes of open tasks (claims, releases, expiries, drops), appended per
-# job; the latest change of a task (highest ``seq``) overrides its open row.
-TASK_CHANGES = schema_of(("id", L), ("status", S), ("updated_at", TS), ("dropped", B), ("seq", L))
+# Finished tasks also name the claim that they answer.
+FINISHED_TASKS = schema_of(*[(f.name, f.dataType) for f in TASKS.fields], ("answered_task", L), ("claimed_at", TS))
 
 ARCHIVED_ANSWERS = schema_of(*[(f.name, f.dataType) for f in ANSWERS.fields], ("batch", S), ("stamp", S))
 ARCHIVED_MANIFESTS = schema_of(*[(f.name, f.dataType) for f in MANIFESTS.fields], ("stamp", S))
@@ -215,8 +214,7 @@ STORE_TABLES: dict[str, StructType] = {
     **{k: v for k, v in TABLES.items() if k not in ("tasks", "imports", "lead_rows", "portal_records")},
     "imports": LEDGER,
     "tasks_open": TASKS,
-    "tasks_done": TASKS,
-    "task_changes": TASK_CHANGES,
+    "tasks_done": FINISHED_TASKS,
     "staged_rows": STAGED_ROWS,
     "load_marks": LOAD_MARKS,
     "archived_answers": ARCHIVED_ANSWERS,

@@ -1,129 +1,57 @@
-"""A folder of tables that jobs change atomically.
+"""The stored tables as plain Parquet folders.
 
-Plain Parquet folders cannot be updated in place, and a job cannot overwrite a
-folder it is reading. The store therefore keeps numbered commits::
+    <root>/<table>/since=<n>/part-*.parquet
 
-    <root>/_commits/00000003.json      version 3: every table and its data folders
-    <root>/<table>/data-<id>/          parquet written by some job
+Appending adds files to the table's newest ``since`` folder. Restating a table
+writes all of its rows to a new one, as a job cannot overwrite what it reads;
+earlier folders stay. A restated folder counts once Spark has marked it complete.
 
-A version maps each table to the data folders that make it up. A job reads a
-pinned version, writes new data folders, and then creates the next commit
-file, listing previous folders plus its own (append) or only its own
-(replace). The commit file is created after Spark has committed every data
-folder, and creation fails if that version already exists: readers never see
-a partial job, a job that changes several tables changes them together, and
-two writers cannot both commit on top of the same version. Data folders of
-older versions are never deleted by the jobs; they stay readable.
-
-Tables can be seeded from existing Parquet files or folders without a copy:
-the commit simply lists their paths.
+Each table changes by itself. Jobs therefore write in an order in which a rerun
+completes an interrupted run, and only one job may write at a time.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadflow.sources import fs
 
-_COMMITS = "_commits"
-
 
 class Store:
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schemas: dict[str, StructType],
-        partitions: dict[str, list[str]] | None = None,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schemas = dict(schemas)
-        self.partitions = dict(partitions or {})
-
-    def latest(self) -> int | None:
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/{_COMMITS}") if n.endswith(".json")]
-        return max(int(n[:-5]) for n in names) if names else None
-
-    def tables(self, version: int | None = None) -> dict[str, list[dict]]:
-        v = self.latest() if version is None else version
-        if v is None:
-            return {}
-        return json.loads(fs.read_text(self.spark, f"{self.root}/{_COMMITS}/{v:08d}.json"))["tables"]
-
-    def snapshot(self, version: int | None = None) -> "Snapshot":
-        v = self.latest() if version is None else version
-        return Snapshot(self, v, self.tables(v) if v is not None else {})
-
-    def read(self, name: str) -> DataFrame:
-        return self.snapshot().read(name)
-
-    def transaction(self) -> "Transaction":
-        return Transaction(self, self.snapshot())
-
-
-class Snapshot:
-    """A pinned version of the store; reads never see later commits."""
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType], partitions: dict[str, list[str]]):
+        self.spark, self.root, self.schemas, self.partitions = spark, root.rstrip("/"), schemas, partitions
 
-    def __init__(self, store: Store, version: int | None, tables: dict[str, list[dict]]):
-        self.store, self.version, self._tables = store, version, tables
+    def folders(self, name: str) -> list[str]:
+        """The table's ``since`` folders, oldest first."""
+        found = [n for n in fs.list_names(self.spark, f"{self.root}/{name}") if n.startswith("since=")]
+        return [f"{self.root}/{name}/{n}" for n in sorted(found)]
 
-    def paths(self, name: str) -> list[str]:
-        return [e["path"] for e in self._tables.get(name, [])]
+    def newest(self, name: str) -> str | None:
+        done = [f for f in self.folders(name) if fs.exists(self.spark, f"{f}/_SUCCESS")]
+        return done[-1] if done else None
 
     def read(self, name: str) -> DataFrame:
-        schema = self.store.schemas[name]
-        paths = self.paths(name)
-        if not paths:
-            return self.store.spark.createDataFrame([], schema)
-        return self.store.spark.read.schema(schema).parquet(*paths)
-
-
-class Transaction:
-    """Changes to several tables that become visible together at ``commit``."""
-
-    def __init__(self, store: Store, base: Snapshot):
-        self.store, self.base = store, base
-        self.tables = {k: list(v) for k, v in base._tables.items()}
-
-    def _write(self, name: str, df: DataFrame) -> str:
-        path = f"{self.store.root}/{name}/data-{uuid.uuid4().hex}"
-        writer = df.select(*self.store.schemas[name].names).write.mode("errorifexists")
-        if self.store.partitions.get(name):
-            writer = writer.partitionBy(*self.store.partitions[name])
-        writer.parquet(path)
-        return path
-
-    def written(self, path: str, name: str) -> DataFrame:
-        """Read back a folder this transaction wrote (to reuse it without recomputing)."""
-        return self.store.spark.read.schema(self.store.schemas[name]).parquet(path)
-
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        path = self._write(name, df)
-        self.tables.setdefault(name, []).append({"path": path, "key": None})
-        return self.written(path, name)
-
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        path = self._write(name, df)
-        self.tables[name] = [{"path": path, "key": None}]
-        return self.written(path, name)
-
-    def replace_part(self, name: str, key: str, df: DataFrame) -> DataFrame:
-        """Replace the folder that holds one key (e.g. one archive stamp) of a table."""
-        path = self._write(name, df)
-        kept = [e for e in self.tables.get(name, []) if e.get("key") != key]
-        self.tables[name] = kept + [{"path": path, "key": key}]
-        return self.written(path, name)
-
-    def seed(self, name: str, paths: list[str]) -> None:
-        self.tables[name] = [{"path": p, "key": None} for p in paths]
-
-    def commit(self) -> int:
-        nxt = 0 if self.base.version is None else self.base.version + 1
-        body = json.dumps({"tables": self.tables})
-        fs.write_text(self.store.spark, f"{self.store.root}/{_COMMITS}/{nxt:08d}.json", body)
-        return nxt
+        """The table as it is now; later changes don't alter the frame."""
+        folder = self.newest(name)
+        if folder is None:
+            return self.spark.createDataFrame([], self.schemas[name]).where("false")  # lets Spark plan an empty relation
+        return self.spark.read.schema(self.schemas[name]).parquet(folder)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        folder = self.newest(name)
+        if folder is None:
+            self.restate(name, rows)
+        else:
+            self._write(name, rows, folder, "append")
+
+    def restate(self, name: str, rows: DataFrame) -> None:
+        self._write(name, rows, f"{self.root}/{name}/since={len(self.folders(name)):08d}", "errorifexists")
+
+    def _write(self, name: str, rows: DataFrame, folder: str, mode: str) -> None:
+        """Columns that ``rows`` lacks are stored as null."""
+        columns = [
+            F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schemas[name].fields
+        ]
+        rows.select(*columns).write.mode(mode).partitionBy(*self.partitions.get(name, [])).parquet(folder)

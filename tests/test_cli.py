@@ -8,7 +8,7 @@ from .test_jobs import LEAD_FILE, write_leads
 def test_command_line_pipeline(spark, sf001, tmp_path):
     tables = sf001.replace("sf0.01", "sf0.001")
     store = str(tmp_path / "store")
-    assert run(["init", "--tables", tables, "--store", store])["version"] == 0
+    assert run(["init", "--tables", tables, "--store", store]) == {"store": store}
     leads = write_leads(tmp_path / "leads", "leads_29990101.csv", LEAD_FILE)
     staged = run(["stage", "--store", store, "--leads", leads, "--now", "2024-07-01T00:00:00"])
     assert staged["files_staged"] == 1 and staged["rows"] == 5
@@ -23,6 +23,5 @@ def test_command_line_pipeline(spark, sf001, tmp_path):
     assert applied["applied"] == 0 and applied["unmatched"] == 0
     refreshed = run(["refresh", "--store", store])
     assert refreshed["daily_agg"] > 0
-    assert run(["compact", "--store", store])["changes_folded"] >= 3
     q = run(["query", "daily_summary", "--tables", tables, "--show", "2"])
     assert q["columns"][0] == "day" and len(q["rows"]) == 2

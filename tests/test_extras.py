@@ -86,9 +86,9 @@ def test_apply_without_requeue_drops_the_answered_task(spark, tmp_path):
     claim = jobs.claim_batch(spark, store, 10, datetime(2024, 1, 1, 10, 0), str(tmp_path / "batches"))
     answers = answers_frame(spark, claim.stats["batch"], [(TAX_A, UNIT_A, "700123", "S", "")])
     jobs.apply_results(spark, store, answers, datetime(2024, 1, 1, 10, 5), requeue=False)
-    rows = sorted(r.status for r in jobs.tasks_of(store.snapshot()).collect())
+    rows = sorted(r.status for r in jobs.tasks_of(store).collect())
     assert rows == ["active", "processing"]
-    assert jobs.open_tasks(store.snapshot()).first().status == "processing"
+    assert jobs.open_tasks(store).first().status == "processing"
 
 
 def test_reconcile_under_a_period_filter(spark, sf001):

@@ -60,37 +60,38 @@ def test_stage_then_load_sample(spark, tmp_path):
     assert {k: loaded.stats[k] for k in ("customers", "units", "tasks", "phones", "addresses")} == {
         "customers": 2, "units": 2, "tasks": 2, "phones": 1, "addresses": 1,
     }
-    snap = store.snapshot()
-    assert sorted(r.tax_id for r in snap.read("customers").collect()) == [TAX_B, TAX_A]
-    phone = snap.read("phones").collect()[0]
+    assert sorted(r.tax_id for r in store.read("customers").collect()) == [TAX_B, TAX_A]
+    phone = store.read("phones").collect()[0]
     assert (phone.number, phone.kind) == (11987654321, "mobile")
-    assert {r.status for r in jobs.open_tasks(snap).collect()} == {"pending"}
+    assert {r.status for r in jobs.open_tasks(store).collect()} == {"pending"}
+
+
+def stored_files(store):
+    return {name: sorted(store.read(name).inputFiles()) for name in store.schemas}
 
 
 def test_rerun_and_dry_run_change_nothing(spark, tmp_path):
     store = staged_and_loaded(spark, tmp_path)
-    before = store.latest()
+    before = stored_files(store)
     lines = files.read_lead_files(spark, str(tmp_path / "leads"))
     again = jobs.stage(spark, store, lines, datetime(2024, 1, 2))
-    assert again.stats["files_staged"] == 0 and again.version is None
+    assert again.stats["files_staged"] == 0
     reload = jobs.load(spark, store, datetime(2024, 1, 2))
-    assert reload.stats["imports"] == 0 and reload.version is None
-    assert store.latest() == before
+    assert reload.stats["imports"] == 0
+    assert stored_files(store) == before
     write_leads(tmp_path / "leads", "leads_20240102.csv", LEAD_FILE.replace("4002", "4009"))
     lines = files.read_lead_files(spark, str(tmp_path / "leads"))
     dry = jobs.stage(spark, store, lines, datetime(2024, 1, 2), dry_run=True)
-    assert dry.stats["files_staged"] == 1 and store.latest() == before
+    assert dry.stats["files_staged"] == 1 and stored_files(store) == before
 
 
 def test_stuck_import_is_staged_again(spark, tmp_path):
     store = new_store(spark, tmp_path)
-    tx = store.transaction()
     stuck = spark.createDataFrame(
         [(7, "leads_20240101.csv", "tasks", "processing", None, datetime(2024, 1, 1), datetime(2024, 1, 1), None, None, None, None, None, None)],
         store.schemas["imports"],
     )
-    tx.replace("imports", stuck)
-    tx.commit()
+    store.restate("imports", stuck)
     lines = files.read_lead_files(spark, write_leads(tmp_path / "leads"))
     res = jobs.stage(spark, store, lines, datetime(2024, 1, 1, 9, 0))
     assert res.stats["stuck_dropped"] == 1 and res.stats["files_staged"] == 1
@@ -121,7 +122,7 @@ def test_two_cycle_scenario(spark, tmp_path):
     )
     applied = jobs.apply_results(spark, store, answers, datetime(2024, 1, 1, 10, 5))
     assert (applied.stats["applied"], applied.stats["ignored"], applied.stats["unmatched"]) == (1, 1, 1)
-    tasks = jobs.tasks_of(store.snapshot())
+    tasks = jobs.tasks_of(store)
     rows = sorted((r.status, str(r.updated_at)) for r in tasks.collect())
     assert rows == [
         ("active", "2024-01-01 10:05:00"),
@@ -129,11 +130,11 @@ def test_two_cycle_scenario(spark, tmp_path):
         ("processing", "2024-01-01 10:00:00"),
     ]
     again = jobs.apply_results(spark, store, answers, datetime(2024, 1, 1, 10, 6))
-    assert again.stats["applied"] == 0 and jobs.tasks_of(store.snapshot()).count() == 3
+    assert again.stats["applied"] == 0 and jobs.tasks_of(store).count() == 3
     empty = spark.createDataFrame([], ANSWERS)
     late = jobs.apply_results(spark, store, empty, datetime(2024, 1, 1, 12, 1))
     assert late.stats["expired"] == 1
-    assert {r.status for r in jobs.open_tasks(store.snapshot()).collect()} == {"pending"}
+    assert {r.status for r in jobs.open_tasks(store).collect()} == {"pending"}
     nxt = jobs.claim_batch(spark, store, 1, datetime(2024, 1, 1, 12, 2), str(tmp_path / "batches"), dry_run=True)
     picked = nxt.frames["claimed"].collect()
     assert [(r.tax_id, r.unit_no) for r in picked] == [(TAX_A, UNIT_A)]
@@ -183,38 +184,33 @@ def test_refresh_and_export(spark, tmp_path):
 def test_cascade_and_repair(spark, tmp_path):
     store = staged_and_loaded(spark, tmp_path)
     jobs.delete_customers_cascade(spark, store, TAX_B)
-    snap = store.snapshot()
-    assert [r.tax_id for r in snap.read("customers").collect()] == [TAX_A]
-    assert snap.read("units").count() == 1 and jobs.tasks_of(snap).count() == 1
-    tx = store.transaction()
-    broken = snap.read("tasks_open").withColumn("status", F.lit("active")).withColumn("response_id", F.lit(None).cast("int"))
-    tx.replace("tasks_open", snap.read("tasks_open").limit(0))
-    tx.append("tasks_done", broken)
-    tx.commit()
+    assert [r.tax_id for r in store.read("customers").collect()] == [TAX_A]
+    assert store.read("units").count() == 1 and jobs.tasks_of(store).count() == 1
+    broken = store.read("tasks_open").withColumn("status", F.lit("active")).withColumn("response_id", F.lit(None).cast("int"))
+    store.restate("tasks_open", store.read("tasks_open").limit(0))
+    store.append("tasks_done", broken)
     jobs.repair_task_states(spark, store)
-    snap = store.snapshot()
-    assert [r.status for r in jobs.open_tasks(snap).collect()] == ["pending"] and snap.read("tasks_done").count() == 0
+    assert [r.status for r in jobs.open_tasks(store).collect()] == ["pending"] and store.read("tasks_done").count() == 0
 
 
-def test_compact_keeps_rows(spark, tmp_path):
+def test_interrupted_apply_is_completed_by_a_rerun(spark, tmp_path):
+    """The answers were stored, but the claims not yet released."""
     store = staged_and_loaded(spark, tmp_path)
-    before = sorted(store.read("customers").collect())
-    res = jobs.compact(spark, store, "customers", files=1)
-    assert store.snapshot().paths("customers") and len(store.snapshot().paths("customers")) == 1
-    assert sorted(store.read("customers").collect()) == before and res.version is not None
+    claim = jobs.claim_batch(spark, store, 2, datetime(2024, 1, 1, 10, 0), str(tmp_path / "batches"))
+    claimed = jobs.open_tasks(store)
+    answers = answers_frame(spark, claim.stats["batch"], [(TAX_A, UNIT_A, "77", "S", "")])
+    jobs.apply_results(spark, store, answers, datetime(2024, 1, 1, 10, 5))
+    store.restate("tasks_open", claimed)
+    again = jobs.apply_results(spark, store, answers, datetime(2024, 1, 1, 10, 6))
+    assert again.stats["appended"] == 0 and store.read("tasks_done").count() == 1
+    assert sorted(r.status for r in jobs.open_tasks(store).collect()) == ["pending", "processing"]
 
 
-def test_claims_are_recorded_as_changes_and_compact(spark, tmp_path):
+def test_unfinished_folder_is_ignored(spark, tmp_path):
     store = staged_and_loaded(spark, tmp_path)
-    open_rows = store.snapshot().paths("tasks_open")
-    jobs.claim_batch(spark, store, 1, datetime(2024, 1, 1, 10, 0), str(tmp_path / "batches"))
-    snap = store.snapshot()
-    assert snap.paths("tasks_open") == open_rows and snap.read("task_changes").count() == 1
-    before = sorted(jobs.open_tasks(snap).collect())
-    res = jobs.compact_tasks(spark, store)
-    snap = store.snapshot()
-    assert res.stats["changes_folded"] == 1 and snap.read("task_changes").count() == 0
-    assert sorted(jobs.open_tasks(snap).collect()) == before
+    before = sorted(store.read("customers").collect())
+    (tmp_path / "store" / "customers" / "since=00000009").mkdir()
+    assert sorted(store.read("customers").collect()) == before
 
 
 def test_upsert_responses_job(spark, tmp_path):

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.numbers import allocate
 from leadflow.operators.ordinal import with_ordinal
-from leadflow.plans.jobs import archive
-from leadflow.schemas import ANSWERS, MANIFESTS, STORE_TABLES
+from leadflow.plans.jobs import archive, open_store
+from leadflow.schemas import ANSWERS, MANIFESTS
 from leadflow.session import is_local
 from leadflow.sources.files import read_manifests
-from leadflow.sources.store import Store
 
 
 def test_ordinal_with_further_columns(spark):
@@ -30,14 +29,12 @@ def test_allocation_beyond_a_bigint(spark):
 
 def test_archive_keeps_a_batch_applied_in_parts(spark, tmp_path):
     """The lines are made up; one has no stamp."""
-    store = Store(spark, str(tmp_path), STORE_TABLES)
+    store = open_store(spark, str(tmp_path))
     name = "results/batch_20240101_000000_01.csv"
     lines = [(name if i < 7 else "results/other.csv", i, "1", "2", None, "S", None) for i in range(8)]
     manifests = spark.createDataFrame([("batch_20240101_000000_01", "2024-01-01T00:00:00", 0, False, [])], MANIFESTS)
     for some in (lines[:4], lines[4:], lines[4:]):
-        tx = store.transaction()
-        archive(tx, spark.createDataFrame(some, ANSWERS), manifests)
-        tx.commit()
+        archive(store, spark.createDataFrame(some, ANSWERS), manifests)
     assert sorted(r.row_idx for r in store.read("archived_answers").collect()) == list(range(8))
     assert store.read("archived_manifests").count() == 1
 

@@ -16,10 +16,9 @@ NOW = datetime(2024, 7, 1)
 
 
 def violations(store):
-    snap = store.snapshot()
     checks = check_constraints(
-        snap.read("customers"), snap.read("units"), jobs.tasks_of(snap), snap.read("phones"),
-        snap.read("addresses"), snap.read("imports"), snap.read("responses"),
+        store.read("customers"), store.read("units"), jobs.tasks_of(store), store.read("phones"),
+        store.read("addresses"), store.read("imports"), store.read("responses"),
     )
     return {r.check_name: r.n_violations for r in checks.collect()}
 
@@ -64,12 +63,11 @@ def test_stage_load_claim_apply_refresh(spark, sf001, tables, tmp_path):
     assert applied.stats["applied"] + applied.stats["ignored"] == 100 and applied.stats["unmatched"] == 0
 
     refreshed = jobs.refresh_reports(spark, store)
-    snap = store.snapshot()
-    direct = reports.daily_agg(jobs.tasks_of(snap), snap.read("responses"))
-    assert sorted(snap.read("daily_agg").collect()) == sorted(direct.collect())
-    assert refreshed.stats["file_agg"] == snap.read("imports").where("status = 'completed'").count()
+    direct = reports.daily_agg(jobs.tasks_of(store), store.read("responses"))
+    assert sorted(store.read("daily_agg").collect()) == sorted(direct.collect())
+    assert refreshed.stats["file_agg"] == store.read("imports").where("status = 'completed'").count()
 
-    daily = snap.read("daily_agg")
+    daily = store.read("daily_agg")
     assert check_summary(daily, reports.message_distribution(daily), reports.daily_summary(daily)).count() == 0
 
     after = violations(store)

@@ -127,5 +127,5 @@ def test_streams_into_store_match_batch_jobs(spark, tmp_path):
     store_jobs.apply_into_store(
         spark, stream_folder(spark, str(tmp_path / "answers"), ANSWERS, 1), store, dt(2024, 1, 1, 10, 5), str(tmp_path / "ck3")
     )
-    statuses = sorted(r.status for r in jobs.tasks_of(store.snapshot()).collect())
+    statuses = sorted(r.status for r in jobs.tasks_of(store).collect())
     assert statuses == ["active", "pending", "processing"]
