@@ -44,8 +44,9 @@ def test_stage_load_claim_apply_refresh(spark, sf001, tables, tmp_path):
     }
     loaded = jobs.load(spark, store, NOW)
     assert {k: loaded.stats[k] for k in want} == want
+    stored = store.read("customers").inputFiles()
     again = jobs.load(spark, store, NOW)
-    assert again.stats["imports"] == 0 and again.version is None
+    assert again.stats["imports"] == 0 and store.read("customers").inputFiles() == stored
 
     claim = jobs.claim_batch(spark, store, 500, NOW, str(tmp_path / "batches"))
     assert claim.stats["claimed"] == 500
