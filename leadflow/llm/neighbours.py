@@ -2,8 +2,9 @@
 
 NN-descent (Dong et al., 2011) builds a graph in which every vector points to its
 nearest neighbours: neighbours of a vector are likely neighbours of each other, so
-each round compares them and keeps the best. The graph starts from comparisons
-among vectors that random projections sort close together. Queries then walk the
+each round compares them and keeps the best, until hardly any edge changes. The
+graph starts from comparisons among vectors that random projections sort close
+together. Queries then walk the
 graph greedily: they look at the neighbours of the best vectors found so far until
 these have all been looked at.
 
@@ -28,12 +29,12 @@ DEGREE = 20
 BLOCK = 4096
 """Vectors compared with each other at the start."""
 PROJECTIONS = 10
-ROUNDS = 2
+SETTLED = 0.001
+"""The graph is done when a round changes no larger share of its edges."""
 BEAM = 120
 """Best vectors that a query keeps."""
 STEP = 30
 """Of these, how many it looks at in one step."""
-MOST_STEPS = 12
 
 EDGE = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("s", pa.float32())])
 
@@ -71,9 +72,9 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def nearest(edges: DataFrame, most: int) -> DataFrame:
-    """The ``most`` best different ``b`` of each ``a``."""
+    """The ``most`` best different ``b`` of each ``a``; ``new`` if all rows of the pair are."""
     order = Window.partitionBy("a").orderBy(F.col("s").desc(), "b")
-    best = edges.groupBy("a", "b").agg(F.max("s").alias("s")).withColumn("place", F.row_number().over(order))
+    best = edges.groupBy("a", "b").agg(F.max("s").alias("s"), F.min("new").alias("new")).withColumn("place", F.row_number().over(order))
     return best.where(F.col("place") <= most).drop("place")
 
 
@@ -125,13 +126,20 @@ def around(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("x"), F.col("b").alias("m")).union(back.select("b", "a")).distinct()
 
 
-def improved(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round: compare the vectors around each vector with each other."""
-    # 256 bits mark each vector's neighbours, so that hardly any known pair is reported again.
-    spot = F.pmod(F.col("b"), F.lit(256))
-    marks = [F.bit_or(F.when(F.floor(spot / 64) == i, F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))).otherwise(F.lit(0).cast("long"))).alias(f"known{i}") for i in range(4)]
-    state = edges.groupBy("a").agg(F.min("s").alias("worst"), *marks)
-    members = around(edges).union(edges.select("a", "a").distinct())
+def brief(ids: np.ndarray) -> np.ndarray:
+    """Ids in 32 bits; only those beyond can coincide. Spark's ``%`` gives the same."""
+    return np.fmod(ids, 2**31 - 1).astype("int32")
+
+
+def improved(edges: DataFrame, nodes: DataFrame, members: DataFrame, compared: DataFrame | None) -> DataFrame:
+    """One round: compare the ``members`` around each vector with each other. ``new`` tells which edges it has found.
+
+    Where all members were there in the last round, ``compared``, nothing is left to compare.
+    """
+    # Each vector brings its neighbours, so that no known pair is reported again.
+    state = edges.groupBy("a").agg(F.min("s").alias("worst"), F.collect_list((F.col("b") % (2**31 - 1)).cast("int")).alias("known"))
+    if compared is not None:
+        members = members.join(members.join(compared, ["x", "m"], "left_anti").select("x").distinct(), "x", "left_semi")
     known = nodes.join(state, nodes["id"] == state["a"]).drop("a")
     met = members.join(known, members["m"] == known["id"]).drop("id").repartition("x").sortWithinPartitions("x")
 
@@ -139,7 +147,10 @@ def improved(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         def whole(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             x, ids = rows["x"].to_numpy(), rows["m"].to_numpy()
             vectors, worst = matrix(rows["code"].combine_chunks()), rows["worst"].to_numpy()
-            marks = np.column_stack([rows[f"known{i}"].to_numpy() for i in range(4)]).view("uint64")
+            lists, short = rows["known"].combine_chunks(), brief(ids)
+            filled = np.arange(DEGREE) < lists.value_lengths().to_numpy()[:, None]
+            known = np.repeat(short[:, None], DEGREE, axis=1)
+            known[filled] = lists.flatten().to_numpy()
             starts = np.flatnonzero(np.append(True, x[1:] != x[:-1]))
             sizes = np.diff(np.append(starts, len(x)))
             for i in range(0, len(starts), 256):
@@ -152,8 +163,7 @@ def improved(edges: DataFrame, nodes: DataFrame) -> DataFrame:
                 better = (scores > worst[row][:, :, None]) & there[:, :, None] & there[:, None, :]
                 group, a, b = np.nonzero(better)
                 left, right = row[group, a], row[group, b]
-                spot = ids[right] % 256
-                new = (marks[left, spot // 64] >> (spot % 64).astype("uint64") & np.uint64(1) == 0) & (left != right)
+                new = (known[left] != short[right][:, None]).all(axis=1) & (left != right)
                 left, right, score = left[new], right[new], scores[group, a, b][new]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right]), pa.array(score)], schema=EDGE)
 
@@ -170,15 +180,20 @@ def improved(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         if held:
             yield from whole(pa.Table.from_batches(held))
 
-    return saved(nearest(edges.unionByName(met.mapInArrow(compare, "a long, b long, s float")), DEGREE), "neighbour-graph")
+    found = met.mapInArrow(compare, "a long, b long, s float").withColumn("new", F.lit(True))
+    return saved(nearest(edges.withColumn("new", F.lit(False)).unionByName(found), DEGREE), "neighbour-graph")
 
 
-def build_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def build_graph(nodes: DataFrame) -> DataFrame:
     """The edges ``a``, ``b`` with their similarity ``s``, at most DEGREE from each vector."""
-    edges = saved(nearest(first_edges(nodes), DEGREE), "neighbour-graph")
-    for _ in range(rounds):
-        edges = improved(edges, nodes)
-    return edges
+    edges, compared = saved(nearest(first_edges(nodes).withColumn("new", F.lit(True)), DEGREE), "neighbour-graph"), None
+    while True:
+        members = saved(around(edges).union(edges.select("a", "a").distinct()), "neighbour-members")
+        edges = improved(edges, nodes, members, compared)
+        changed = edges.agg(F.count_if("new").alias("new"), F.count("*").alias("all")).first()
+        if changed["new"] <= SETTLED * changed["all"]:
+            return edges
+        compared = members
 
 
 def search(queries: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -200,18 +215,17 @@ def search(queries: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # Every query starts at its own vector.
     beam = asked.select("q", F.col("q").alias("node"), F.lit(2.0).cast("float").alias("s"), F.lit(False).alias("seen"))
     by_score = Window.partitionBy("q").orderBy(F.col("s").desc(), "node")
-    for _ in range(MOST_STEPS):
+    while True:
         full = F.when(F.count("*").over(Window.partitionBy("q")) >= BEAM, F.min("s").over(Window.partitionBy("q"))).otherwise(F.lit(-9.0)).cast("float")
         unseen = beam.withColumn("worst", full).where("NOT seen").withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= STEP)
         unseen = saved(unseen.select("q", "node", "worst"), "neighbour-step")
         if unseen.isEmpty():
-            break
+            return beam.select("q", "node", "s")
         found = unseen.join(asked, "q").join(near, F.col("node") == F.col("x")).select("q", "worst", "asked", "ids", "codes").mapInArrow(look, "q long, node long, s float")
         looked_at = unseen.select("q", "node", F.lit(-9.0).cast("float").alias("s"), F.lit(True).alias("seen"))
         merged = beam.unionByName(looked_at).unionByName(found.withColumn("seen", F.lit(False)))
         merged = merged.groupBy("q", "node").agg(F.max("s").alias("s"), F.max("seen").alias("seen"))
         beam = saved(merged.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= BEAM).drop("place"), "neighbour-beam")
-    return beam.select("q", "node", "s")
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, most: int = 20) -> DataFrame:

@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 
+from leadflow.llm import neighbours
 from leadflow.llm.neighbours import nearest_vectors
 
 
@@ -36,6 +37,23 @@ def test_recall(spark):
     assert recall(vectors) >= 0.95
 
 
+def test_graph_from_a_poor_start(spark, monkeypatch):
+    """In a large table the first blocks hold few true neighbours; the rounds must find the others."""
+    monkeypatch.setattr(neighbours, "BLOCK", 32)
+    monkeypatch.setattr(neighbours, "PROJECTIONS", 3)
+    vectors = np.random.default_rng(6).normal(size=(8000, 12))
+    longest = float(np.sqrt((vectors**2).sum(axis=1).max()))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    edges = neighbours.build_graph(neighbours.codes(rows, longest)).toPandas()
+    unit = vectors / longest
+    full = np.column_stack([unit, np.sqrt(np.maximum(0, 1 - (unit**2).sum(axis=1)))])
+    scores = full @ full.T
+    np.fill_diagonal(scores, -1)
+    nearest = np.argpartition(-scores, 19, axis=1)[:, :20]
+    found = set(zip(edges["a"], edges["b"], strict=True))
+    assert np.mean([(a, b) in found for a, row in enumerate(nearest) for b in row]) >= 0.97
+
+
 def test_copies_and_odd_vectors(spark):
     """Made-up vectors of unequal length, a third of them equal, and some that can't take part."""
     random = np.random.default_rng(5)
