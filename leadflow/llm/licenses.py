@@ -1,20 +1,37 @@
 """The licence of every file, from its own notice or its folder's.
 
 Notices and licence files are compared with templates by the cosine of their
-TF-IDF word vectors. A file without a notice inherits from the nearest folder
+TF-IDF word vectors. A notice may be wrapped over several lines, which are compared
+together; a licence file is also compared as a whole. A file without a notice inherits from the nearest folder
 above it that has a licence file.
 """
 
 from __future__ import annotations
 
 from math import log
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import saved
 
-TEMPLATES = [
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License "
+    "as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."
+)
+CC_OPENING = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
+    "Creative Commons {} 4.0 International Public License (\"Public License\")."
+)
+CC_CONTRACT = (
+    " To the extent this Public License may be interpreted as a contract, You are granted the Licensed Rights in consideration of "
+    "Your acceptance of these terms and conditions, and the Licensor grants You such rights in consideration of benefits the "
+    "Licensor receives from making the Licensed Material available under these terms and conditions."
+)
+CC_KINDS = [("CC-BY-4.0", "Attribution"), ("CC-BY-SA-4.0", "Attribution-ShareAlike"), ("CC-BY-NC-4.0", "Attribution-NonCommercial")]
+
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -27,11 +44,34 @@ TEMPLATES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    ("GPL-3.0", GNU_HEADER.format("", "3")),
+    ("GPL-2.0", GNU_HEADER.format("", "2")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser ", "3")),
+    *((name, CC_OPENING.format(kind)) for name, kind in CC_KINDS),
+    *((name, CC_OPENING.format(kind) + CC_CONTRACT) for name, kind in CC_KINDS),
 ]
 """Usual wordings of each licence's notice."""
 
-NOTICE = r"(?i)\b(licen[sc]ed?|copyright|spdx|redistribution|permission is hereby granted)\b"
-"""What a line must contain to be taken for a notice."""
+TEMPLATES = NOTICES + [(file.stem, file.read_text("utf-8")) for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+"""The notices and the full texts of licences."""
+
+NOTICE = r"(?i)\b(licen[sc]ed?|copyright|spdx|redistribution|permission is hereby)\b"
+"""What a line must contain to be taken for a notice or a part of one."""
+
+LINES_BEFORE, LINES_AFTER = 3, 6
+"""How far a notice wrapped at 40 characters or more reaches around such a line."""
+WIDEST = 200
+"""Longer lines are not wrapped text, and are compared alone."""
 
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)(\.[a-z]+)?$"
 LEAST_COSINE = 0.7
@@ -42,6 +82,20 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"([a-z]+|[0-9]+(?:\.[0-9]+)*)"), 1)
 
 
+def notice_passages(lines: Column) -> Column:
+    """Each line that may be a notice, alone and joined with its neighbours. ``lines`` should be a column, not computed here."""
+    places = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(NOTICE), i)), lambda i: i.isNotNull())
+
+    def around(place: Column, before: int, after: int) -> Column:
+        first = F.greatest(place - before, F.lit(0))
+        near = F.slice(lines, first + 1, place + after + 1 - first)
+        return F.array_join(F.filter(near, lambda line: F.length(line) <= WIDEST), "\n")
+
+    spans = [(before, after) for before in range(LINES_BEFORE + 1) for after in range(LINES_AFTER + 1)]
+    joined = F.flatten(F.transform(places, lambda place: F.array(*(around(place, *span) for span in spans))))
+    return F.array_distinct(F.concat(F.filter(lines, lambda line: line.rlike(NOTICE)), joined))
+
+
 def weighted_terms(passages: DataFrame, idf: DataFrame, key: str, unseen: float) -> DataFrame:
     """A row for each passage and term with its share of the passage's unit vector."""
     counted = passages.select(key, F.explode(terms(F.col("passage"))).alias("term")).groupBy(key, "term").count()
@@ -83,10 +137,11 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     path inherits nothing. Repeated rows are each answered.
     """
     is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(NOTICE))
-    found = F.when(is_license, F.array_append(lines, F.col("text"))).otherwise(lines)
     marked = files.where(F.col("text").rlike(NOTICE) | (is_license & F.col("text").isNotNull()))
-    notices = marked.select("path", F.xxhash64("text").alias("text_key"), is_license.alias("is_license"), F.explode(found).alias("passage"))
+    marked = marked.select("path", "text", is_license.alias("is_license"), F.split("text", r"\r?\n").alias("lines"))
+    passages = notice_passages(F.col("lines"))
+    found = F.when(F.col("is_license"), F.array_append(passages, F.col("text"))).otherwise(passages)
+    notices = marked.select("path", F.xxhash64("text").alias("text_key"), "is_license", F.explode(found).alias("passage"))
     notices = saved(notices.distinct(), "notices")
     named = notices.withColumn("id", F.sha2("passage", 256)).join(matched(notices, templates, least), "id")
     closest = F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("best")

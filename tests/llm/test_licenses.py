@@ -1,3 +1,8 @@
+import re
+import textwrap
+from pathlib import Path
+
+from leadflow.llm import licenses
 from leadflow.llm.licenses import scan_licenses
 
 FILES = [
@@ -26,3 +31,26 @@ def test_notices_and_inheritance(spark):
     assert rows == sorted((str(p), t or "", e, a) for (p, t), e, a in zip(FILES, expected, above, strict=True))
     assert all(r.cosine is None or 0.7 <= r.cosine <= 1 for r in found.collect())
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+GPL = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+    "the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+)
+APACHE = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at'
+
+
+def test_wrapped_headers_and_full_texts(spark):
+    """Standard headers in comments of made-up files, and whole licence files with a made-up owner."""
+    expected = {}
+    for name, header in (("MPL-2.0", MPL), ("GPL-2.0", GPL), ("GPL-3.0", GPL.replace("version 2", "version 3")), ("LGPL-3.0", GPL.replace("GNU", "GNU Lesser").replace("version 2", "version 3")), ("Apache-2.0", APACHE)):
+        for width in (45, 76):
+            for mark in ("# ", " * ", "// "):
+                lines = ["Copyright 2020 Someone", *textwrap.wrap(header, width)]
+                expected[f"{name}/{width}{mark.strip().replace('/', '-')}.c"] = (name, "\n".join(mark + line for line in lines) + "\nint x = 1;\nint y = 2;")
+    for file in (Path(licenses.__file__).parent / "license_texts").glob("*.txt"):
+        text = re.sub("<year> <copyright holders>", "2020 Someone", file.read_text("utf-8"))
+        expected[f"whole/{file.stem}/LICENSE"] = (file.stem, "Some project\n\n" + text)
+    found = scan_licenses(spark.createDataFrame([(path, text) for path, (_, text) in expected.items()], "path string, text string"))
+    assert {r.row.path: r.license for r in found.collect()} == {path: name for path, (name, _) in expected.items()}
