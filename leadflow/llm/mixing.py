@@ -40,7 +40,8 @@ def text_quality(text: Column, words: Column) -> Column:
 
 def sized_documents(docs: DataFrame) -> DataFrame:
     """Add ``size`` in words and ``key``, the document's exponential key, which is the same in every run."""
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    hashed = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit("mix"))).otherwise(F.xxhash64("doc_id", F.lit("mix")))
+    uniform = (F.pmod(hashed, F.lit(1 << 52)) + 0.5) / float(1 << 52)
     sized = docs.withColumn("size", word_count(F.col("text")))
     return sized.withColumn("key", -F.log(uniform) / text_quality(F.col("text"), F.col("size")))
 
@@ -77,22 +78,25 @@ def source_cuts(sized: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, mos
     """
     # Keys are about exponential, so this spreads them evenly.
     sliced = sized.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES))
-    slices = saved(sliced.groupBy("source", "slice").agg(F.sum("size").alias("held")), "mix-slices")
+    slices = saved(sliced.groupBy("source", "slice").agg(F.sum("size").alias("held"), F.max("key").alias("top")), "mix-slices")
     targets = source_targets(slices.groupBy("source").agg(F.sum("held").alias("source_size")), weights, most)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0)).cast("int")
     targets = targets.withColumn("passes", passes).withColumn("extra", F.col("target") - F.col("passes") * F.col("source_size"))
 
     before = F.sum("held").over(Window.partitionBy("source").orderBy("slice")) - F.col("held")
-    placed = slices.withColumn("before", before).withColumnRenamed("source", "of")
+    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    placed = slices.withColumn("before", before).withColumn("end", F.max("top").over(earlier)).withColumnRenamed("source", "of")
     crossed = targets.join(placed, F.col("source").eqNullSafe(F.col("of")), "left").where("extra > 0 AND before < extra AND before + held >= extra")
-    crossed = saved(crossed.select("of", F.col("slice").alias("at"), "before", "extra"), "mix-crossed")
+    crossed = saved(crossed.select("of", F.col("slice").alias("at"), "before", "extra", "end"), "mix-crossed")
 
     through = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("key"))
     last = (
         sliced.join(crossed, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
         .withColumn("miss", F.abs(through - F.col("extra")))
         .groupBy("of")
-        .agg(F.min_by("key", F.struct("miss", "key")).alias("last_key"))
+        .agg(F.min(F.struct("miss", "key")).alias("best"), F.first("end").alias("end"), F.first(F.col("extra") - F.col("before")).alias("short"))
+        # Ending before the slice may come nearer than any of its documents.
+        .select("of", F.when(F.col("short") < F.col("best.miss"), F.col("end")).otherwise(F.col("best.key")).alias("last_key"))
     )
     cuts = targets.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
     return saved(cuts.select(F.col("source").alias("of"), "source_size", "target", "passes", "last_key"), "mix-cuts")
@@ -109,7 +113,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, most: int =
     """The mixed documents, each as often as the mix uses it, with the columns they had.
 
     Documents without words are left out. A null source is a source of its own.
-    Rows that share an id share a key, and so are used equally often. Only keys and
+    Rows that share an id, or a text if they have no id, share a key, and so are used equally often. Only keys and
     sizes are shuffled, never texts.
     """
     rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))

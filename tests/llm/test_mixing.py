@@ -57,3 +57,11 @@ def test_odd_sources(spark, odd_docs):
     assert mix(odd_docs).count() > 0
     assert mix(odd_docs.limit(0)).count() == 0
     assert mix_sizes(odd_docs.select("doc_id", "source", "text").where("text is null")).first().taken == 0
+
+
+def test_long_document_and_missing_ids(spark):
+    """A document far longer than its source's target stays out; documents without an id are chosen one by one."""
+    rows = [(None, "a", f"a{i} " * 50) for i in range(100)] + [(None, "b", f"b{i} " * 10) for i in range(100)] + [(7, "b", "long " * 10000)]
+    found = mix_sizes(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert [r.copies for r in found if r.doc_id == 7] == [0]
+    assert len({r.copies for r in found if r.size == 50}) == 2
