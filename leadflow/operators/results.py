@@ -66,10 +66,13 @@ def manifest_index(manifests: DataFrame) -> DataFrame:
 
 def correlate(answers: DataFrame, manifests: DataFrame) -> DataFrame:
     """Every interpreted answer line with its batch and task id (null when unmatched)."""
+    return correlate_to(answers, manifest_index(manifests))
+
+
+def correlate_to(answers: DataFrame, index: DataFrame) -> DataFrame:
+    """As ``correlate``, with the index of all manifests given."""
     lines = interpret_answers(answers).withColumn("batch", batch_of_file(F.col("file")))
-    return lines.join(manifest_index(manifests), ["batch", "tax_key", "unit_key"], "left").withColumn(
-        "matched", F.col("task_id").isNotNull()
-    )
+    return lines.join(index, ["batch", "tax_key", "unit_key"], "left").withColumn("matched", F.col("task_id").isNotNull())
 
 
 def correlate_answers(answers: DataFrame, manifests: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def stream_stage_leads(spark: SparkSession, root: str, now: datetime = AS_OF, ou
 def stream_apply_results(spark: SparkSession, root: str, now: datetime = AS_OF, out: str | None = None) -> DataFrame:
     out = out or work_dir(spark, "stream-apply-results")
     t = Tables(spark, root)
-    results.apply_stream(spark, stream_table(spark, root, "answers"), t.manifests, t.tasks, out, ts(now))
+    results.apply_stream(spark, stream_table(spark, root, "answers"), t.manifests, t.tasks, out, now)
     return results.appended_output(spark, out)
 
 

@@ -91,6 +91,13 @@ def run_available(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def sink_output(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """What a stream has written to ``folder`` through Spark's file sink so far."""
+    if not fs.exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def latest_output(spark: SparkSession, folder: str) -> str | None:
     """Folder of the last committed micro-batch's output."""
     done = committed_outputs(spark, folder)

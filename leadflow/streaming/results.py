@@ -1,32 +1,101 @@
-"""Apply robot answer files as they arrive.
-
-Manifests and tasks are static inputs. A task answered in an earlier
-micro-batch is no longer ``processing``, so it gets no second row; within a
-micro-batch the line with the lowest row index wins, exactly as in the batch
-job. Each micro-batch writes its appended rows, releases and archived lines
-into folders keyed by its id. Claims expire once a run has applied all answers
-that have arrived, so that no task expires which a later file answers.
+"""Apply robot answer files as they arrive, whatever micro-batches they arrive in.
+
+Every claimed task has a state of its own, which keeps the first answer line seen so
+far and a timer. Time is what the caller says it is: each run first gathers all lines that
+have arrived, then moves the stream's clock to its ``now``. At this, answered claims give
+their one result row, and claims open for longer than their lifetime expire. So no split of the lines into
+micro-batches changes the result, and no task expires that a waiting line answers.
+
+Output goes through Spark's own file sink, which records each micro-batch's files
+once, also when a micro-batch is repeated after a crash.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+import uuid
+from calendar import timegm
+from collections.abc import Iterable, Iterator
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from leadflow.operators import queue, results
-from leadflow.schemas import ANSWERS, schema_of, I, L, S, TS
+from leadflow.schemas import ANSWERS, I, L, S, TS, schema_of
 from leadflow.session import stored
-from leadflow.streaming.common import all_output, earlier_output, run_available, write_batch_output
+from leadflow.streaming.common import run_available, sink_output
 
-APPENDED_SCHEMA: StructType = schema_of(
+# What moves a claim on: the claim itself, an answer line to it, or (without a task) the clock.
+CLAIM_EVENTS = schema_of(("task_id", L), ("customer_id", L), ("unit_id", L), ("claimed_ms", L), ("clock_ms", L))
+LINE_COLUMNS = ["row_idx", "file", "response_id", "status", "partner_no"]
+CLAIM_STATE = schema_of(
+    ("customer_id", L), ("unit_id", L), ("claimed_ms", L), ("row_idx", L), ("file", S), ("response_id", I), ("status", S), ("partner_no", S)
+)
+SETTLED = schema_of(
     ("task_id", L), ("customer_id", L), ("unit_id", L), ("response_id", I), ("status", S), ("partner_no", S),
-    ("recorded_at", TS),
+    ("answered", L), ("claimed_ms", L), ("settled_ms", L),
 )
-RELEASED_SCHEMA: StructType = schema_of(("task_id", L), ("status", S), ("updated_at", TS))
-EXPIRED_SCHEMA: StructType = schema_of(("task_id", L), ("old_updated_at", TS), ("status", S), ("updated_at", TS))
+ARCHIVED: StructType = schema_of(*[(f.name, f.dataType) for f in ANSWERS.fields], ("batch", S), ("stamp", S))
+
+
+def milliseconds(at: datetime) -> int:
+    return timegm(at.timetuple()) * 1000 + at.microsecond // 1000
+
+
+def column_ms(at: str) -> Column:
+    """``milliseconds`` of a TIMESTAMP_NTZ column, whatever the session's time zone."""
+    of_day = F.hour(at) * 3_600_000 + F.minute(at) * 60_000 + F.expr(f"EXTRACT(SECOND FROM {at})") * 1000
+    return F.unix_date(F.to_date(at)).cast("long") * 86_400_000 + of_day.cast("long")
+
+
+def wall_time(ms: str) -> Column:
+    """A TIMESTAMP_NTZ of the milliseconds that ``milliseconds`` gives."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {ms} / 1000.0)")
+
+
+def _whole(value) -> int | None:
+    return None if pd.isna(value) else int(value)
+
+
+def _line_order(line: tuple) -> list:
+    """Lines in the order of Spark's structs: nulls first."""
+    return [(value is not None, value) for value in line]
+
+
+def settle_claim(ttl_ms: int):
+    """The state function of one task; see the module's description."""
+
+    def settle(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            customer_id, unit_id, claimed_ms, row_idx, _, *answer = state.get
+            state.remove()
+            row = (key[0], customer_id, unit_id, *answer, int(row_idx is not None), claimed_ms, state.getCurrentWatermarkMs())
+            yield pd.DataFrame([row], columns=SETTLED.names).astype({"unit_id": "Int64", "customer_id": "Int64", "response_id": "Int32"})
+            return
+        claim, line = (state.get[:3], state.get[3:]) if state.exists else (None, (None,) * len(LINE_COLUMNS))
+        for frame in frames:
+            for event in frame.itertuples():
+                if not pd.isna(event.claimed_ms):
+                    claim = (_whole(event.customer_id), _whole(event.unit_id), int(event.claimed_ms))
+                elif not pd.isna(event.row_idx):
+                    new = (int(event.row_idx), event.file, _whole(event.response_id), event.status, event.partner_no)
+                    line = new if line[0] is None else min(line, new, key=_line_order)
+        if claim is None:  # the clock, or a line for a task that is not claimed or has been settled
+            return
+        state.update((*claim, *line))
+        soonest = state.getCurrentWatermarkMs() + 1
+        state.setTimeoutTimestamp(soonest if line[0] is not None else max(soonest, claim[2] + ttl_ms))
+
+    return settle
+
+
+def new_claims(spark: SparkSession, tasks: DataFrame, folder: str) -> DataFrame:
+    """Claims that no earlier run has told the stream about."""
+    claims = tasks.where(F.col("status") == "processing").select(F.col("id").alias("task_id"), "customer_id", "unit_id", column_ms("updated_at").alias("claimed_ms"))
+    return claims.join(spark.read.schema(CLAIM_EVENTS).parquet(folder).select("task_id", "claimed_ms"), ["task_id", "claimed_ms"], "left_anti")
 
 
 def apply_stream(
@@ -35,68 +104,63 @@ def apply_stream(
     manifests: DataFrame,
     tasks: DataFrame,
     out: str,
-    now,
+    now: datetime,
     ttl: timedelta = queue.DEFAULT_TTL,
 ) -> None:
-    """Run the apply stream over everything available, writing under ``out``."""
-    appended_dir, released_dir = f"{out}/appended", f"{out}/released"
-    archive_dir = f"{out}/archive"
-    claimed = stored(tasks.where(F.col("status") == "processing"), "claimed-tasks")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # the micro-batch feeds the correlation and the archive; read it once
-        batch = batch.persist()
-        try:
-            apply_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        answered_before = earlier_output(spark, appended_dir, APPENDED_SCHEMA, batch_id).select(
-            F.col("task_id").alias("id")
-        )
-        # tasks answered earlier are pending again, so they can no longer match
-        live = claimed.join(answered_before, "id", "left_anti")
-        first = results.first_answers(results.correlate(batch, manifests), live)
-        path = write_batch_output(
-            first.select(
-                "task_id", "customer_id", "unit_id", "response_id", "status", "partner_no",
-                now.cast("timestamp_ntz").alias("recorded_at"),
-            ),
-            appended_dir,
-            batch_id,
-        )
-        done = spark.read.schema(APPENDED_SCHEMA).parquet(path)
-        write_batch_output(
-            done.select("task_id", F.lit("pending").alias("status"), F.col("recorded_at").alias("updated_at")),
-            released_dir,
-            batch_id,
-        )
-        archived = batch.withColumn("batch", results.batch_of_file(F.col("file"))).withColumn(
-            "stamp", results.batch_stamp(F.col("batch"))
-        )
-        write_batch_output(archived, archive_dir, batch_id, partition_by=["stamp"])
-
-    run_available(answers.writeStream.foreachBatch(process), f"{out}/checkpoint")
-    unanswered = claimed.join(appended_output(spark, out).select(F.col("task_id").alias("id")), "id", "left_anti")
-    # One folder for all runs: the newest attempt holds every expired claim once.
-    write_batch_output(queue.expired_claims(unanswered, now, ttl), f"{out}/expired", 0)
+    """Apply all ``answers`` that have arrived by ``now``, writing under ``out``.
+
+    ``manifests`` and ``tasks`` are the tables as they are. ``now`` may not lie before
+    that of an earlier run. A run repeated with the same ``now`` finishes what was interrupted, and
+    keeps lines that are new for the next run.
+    """
+    folder = f"{out}/claims"
+
+    def tell(rows: DataFrame) -> None:
+        columns = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CLAIM_EVENTS.fields]
+        rows.select(*columns).write.parquet(f"{folder}/told={uuid.uuid4().hex}")
+
+    tell(spark.createDataFrame([], CLAIM_EVENTS))  # the folder exists, also before the first claim
+    last = spark.read.schema(CLAIM_EVENTS).parquet(folder).agg(F.max("clock_ms")).first()[0]
+    if last is not None and last > milliseconds(now):
+        raise ValueError(f"{now} lies before an earlier run of this stream")
+    tell(new_claims(spark, tasks, folder))
+
+    index = stored(results.manifest_index(manifests), "manifest-index")
+    lines = results.correlate_to(answers, index).where("matched").select("task_id", *LINE_COLUMNS)
+    told = spark.readStream.schema(CLAIM_EVENTS).parquet(folder)
+    events = told.unionByName(lines, allowMissingColumns=True).withColumn("clock", F.timestamp_millis("clock_ms"))
+    settled = events.withWatermark("clock", "0 seconds").groupBy("task_id").applyInPandasWithState(
+        settle_claim(int(ttl.total_seconds() * 1000)), SETTLED, CLAIM_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+    def run() -> None:
+        run_available(settled.writeStream.format("parquet").option("path", f"{out}/settled"), f"{out}/checkpoint")
+
+    run()
+    if last is None or last < milliseconds(now):
+        tell(spark.createDataFrame([(milliseconds(now),)], "clock_ms long"))
+        run()
+    archived = answers.withColumn("batch", results.batch_of_file(F.col("file"))).withColumn("stamp", results.batch_stamp(F.col("batch")))
+    run_available(archived.writeStream.format("parquet").partitionBy("stamp").option("path", f"{out}/archive"), f"{out}/archive-checkpoint")
 
 
 def appended_output(spark: SparkSession, out: str) -> DataFrame:
-    return all_output(spark, f"{out}/appended", APPENDED_SCHEMA)
+    """The result row of every answered claim."""
+    rows = sink_output(spark, f"{out}/settled", SETTLED).where("answered = 1")
+    return rows.select("task_id", "customer_id", "unit_id", "response_id", "status", "partner_no", wall_time("settled_ms").alias("recorded_at"))
+
+
+def released_output(spark: SparkSession, out: str) -> DataFrame:
+    """Answered tasks, returned to the back of the queue."""
+    return appended_output(spark, out).select("task_id", F.lit("pending").alias("status"), F.col("recorded_at").alias("updated_at"))
 
 
 def expired_output(spark: SparkSession, out: str) -> DataFrame:
-    return all_output(spark, f"{out}/expired", EXPIRED_SCHEMA)
+    """Tasks returned to the queue because nobody answered in time."""
+    rows = sink_output(spark, f"{out}/settled", SETTLED).where("answered = 0")
+    return rows.select("task_id", wall_time("claimed_ms").alias("old_updated_at"), F.lit("pending").alias("status"), wall_time("settled_ms").alias("updated_at"))
 
 
 def archived_answers(spark: SparkSession, out: str) -> DataFrame:
-    """Archived answer lines of every micro-batch, with batch and stamp."""
-    from leadflow.streaming.common import committed_outputs
-
-    paths = [p for _, p in sorted(committed_outputs(spark, f"{out}/archive").items())]
-    schema = schema_of(*[(f.name, f.dataType) for f in ANSWERS.fields], ("batch", S))
-    if not paths:
-        return spark.createDataFrame([], schema_of(*[(f.name, f.dataType) for f in schema.fields], ("stamp", S)))
-    return spark.read.parquet(*paths)
+    """All answer lines that have arrived, with batch and stamp."""
+    return sink_output(spark, f"{out}/archive", ARCHIVED)

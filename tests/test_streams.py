@@ -1,11 +1,12 @@
 """Streams resume after a stop and end equal to their batch forms."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadflow.operators import queue, reports, results, staging
-from leadflow.schemas import ANSWERS, LEAD_ROWS, TASKS
+from leadflow.schemas import ANSWERS, LEAD_ROWS, MANIFESTS, TASKS
 from leadflow.session import ts
 from leadflow.sources.tables import Tables
 from leadflow.streaming import daily, leads
@@ -52,20 +53,41 @@ def test_daily_stream_counts_late_rows_after_restart(spark, sf001, tmp_path):
 
 
 def test_apply_stream_matches_batch_apply(spark, sf001, tmp_path):
+    """Lines arrive in an order and in parts that have nothing to do with their files."""
     t = Tables(spark, sf001)
-    answers = t.answers
-    names = sorted(r.file for r in answers.select("file").distinct().collect())
+    answers = t.answers.withColumn("_part", F.pmod(F.xxhash64("file", "row_idx"), F.lit(5)))
     inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
-    split_by(answers, "file", inbox, names[:1])
-    stream_results.apply_stream(spark, stream_folder(spark, inbox, ANSWERS, 1), t.manifests, t.tasks, out, ts(NOW))
-    split_by(answers, "file", f"{inbox}/later", names[1:])
-    stream_results.apply_stream(spark, stream_folder(spark, inbox, ANSWERS, 1), t.manifests, t.tasks, out, ts(NOW))
-    got = spark_rows(stream_results.appended_output(spark, out))
-    want = spark_rows(results.appended_results(answers, t.manifests, t.tasks, ts(NOW)))
-    assert got == want
+    for part in range(5):
+        answers.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{inbox}/part{part}")
+    for _ in range(2):  # the second run finds nothing new
+        stream_results.apply_stream(spark, stream_folder(spark, inbox, ANSWERS, 2), t.manifests, t.tasks, out, NOW)
+    assert spark_rows(stream_results.appended_output(spark, out)) == spark_rows(results.appended_results(t.answers, t.manifests, t.tasks, ts(NOW)))
     answered = stream_results.appended_output(spark, out).selectExpr("task_id AS id")
     unanswered = t.tasks.join(answered, "id", "left_anti")
     assert spark_rows(stream_results.expired_output(spark, out)) == spark_rows(queue.expired_claims(unanswered, ts(NOW)))
+    assert stream_results.archived_answers(spark, out).count() == t.answers.count()
+
+
+def test_claims_settle_once_and_expire_when_their_time_is_up(spark, tmp_path):
+    """Made-up claims: one answered twice, one answered after the first run, one never."""
+    first, out, inbox = datetime(2024, 1, 1, 10), str(tmp_path / "out"), str(tmp_path / "inbox")
+    name = "batch_20240101_100000_00"
+    tasks = spark.createDataFrame([(i, i, None, None, None, "processing", False, first, first, None) for i in (1, 2, 3)], TASKS)
+    manifests = spark.createDataFrame([(name, "", 3, False, [(i, f"{i}", f"{i}", "pending") for i in (1, 2, 3)])], MANIFESTS)
+
+    def run(lines, minutes):
+        rows = [(f"results/{name}.csv", row_idx, f"{i}", f"{i}", partner, "S", "") for row_idx, i, partner in lines]
+        for row in rows:
+            spark.createDataFrame([row], ANSWERS).coalesce(1).write.mode("append").parquet(inbox)
+        stream_results.apply_stream(spark, stream_folder(spark, inbox, ANSWERS, 1), manifests, tasks, out, first + timedelta(minutes=minutes))
+        appended = sorted((r.task_id, r.partner_no, r.recorded_at.minute) for r in stream_results.appended_output(spark, out).collect())
+        return appended, [r.task_id for r in stream_results.expired_output(spark, out).collect()]
+
+    assert run([(5, 1, "late"), (2, 1, "early")], 10) == ([(1, "early", 10)], [])
+    assert run([(0, 1, "again"), (7, 2, "two")], 20) == ([(1, "early", 10), (2, "two", 20)], [])
+    assert run([], 121) == ([(1, "early", 10), (2, "two", 20)], [3])
+    with pytest.raises(ValueError, match="before an earlier run"):
+        run([], 30)
 
 
 def test_replayed_micro_batch_replaces_its_output(spark, tmp_path):
