@@ -1,6 +1,8 @@
 """Delimited lead and result files, batch exports and manifests.
 
-Files are read with an explicit all-string schema, never inferred. Each line
+Files are read with an explicit all-string schema, never inferred. Their headers may
+differ: each line is joined with the header of its own file, so one plan reads any
+number of layouts and no header passes through the driver. Each line
 gets its 0-based position in its file without a window over the whole file:
 within one scan split, ``monotonically_increasing_id`` follows line order, so
 the position is the line's offset inside its split plus the number of lines in
@@ -12,9 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from leadflow.schemas import LEAD_ROWS, MANIFESTS
+from leadflow.schemas import LEAD_ROWS, MANIFEST_RECORD, MANIFESTS
+from leadflow.sources import fs
 
 # Header names of lead files and the column each one feeds.
 LEAD_HEADER_ALIASES = {
@@ -45,47 +48,33 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 OVERFLOW = "_overflow"
+MOST_COLUMNS = 64
+"""Cells of a line that are read; a file with more columns is refused."""
 
+# Keys of manifest files and of their records, and the column that each one feeds.
+MANIFEST_KEYS = {"gerado_em": "generated_at", "total": "total", "dry_run": "dry_run", "registros": "records"}
+RECORD_KEYS = {"macro_id": "task_id", "cpf": "tax_id", "uc": "unit_no", "status_atual": "status"}
 
-def list_files(spark: SparkSession, path: str, pattern: str = "*.csv", recursive: bool = False) -> list[str]:
-    """Paths of one file or of a folder's matching files, in name order.
+# Lines appended to a result file lie beside it, in a folder that sorts after the lines before.
+APPENDED = "~"
 
-    Only paths travel to the driver, never file contents.
-    """
-    found = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", str(recursive).lower())
-        .load(path)
-        .select("path")
-    )
-    paths = sorted(r.path for r in found.collect())
-    if not paths:
-        raise FileNotFoundError(f"no {pattern} file under {path}")
-    return paths
 
+def file_headers(lines: DataFrame, aliases: dict[str, str], sep: str = ";") -> DataFrame:
+    """For each file of the text ``lines`` its number of columns and the place of each column that ``aliases`` names.
 
-def read_headers(spark: SparkSession, paths: list[str], sep: str = ";", encoding: str = "UTF-8") -> dict[str, tuple]:
-    """Header cells of every file, stripped (a leading byte-order mark removed), in one job.
-
-    Only the first line of each file comes back to the driver.
+    Header cells are stripped, a byte-order mark included. Places count from 0 and are
+    null for columns that a file lacks.
     """
-    lines = spark.read.option("encoding", encoding).text(paths).where(F.col("_metadata.file_block_start") == 0)
-    firsts = lines.select(
-        F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("_mid"), "value"
-    ).groupBy("path").agg(F.min_by("value", "_mid").alias("header"))
-    out = {}
-    for r in firsts.collect():
-        out[r.path] = tuple(c.strip().lstrip("\ufeff").strip() for c in (r.header or "").split(sep))
-    return out
-
-
-def _group_by_header(spark: SparkSession, paths: list[str], encoding: str = "UTF-8") -> dict[tuple, list[str]]:
-    headers = read_headers(spark, paths, encoding=encoding)
-    groups: dict[tuple, list[str]] = {}
-    for p in paths:
-        groups.setdefault(headers.get(p, ()), []).append(p)
-    return groups
+    tagged = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("at"), "value"
+    )
+    first = tagged.groupBy("path").agg(F.min("at").alias("at"))
+    header = tagged.join(F.broadcast(first), ["path", "at"])  # one row per file, like the file listing itself
+    known = F.create_map(*(F.lit(text) for pair in aliases.items() for text in pair))
+    cells = F.transform(F.split("value", sep), lambda cell: known[F.regexp_replace(cell, r"^[\s\ufeff]+|\s+$", "")])
+    header = header.select("path", cells.alias("names"))
+    places = [F.nullif(F.array_position("names", name) - 1, F.lit(-1)).cast("int").alias(name) for name in dict.fromkeys(aliases.values())]
+    return header.select("path", F.size("names").alias("width"), F.struct(*places).alias("places"))
 
 
 def with_line_index(
@@ -120,8 +109,8 @@ def delimited_schema(header: list[str], aliases: dict[str, str]) -> StructType:
 
 
 def relative_file(path_col, base: str | None):
-    """Logical file name: part-file suffix removed, made relative to ``base``."""
-    file = F.regexp_replace(path_col, "/part-[^/]*$", "")
+    """Logical file name, made relative to ``base``, without the names of part files and of what was appended."""
+    file = F.regexp_replace(path_col, f"({APPENDED}[0-9]+[.]csv)?(/part-[^/]*)?$", "")
     if base:
         file = F.regexp_replace(file, "^(file:)?" + base.rstrip("/").removeprefix("file:") + "/", "")
     return file
@@ -140,30 +129,47 @@ def lead_layout(df: DataFrame, null_tokens: tuple[str, ...] = ()) -> list:
     return cells
 
 
-def _read_delimited(
+def read_delimited(
     spark: SparkSession,
-    paths: list[str],
-    header: list[str],
+    path: str,
     aliases: dict[str, str],
-    relative_to: str | None,
+    required: tuple[str, ...],
+    relative_to: str | None = None,
+    skip_others: bool = False,
     encoding: str = "UTF-8",
     multi_line: bool = False,
 ) -> DataFrame:
-    schema = delimited_schema(header, aliases)
+    """All lines of the ``*.csv`` files at ``path`` with their ``file``, ``row_idx`` and the columns that ``aliases`` names.
+
+    Columns bind by header name, and are null where a file lacks them. A file without the
+    ``required`` columns is an error, or left out with ``skip_others``. A line with
+    more cells than its header is skipped; a shorter one is padded with nulls.
+    """
+    places = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "encoding": encoding}
+    headers = file_headers(spark.read.options(**places).text(path), aliases)
+    complete = F.lit(True)
+    for name in required:
+        complete = complete & F.col(f"places.{name}").isNotNull()
+    if skip_others:
+        headers = headers.where(complete)
+    else:
+        missing = F.raise_error(F.concat(F.lit(f"no column for {' or '.join(required)}: "), "path")).cast("int")
+        headers = headers.withColumn("width", F.when(complete, F.col("width")).otherwise(missing))
+    too_wide = F.raise_error(F.concat(F.lit(f"more than {MOST_COLUMNS} columns: "), "path")).cast("int")
+    headers = headers.withColumn("width", F.when(F.col("width") <= MOST_COLUMNS, F.col("width")).otherwise(too_wide))
+
+    cells = [f"c{i}" for i in range(MOST_COLUMNS + 1)]
     raw = (
-        spark.read.schema(schema)
-        .option("sep", ";")
-        .option("header", "true")
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", "")
-        .option("enforceSchema", "true")
-        .option("multiLine", str(multi_line).lower())
-        .csv(paths)
+        spark.read.schema(StructType([StructField(cell, StringType(), True) for cell in cells]))
+        .options(**places)
+        .options(sep=";", header="true", enforceSchema="true", mode="PERMISSIVE", nullValue="", multiLine=str(multi_line).lower())
+        .csv(path)
+        .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"))
     )
-    # a line with more cells than the header fills the overflow column and is skipped
-    kept = raw.where(F.col(OVERFLOW).isNull()).drop(OVERFLOW)
-    return with_line_index(kept.withColumn("file", relative_file(F.col("_metadata.file_path"), relative_to)))
+    lines = raw.join(F.broadcast(headers), "path").where(F.get("cells", F.col("width")).isNull())
+    columns = [F.get("cells", F.col(f"places.{name}")).alias(name) for name in dict.fromkeys(aliases.values())]
+    lines = lines.select(relative_file(F.col("path"), relative_to).alias("file"), *columns, "path", "block")
+    return with_line_index(lines, "file", "path", "block").drop("path", "block")
 
 
 def read_lead_files(
@@ -175,27 +181,13 @@ def read_lead_files(
 ) -> DataFrame:
     """Lead lines of every ``*.csv`` file in ``folder`` as the ``lead_rows`` layout.
 
-    Files are grouped by header so columns bind by name; a file lacking the tax
-    id or installation column is skipped. Missing optional columns read as null,
-    and so do cells holding exactly one of ``null_tokens``. A line with more
-    cells than the header is skipped; a shorter one is padded with nulls.
+    A file lacking the tax id or installation column is skipped. Missing optional
+    columns read as null, and so do cells holding exactly one of ``null_tokens``.
     ``multi_line=True`` accepts line breaks inside quoted cells, at the price of
     reading each file in one task.
     """
-    parts = []
-    groups = _group_by_header(spark, list_files(spark, folder), encoding=encoding)
-    for header, group in groups.items():
-        mapped = {LEAD_HEADER_ALIASES.get(h) for h in header}
-        if not all(r in mapped for r in LEAD_REQUIRED):
-            continue
-        df = _read_delimited(spark, group, list(header), LEAD_HEADER_ALIASES, folder, encoding, multi_line)
-        parts.append(df.select(*lead_layout(df, null_tokens)))
-    if not parts:
-        return spark.createDataFrame([], LEAD_ROWS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lines = read_delimited(spark, folder, LEAD_HEADER_ALIASES, LEAD_REQUIRED, folder, True, encoding, multi_line)
+    return lines.select(*lead_layout(lines, null_tokens))
 
 
 def read_result_files(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
@@ -203,26 +195,12 @@ def read_result_files(spark: SparkSession, folder: str, base: str | None = None)
 
     ``file`` is the path relative to ``base``, by default the parent of
     ``folder`` (giving ``results/<batch>.csv``); a result file written by Spark
-    is a folder of part files and reads as one file.
+    is a folder of part files and reads as one file, together with what was appended to it.
     """
     parent = base.rstrip("/") if base else folder.rstrip("/").rsplit("/", 1)[0]
-    parts = []
-    for header, group in _group_by_header(spark, list_files(spark, folder, recursive=True)).items():
-        mapped = [RESULT_HEADER_ALIASES.get(h) for h in header]
-        if not all(r in mapped for r in RESULT_REQUIRED):
-            raise ValueError(f"result files {group[:3]} lack the CPF or UC column")
-        df = _read_delimited(spark, group, list(header), RESULT_HEADER_ALIASES, parent)
-        cols = []
-        for c in ("file", "row_idx", "tax_id", "unit_no", "partner_no", "flag", "error"):
-            if c in df.columns:
-                cols.append(F.coalesce(F.col(c), F.lit("")).alias(c) if c in RESULT_DEFAULTS else F.col(c))
-            else:
-                cols.append(F.lit("").alias(c))
-        parts.append(df.select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lines = read_delimited(spark, folder, RESULT_HEADER_ALIASES, RESULT_REQUIRED, parent)
+    texts = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in RESULT_DEFAULTS]
+    return lines.select("file", "row_idx", *RESULT_REQUIRED, *texts)
 
 
 def read_batch_file(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
@@ -230,10 +208,8 @@ def read_batch_file(spark: SparkSession, path: str, encoding: str = "ISO-8859-1"
 
     Returns ``row_idx``, ``tax_id`` and ``unit_no`` in file order.
     """
-    header = list(read_headers(spark, [p for p in list_files(spark, path, recursive=True)], encoding=encoding).values())[0]
     aliases = {BATCH_HEADER[0]: "tax_id", BATCH_HEADER[1]: "unit_no"}
-    df = _read_delimited(spark, [path], list(header), aliases, None, encoding=encoding)
-    return df.select("row_idx", "tax_id", "unit_no")
+    return read_delimited(spark, path, aliases, ("tax_id", "unit_no"), encoding=encoding).select("row_idx", "tax_id", "unit_no")
 
 
 def export_batch(batch: DataFrame, path: str) -> None:
@@ -272,23 +248,43 @@ def manifest_frame(batch: DataFrame, name: str, generated_at: str, dry_run: bool
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
-    manifest.coalesce(1).write.mode("errorifexists").json(path)
+    """Write one manifest as indented JSON under the keys that lookup robots know."""
+    record = F.transform("records", lambda r: F.struct(*(r[name].alias(key) for key, name in RECORD_KEYS.items())))
+    keys = [(record if name == "records" else F.col(name)).alias(key) for key, name in MANIFEST_KEYS.items()]
+    text = F.to_json(F.struct(*keys), {"pretty": "true", "ignoreNullFields": "false"})
+    manifest.select(text.alias("value")).coalesce(1).write.mode("errorifexists").text(path)
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
-    """Read manifests, each a file of its own, on one line or indented over several."""
-    return spark.read.schema(MANIFESTS).option("multiLine", "true").json(path)
+    """Read manifests, each a file of its own, on one line or indented over several.
+
+    Keys are those of ``write_manifest`` or the names of the table's columns. A
+    manifest that does not name its batch is called by the folder it lies in.
+    """
+    record = StructType([*MANIFEST_RECORD.fields, *(StructField(key, MANIFEST_RECORD[name].dataType) for key, name in RECORD_KEYS.items())])
+    columns = {f.name: ArrayType(record) if f.name == "records" else f.dataType for f in MANIFESTS.fields}
+    schema = StructType([StructField(name, kind) for name, kind in columns.items()])
+    for key, name in MANIFEST_KEYS.items():
+        if key not in columns:
+            schema = schema.add(key, columns[name])
+    found = spark.read.schema(schema).option("multiLine", "true").json(path)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+\.json(/part-[^/]*)?$", 1)
+    values = {name: F.coalesce(name, key) for key, name in MANIFEST_KEYS.items()} | {"batch": F.coalesce("batch", folder)}
+    values["records"] = F.transform(
+        values["records"], lambda r: F.struct(*(F.coalesce(r[name], r[key]).alias(name) for key, name in RECORD_KEYS.items()))
+    )
+    return found.select(*(values[f.name].alias(f.name) for f in MANIFESTS.fields))
 
 
 def write_results(answers: DataFrame, path: str, append: bool = False) -> None:
-    """Write answer lines in the robot's ``CPF;UC;PN;ATIVO;ERRO`` layout, or ``append`` them to a batch's earlier ones."""
-    out = answers.orderBy("row_idx").select(
-        F.col("tax_id").alias("CPF"),
-        F.col("unit_no").alias("UC"),
-        F.col("partner_no").alias("PN"),
-        F.col("flag").alias("ATIVO"),
-        F.col("error").alias("ERRO"),
-    )
-    out.coalesce(1).write.option("sep", ";").option("header", "true").option("emptyValue", "").mode(
-        "append" if append else "errorifexists"
-    ).csv(path)
+    """Write answer lines in the robot's ``CPF;UC;PN;ATIVO;ERRO`` layout, or ``append`` them to a batch's earlier ones.
+
+    What is appended lies beside the file and is numbered, so that lines read back in
+    the order in which they were written, whoever wrote the file itself.
+    """
+    out = answers.orderBy("row_idx").select(*(F.col(name).alias(header) for header, name in RESULT_COLUMNS.items()))
+    if append:
+        folder, name = path.rsplit("/", 1)
+        earlier = [n for n in fs.list_names(answers.sparkSession, folder) if n == name or n.startswith(f"{name}{APPENDED}")]
+        path = f"{path}{APPENDED}{len(earlier):06d}.csv" if earlier else path
+    out.coalesce(1).write.options(sep=";", header="true", emptyValue="").mode("errorifexists").csv(path)

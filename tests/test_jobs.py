@@ -162,6 +162,21 @@ def test_result_file_round_trip(spark, tmp_path):
     ]
 
 
+def test_appended_lines_keep_their_order(spark, tmp_path):
+    """Made-up answers: the robot's own file, then twenty runs that each add a line."""
+    folder, name = tmp_path / "results", "batch_20240101_100000_00.csv"
+    folder.mkdir()
+    (folder / name).write_text(f"CPF;UC;PN;ATIVO;ERRO\n{TAX_A};{UNIT_A};0;S;\n", encoding="utf-8-sig")
+    columns = "row_idx long, tax_id string, unit_no string, partner_no string, flag string, error string"
+    for i in range(1, 21):
+        files.write_results(spark.createDataFrame([(i, TAX_A, UNIT_A, str(i), "S", "")], columns), f"{folder}/{name}", append=True)
+        files.write_results(spark.createDataFrame([(i, TAX_B, UNIT_B, str(i), "S", "")], columns), f"{folder}/other.csv", append=True)
+    back = files.read_result_files(spark, str(folder)).orderBy("file", "row_idx").collect()
+    assert [(r.file, r.row_idx, r.partner_no) for r in back] == [(f"results/{name}", i, str(i)) for i in range(21)] + [
+        ("results/other.csv", i - 1, str(i)) for i in range(1, 21)
+    ]
+
+
 def test_result_file_with_byte_order_mark(spark, tmp_path):
     folder = tmp_path / "results"
     folder.mkdir()

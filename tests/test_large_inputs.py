@@ -9,7 +9,7 @@ from leadflow.operators.ordinal import with_ordinal
 from leadflow.plans.jobs import archive, open_store
 from leadflow.schemas import ANSWERS, MANIFESTS
 from leadflow.session import is_local
-from leadflow.sources.files import read_manifests
+from leadflow.sources.files import read_lead_files, read_manifests, write_manifest
 
 
 def test_ordinal_with_further_columns(spark):
@@ -46,6 +46,37 @@ def test_indented_manifest(spark, tmp_path):
     assert row.total == 1 and row.records[0].task_id == 5
 
 
+def test_manifest_of_a_lookup_robot(spark, tmp_path):
+    """Made-up records under the robots' own keys; what is written reads back equal."""
+    record = {"macro_id": 5, "cpf": "00000000001", "uc": "0000000002", "status_atual": "pending"}
+    folder = tmp_path / "batch_20240101_100000_00"
+    folder.mkdir()
+    (folder / "meta.json").write_text(json.dumps({"gerado_em": "2024-01-01T10:00:00", "total": 1, "dry_run": False, "registros": [record]}, indent=2))
+    read = read_manifests(spark, f"{folder}/meta.json")
+    row = read.first()
+    assert (row.batch, row.generated_at, row.total, row.dry_run) == (folder.name, "2024-01-01T10:00:00", 1, False)
+    assert [tuple(r) for r in row.records] == [(5, "00000000001", "0000000002", "pending")]
+    write_manifest(read, f"{folder}/manifest.json")
+    assert read_manifests(spark, f"{folder}/manifest.json").collect() == [row]
+    written = "".join(r.value + "\n" for r in spark.read.text(f"{folder}/manifest.json").collect())
+    assert json.loads(written)["registros"] == [record] and written.count("\n") > 8
+
+
+def test_many_files_with_mixed_headers(spark, tmp_path):
+    """Made-up lead files: each has its columns in an order of its own, some lack the name or a key."""
+    columns = ["CPF/CNPJ", "Unidade (consumidora)", "Nome", "Anything"]
+    expected = {}
+    for i in range(1500):
+        header = columns[i % 4 :] + columns[: i % 4] if i % 5 else columns[i % 2 : 3]
+        values = {"CPF/CNPJ": f"t{i}", "Unidade (consumidora)": f"u{i}", "Nome": f"n{i}", "Anything": "x"}
+        (tmp_path / f"{i}.csv").write_text(f"{';'.join(header)}\n" + f"{';'.join(values[c] for c in header)}\n" * 2)
+        if "CPF/CNPJ" in header:
+            expected[f"{i}.csv"] = (f"t{i}", f"u{i}", f"n{i}")
+    found = read_lead_files(spark, str(tmp_path)).collect()
+    assert {r.file: (r.raw_tax_id, r.raw_unit_no, r.name) for r in found} == expected
+    assert sorted((r.file, r.row_idx) for r in found) == sorted((file, i) for file in expected for i in (0, 1))
+
+
 def test_only_one_process_may_use_a_local_folder():
     assert is_local("local") and is_local("local[8]")
     assert not any(map(is_local, ("local-cluster[2,1,1024]", "yarn", "spark://host:7077", "k8s://x")))
