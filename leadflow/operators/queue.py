@@ -41,7 +41,8 @@ def oldest_candidates(tasks: DataFrame, customers: DataFrame, units: DataFrame,
 
     The k oldest pending tasks that have a unit are taken first (a top-k over
     the task scan, k starting at n), and only those k rows are joined to units
-    and customers. While k is small they are broadcast, so that neither table is
+    and customers. The update time of the k-th is looked up in its column alone; as a filter
+    it then skips all newer files of a queue stored in that order. While k is small they are broadcast, so that neither table is
     shuffled; a larger k is left to Spark. If fewer than n survive the joins
     and the queue holds more tasks, k grows fourfold and the step repeats.
     The result is exact: any candidate outside the first k is newer than all
@@ -52,11 +53,12 @@ def oldest_candidates(tasks: DataFrame, customers: DataFrame, units: DataFrame,
     unit = units.select(F.col("id").alias("unit_id"), "unit_no")
     k = max(n, 1)
     while True:
-        head = pending.orderBy("updated_at", "id").limit(k)
+        oldest = pending.select("updated_at").orderBy("updated_at").limit(k)
+        latest, taken = oldest.agg(F.max("updated_at"), F.count(F.lit(1))).first()
+        head = pending.where(F.col("updated_at") <= F.lit(latest).cast("timestamp_ntz")).orderBy("updated_at", "id").limit(k)
         small = F.broadcast if k <= MOST_BROADCAST_TASKS else lambda rows: rows
         joined = cust.join(small(unit.join(small(head), "unit_id")), "customer_id")
-        found, taken = joined.count(), head.count()
-        if found >= n or taken < k:
+        if taken < k or joined.count() >= n:
             return joined.orderBy("updated_at", "id").limit(n)
         k *= 4
 

@@ -31,15 +31,16 @@ from leadflow.operators.scalars import highest
 from leadflow.schemas import STORE_PARTITIONS, STORE_TABLES, TASKS
 from leadflow.session import checkpointed, stored, ts
 from leadflow.sources import files
-from leadflow.sources.store import Store
+from leadflow.sources.store import Slicing, Store
 from leadflow.sources.tables import read_table
 
 OPEN = ("pending", "processing")
+QUEUE = Slicing(1_000_000, ("updated_at", "id"))
 COPIED_TABLES = ("customers", "units", "phones", "addresses", "responses", "manifests", "imports")
 
 
 def open_store(spark: SparkSession, root: str) -> Store:
-    return Store(spark, root, STORE_TABLES, STORE_PARTITIONS)
+    return Store(spark, root, STORE_TABLES, STORE_PARTITIONS, {"tasks_open": QUEUE})
 
 
 def is_open(status_col="status"):
@@ -241,7 +242,7 @@ def claim_batch(
     if dry_run:
         return JobResult(stats, {"claimed": claimed, "manifest": manifest})
     if stats["claimed"]:
-        store.restate("tasks_open", queue_ops.apply_claim(tasks, claimed, at))
+        store.restate("tasks_open", queue_ops.apply_claim(tasks, claimed, at), claimed.select(F.col("task_id").alias("id")))
     folder = f"{out_dir.rstrip('/')}/{name}"
     files.write_manifest(manifest, f"{folder}/manifest.json")
     store.append("manifests", files.read_manifests(spark, f"{folder}/manifest.json"))
@@ -255,15 +256,15 @@ def apply_results(
     answers: DataFrame,
     now: datetime,
     dry_run: bool = False,
-    ttl: timedelta = queue_ops.DEFAULT_TTL,
+    ttl: timedelta | None = queue_ops.DEFAULT_TTL,
     requeue: bool = True,
 ) -> JobResult:
     """Apply answer lines (``answers`` layout) to claimed tasks.
 
     Appends one classified row per answered processing task, returns answered
     originals to the back of the queue (or, with ``requeue=False``, drops them,
-    so that a pair is looked up once), expires claims older than ``ttl``, and
-    archives the answer lines and manifests under their batch stamp. The history
+    so that a pair is looked up once), expires claims older than ``ttl`` (none with
+    ``ttl=None``, while more answers are to come), and archives the answer lines and manifests under their batch stamp. The history
     names the claim that each row answers: a rerun after an interruption releases
     such claims instead of answering them again.
     """
@@ -280,9 +281,9 @@ def apply_results(
     answered = appended.select("answered_task").unionByName(recorded.select("answered_task")).distinct()
     marked = waiting.join(answered.select(F.col("answered_task").alias("id"), F.lit(True).alias("_answered")), "id", "left")
     is_answered = F.coalesce("_answered", F.lit(False))
-    too_old = at - F.expr(f"INTERVAL {int(ttl.total_seconds())} SECONDS")
-    is_expired = ~is_answered & (F.col("status") == "processing") & (F.col("updated_at") < too_old)
-    back = is_answered | F.coalesce(is_expired, F.lit(False))
+    too_old = F.lit(None).cast("timestamp_ntz") if ttl is None else at - F.expr(f"INTERVAL {int(ttl.total_seconds())} SECONDS")
+    is_expired = ~is_answered & (F.col("status") == "processing") & F.coalesce(F.col("updated_at") < too_old, F.lit(False))
+    back = is_answered | is_expired
     queue = (marked if requeue else marked.where(~is_answered)).withColumns(
         {"status": F.when(back, F.lit("pending")).otherwise(F.col("status")), "updated_at": F.when(back, at).otherwise(F.col("updated_at"))}
     )
@@ -294,7 +295,8 @@ def apply_results(
     if stats["appended"]:
         store.append("tasks_done", appended.where(~is_open()))
     if stats["expired"] or not answered.isEmpty():
-        store.restate("tasks_open", queue.select(*TASKS.names).unionByName(rows.where(is_open())))
+        changed = marked.where(back).select("id").unionByName(rows.where(is_open()).select("id"))
+        store.restate("tasks_open", queue.select(*TASKS.names).unionByName(rows.where(is_open())), changed)
     archive(store, answers, manifests)
     return JobResult(stats, {"appended": rows})
 

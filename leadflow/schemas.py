@@ -222,4 +222,4 @@ STORE_TABLES: dict[str, StructType] = {
 }
 
 # Tables the store writes partitioned, with their partition columns.
-STORE_PARTITIONS: dict[str, list[str]] = {"staged_rows": ["import_id"]}
+STORE_PARTITIONS: dict[str, list[str]] = {"staged_rows": ["import_id"], "archived_answers": ["stamp"], "archived_manifests": ["stamp"]}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from leadflow.operators.catalog import seed_responses
 from leadflow.plans import jobs
-from leadflow.schemas import ANSWERS
+from leadflow.schemas import ANSWERS, TASKS
 from leadflow.sources import files
+from leadflow.sources.store import Slicing
 
 LEAD_FILE = """Nome;CPF/CNPJ;Cidade;Estado;End Logradouro;CEP;Unidade (consumidora);DDD1;Telefone 1
 Pessoa A;1234567890;Cidade X;sp;Rua Um 10;13000-000;4001;11;98765-4321
@@ -140,6 +141,26 @@ def test_two_cycle_scenario(spark, tmp_path):
     assert [(r.tax_id, r.unit_no) for r in picked] == [(TAX_A, UNIT_A)]
 
 
+def test_a_claim_rewrites_only_its_slices(spark, tmp_path, monkeypatch):
+    """A made-up queue of 40 tasks in slices of 10 ids; the oldest lie in the third slice."""
+    monkeypatch.setattr(jobs, "QUEUE", Slicing(10, ("updated_at", "id")))
+    store = new_store(spark, tmp_path)
+    day = datetime(2024, 1, 1)
+    store.restate("customers", spark.range(1).selectExpr("id", f"'{TAX_A}' AS tax_id"))
+    store.restate("units", spark.range(1).selectExpr("id", "0L AS customer_id", f"'{UNIT_A}' AS unit_no"))
+    rows = [(i, 0, 0, None, None, "pending", False, day, day.replace(day=1 if 20 <= i < 25 else 2), None) for i in range(40)]
+    store.restate("tasks_open", spark.createDataFrame(rows, TASKS))
+    before = set(store.read("tasks_open").inputFiles())
+    jobs.claim_batch(spark, store, 4, datetime(2024, 1, 3, 10), str(tmp_path / "batches"))
+    after = set(store.read("tasks_open").inputFiles())
+    assert {name.split("slice=")[1][:6] for name in before ^ after} == {"000002"}
+    assert sorted(r.id for r in store.read("tasks_open").where("status = 'processing'").collect()) == [20, 21, 22, 23]
+    assert store.read("tasks_open").count() == 40
+    jobs.apply_results(spark, store, spark.createDataFrame([], ANSWERS), datetime(2024, 1, 3, 12, 1))
+    assert set(store.read("tasks_open").inputFiles()) & before == before & after
+    assert {r.status for r in store.read("tasks_open").collect()} == {"pending"}
+
+
 def test_claim_exactly_two_hours_old_stays(spark, tmp_path):
     store = staged_and_loaded(spark, tmp_path)
     jobs.claim_batch(spark, store, 1, datetime(2024, 1, 1, 10, 0), str(tmp_path / "batches"))

@@ -151,3 +151,19 @@ def test_streams_into_store_match_batch_jobs(spark, tmp_path):
     )
     statuses = sorted(r.status for r in jobs.tasks_of(store).collect())
     assert statuses == ["active", "pending", "processing"]
+
+
+def test_stream_into_store_answers_old_claims(spark, tmp_path):
+    """Made-up answers to tasks claimed three hours earlier arrive one by one; none may expire before."""
+    from leadflow.plans import jobs
+    from leadflow.streaming import store_jobs
+
+    from .test_jobs import TAX_A, TAX_B, UNIT_A, UNIT_B, answers_frame, staged_and_loaded
+
+    store = staged_and_loaded(spark, tmp_path)
+    claim = jobs.claim_batch(spark, store, 10, datetime(2024, 1, 1, 10), str(tmp_path / "batches"))
+    answers = answers_frame(spark, claim.stats["batch"], [(TAX_A, UNIT_A, "1", "S", ""), (TAX_B, UNIT_B, "2", "S", "")])
+    split_by(answers, "row_idx", str(tmp_path / "answers"), [0, 1])
+    stream = stream_folder(spark, str(tmp_path / "answers"), ANSWERS, 1)
+    store_jobs.apply_into_store(spark, stream, store, datetime(2024, 1, 1, 13), str(tmp_path / "checkpoint"))
+    assert sorted(r.partner_no for r in store.read("tasks_done").collect()) == ["1", "2"]
