@@ -113,6 +113,21 @@ def reconcile(
     return out.where(F.col("report_n") != F.col("base_n"))
 
 
+def reconcile_messages(daily: DataFrame, tasks: DataFrame, responses: DataFrame) -> DataFrame:
+    """Messages whose count in a stored daily report differs from the task table, over all days and per day.
+
+    Over all days ``day`` is null. Finished rows without a known response have a null
+    message. Outer white space of messages doesn't count.
+    """
+    report = daily.select("day", strip("message").alias("message"), F.col("n").alias("report_n"), F.lit(0).alias("base_n"))
+    counted = finished(tasks).groupBy(F.to_date("updated_at").alias("day"), "response_id").agg(F.count(F.lit(1)).alias("base_n"))
+    known = responses.select(F.col("id").alias("response_id"), strip("message").alias("message"))
+    base = counted.join(known, "response_id", "left").select("day", "message", F.lit(0).alias("report_n"), "base_n")
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("report_n", "base_n")]
+    levels = report.unionByName(base).groupingSets([["message"], ["day", "message"]], "day", "message").agg(*sums)
+    return levels.where("report_n != base_n").select("day", "message", "report_n", "base_n")
+
+
 def invalid_states(tasks: DataFrame) -> DataFrame:
     """Non-pending rows without a response; they are invisible to the reports."""
     bad = F.col("response_id").isNull() & F.col("status").isNotNull() & (F.col("status") != "pending")

@@ -106,7 +106,7 @@ def stage(
     content keys in the ledger.
     """
     imports = store.read("imports")
-    offered = staging_ops.distinct_files(lines)
+    offered = stored(staging_ops.distinct_files(lines), "offered-files")
     stuck = staging_ops.stuck_imports(offered, imports)
     take = staging_ops.new_files(offered, imports)
     # fingerprints cost a pass over every line, so they are computed (and

@@ -605,6 +605,85 @@ DELETE_IMPORTS_CASCADE = """SELECT i.id AS import_id, i.filename, i.status, coun
 FROM imports i LEFT JOIN staged_rows s ON s.import_id = i.id
 WHERE i.created_at < TIMESTAMP '2024-03-01 00:00:00' GROUP BY ALL"""
 
+RECONCILE_MESSAGES = f"""WITH f AS (
+  SELECT CAST(t.updated_at AS DATE) AS day, {_strip('r.message')} AS message,
+    r.id IS NOT NULL AND t.updated_at < TIMESTAMP '2024-06-30 17:00:00' AS reported
+  FROM tasks t LEFT JOIN responses r ON r.id = t.response_id WHERE t.{_FINISHED}
+), levels AS (SELECT * FROM f UNION ALL SELECT NULL, message, reported FROM f)
+SELECT day, message, count(*) FILTER (WHERE reported) AS report_n, count(*) AS base_n
+FROM levels GROUP BY day, message HAVING report_n != base_n"""
+
+HOLDER_CONTACTS = f"""WITH latest AS (
+  SELECT * FROM tasks WHERE {_FINISHED} AND unit_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, unit_id ORDER BY updated_at DESC, id DESC) = 1
+), place AS (
+  SELECT * FROM addresses QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY created_at DESC, id DESC) = 1
+), numbers AS (
+  SELECT customer_id, kind, list(DISTINCT number ORDER BY number) AS found FROM phones WHERE number IS NOT NULL GROUP BY ALL
+)
+SELECT l.customer_id, l.unit_id, c.tax_id, c.name, u.unit_no, l.partner_no, l.updated_at AS confirmed_at,
+  coalesce(m.found, []) AS mobiles, coalesce(f.found, []) AS landlines, p.street, p.city, p.state, p.postcode
+FROM latest l JOIN customers c ON c.id = l.customer_id JOIN units u ON u.id = l.unit_id
+LEFT JOIN numbers m ON m.customer_id = l.customer_id AND m.kind = 'mobile'
+LEFT JOIN numbers f ON f.customer_id = l.customer_id AND f.kind = 'landline'
+LEFT JOIN place p ON p.unit_id = l.unit_id WHERE l.status = 'active'"""
+
+_NAMED_ROWS = f"""SELECT 'lead_rows' AS table_name, tax_key AS tax_id FROM lk
+  UNION ALL SELECT 'staged_rows', tax_key FROM staged_rows
+  UNION ALL SELECT 'answers', {_match_key('tax_id', 11)} FROM answers
+  UNION ALL SELECT 'screen_captures', tax_id FROM screen_captures
+  UNION ALL SELECT 'portal_records', tax_id FROM portal_records
+  UNION ALL SELECT 'manifests', r.tax_id FROM (SELECT unnest(records) AS r FROM manifests) x"""
+
+ERASE_INACTIVE_PERSONS = f"""WITH {LEAD_KEYS_CTE}, doomed AS (
+  SELECT id, tax_id FROM customers c WHERE updated_at < TIMESTAMP '2024-03-01 00:00:00'
+    AND NOT EXISTS (SELECT 1 FROM tasks t WHERE t.customer_id = c.id AND t.updated_at >= TIMESTAMP '2024-03-01 00:00:00')
+), names AS (
+  SELECT id, tax_id FROM doomed d
+  WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.tax_id = d.tax_id AND c.id NOT IN (SELECT id FROM doomed))
+), held AS (
+  SELECT id AS customer_id, 'customers' AS table_name FROM doomed
+  UNION ALL SELECT customer_id, 'units' FROM units UNION ALL SELECT customer_id, 'tasks' FROM tasks
+  UNION ALL SELECT customer_id, 'phones' FROM phones UNION ALL SELECT customer_id, 'addresses' FROM addresses
+  UNION ALL SELECT customer_id, 'customer_origin' FROM customer_origin
+)
+SELECT customer_id, table_name, count(*) AS n_removed FROM held WHERE customer_id IN (SELECT id FROM doomed) GROUP BY ALL
+UNION ALL
+SELECT id, table_name, count(*) FROM names JOIN ({_NAMED_ROWS}) n USING (tax_id) GROUP BY ALL"""
+
+
+def _plain_name(x: str) -> str:
+    return f"NULLIF(lower(regexp_replace({x}, '{_WS}', '', 'g')), '')"
+
+
+RESCUE_REJECTED_LEADS = f"""WITH {LEAD_KEYS_CTE}, {_STORED_PAIRS}, fits AS (
+  SELECT lv.file, lv.row_idx, sp.* FROM lv JOIN (SELECT sp.*, {_plain_name('c.name')} AS name FROM sp JOIN customers c ON c.id = sp.customer_id) sp
+    ON {_plain_name('lv.name')} = sp.name
+    AND (lv.tax_key = sp.tax_id OR lv.tax_key IS NULL AND length(lv.unit_key) = 10 AND lv.unit_key = sp.unit_no)
+  WHERE NOT valid
+), counted AS (
+  SELECT file, row_idx, count(*) AS n, min(customer_id) AS customer_id, min(unit_id) AS unit_id, min(tax_id) AS tax_id, min(unit_no) AS unit_no
+  FROM (SELECT DISTINCT * EXCLUDE (name) FROM fits) f GROUP BY file, row_idx
+)
+SELECT file, row_idx, CASE WHEN tax_key IS NULL THEN 'bad_tax_id' ELSE 'bad_unit_no' END AS reason, coalesce(n, 0) AS n_fits,
+  CASE WHEN n = 1 THEN c.customer_id END AS customer_id, CASE WHEN n = 1 THEN c.unit_id END AS unit_id,
+  CASE WHEN n = 1 THEN c.tax_id END AS tax_id, CASE WHEN n = 1 THEN c.unit_no END AS unit_no
+FROM lv LEFT JOIN counted c USING (file, row_idx) WHERE NOT valid"""
+
+ANSWER_NEW_LEADS = f"""WITH {_LEDGER}, {LEAD_KEYS_CTE}, {_STORED_PAIRS}, pairs AS (
+  SELECT tax_key, unit_key, min(file) AS file FROM lv WHERE valid AND file IN (SELECT file FROM newf) GROUP BY ALL
+), openp AS (
+  SELECT sp.tax_id, sp.unit_no, bool_or(t.status = 'pending' OR t.updated_at < {NOW} - INTERVAL 2 HOUR) AS waiting
+  FROM tasks t JOIN sp ON t.unit_id = sp.unit_id AND t.customer_id = sp.customer_id WHERE t.status IN ('pending', 'processing') GROUP BY ALL
+), shown AS (
+  SELECT DISTINCT tax_id, unit_no, CAST({_ANSWER_OUTCOME} AS INTEGER) AS response_id, NULLIF(partner_no, '') AS partner_no
+  FROM (SELECT tax_id, unit_no, {_CELLS} FROM portal_records) c
+)
+SELECT tax_key, unit_key, file, o.tax_id IS NULL AS queued, s.response_id,
+  CASE s.response_id WHEN 1 THEN 'active' WHEN 4 THEN 'pending' WHEN 2 THEN 'inactive' WHEN 3 THEN 'inactive' END AS status, s.partner_no
+FROM pairs p LEFT JOIN openp o ON o.tax_id = p.tax_key AND o.unit_no = p.unit_key
+LEFT JOIN shown s ON s.tax_id = p.tax_key AND s.unit_no = p.unit_key AND coalesce(o.waiting, true)"""
+
 # Query name -> reference SQL, for every query whose result SQL can state.
 ORACLE_SQL: dict[str, str] = {
     "normalize_lead_keys": NORMALIZE_LEAD_KEYS,
@@ -674,4 +753,9 @@ ORACLE_SQL: dict[str, str] = {
     "lead_file_yield": LEAD_FILE_YIELD,
     "file_report_by_month": FILE_REPORT_BY_MONTH,
     "delete_imports_cascade": DELETE_IMPORTS_CASCADE,
+    "reconcile_messages": RECONCILE_MESSAGES,
+    "holder_contacts": HOLDER_CONTACTS,
+    "erase_inactive_persons": ERASE_INACTIVE_PERSONS,
+    "rescue_rejected_leads": RESCUE_REJECTED_LEADS,
+    "answer_new_leads": ANSWER_NEW_LEADS,
 }

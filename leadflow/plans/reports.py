@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadflow.operators import attribution, catalog, history, quality, reports
-from leadflow.session import checkpointed, ts
+from leadflow.operators import attribution, catalog, contacts, erasure, history, quality, reports
+from leadflow.session import checkpointed, stored, ts
 from leadflow.sources.tables import Tables
 
 # Period selection offered by the report's filter in the shipped example.
@@ -13,6 +14,8 @@ EXAMPLE_DAYS = ["2024-03-04", "2024-03-05", "2024-06-30"]
 EXAMPLE_MONTHS = ["2024-05"]
 EXAMPLE_SUPPLIER = "Norte Cadastro"
 OLD_IMPORTS_BEFORE = "2024-03-01 00:00:00"
+INACTIVE_BEFORE = "2024-03-01 00:00:00"
+LAST_REFRESH = "2024-06-30 17:00:00"
 
 
 def finished_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +118,25 @@ def reconcile_reports(spark: SparkSession, root: str) -> DataFrame:
     return quality.reconcile(reports.daily_agg(t.tasks, t.responses), t.tasks)
 
 
+def reconcile_messages(spark: SparkSession, root: str, refreshed_at: str = LAST_REFRESH) -> DataFrame:
+    """Messages whose count has changed since the daily report was last refreshed."""
+    t = Tables(spark, root)
+    report = reports.daily_agg(t.tasks.where(F.col("updated_at") < ts(refreshed_at)), t.responses)
+    return quality.reconcile_messages(report, t.tasks, t.responses)
+
+
+def holder_contacts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return contacts.holder_contacts(t.tasks, t.customers, t.units, t.phones, t.addresses)
+
+
+def erase_inactive_persons(spark: SparkSession, root: str, before: str = INACTIVE_BEFORE) -> DataFrame:
+    """What erasing the persons without activity since a time removes from each table (dry run: nothing is written)."""
+    tables = {name: Tables(spark, root).get(name) for name in (*erasure.OWNED, *erasure.NAMED, "manifests")}
+    doomed = stored(erasure.inactive_customers(tables["customers"], tables["tasks"], ts(before)), "inactive-customers")
+    return erasure.removed_rows(tables, doomed)
+
+
 def invalid_task_states(spark: SparkSession, root: str) -> DataFrame:
     return quality.invalid_states(Tables(spark, root).tasks)
 
@@ -152,8 +174,6 @@ def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_counts(built: dict[str, DataFrame]) -> DataFrame:
-    from pyspark.sql import functions as F
-
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows") for name, df in built.items()]
     out = parts[0]
     for p in parts[1:]:

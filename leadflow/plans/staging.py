@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.operators import load, staging
+from leadflow.operators import answering, load, rescue, staging
 from leadflow.plans.common import AS_OF
 from leadflow.session import stored, ts
 from leadflow.sources.tables import Tables
@@ -110,3 +110,14 @@ def pending_imports(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     staged = staging.with_lead_keys(t.lead_rows).withColumn("processed_at", F.lit(None).cast("timestamp_ntz"))
     return load.pending_imports(t.imports, staged)
+
+
+def answer_new_leads(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    """What ``jobs.answer_leads`` finds out about the new lead files (dry run: nothing is written)."""
+    t = Tables(spark, root)
+    return answering.answered_leads(t.lead_rows, t.imports, t.customers, t.units, t.tasks, t.portal_records, ts(now))
+
+
+def rescue_rejected_leads(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rescue.rescued_leads(t.lead_rows, t.customers, t.units)

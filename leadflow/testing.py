@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01"))) if v == v else None
     if isinstance(v, _dt.datetime):
