@@ -25,10 +25,10 @@ from leadflow.operators import queue as queue_ops
 from leadflow.operators import reports as report_ops
 from leadflow.operators import results as result_ops
 from leadflow.operators import staging as staging_ops
-from leadflow.operators.ordinal import numbered_after
+from leadflow.operators.ordinal import numbered_after, with_ordinal
 from leadflow.operators.quality import repair_states
 from leadflow.operators.scalars import highest
-from leadflow.schemas import STORE_PARTITIONS, STORE_TABLES, TASKS
+from leadflow.schemas import ANSWERS, STORE_PARTITIONS, STORE_TABLES, TASKS
 from leadflow.session import checkpointed, stored, ts
 from leadflow.sources import files
 from leadflow.sources.store import Slicing, Store
@@ -210,6 +210,17 @@ def batch_name(now: datetime, seq: int = 0) -> str:
     return f"batch_{now:%Y%m%d_%H%M%S}_{seq:02d}"
 
 
+def claim(spark: SparkSession, store: Store, claimed: DataFrame, now: datetime) -> DataFrame:
+    """Mark tasks ``processing`` and store their manifests, which are returned.
+
+    ``claimed`` has ``task_id``, ``tax_id``, ``unit_no``, ``status_before``, ``batch`` and ``claim_pos``.
+    """
+    store.restate("tasks_open", queue_ops.apply_claim(open_tasks(store), claimed, ts(now)), claimed.select(F.col("task_id").alias("id")))
+    manifests = stored(files.manifest_frame(claimed, now.isoformat(), False), "manifests")
+    store.append("manifests", manifests)
+    return manifests
+
+
 def claim_batch(
     spark: SparkSession,
     store: Store,
@@ -222,34 +233,77 @@ def claim_batch(
     """Claim the oldest ``n`` pending tasks with a stored installation.
 
     Marks the tasks ``processing`` first, then stores the manifest and writes
-    ``<out_dir>/<batch>/batch.csv`` (``CPF;UC``) and ``manifest.json``: the robot
-    never gets a task that isn't claimed, and a claim whose files were never
-    written expires. An empty queue gives an empty batch.
+    ``<out_dir>/<batch>/batch.csv`` (``CPF;UC``) and the manifest under
+    ``<out_dir>/<batch>/manifest``: the robot never gets a task that isn't claimed, and a claim whose
+    files were never written expires. An empty queue gives no files.
     """
-    at = ts(now)
-    tasks = open_tasks(store)
-    cand = queue_ops.oldest_candidates(tasks, store.read("customers"), store.read("units"), n).select(
+    cand = queue_ops.oldest_candidates(open_tasks(store), store.read("customers"), store.read("units"), n).select(
         F.col("id").alias("task_id"), "tax_id", "unit_no", "updated_at", F.col("status").alias("status_before")
     )
     order = [F.col("updated_at"), F.col("task_id")]
+    name = batch_name(now, seq)
     # the claim is at most n rows, so numbering it in one window is bounded
     claimed = cand.orderBy(*order).limit(n).withColumn("claim_pos", F.row_number().over(Window.orderBy(*order)))
-    claimed = stored(claimed.withColumn("claimed_at", at), "claim")
-    name = batch_name(now, seq)
-    manifest = files.manifest_frame(claimed, name, now.isoformat(), dry_run)
+    claimed = stored(claimed.withColumns({"claimed_at": ts(now), "batch": F.lit(name)}), "claim")
     counts = {r["status_before"]: r["n"] for r in claimed.groupBy("status_before").agg(F.count(F.lit(1)).alias("n")).collect()}
     stats = {"batch": name, "claimed": sum(counts.values())}
     if dry_run:
-        return JobResult(stats, {"claimed": claimed, "manifest": manifest})
-    if stats["claimed"]:
-        store.restate("tasks_open", queue_ops.apply_claim(tasks, claimed, at), claimed.select(F.col("task_id").alias("id")))
+        return JobResult(stats, {"claimed": claimed, "manifest": files.manifest_frame(claimed, now.isoformat(), True)})
     folder = f"{out_dir.rstrip('/')}/{name}"
-    files.write_manifest(manifest, f"{folder}/manifest.json")
-    store.append("manifests", files.read_manifests(spark, f"{folder}/manifest.json"))
-    files.export_batch(claimed, f"{folder}/batch.csv")
+    if stats["claimed"]:
+        files.write_manifests(claim(spark, store, claimed, now), f"{folder}/manifest")
+        files.export_batch(claimed, f"{folder}/batch.csv")
     return JobResult(stats | {"by_status": counts, "folder": folder}, {"claimed": claimed})
 
 
+def claim_queue(spark: SparkSession, store: Store, n: int, now: datetime, out_dir: str) -> JobResult:
+    """Claim every pending task with a stored installation, oldest first, in batches of ``n``.
+
+    All batches are numbered and written in one go, under ``<out_dir>/batches`` and
+    ``<out_dir>/manifests``, however long the queue is.
+    """
+    cand = queue_ops.candidates(open_tasks(store), store.read("customers"), store.read("units"))
+    placed = with_ordinal(cand.select("updated_at", F.col("id").alias("task_id"), "tax_id", "unit_no", F.col("status").alias("status_before")), ["updated_at", "task_id"], start=0)
+    name = F.format_string(f"batch_{now:%Y%m%d_%H%M%S}_%02d", F.floor(F.col("ordinal") / n))
+    claimed = stored(placed.withColumns({"batch": name, "claim_pos": F.col("ordinal") % n + 1}), "claim")
+    stats = {"claimed": claimed.count()}
+    if stats["claimed"]:
+        files.write_manifests(claim(spark, store, claimed, now), f"{out_dir.rstrip('/')}/manifests")
+        files.by_batch(claimed, "claim_pos", {"CPF": "tax_id", "UC": "unit_no"}, f"{out_dir.rstrip('/')}/batches")
+    return JobResult(stats, {"claimed": claimed})
+
+
+def answer_leads(spark: SparkSession, store: Store, lines: DataFrame, portal: DataFrame, now: datetime, out_dir: str, n: int = queue_ops.DEFAULT_CLAIM_SIZE) -> JobResult:
+    """Take new lead files the whole way: stage, load, claim, look up in ``portal``, apply and report.
+
+    Batches, manifests and answers are exchanged as files under ``out_dir``, as with a
+    lookup robot. ``answers`` has every valid pair of the new files with its answer. A
+    second run finds no new files.
+    """
+    nothing = spark.createDataFrame([], ANSWERS)
+    staged, loaded = stage(spark, store, lines, now), load(spark, store, now)
+    apply_results(spark, store, nothing, now)  # old claims return to the queue
+    claimed = claim_queue(spark, store, n, now, out_dir)
+    answers = nothing
+    if claimed.stats["claimed"]:
+        shown = result_ops.portal_answers(portal).select("tax_id", "unit_no", "answer.*")
+        found = claimed.frames["claimed"].join(shown, ["tax_id", "unit_no"])
+        files.by_batch(found, "claim_pos", files.RESULT_COLUMNS, f"{out_dir.rstrip('/')}/results")
+        answers = files.read_result_files(spark, f"{out_dir.rstrip('/')}/results")
+    applied = apply_results(spark, store, answers, now)
+    refresh_reports(spark, store)
+
+    key = ["tax_id", "unit_no"]
+    pairs = staged.frames["staged"].where("status = 'valid'").groupBy(F.col("tax_key").alias("tax_id"), F.col("unit_key").alias("unit_no")).agg(F.min("file").alias("file"))
+    tasks = claimed.frames["claimed"].select("task_id", *key)
+    outcomes = applied.frames["answered"].join(tasks, F.col("answered_task") == F.col("task_id")).groupBy(*key).agg(F.min(F.struct("response_id", "status", "partner_no")).alias("answer"))
+    queued = loaded.frames["tasks"].select(F.col("id").alias("task_id")).join(tasks, "task_id").select(*key, F.lit(True).alias("queued")).distinct()
+    result = pairs.join(outcomes, key, "left").join(queued, key, "left").select(
+        F.col("tax_id").alias("tax_key"), F.col("unit_no").alias("unit_key"), "file", F.coalesce("queued", F.lit(False)).alias("queued"), "answer.response_id", "answer.status", "answer.partner_no"
+    )
+    return JobResult(staged.stats | {"tasks": loaded.stats["tasks"]} | claimed.stats | {"applied": applied.stats["applied"]}, {"answers": result})
+
+
 def apply_results(
     spark: SparkSession,
     store: Store,
@@ -288,17 +342,18 @@ def apply_results(
         {"status": F.when(back, F.lit("pending")).otherwise(F.col("status")), "updated_at": F.when(back, at).otherwise(F.col("updated_at"))}
     )
     rows = appended.select(*TASKS.names)
+    frames = {"appended": rows, "answered": appended}
     stats = result_ops.apply_stats(answers, manifests, tasks).first().asDict()
     stats |= {"expired": marked.where(is_expired).count(), "appended": appended.count()}
     if dry_run:
-        return JobResult(stats, {"appended": rows, "queue": queue.select(*TASKS.names)})
+        return JobResult(stats, frames | {"queue": queue.select(*TASKS.names)})
     if stats["appended"]:
         store.append("tasks_done", appended.where(~is_open()))
     if stats["expired"] or not answered.isEmpty():
         changed = marked.where(back).select("id").unionByName(rows.where(is_open()).select("id"))
         store.restate("tasks_open", queue.select(*TASKS.names).unionByName(rows.where(is_open())), changed)
     archive(store, answers, manifests)
-    return JobResult(stats, {"appended": rows})
+    return JobResult(stats, frames)
 
 
 def archive(store: Store, answers: DataFrame, manifests: DataFrame) -> None:

@@ -196,9 +196,11 @@ def read_result_files(spark: SparkSession, folder: str, base: str | None = None)
     ``file`` is the path relative to ``base``, by default the parent of
     ``folder`` (giving ``results/<batch>.csv``); a result file written by Spark
     is a folder of part files and reads as one file, together with what was appended to it.
+    So does a folder ``batch=<batch>`` that ``by_batch`` wrote.
     """
     parent = base.rstrip("/") if base else folder.rstrip("/").rsplit("/", 1)[0]
     lines = read_delimited(spark, folder, RESULT_HEADER_ALIASES, RESULT_REQUIRED, parent)
+    lines = lines.withColumn("file", F.regexp_replace("file", "batch=([^/]+)$", "$1.csv"))
     texts = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in RESULT_DEFAULTS]
     return lines.select("file", "row_idx", *RESULT_REQUIRED, *texts)
 
@@ -214,51 +216,42 @@ def read_batch_file(spark: SparkSession, path: str, encoding: str = "ISO-8859-1"
 
 def export_batch(batch: DataFrame, path: str) -> None:
     """Write a claimed batch as ``CPF;UC`` with a header, in claim order."""
-    (
-        batch.orderBy("claim_pos")
-        .select(F.col("tax_id").alias(BATCH_HEADER[0]), F.col("unit_no").alias(BATCH_HEADER[1]))
-        .coalesce(1)
-        .write.option("sep", ";")
-        .option("header", "true")
-        .mode("errorifexists")
-        .csv(path)
-    )
+    rows = batch.orderBy("claim_pos").select(F.col("tax_id").alias(BATCH_HEADER[0]), F.col("unit_no").alias(BATCH_HEADER[1]))
+    rows.coalesce(1).write.options(sep=";", header="true").mode("errorifexists").csv(path)
+
 
+def by_batch(rows: DataFrame, order: str, columns: dict[str, str], path: str) -> None:
+    """Write the rows of many batches in one job: ``<path>/batch=<batch>/part-*.csv``, each batch in ``order``."""
+    named = [F.col(name).alias(header) for header, name in columns.items()]
+    rows = rows.repartition("batch").sortWithinPartitions("batch", order).select("batch", *named)
+    rows.write.options(sep=";", header="true", emptyValue="").partitionBy("batch").mode("errorifexists").csv(path)
 
-def manifest_frame(batch: DataFrame, name: str, generated_at: str, dry_run: bool) -> DataFrame:
-    """One manifest row: claim time, total and the records in claim order.
+
+def manifest_frame(claimed: DataFrame, generated_at: str, dry_run: bool) -> DataFrame:
+    """One manifest row for each ``batch``: claim time, total and the records in claim order.
 
     The records list holds one entry per claimed task, so its size is bounded
     by the claim size.
     """
-    rec = F.struct(
-        F.col("claim_pos"),
-        F.struct(
-            F.col("task_id"), F.col("tax_id"), F.col("unit_no"), F.col("status_before").alias("status")
-        ).alias("r"),
-    )
-    agg = batch.agg(F.count(F.lit(1)).alias("total"), F.sort_array(F.collect_list(rec)).alias("_recs"))
-    return agg.select(
-        F.lit(name).alias("batch"),
-        F.lit(generated_at).alias("generated_at"),
-        F.col("total").cast("bigint").alias("total"),
-        F.lit(dry_run).alias("dry_run"),
-        F.transform("_recs", lambda x: x["r"]).alias("records"),
+    record = F.struct("task_id", "tax_id", "unit_no", F.col("status_before").alias("status"))
+    records = F.sort_array(F.collect_list(F.struct("claim_pos", record.alias("r"))))
+    return claimed.groupBy("batch").agg(
+        F.lit(generated_at).alias("generated_at"), F.count(F.lit(1)).alias("total"), F.lit(dry_run).alias("dry_run"), F.transform(records, lambda x: x["r"]).alias("records")
     )
 
 
-def write_manifest(manifest: DataFrame, path: str) -> None:
-    """Write one manifest as indented JSON under the keys that lookup robots know."""
+def write_manifests(manifests: DataFrame, path: str) -> None:
+    """Write each manifest as indented JSON to ``<path>/batch=<batch>/``, under the keys that lookup robots know."""
     record = F.transform("records", lambda r: F.struct(*(r[name].alias(key) for key, name in RECORD_KEYS.items())))
     keys = [(record if name == "records" else F.col(name)).alias(key) for key, name in MANIFEST_KEYS.items()]
     text = F.to_json(F.struct(*keys), {"pretty": "true", "ignoreNullFields": "false"})
-    manifest.select(text.alias("value")).coalesce(1).write.mode("errorifexists").text(path)
+    manifests.select("batch", text.alias("value")).write.partitionBy("batch").mode("errorifexists").text(path)
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
     """Read manifests, each a file of its own, on one line or indented over several.
 
-    Keys are those of ``write_manifest`` or the names of the table's columns. A
+    Keys are those of ``write_manifests`` or the names of the table's columns. A
     manifest that does not name its batch is called by the folder it lies in.
     """
     record = StructType([*MANIFEST_RECORD.fields, *(StructField(key, MANIFEST_RECORD[name].dataType) for key, name in RECORD_KEYS.items())])
@@ -268,7 +261,7 @@ def read_manifests(spark: SparkSession, path: str) -> DataFrame:
         if key not in columns:
             schema = schema.add(key, columns[name])
     found = spark.read.schema(schema).option("multiLine", "true").json(path)
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+\.json(/part-[^/]*)?$", 1)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
     values = {name: F.coalesce(name, key) for key, name in MANIFEST_KEYS.items()} | {"batch": F.coalesce("batch", folder)}
     values["records"] = F.transform(
         values["records"], lambda r: F.struct(*(F.coalesce(r[name], r[key]).alias(name) for key, name in RECORD_KEYS.items()))

@@ -9,7 +9,7 @@ from leadflow.operators.ordinal import with_ordinal
 from leadflow.plans.jobs import archive, open_store
 from leadflow.schemas import ANSWERS, MANIFESTS
 from leadflow.session import is_local
-from leadflow.sources.files import read_lead_files, read_manifests, write_manifest
+from leadflow.sources.files import read_lead_files, read_manifests, write_manifests
 
 
 def test_ordinal_with_further_columns(spark):
@@ -56,9 +56,9 @@ def test_manifest_of_a_lookup_robot(spark, tmp_path):
     row = read.first()
     assert (row.batch, row.generated_at, row.total, row.dry_run) == (folder.name, "2024-01-01T10:00:00", 1, False)
     assert [tuple(r) for r in row.records] == [(5, "00000000001", "0000000002", "pending")]
-    write_manifest(read, f"{folder}/manifest.json")
-    assert read_manifests(spark, f"{folder}/manifest.json").collect() == [row]
-    written = "".join(r.value + "\n" for r in spark.read.text(f"{folder}/manifest.json").collect())
+    write_manifests(read, f"{tmp_path}/written")
+    assert read_manifests(spark, f"{tmp_path}/written").collect() == [row]
+    written = "".join(r.value + "\n" for r in spark.read.text(f"{tmp_path}/written").orderBy(F.monotonically_increasing_id()).collect())
     assert json.loads(written)["registros"] == [record] and written.count("\n") > 8
 
 
