@@ -1,126 +1,96 @@
-"""The licence of every file, from its own notice or its folder's.
+"""The licences of every source file: its own, or those of the nearest folder above it.
 
-Notices and licence files are compared with templates by the cosine of their
-TF-IDF word vectors. A notice may be wrapped over several lines, which are compared
-together; a licence file is also compared as a whole. A file without a notice inherits from the nearest folder
-above it that has a licence file.
+A file's own licences are those whose known wordings it holds, and those that its
+SPDX tags name. A wording may stand anywhere in a file, wrapped and reworded in places. So it is
+compared with every stretch of as many words, by the cosine of sparse word
+counts. Long files are cut into overlapping segments that are searched apart. A segment
+is only searched for wordings whose words it holds often enough.
+
+As a stretch moves on by one word, one word leaves it and one enters. Each changes the
+scalar product and the squared length by an amount that follows from the places of
+that word alone, so running sums give the cosine at every place.
 """
 
 from __future__ import annotations
 
-from math import log
-from pathlib import Path
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import saved
-
-GNU_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License "
-    "as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."
-)
-CC_OPENING = (
-    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
-    "Creative Commons {} 4.0 International Public License (\"Public License\")."
-)
-CC_CONTRACT = (
-    " To the extent this Public License may be interpreted as a contract, You are granted the Licensed Rights in consideration of "
-    "Your acceptance of these terms and conditions, and the Licensor grants You such rights in consideration of benefits the "
-    "Licensor receives from making the Licensed Material available under these terms and conditions."
-)
-CC_KINDS = [("CC-BY-4.0", "Attribution"), ("CC-BY-SA-4.0", "Attribution-ShareAlike"), ("CC-BY-NC-4.0", "Attribution-NonCommercial")]
-
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "You may not use this file except in compliance with the Apache License, Version 2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    (
-        "Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    (
-        "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
-        "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
-    ),
-    ("GPL-3.0", GNU_HEADER.format("", "3")),
-    ("GPL-2.0", GNU_HEADER.format("", "2")),
-    ("LGPL-3.0", GNU_HEADER.format("Lesser ", "3")),
-    *((name, CC_OPENING.format(kind)) for name, kind in CC_KINDS),
-    *((name, CC_OPENING.format(kind) + CC_CONTRACT) for name, kind in CC_KINDS),
-]
-"""Usual wordings of each licence's notice."""
-
-TEMPLATES = NOTICES + [(file.stem, file.read_text("utf-8")) for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
-"""The notices and the full texts of licences."""
-
-NOTICE = r"(?i)\b(licen[sc]ed?|copyright|spdx|redistribution|permission is hereby)\b"
-"""What a line must contain to be taken for a notice or a part of one."""
-
-LINES_BEFORE, LINES_AFTER = 3, 6
-"""How far a notice wrapped at 40 characters or more reaches around such a line."""
-WIDEST = 200
-"""Longer lines are not wrapped text, and are compared alone."""
-
-LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)(\.[a-z]+)?$"
-LEAST_COSINE = 0.7
-
-
-def terms(text: Column) -> Column:
-    """Words and version numbers, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([a-z]+|[0-9]+(?:\.[0-9]+)*)"), 1)
-
-
-def notice_passages(lines: Column) -> Column:
-    """Each line that may be a notice, alone and joined with its neighbours. ``lines`` should be a column, not computed here."""
-    places = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(NOTICE), i)), lambda i: i.isNotNull())
-
-    def around(place: Column, before: int, after: int) -> Column:
-        first = F.greatest(place - before, F.lit(0))
-        near = F.slice(lines, first + 1, place + after + 1 - first)
-        return F.array_join(F.filter(near, lambda line: F.length(line) <= WIDEST), "\n")
-
-    spans = [(before, after) for before in range(LINES_BEFORE + 1) for after in range(LINES_AFTER + 1)]
-    joined = F.flatten(F.transform(places, lambda place: F.array(*(around(place, *span) for span in spans))))
-    return F.array_distinct(F.concat(F.filter(lines, lambda line: line.rlike(NOTICE)), joined))
-
-
-def weighted_terms(passages: DataFrame, idf: DataFrame, key: str, unseen: float) -> DataFrame:
-    """A row for each passage and term with its share of the passage's unit vector."""
-    counted = passages.select(key, F.explode(terms(F.col("passage"))).alias("term")).groupBy(key, "term").count()
-    weight = F.col("count") * F.coalesce("idf", F.lit(unseen))
-    squares = F.sum(F.pow("weight", F.lit(2))).over(Window.partitionBy(key))
-    return counted.join(idf, "term", "left").withColumn("weight", weight).select(key, "term", (F.col("weight") / F.sqrt(squares)).alias("share"))
-
-
-def matched(passages: DataFrame, templates: list[tuple[str, str]], least: float) -> DataFrame:
-    """The ``license`` and ``cosine`` of each different ``passage`` that a template matches; ties go to the first name.
-
-    Passages are compared once however often they occur.
+from leadflow.llm.common import saved, table
+
+LEAST_COSINE = 0.91
+SEGMENT = 1024
+"""First words of stretches that are searched together."""
+SALTS = 16
+"""Files of one folder are dealt to so many tasks."""
+
+TAG = r"(?i)SPDX-License-Identifier:([^\n]*)"
+TAG_BOUNDS = r"[\s()\[\]{}<>]+"
+LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)(\.[^/]*)?$"
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def words(text: Column) -> Column:
+    """Runs of ASCII letters and digits, in lower case."""
+    return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit("([a-z0-9]+)"), 1)
+
+
+def known_wordings(wordings: DataFrame) -> DataFrame:
+    """For each word of each wording its ``times``, with the wording's ``n`` words and squared ``length2``."""
+    rows = wordings.where("license IS NOT NULL").select("license", "wording").distinct()
+    counts = rows.select("license", F.xxhash64("license", "wording").alias("id"), F.explode(words(F.col("wording"))).alias("word"))
+    counts = counts.groupBy("license", "id", "word").agg(F.count(F.lit(1)).alias("times"))
+    whole = Window.partitionBy("id")
+    counts = counts.select("*", F.sum("times").over(whole).alias("n"), F.sum(F.col("times") * F.col("times")).over(whole).alias("length2"))
+    return saved(counts, "license-wordings")
+
+
+def promising_segments(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """Segments that hold a wording's words so often that a stretch in them could reach the ``least`` cosine.
+
+    The scalar product of a stretch can't exceed that of its segment, and a stretch of n
+    words is at least as long as the square root of n.
     """
-    spark = passages.sparkSession
-    rows = [(i, name, text) for i, (name, text) in enumerate(templates)]
-    known = spark.createDataFrame(rows, "template int, license string, passage string")
-    in_templates = known.select("template", F.explode(F.array_distinct(terms(F.col("passage")))).alias("term")).groupBy("term").count()
-    idf = in_templates.select("term", F.log((1 + F.lit(len(rows))) / F.col("count")).alias("idf"))
-    unseen = float(len(rows) + 1)
-    distinct = passages.select("passage").distinct().select("passage", F.sha2("passage", 256).alias("id"))
-    ours = weighted_terms(distinct, idf, "id", log(unseen))
-    theirs = weighted_terms(known, idf, "template", log(unseen)).join(known.select("template", "license"), "template")
-    cosines = ours.join(theirs.withColumnRenamed("share", "other"), "term").groupBy("id", "template", "license").agg(F.sum(F.col("share") * F.col("other")).alias("cosine"))
-    best = cosines.groupBy("id").agg(F.min(F.struct((-F.round("cosine", 9)).alias("order"), "license")).alias("best"))
-    return best.select("id", F.col("best.license").alias("license"), (-F.col("best.order")).alias("cosine")).where(F.col("cosine") >= least)
+    placed = files.select("path", F.size("words").alias("size"), F.posexplode("words").alias("at", "word")).join(known, "word")
+    first = F.floor(F.greatest(F.col("at") - F.col("n") + 1, F.lit(0)) / SEGMENT)
+    placed = placed.withColumn("segment", F.explode(F.sequence(first, F.floor(F.col("at") / SEGMENT))))
+    totals = placed.groupBy("path", "size", "segment", "license", "id", "n", "length2").agg(F.sum("times").alias("total"))
+    return totals.where(F.col("total") >= least * F.sqrt(F.col("length2") * F.least("n", "size")) - 1e-6).drop("total")
+
+
+def best_cosines(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """``path``, ``license`` and highest ``cosine`` wherever it reaches ``least``; ``files`` has ``path`` and ``words``."""
+    segments = promising_segments(files, known, least)
+    begin = F.col("segment") * SEGMENT
+    stretch = F.slice("words", (begin + 1).cast("int"), (F.lit(SEGMENT - 1) + F.col("n")).cast("int"))
+    key = ["path", "license", "id", "segment"]
+    placed = segments.join(files, "path").select(*key, "n", "length2", "size", begin.alias("begin"), F.posexplode(stretch).alias("offset", "word"))
+    places = placed.groupBy(*key, "n", "length2", "size", "begin", "word").agg(F.sort_array(F.collect_list(F.col("begin") + F.col("offset"))).alias("places"))
+    places = places.join(known.select("id", "word", "times"), ["id", "word"], "left").withColumn("times", F.coalesce("times", F.lit(0)))
+
+    def moves(at: Column) -> Column:
+        """What the word at a place adds as it enters the stretch, and takes away as it leaves."""
+        before = F.size(F.filter("places", lambda p: (p > at - F.col("n")) & (p < at)))
+        following = F.size(F.filter("places", lambda p: (p > at) & (p < at + F.col("n"))))
+        enters = F.struct(F.greatest(at - F.col("n") + 1, F.col("begin")).alias("start"), F.col("times").alias("product"), (2 * before + 1).alias("length2"))
+        leaves = F.struct((at + 1).alias("start"), (-F.col("times")).alias("product"), (-2 * following - 1).alias("length2"))
+        return F.array(enters, leaves)
+
+    changes = places.select(*key, "n", "size", "begin", F.col("length2").alias("wording2"), F.explode(F.flatten(F.transform("places", moves))).alias("change"))
+    last = F.least(F.col("begin") + SEGMENT - 1, F.greatest(F.col("size") - F.col("n"), F.lit(0)))
+    changes = changes.where(F.col("change.start") <= last)
+    at_start = changes.groupBy(*key, "wording2", F.col("change.start").alias("start")).agg(F.sum("change.product").alias("product"), F.sum("change.length2").alias("length2"))
+    so_far = Window.partitionBy(*key).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    cosine = F.sum("product").over(so_far) / F.sqrt(F.col("wording2") * F.sum("length2").over(so_far))
+    return at_start.select("path", "license", cosine.alias("cosine")).groupBy("path", "license").agg(F.max("cosine").alias("cosine")).where(F.col("cosine") >= least)
+
+
+def tagged_licenses(files: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The known licences that a file's SPDX tags name, with cosine 1."""
+    names = F.flatten(F.transform(F.regexp_extract_all("content", F.lit(TAG), 1), lambda line: F.split(line, TAG_BOUNDS)))
+    tags = files.where(F.col("content").rlike(TAG)).select("path", F.explode(names).alias("name"))
+    licenses = wordings.select("license").distinct().withColumn("name", F.lower("license"))
+    return tags.withColumn("name", F.lower("name")).join(licenses, "name").select("path", "license", F.lit(1.0).alias("cosine"))
 
 
 def folder(path: Column) -> Column:
@@ -128,36 +98,41 @@ def folder(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*)/[^/]*$", 1)
 
 
-def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
-    """For each row of ``files`` (``path``, ``text``) its ``license``, the ``cosine`` of the notice and the folder it is ``inherited_from``.
-
-    A file's own notice decides before its folder's. Among several notices, and
-    several licence files in a folder, the one closest to a template counts, then the
-    first name. Files without either have nulls. Null texts have no notice; a null
-    path inherits nothing. Repeated rows are each answered.
-    """
-    is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    marked = files.where(F.col("text").rlike(NOTICE) | (is_license & F.col("text").isNotNull()))
-    marked = marked.select("path", "text", is_license.alias("is_license"), F.split("text", r"\r?\n").alias("lines"))
-    passages = notice_passages(F.col("lines"))
-    found = F.when(F.col("is_license"), F.array_append(passages, F.col("text"))).otherwise(passages)
-    notices = marked.select("path", F.xxhash64("text").alias("text_key"), "is_license", F.explode(found).alias("passage"))
-    notices = saved(notices.distinct(), "notices")
-    named = notices.withColumn("id", F.sha2("passage", 256)).join(matched(notices, templates, least), "id")
-    closest = F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("best")
-    own = named.groupBy("path", "text_key").agg(closest)
-    by_folder = saved(named.where("is_license").groupBy(folder(F.col("path")).alias("above")).agg(closest), "licensed-folders")
-
+def inherited(without: DataFrame, own: DataFrame) -> DataFrame:
+    """The licences of the nearest folder above each path of ``without`` whose licence files have any."""
+    first = F.min(F.struct("path", "cosine")).alias("first")
+    licensed = saved(own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(folder(F.col("path")).alias("above"), "license").agg(first), "licensed-folders")
     # Folders are resolved once each, however many files they hold.
-    folders = files.where("path IS NOT NULL").select(folder(F.col("path")).alias("folder")).distinct()
+    folders = without.select(folder(F.col("path")).alias("folder")).distinct()
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
-    upward = folders.select("folder", F.posexplode(above).alias("depth", "above"))
-    nearest = upward.join(by_folder, "above").groupBy("folder").agg(F.max_by(F.struct("above", "best"), "depth").alias("from"))
-
-    rows = files.select(F.struct("*").alias("row"), F.col("path").alias("file"), F.xxhash64("text").alias("key"), folder(F.col("path")).alias("in"))
-    rows = rows.join(own.select("path", "text_key", F.col("best").alias("own")), F.col("file").eqNullSafe(F.col("path")) & (F.col("key") == F.col("text_key")), "left")
-    rows = rows.join(nearest, F.col("in") == F.col("folder"), "left")
-    best = F.coalesce("own", "from.best")
-    inherited = F.when(F.col("own").isNull(), F.col("from.above"))
-    return rows.select("row", best["license"].alias("license"), (-best["order"]).alias("cosine"), inherited.alias("inherited_from"))
+    upward = folders.select("folder", F.posexplode(above).alias("depth", "above")).join(licensed.select("above").distinct(), "above")
+    nearest = upward.groupBy("folder").agg(F.max_by("above", "depth").alias("above")).join(licensed, "above")
+    salted = nearest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = without.select("path", folder(F.col("path")).alias("folder"), F.pmod(F.xxhash64("path"), F.lit(SALTS)).cast("int").alias("salt"))
+    return rows.join(salted, ["folder", "salt"]).select("path", "license", "first.cosine", F.col("first.path").alias("inherited_from"))
+
+
+def scan_licenses(files: DataFrame, wordings: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
+    """One row for each ``path`` of ``files`` (``path``, ``content``) and ``license`` of ``wordings`` (``license``, ``wording``).
+
+    ``cosine`` is that of the closest wording, or 1 for a tag. A file without licences of
+    its own takes those of the nearest folder whose licence files have some, named in
+    ``inherited_from`` (the first by path for each licence), and has nulls if there is none. Null and empty texts have no licence of
+    their own. Rows with equal paths are one file with the licences of all; rows without a
+    path are left out, as are further columns.
+    """
+    files = files.where("path IS NOT NULL").select("path", "content")
+    known = known_wordings(wordings)
+    worded = files.where("content IS NOT NULL").select("path", words(F.col("content")).alias("words")).dropDuplicates()
+    found = best_cosines(worded, known, least).unionByName(tagged_licenses(files, wordings))
+    own = saved(found.groupBy("path", "license").agg(F.max("cosine").alias("cosine")), "own-licenses")
+    without = files.select("path").distinct().join(own, "path", "left_anti")
+    taken = saved(inherited(without, own), "inherited-licenses")
+    left = without.join(taken, "path", "left_anti")
+    return own.unionByName(taken, allowMissingColumns=True).unionByName(left, allowMissingColumns=True)
+
+
+def source_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences of all source files."""
+    return scan_licenses(table(spark, root, "source_files"), table(spark, root, "license_texts"))

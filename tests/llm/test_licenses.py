@@ -1,56 +1,90 @@
 import re
-import textwrap
-from pathlib import Path
+from collections import Counter
+from math import sqrt
+
+import pytest
 
 from leadflow.llm import licenses
 from leadflow.llm.licenses import scan_licenses
 
-FILES = [
-    ("LICENSE", "Released under the MIT License."),
-    ("a.py", "x = 1"),
-    ("lib/b.py", None),
-    ("lib/b.py", ""),
-    ("lib/gpl/COPYING.txt", "This work is licensed under the GNU General Public License, version 3."),
-    ("lib/gpl/deep/er/c.c", "int x;"),
-    ("lib/gpl/deep/er/d.c", "int y;\n# licensed under the apache license, version 2.0\nint z;"),
-    ("lib/gpl/deep/er/d.c", "int y;\n# licensed under the apache license, version 2.0\nint z;"),
-    ("lib/gplx/e.c", "My driving licence has nothing to do with it, nor has this long sentence."),
-    (None, "Licensed under CC BY-NC 4.0."),
-    (None, "nothing"),
-    ("/root.txt", "nothing"),
-    ("lib/long.txt", "word " * 100000 + "\nLicensed under CC BY-NC 4.0."),
-]
-
-
-def test_notices_and_inheritance(spark):
-    files = spark.createDataFrame([(*row, "x") for row in FILES], "path string, text string, license string")
-    found = scan_licenses(files)
-    rows = sorted((str(r.row.path), r.row.text or "", r.license, r.inherited_from) for r in found.collect())
-    expected = ["MIT", "MIT", "MIT", "MIT", "GPL-3.0", "GPL-3.0", "Apache-2.0", "Apache-2.0", "MIT", "CC-BY-NC-4.0", None, "MIT", "CC-BY-NC-4.0"]
-    above = [None, "", "", "", None, "lib/gpl", None, None, "", None, None, "", None]
-    assert rows == sorted((str(p), t or "", e, a) for (p, t), e, a in zip(FILES, expected, above, strict=True))
-    assert all(r.cosine is None or 0.7 <= r.cosine <= 1 for r in found.collect())
-    assert scan_licenses(files.limit(0)).count() == 0
-
-
-MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
-GPL = (
-    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-    "the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
-)
-APACHE = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at'
-
-
-def test_wrapped_headers_and_full_texts(spark):
-    """Standard headers in comments of made-up files, and whole licence files with a made-up owner."""
-    expected = {}
-    for name, header in (("MPL-2.0", MPL), ("GPL-2.0", GPL), ("GPL-3.0", GPL.replace("version 2", "version 3")), ("LGPL-3.0", GPL.replace("GNU", "GNU Lesser").replace("version 2", "version 3")), ("Apache-2.0", APACHE)):
-        for width in (45, 76):
-            for mark in ("# ", " * ", "// "):
-                lines = ["Copyright 2020 Someone", *textwrap.wrap(header, width)]
-                expected[f"{name}/{width}{mark.strip().replace('/', '-')}.c"] = (name, "\n".join(mark + line for line in lines) + "\nint x = 1;\nint y = 2;")
-    for file in (Path(licenses.__file__).parent / "license_texts").glob("*.txt"):
-        text = re.sub("<year> <copyright holders>", "2020 Someone", file.read_text("utf-8"))
-        expected[f"whole/{file.stem}/LICENSE"] = (file.stem, "Some project\n\n" + text)
-    found = scan_licenses(spark.createDataFrame([(path, text) for path, (_, text) in expected.items()], "path string, text string"))
-    assert {r.row.path: r.license for r in found.collect()} == {path: name for path, (name, _) in expected.items()}
+WORD = re.compile("[a-z0-9]+")
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def words(text):
+    return WORD.findall((text or "").translate(LOWER))
+
+
+def best_cosine(wording, content):
+    """Every stretch of the content is compared."""
+    wanted, n = Counter(wording), len(wording)
+    held = Counter(content[:n])
+    product, length2 = sum(c * held[w] for w, c in wanted.items()), sum(c * c for c in held.values())
+    best = product / sqrt(length2) if length2 else 0
+    for left, entered in zip(content, content[n:]):
+        product += wanted[entered] - wanted[left]
+        length2 -= 2 * held[left] - 1
+        held[left] -= 1
+        length2 += 2 * held[entered] + 1
+        held[entered] += 1
+        best = max(best, product / sqrt(length2))
+    return best / sqrt(sum(c * c for c in wanted.values()))
+
+
+def plain_scan(files, wordings, least=0.91):
+    names = {name.lower(): name for name, _ in wordings}
+    known = [(name, words(text)) for name, text in dict.fromkeys(wordings) if words(text)]
+    own = {}
+    for path, content in files:
+        held, found = words(content), {}
+        for name, wording in known:
+            if set(wording) & set(held) and (cosine := best_cosine(wording, held)) >= least:
+                found[name] = max(found.get(name, 0), cosine)
+        for line in re.findall(r"(?i)SPDX-License-Identifier:([^\n]*)", content or ""):
+            found |= {names[tag.lower()]: 1.0 for tag in re.split(r"[\s()\[\]{}<>]+", line) if tag.lower() in names}
+        own[path] = found
+    licensed = {}
+    for path in sorted(own):
+        if own[path] and re.fullmatch(r"(?i)(licen[sc]e|copying)(\..*)?", path.split("/")[-1]):
+            for name, cosine in own[path].items():
+                licensed.setdefault("/".join(path.split("/")[:-1]), {}).setdefault(name, (cosine, path))
+    for path, found in own.items():
+        parts = path.split("/")[:-1]
+        above = next((folder for n in range(len(parts), -1, -1) if (folder := "/".join(parts[:n])) in licensed), None)
+        if found:
+            yield from ((path, name, cosine, None) for name, cosine in found.items())
+        elif above is not None:
+            yield from ((path, name, *source) for name, source in licensed[above].items())
+        else:
+            yield path, None, None, None
+
+
+def rounded(rows):
+    return sorted(((a, b, c and round(c, 9), d) for a, b, c, d in rows), key=str)
+
+
+@pytest.mark.parametrize("name", ["sf001", "odd"])
+def test_all_source_files(spark, request, name):
+    root = request.getfixturevalue(name)
+    files, wordings = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("source_files", "license_texts"))
+    assert rounded(scan_licenses(files, wordings).collect()) == rounded(plain_scan(files.collect(), wordings.collect()))
+
+
+def test_odd_files_in_small_segments(spark, monkeypatch):
+    """Made-up licences and files: repeated words, stretches across segments, tags, nulls, nested folders."""
+    monkeypatch.setattr(licenses, "SEGMENT", 4)
+    wordings = [("One-1", "take it and use it as it is"), ("One-1", "one"), ("Two", "use it, share it, keep this note with it"), ("Two", None), ("None", "--")]
+    files = [
+        ("r/a.c", "x y z take it and use it as it is x " * 3), ("r/b.c", "it it it it it it it it it it"), ("r/c.c", "SPDX-License-Identifier: (two OR One-1) Other\n"),
+        ("r/LICENSE.txt", "Use it - share it - keep this NOTE with it"), ("r/copying", "use it share it keep a note with it"), ("r/s/t/d.c", None), ("r/s/e.c", ""), ("q/f.c", "x"),
+        ("r/s/t/licence", "nothing"), ("g.c", "spdx-license-identifier:Two*/ none"), ("r/s/u/License", "one"), ("r/s/u/v/h.c", "a b c d e f"), ("r/t.c", "take it and use"),
+    ]
+    found = scan_licenses(spark.createDataFrame([(*file, 1) for file in files], "path string, content string, license int"), spark.createDataFrame(wordings, "license string, wording string"))
+    assert rounded(found.collect()) == rounded(plain_scan(files, wordings))
+
+
+def test_empty_tables(spark):
+    nothing = spark.createDataFrame([], "path string, content string, license string, wording string")
+    some = spark.createDataFrame([("a", "one two", "One", "one two")], nothing.schema)
+    assert [scan_licenses(files, wordings).count() for files, wordings in [(nothing, some), (some, nothing)]] == [0, 1]
+    assert scan_licenses(some, some).first().license == "One"
