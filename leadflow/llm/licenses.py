@@ -46,16 +46,20 @@ def known_wordings(wordings: DataFrame) -> DataFrame:
 
 
 def promising_segments(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
-    """Segments that hold a wording's words so often that a stretch in them could reach the ``least`` cosine.
+    """Segments that hold a wording's words so well that a stretch in them could reach the ``least`` cosine.
 
-    The scalar product of a stretch can't exceed that of its segment, and a stretch of n
-    words is at least as long as the square root of n.
+    No stretch is closer to a wording than the wording's part that consists of the words
+    it holds. Also, the scalar product of a stretch can't exceed that of its segment, and
+    a stretch of n words is at least as long as the square root of n.
     """
     placed = files.select("path", F.size("words").alias("size"), F.posexplode("words").alias("at", "word")).join(known, "word")
     first = F.floor(F.greatest(F.col("at") - F.col("n") + 1, F.lit(0)) / SEGMENT)
     placed = placed.withColumn("segment", F.explode(F.sequence(first, F.floor(F.col("at") / SEGMENT))))
-    totals = placed.groupBy("path", "size", "segment", "license", "id", "n", "length2").agg(F.sum("times").alias("total"))
-    return totals.where(F.col("total") >= least * F.sqrt(F.col("length2") * F.least("n", "size")) - 1e-6).drop("total")
+    key = ["path", "size", "segment", "license", "id", "n", "length2"]
+    held = placed.groupBy(*key, "word", "times").agg(F.count(F.lit(1)).alias("found"))
+    totals = held.groupBy(*key).agg(F.sum(F.col("times") * F.col("found")).alias("total"), F.sum(F.col("times") * F.col("times")).alias("part2"))
+    close = (F.col("total") >= least * F.sqrt(F.col("length2") * F.least("n", "size")) - 1e-6) & (F.col("part2") >= least**2 * F.col("length2") - 1e-6)
+    return totals.where(close).select(*key)
 
 
 def best_cosines(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
@@ -64,22 +68,19 @@ def best_cosines(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
     begin = F.col("segment") * SEGMENT
     stretch = F.slice("words", (begin + 1).cast("int"), (F.lit(SEGMENT - 1) + F.col("n")).cast("int"))
     key = ["path", "license", "id", "segment"]
-    placed = segments.join(files, "path").select(*key, "n", "length2", "size", begin.alias("begin"), F.posexplode(stretch).alias("offset", "word"))
-    places = placed.groupBy(*key, "n", "length2", "size", "begin", "word").agg(F.sort_array(F.collect_list(F.col("begin") + F.col("offset"))).alias("places"))
-    places = places.join(known.select("id", "word", "times"), ["id", "word"], "left").withColumn("times", F.coalesce("times", F.lit(0)))
-
-    def moves(at: Column) -> Column:
-        """What the word at a place adds as it enters the stretch, and takes away as it leaves."""
-        before = F.size(F.filter("places", lambda p: (p > at - F.col("n")) & (p < at)))
-        following = F.size(F.filter("places", lambda p: (p > at) & (p < at + F.col("n"))))
-        enters = F.struct(F.greatest(at - F.col("n") + 1, F.col("begin")).alias("start"), F.col("times").alias("product"), (2 * before + 1).alias("length2"))
-        leaves = F.struct((at + 1).alias("start"), (-F.col("times")).alias("product"), (-2 * following - 1).alias("length2"))
-        return F.array(enters, leaves)
-
-    changes = places.select(*key, "n", "size", "begin", F.col("length2").alias("wording2"), F.explode(F.flatten(F.transform("places", moves))).alias("change"))
+    placed = segments.join(files, "path").select(*key, "n", F.col("length2").alias("wording2"), "size", begin.alias("begin"), F.posexplode(stretch).alias("offset", "word"))
+    placed = placed.join(known.select("id", "word", "times"), ["id", "word"], "left").withColumn("at", F.col("begin") + F.col("offset"))
+
+    # Each word enters with the stretch that it ends and leaves n words later; a running sum counts its copies in between.
+    moves = F.array(F.struct(F.col("at").alias("moment"), F.lit(1).alias("step")), F.struct((F.col("at") + F.col("n")).alias("moment"), F.lit(-1).alias("step")))
+    changes = placed.select("*", F.inline(moves))
+    copies = F.sum("step").over(Window.partitionBy(*key, "word").orderBy("moment", "step").rowsBetween(Window.unboundedPreceding, 0))
+    changes = changes.select(
+        *key, "n", "size", "begin", "wording2", F.greatest(F.col("moment") - F.col("n") + 1, "begin").alias("start"),
+        (F.col("step") * F.coalesce("times", F.lit(0))).alias("product"), (2 * F.col("step") * copies - 1).alias("length2"),
+    )
     last = F.least(F.col("begin") + SEGMENT - 1, F.greatest(F.col("size") - F.col("n"), F.lit(0)))
-    changes = changes.where(F.col("change.start") <= last)
-    at_start = changes.groupBy(*key, "wording2", F.col("change.start").alias("start")).agg(F.sum("change.product").alias("product"), F.sum("change.length2").alias("length2"))
+    at_start = changes.where(F.col("start") <= last).groupBy(*key, "wording2", "start").agg(F.sum("product").alias("product"), F.sum("length2").alias("length2"))
     so_far = Window.partitionBy(*key).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
     cosine = F.sum("product").over(so_far) / F.sqrt(F.col("wording2") * F.sum("length2").over(so_far))
     return at_start.select("path", "license", cosine.alias("cosine")).groupBy("path", "license").agg(F.max("cosine").alias("cosine")).where(F.col("cosine") >= least)
