@@ -132,7 +132,7 @@ def _search_block(docs: DataFrame, items: list[tuple[str | None, str]], size: in
     for item_id, text in items:
         for window in windows(text, size):
             owners[window].add(item_id)
-    shared = docs.sparkSession.sparkContext.broadcast([(s, [sorted(filter(None, owners[p])) for p in s.patterns]) for s in searchers(owners)])
+    shared = docs.sparkSession.sparkContext.broadcast([(s, [sorted(owners[p] - {None}) for p in s.patterns]) for s in searchers(owners)])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
