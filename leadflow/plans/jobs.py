@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.operators import catalog as catalog_ops
+from leadflow.operators import erasure
 from leadflow.operators import load as load_ops
 from leadflow.operators import queue as queue_ops
 from leadflow.operators import reports as report_ops
@@ -413,6 +414,18 @@ def delete_customers_cascade(spark: SparkSession, store: Store, tax_id: str, dry
     return JobResult({}, tables)
 
 
+def erase_inactive_persons(spark: SparkSession, root: str, out_dir: str, before: datetime) -> JobResult:
+    """Write the twelve tables that hold persons to ``out_dir``, without those who were not active since ``before``.
+
+    ``root`` has one ``<table>.parquet`` per table, and so has ``out_dir`` afterwards.
+    """
+    tables = {name: read_table(spark, root, name) for name in (*erasure.OWNED, *erasure.NAMED, "manifests")}
+    doomed = stored(erasure.inactive_customers(tables["customers"], tables["tasks"], ts(before)), "inactive-customers")
+    for name, rows in erasure.without_persons(tables, doomed).items():
+        rows.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+    return JobResult({"customers": doomed.count()}, {"removed": erasure.removed_rows(tables, doomed)})
+
+
 def delete_imports(spark: SparkSession, store: Store, before: datetime, dry_run: bool = False) -> JobResult:
     """Delete the imports created before a time together with their staged rows and load marks."""
     marks = store.read("load_marks")

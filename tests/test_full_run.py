@@ -39,6 +39,14 @@ def test_erasure_is_complete(spark, odd):
     assert left["tasks"].join(erased, "unit_id").count() == left["addresses"].join(erased, "unit_id").count() == 0
 
 
+def test_nothing_is_left_to_erase(spark, sf001, tmp_path):
+    first = jobs.erase_inactive_persons(spark, sf001, str(tmp_path / "left"), datetime(2024, 3, 1))
+    second = jobs.erase_inactive_persons(spark, str(tmp_path / "left"), str(tmp_path / "again"), datetime(2024, 3, 1))
+    assert first.stats["customers"] > 0 == second.stats["customers"]
+    assert first.frames["removed"].select("table_name").distinct().count() > 6
+    assert second.frames["removed"].count() == 0
+
+
 def test_declared_references_delete_as_written_out(spark, odd):
     t = Tables(spark, odd)
     tables = {name: t.get(name) for name in ("customers", "units", "tasks", "phones", "addresses", "responses")}
