@@ -50,7 +50,7 @@ def hashed_words(texts: list[str | None], letters: bytes = LOWER_WORDS, size: in
         starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
         ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
         up, down = _powers(max(21, len(data).bit_length()))
-        sums = np.cumsum((data + np.uint64(1)) * up[: len(data)], dtype="uint64")  # a zero byte counts too
+        sums = np.cumsum((data + np.uint8(1)) * up[: len(data)], dtype="uint64")  # zero bytes count too; UTF-8 has no byte 255
         hashes = (sums[ends - 1] - sums[starts - 1]) * down[starts]
         hashes = (hashes ^ (hashes >> np.uint64(31))) * _MIX
         hashes ^= hashes >> np.uint64(29)
