@@ -259,7 +259,7 @@ def score_documents(docs: DataFrame, held_out: int = 1, folds: int = 5) -> DataF
             for rows, hashes, places, units, starts in unit_stream(batch["text"].to_pylist(), vocabulary, index):
                 texts = int(rows[-1]) + 1 - done
                 rows, rare = rows - done, places < 0
-                total = lambda values: np.bincount(rows, values, texts)  # noqa: B023, E731
+                total = lambda values: np.bincount(rows, values, texts)
                 frequency = np.where(rare, 0, log_counts[places])
                 within = np.where(units < OWN_UNITS, 0, frequency) - log_totals[units]
                 keys = np.flatnonzero(rare)

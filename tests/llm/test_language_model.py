@@ -17,10 +17,10 @@ def tokens(text):
 
 def check(docs):
     rows = [(r.doc_id, tokens(r.text)) for r in docs.select("doc_id", "text").collect()]
-    held_out = lambda i: i is not None and zlib.crc32(str(i).encode()) % 5 == 1
+    held_out = lambda i: i is not None and zlib.crc32(str(i).encode()) % 5 == 1
     counts = Counter(t for i, words in rows if not held_out(i) for t in words)
     total = sum(counts.values())
-    base = lambda t: math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1)))
+    base = lambda t: math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1)))
     expected = sorted((i is None, i or 0, held_out(i), len(words), sum(t in counts for t in words), total, sum(map(base, words))) for i, words in rows)
     found = score_documents(docs).collect()
     got = sorted((r.doc_id is None, r.doc_id or 0, r.held_out, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in found)
