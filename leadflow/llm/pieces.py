@@ -8,15 +8,14 @@ and lets each process encode a repeated piece once.
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import Any
 
-_INK = "[!-~¡-ɏ]"
-#: A space before a visible character opens a new word for byte-level tokenizers.
-BEFORE_WORD = re.compile(f" (?={_INK})")
-#: Tokenizers that fold runs of spaces into tokens need a lone space.
-LONE_SPACE = re.compile(f"(?<={_INK}) (?={_INK})")
+#: A space before a visible character of any script opens a new word for byte-level tokenizers.
+BEFORE_WORD = re.compile(r" (?=[^\s\0])")
+#: Tokenizers that fold runs of spaces into tokens, written with U+2581, need a lone space.
+LONE_SPACE = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 
 
 def byte_batches(texts: Iterable[str | None], cut: re.Pattern, size: int = 1 << 20) -> Iterator[list[tuple[int, bool, str]]]:
@@ -41,22 +40,36 @@ def byte_batches(texts: Iterable[str | None], cut: re.Pattern, size: int = 1 <<
 
 
 class PieceTable(dict):
-    """What ``encode`` gives for each piece seen so far, at most about ``most`` pieces."""
+    """What ``encode`` gives for each piece seen so far, in at most about ``most`` bytes and one batch of texts."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], most: int = 600_000):
+    ENTRY = 200
+    """Bytes of an entry beside its piece's characters, which take up to 4 bytes each."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], most: int = 192 << 20):
         super().__init__()
-        self.encode, self.most, self.unseen = encode, most, []
+        self.encode, self.most, self.held, self.unseen = encode, most, 0, []
 
     def __missing__(self, piece: str) -> None:
         self[piece] = None
         self.unseen.append(piece)
 
-    def look_up(self, texts: list[list[str]]) -> Iterator[Iterator[Any]]:
+    def look_up(self, texts: list[list[str]]) -> Iterator[list[Any]]:
         """The values of each text's pieces; new pieces are encoded in one batch."""
-        if len(self) > self.most:
-            self.clear()
-        for pieces in texts:
-            deque(map(self.__getitem__, pieces), maxlen=0)
+        if self.held > self.most:
+            self.shrink()
+        found = [list(map(self.__getitem__, pieces)) for pieces in texts]
         unseen, self.unseen = self.unseen, []
         self.update(zip(unseen, self.encode(unseen), strict=True))
-        return (map(self.__getitem__, pieces) for pieces in texts)
+        self.held += self.size(unseen)
+        for pieces, values in zip(texts, found, strict=True):
+            yield [self[piece] if value is None else value for piece, value in zip(pieces, values, strict=True)]
+
+    def size(self, pieces: Iterable[str]) -> int:
+        return sum(self.ENTRY + 4 * len(piece) for piece in pieces)
+
+    def shrink(self) -> None:
+        """Keep the short pieces among the first quarter: what is frequent is seen early."""
+        kept = {piece: value for piece, value in islice(self.items(), len(self) // 4) if len(piece) <= 64}
+        self.clear()
+        self.update(kept)
+        self.held = self.size(kept)

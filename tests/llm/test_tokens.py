@@ -1,11 +1,13 @@
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 
-from leadflow.llm.token_counts import count_tokens
-from leadflow.llm.token_store import read_store, write_store
+from leadflow.llm.pieces import PieceTable
+from leadflow.llm.token_counts import count_tokens, lengths
+from leadflow.llm.token_store import read_store, serialized, write_store
 
 tokenizer_dir = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not tokenizer_dir, reason="TOKENIZER_DIR is not set")
@@ -53,3 +55,26 @@ def test_store_round_trip(spark, odd_docs, tmp_path):
 def test_empty_store(spark, odd_docs, tmp_path):
     write_store(odd_docs.limit(0), f"{tmp_path}/none", f"{tokenizer_dir}/byte_bpe_50k.json")
     assert read_store(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_pieces_of_any_script_equal_the_library():
+    """Made-up texts of many scripts, kinds of white space and control signs."""
+    import sentencepiece
+    from tokenizers import Tokenizer
+
+    rng = random.Random(5)
+    signs = [*"abcXYZ'.,\n\t019éпривет日本語▁　\xa0​́\0\x1c\x85 אבم한🙂", *" " * 14, "<|endoftext|>", "<s>", " don't"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(5000)]
+    path, model = f"{tokenizer_dir}/byte_bpe_50k.json", f"{tokenizer_dir}/piece_bpe_32k.model"
+    expected = [np.array([*found.ids, 0], "<u2").tobytes() for found in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert serialized(texts, path)[0] == expected
+    assert lengths(texts, model).tolist() == [len(ids) for ids in sentencepiece.SentencePieceProcessor(model_file=model).encode(texts)]
+
+
+def test_piece_table_stays_within_its_bytes():
+    table = PieceTable(lambda pieces: map(len, pieces), most=1 << 20)
+    for n in range(200):
+        texts = [["often", "п" * 5000, *(f"{n} {i}" for i in range(500))]]
+        assert [list(found) for found in table.look_up(texts)] == [[len(piece) for piece in texts[0]]]
+        assert table.held == table.size(table) < 2 << 20
+    assert "often" in table
