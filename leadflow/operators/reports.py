@@ -137,7 +137,25 @@ def _completed_imports(imports: DataFrame) -> DataFrame:
 
 def import_stats(imports: DataFrame, lines: DataFrame) -> DataFrame:
     """Per completed import: valid lines, distinct tax ids and distinct pairs (0 without lines)."""
-    stats = _pairs_per_file(lines)
+    return stats_from_counts(imports, _pairs_per_file(lines))
+
+
+def new_imports(imports: DataFrame, counted: DataFrame) -> DataFrame:
+    """Completed imports that ``counted`` does not know yet."""
+    return _completed_imports(imports).select("import_id", "file").join(counted, "import_id", "left_anti")
+
+
+def import_counts(new: DataFrame, lines: DataFrame) -> DataFrame:
+    """What the reports need to know of the lines of ``new`` imports, one row each (0 without lines).
+
+    Staged lines never change, so an import is counted once. ``lines`` has an ``import_id``.
+    """
+    keys = _pairs_per_file(lines.withColumn("file", F.col("import_id"))).withColumnRenamed("file", "import_id")
+    return new.join(keys, "import_id", "left").na.fill(0, ["rows_valid", "tax_ids", "pairs"])
+
+
+def stats_from_counts(imports: DataFrame, stats: DataFrame) -> DataFrame:
+    """``import_stats`` from the counts of each file."""
     return _completed_imports(imports).join(stats, "file", "left").select(
         "import_id",
         "file",

@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.operators import catalog as catalog_ops
@@ -190,11 +190,14 @@ def load(
         rows.select("import_id", "file").distinct().join(loaded, "file", "left")
         .select("import_id", at.alias("processed_at"), F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"))
     )
-    stats = {name: df.count() for name, df in new.items()} | {"imports": new_marks.count()}
-    if not dry_run and stats["imports"]:
-        for name, df in new.items():
-            store.append("tasks_open" if name == "tasks" else name, df)
-        store.append("load_marks", new_marks)
+    stats = {"imports": new_marks.count()}
+    if dry_run or not stats["imports"]:
+        return JobResult({name: df.count() for name, df in new.items()} | stats, new | {"marks": new_marks})
+    for name, df in new.items():
+        written = Observation()  # counts the rows while they are written
+        store.append("tasks_open" if name == "tasks" else name, df.observe(written, F.count(F.lit(1)).alias("rows")))
+        stats[name] = written.get["rows"]
+    store.append("load_marks", new_marks)
     return JobResult(stats, new | {"marks": new_marks})
 
 
@@ -371,12 +374,28 @@ def archive(store: Store, answers: DataFrame, manifests: DataFrame) -> None:
     store.append("archived_manifests", new.withColumn("stamp", result_ops.batch_stamp(F.col("batch"))))
 
 
+def new_import_counts(store: Store) -> DataFrame:
+    """Counts of the imports that no refresh has counted yet; only their partitions of the staged rows are read."""
+    new = stored(report_ops.new_imports(store.read("imports"), store.read("import_counts")), "new-imports")
+    first, last = new.agg(F.min("import_id"), F.max("import_id")).first()
+    lines = store.read("staged_rows").where(F.col("import_id").between(first, last) if first is not None else F.lit(False))
+    return stored(report_ops.import_counts(new, lines.join(new.select("import_id"), "import_id", "left_semi")), "import-counts")
+
+
 def refresh_reports(
     spark: SparkSession, store: Store, export_dir: str | None = None, dry_run: bool = False
 ) -> JobResult:
-    """Rebuild the daily, per-file and coverage reports; optionally export them as JSON."""
+    """Rebuild the daily, per-file and coverage reports; optionally export them as JSON.
+
+    The lines of an import are read by the first refresh after it; later ones use the stored counts.
+    """
     tasks, staged, ledger = tasks_of(store), live_staged(store), store.read("imports")
-    stats = checkpointed(report_ops.import_stats(ledger, staged))
+    new = new_import_counts(store)
+    counts = store.read("import_counts").unionByName(new)
+    per_file = counts.groupBy("file").agg(*[F.sum(c).alias(c) for c in ("rows_valid", "tax_ids", "pairs")])
+    stats = checkpointed(report_ops.stats_from_counts(ledger, per_file))
+    if not dry_run:
+        store.append("import_counts", new)
     totals = report_ops.totals_from_stats(stats, tasks).first().asDict()
     built = {
         "daily_agg": report_ops.daily_agg(tasks, store.read("responses")),
@@ -435,6 +454,7 @@ def delete_imports(spark: SparkSession, store: Store, before: datetime, dry_run:
     if not dry_run:
         store.restate("staged_rows", left["staged_rows"])
         store.restate("load_marks", marks.join(deleted, "import_id", "left_anti"))
+        store.restate("import_counts", store.read("import_counts").join(deleted, "import_id", "left_anti"))
         store.restate("imports", left["imports"])
     return JobResult({"imports": deleted.count()}, {"deleted": deleted})
 

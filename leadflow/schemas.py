@@ -204,6 +204,9 @@ STAGED_ROWS = schema_of(
 # One row per loaded import: when its valid staged lines were loaded.
 LOAD_MARKS = schema_of(("import_id", L), ("processed_at", TS), ("rows_loaded", L))
 
+# One row per completed import: its valid lines, distinct tax ids and distinct pairs.
+IMPORT_COUNTS = schema_of(("import_id", L), ("file", S), ("rows_valid", L), ("tax_ids", L), ("pairs", L))
+
 # Finished tasks also name the claim that they answer.
 FINISHED_TASKS = schema_of(*[(f.name, f.dataType) for f in TASKS.fields], ("answered_task", L), ("claimed_at", TS))
 
@@ -217,6 +220,7 @@ STORE_TABLES: dict[str, StructType] = {
     "tasks_done": FINISHED_TASKS,
     "staged_rows": STAGED_ROWS,
     "load_marks": LOAD_MARKS,
+    "import_counts": IMPORT_COUNTS,
     "archived_answers": ARCHIVED_ANSWERS,
     "archived_manifests": ARCHIVED_MANIFESTS,
 }

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from leadflow.operators import reports
 from leadflow.operators.catalog import seed_responses
 from leadflow.plans import jobs
 from leadflow.schemas import ANSWERS, TASKS
@@ -217,6 +218,36 @@ def test_refresh_and_export(spark, tmp_path):
     assert spark.read.json(str(tmp_path / "export" / "file_agg")).count() == 1
 
 
+def test_refresh_counts_only_new_imports(spark, tmp_path):
+    store = staged_and_loaded(spark, tmp_path)
+    jobs.refresh_reports(spark, store)
+    assert jobs.new_import_counts(store).count() == 0
+    more = write_leads(tmp_path / "leads", "leads_20240102.csv", LEAD_FILE + "Pessoa E;444;Cidade Z;SP;Rua Um;;4009;;\n")
+    write_leads(tmp_path / "leads", "leads_20240103.csv", "\n".join(LEAD_FILE.splitlines()[:1] + ["Pessoa F;x;;;;;;;"]) + "\n")
+    jobs.stage(spark, store, files.read_lead_files(spark, more), datetime(2024, 1, 2))
+    assert sorted((r.file, r.rows_valid, r.tax_ids, r.pairs) for r in jobs.new_import_counts(store).collect()) == [
+        ("leads_20240102.csv", 4, 3, 3), ("leads_20240103.csv", 0, 0, 0)
+    ]
+    for _ in range(2):
+        jobs.refresh_reports(spark, store)
+        rebuilt = reports.file_agg(store.read("imports"), jobs.live_staged(store), jobs.tasks_of(store))
+        assert sorted(store.read("file_agg").collect()) == sorted(rebuilt.collect())
+        assert store.read("import_counts").count() == 3
+    jobs.delete_imports(spark, store, datetime(2024, 1, 2))
+    assert sorted(r.file for r in store.read("import_counts").collect()) == ["leads_20240102.csv", "leads_20240103.csv"]
+
+
+def test_load_reports_the_rows_it_wrote(spark, tmp_path):
+    store = new_store(spark, tmp_path)
+    jobs.stage(spark, store, files.read_lead_files(spark, write_leads(tmp_path / "leads")), datetime(2024, 1, 1))
+    planned = jobs.load(spark, store, datetime(2024, 1, 1), dry_run=True).stats
+    loaded = jobs.load(spark, store, datetime(2024, 1, 1)).stats
+    assert loaded == planned and loaded["customers"] == store.read("customers").count() == 2
+    write_leads(tmp_path / "leads", "again.csv")
+    jobs.stage(spark, store, files.read_lead_files(spark, str(tmp_path / "leads")), datetime(2024, 1, 2))
+    assert jobs.load(spark, store, datetime(2024, 1, 2)).stats == dict.fromkeys(loaded, 0) | {"imports": 1}
+
+
 def test_cascade_and_repair(spark, tmp_path):
     store = staged_and_loaded(spark, tmp_path)
     jobs.delete_customers_cascade(spark, store, TAX_B)
