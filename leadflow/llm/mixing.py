@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import WHITE, saved, table
+from leadflow.operators.ordinal import with_ordinal
 
 SLICES = 4096
 """Slices of a source's keys; the sort inside a slice is one task's work."""
@@ -40,7 +41,7 @@ def text_quality(text: Column, words: Column) -> Column:
 
 def sized_documents(docs: DataFrame) -> DataFrame:
     """Add ``size`` in words and ``key``, the document's exponential key, which is the same in every run."""
-    hashed = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit("mix"))).otherwise(F.xxhash64("doc_id", F.lit("mix")))
+    hashed = F.xxhash64("doc_id", "text", F.lit("mix"))
     uniform = (F.pmod(hashed, F.lit(1 << 52)) + 0.5) / float(1 << 52)
     sized = docs.withColumn("size", word_count(F.col("text")))
     return sized.withColumn("key", -F.log(uniform) / text_quality(F.col("text"), F.col("size")))
@@ -71,50 +72,59 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS
 
 
 def source_cuts(sized: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, most: int = MOST_PASSES) -> DataFrame:
-    """What each source gives: ``passes`` over all its documents, and once more those with a key up to ``last_key``.
+    """What each source gives: ``passes`` over all its documents, and once more those with a key below ``last_key``.
 
-    ``sized`` has ``source``, ``size`` and ``key``. The extra part ends where its
-    words come nearest to what the whole passes leave of the target.
+    Of the ``equal`` rows with that key itself, ``fit`` are used once more: repeated rows
+    share a key. ``sized`` has ``source``, ``size`` and ``key``. The extra part ends where
+    its words come nearest to what the whole passes leave of the target.
     """
     # Keys are about exponential, so this spreads them evenly.
     sliced = sized.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES))
-    slices = saved(sliced.groupBy("source", "slice").agg(F.sum("size").alias("held"), F.max("key").alias("top")), "mix-slices")
+    slices = saved(sliced.groupBy("source", "slice").agg(F.sum("size").alias("held")), "mix-slices")
     targets = source_targets(slices.groupBy("source").agg(F.sum("held").alias("source_size")), weights, most)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0)).cast("int")
     targets = targets.withColumn("passes", passes).withColumn("extra", F.col("target") - F.col("passes") * F.col("source_size"))
 
     before = F.sum("held").over(Window.partitionBy("source").orderBy("slice")) - F.col("held")
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    placed = slices.withColumn("before", before).withColumn("end", F.max("top").over(earlier)).withColumnRenamed("source", "of")
+    placed = slices.withColumn("before", before).withColumnRenamed("source", "of")
     crossed = targets.join(placed, F.col("source").eqNullSafe(F.col("of")), "left").where("extra > 0 AND before < extra AND before + held >= extra")
-    crossed = saved(crossed.select("of", F.col("slice").alias("at"), "before", "extra", "end"), "mix-crossed")
-
-    through = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("key"))
-    last = (
-        sliced.join(crossed, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
-        .withColumn("miss", F.abs(through - F.col("extra")))
-        .groupBy("of")
-        .agg(F.min(F.struct("miss", "key")).alias("best"), F.first("end").alias("end"), F.first(F.col("extra") - F.col("before")).alias("short"))
-        # Ending before the slice may come nearer than any of its documents.
-        .select("of", F.when(F.col("short") < F.col("best.miss"), F.col("end")).otherwise(F.col("best.key")).alias("last_key"))
-    )
+    crossed = saved(crossed.select("of", F.col("slice").alias("at"), "before", "extra"), "mix-crossed")
+
+    inside = sliced.where("size > 0").join(crossed, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
+    groups = inside.groupBy("of", "before", "extra", "key", "size").agg(F.count("*").alias("equal"))
+    held = F.col("equal") * F.col("size")
+    short = F.col("extra") - F.col("before") - F.sum(held).over(Window.partitionBy("of").orderBy("key")) + held
+    fit = F.greatest(F.lit(0), F.least("equal", F.round(F.col("short") / F.col("size")).cast("long")))
+    last = groups.withColumn("short", short).withColumn("fit", fit)
+    last = last.groupBy("of").agg(F.min(F.struct(F.abs(F.col("short") - F.col("fit") * F.col("size")), F.col("key").alias("last_key"), "fit", "equal")).alias("best"))
     cuts = targets.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
-    return saved(cuts.select(F.col("source").alias("of"), "source_size", "target", "passes", "last_key"), "mix-cuts")
+    return saved(cuts.select(F.col("source").alias("of"), "source_size", "target", "passes", "best.last_key", "best.fit", "best.equal"), "mix-cuts")
 
 
 def with_copies(sized: DataFrame, cuts: DataFrame) -> DataFrame:
     """Add ``copies``, how often the mix uses each document. The cuts are stored, so Spark knows whether they are small enough to broadcast."""
-    again = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False)).cast("int")
-    copies = F.when(F.col("size") > 0, F.col("passes") + again).otherwise(F.lit(0))
-    return sized.join(cuts, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", copies)
+    used = sized.join(cuts, F.col("source").eqNullSafe(F.col("of")))
+    at_cut = F.coalesce(F.col("key") == F.col("last_key"), F.lit(False))
+    again = F.coalesce(F.col("key") < F.col("last_key"), F.lit(False)) | (at_cut & (F.col("fit") == F.col("equal")))
+    parted = (F.col("fit") > 0) & (F.col("fit") < F.col("equal"))
+    if cuts.where(parted).isEmpty():
+        used = used.withColumn("again", again)
+    else:
+        # Only these equal rows need numbers, so that some of them are used once more and the others not.
+        split = at_cut & parted
+        numbered = with_ordinal(used.where(split).withColumn("place", F.monotonically_increasing_id()), ["of", "place"], "nth").drop("place")
+        first = numbered.groupBy(F.col("of").alias("counted")).agg(F.min("nth").alias("first"))
+        numbered = numbered.join(first, F.col("of").eqNullSafe(F.col("counted"))).withColumn("again", F.col("nth") - F.col("first") < F.col("fit"))
+        used = used.where(~split | split.isNull()).withColumn("again", again).unionByName(numbered.drop("nth", "counted", "first"))
+    return used.withColumn("copies", F.when(F.col("size") > 0, F.col("passes") + F.col("again").cast("int")).otherwise(F.lit(0)))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, most: int = MOST_PASSES) -> DataFrame:
     """The mixed documents, each as often as the mix uses it, with the columns they had.
 
     Documents without words are left out. A null source is a source of its own.
-    Rows that share an id, or a text if they have no id, share a key, and so are used equally often. Only keys and
-    sizes are shuffled, never texts.
+    Of equal rows some may be used once more than others. Only keys and sizes are
+    shuffled, and texts only of equal rows that are used unequally.
     """
     rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
     cuts = source_cuts(saved(sized_documents(docs.select("doc_id", "source", "text")).drop("text"), "mix-sizes"), weights, most)

@@ -3,6 +3,8 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
+
 from leadflow.llm.mixing import mix, mix_sizes
 
 
@@ -65,3 +67,13 @@ def test_long_document_and_missing_ids(spark):
     found = mix_sizes(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
     assert [r.copies for r in found if r.doc_id == 7] == [0]
     assert len({r.copies for r in found if r.size == 50}) == 2
+
+
+def test_equal_rows_are_used_unequally_to_meet_the_target(spark):
+    """Made-up sources: ``a`` and ``null`` hold one row many times."""
+    rows = [(1, "w " * 50, "a")] * 100 + [(n, "v " * 10, "b") for n in range(2, 502)] + [(None, "u " * 20, None)] * 150
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    found = mix_sizes(docs).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in found) == len(rows) and sum(r.taken for r in found) == pytest.approx(13000, abs=60)
+    assert all(abs(r.taken - r.target) <= 25 for r in found)
+    assert mix(docs).count() == mix_sizes(docs).agg(F.sum("copies")).first()[0]
