@@ -21,7 +21,7 @@ from math import comb, inf, log2
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import by_batch, saved, table
@@ -236,9 +236,9 @@ def with_components(marks: DataFrame, distance: int) -> DataFrame:
     distinct = saved(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     roots = smallest_reachable(links(distinct, distance))
     joined = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = F.min("first_id").over(Window.partitionBy("root"))
-    components = joined.select("fingerprint", smallest.alias("component_id"))
-    return marks.join(components, "fingerprint")
+    joined = saved(joined.select("fingerprint", "root", "first_id"), "simhash-roots")
+    smallest = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return marks.join(joined.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
