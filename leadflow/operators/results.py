@@ -166,8 +166,9 @@ def remaining(manifests: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def portal_answers(portal: DataFrame) -> DataFrame:
-    """``answer`` (partner_no, flag, error) of each pair that the portal shows."""
-    return portal.select("tax_id", "unit_no", classify_cells("cell3", "cell4").alias("answer")).dropDuplicates(["tax_id", "unit_no"])
+    """``answer`` (partner_no, flag, error) of each pair that the portal shows; the least of several, so that reruns agree."""
+    shown = portal.select("tax_id", "unit_no", classify_cells("cell3", "cell4").alias("answer"))
+    return shown.groupBy("tax_id", "unit_no").agg(F.min("answer").alias("answer"))
 
 
 def resumed_answers(manifests: DataFrame, answers: DataFrame, portal: DataFrame) -> DataFrame:
