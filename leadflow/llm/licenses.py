@@ -4,7 +4,7 @@ A file's own licences are those whose known wordings it holds, and those that it
 SPDX tags name. A wording may stand anywhere in a file, wrapped and reworded in places. So it is
 compared with every stretch of as many words, by the cosine of sparse word
 counts. Long files are cut into overlapping segments that are searched apart. A segment
-is only searched for wordings whose words it holds often enough.
+is only searched for wordings most of whose words it holds.
 
 As a stretch moves on by one word, one word leaves it and one enters. Each changes the
 scalar product and the squared length by an amount that follows from the places of
@@ -13,13 +13,15 @@ that word alone, so running sums give the cosine at every place.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import saved, table
 
 LEAST_COSINE = 0.91
-SEGMENT = 1024
+SEGMENT = 8192
 """First words of stretches that are searched together."""
 SALTS = 16
 """Files of one folder are dealt to so many tasks."""
@@ -36,54 +38,71 @@ def words(text: Column) -> Column:
 
 
 def known_wordings(wordings: DataFrame) -> DataFrame:
-    """For each word of each wording its ``times``, with the wording's ``n`` words and squared ``length2``."""
+    """Each ``license`` with an ``id`` and the words of a ``wording``."""
     rows = wordings.where("license IS NOT NULL").select("license", "wording").distinct()
-    counts = rows.select("license", F.xxhash64("license", "wording").alias("id"), F.explode(words(F.col("wording"))).alias("word"))
-    counts = counts.groupBy("license", "id", "word").agg(F.count(F.lit(1)).alias("times"))
-    whole = Window.partitionBy("id")
-    counts = counts.select("*", F.sum("times").over(whole).alias("n"), F.sum(F.col("times") * F.col("times")).over(whole).alias("length2"))
-    return saved(counts, "license-wordings")
+    known = rows.select("license", F.xxhash64("license", "wording").alias("id"), words(F.col("wording")).alias("wording"))
+    return saved(known.where(F.size("wording") > 0), "license-wordings")
 
 
-def promising_segments(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
-    """Segments that hold a wording's words so well that a stretch in them could reach the ``least`` cosine.
+def cut(files: DataFrame, longest: int) -> DataFrame:
+    """Segments of the files' ``words``, in place of ``content``. Each begins ``SEGMENT`` words after the last one, and holds all stretches that begin in it."""
+    worded = files.withColumn("words", words(F.col("content"))).drop("content")
+    last = F.greatest(F.floor((F.size("words") - 1) / SEGMENT), F.lit(0)).cast("int")
+    segments = worded.withColumn("segment", F.explode(F.sequence(F.lit(0), last)))
+    return segments.withColumn("words", F.slice("words", F.col("segment") * SEGMENT + 1, F.lit(SEGMENT - 1 + longest)))
+
+
+def likely_wordings(segments: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """For each ``path`` a map from its segments to the ids of wordings that a stretch in them could reach the ``least`` cosine with.
 
     No stretch is closer to a wording than the wording's part that consists of the words
-    it holds. Also, the scalar product of a stretch can't exceed that of its segment, and
-    a stretch of n words is at least as long as the square root of n.
+    it holds.
     """
-    placed = files.select("path", F.size("words").alias("size"), F.posexplode("words").alias("at", "word")).join(known, "word")
-    first = F.floor(F.greatest(F.col("at") - F.col("n") + 1, F.lit(0)) / SEGMENT)
-    placed = placed.withColumn("segment", F.explode(F.sequence(first, F.floor(F.col("at") / SEGMENT))))
-    key = ["path", "size", "segment", "license", "id", "n", "length2"]
-    held = placed.groupBy(*key, "word", "times").agg(F.count(F.lit(1)).alias("found"))
-    totals = held.groupBy(*key).agg(F.sum(F.col("times") * F.col("found")).alias("total"), F.sum(F.col("times") * F.col("times")).alias("part2"))
-    close = (F.col("total") >= least * F.sqrt(F.col("length2") * F.least("n", "size")) - 1e-6) & (F.col("part2") >= least**2 * F.col("length2") - 1e-6)
-    return totals.where(close).select(*key)
+    counts = known.select("id", F.explode("wording").alias("word")).groupBy("id", "word").agg(F.count(F.lit(1)).alias("times"))
+    square = F.col("times") * F.col("times")
+    shares = counts.select("id", "word", (square / F.sum(square).over(Window.partitionBy("id"))).alias("share"))
+    held = segments.select("path", "segment", F.explode(F.array_distinct("words")).alias("word")).join(F.broadcast(shares), "word")
+    likely = held.groupBy("path", "segment", "id").agg(F.sum("share").alias("share")).where(F.col("share") >= least**2 - 1e-6)
+    likely = likely.groupBy("path", "segment").agg(F.collect_list("id").alias("ids"))
+    return likely.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("segment", "ids"))).alias("likely"))
+
+
+def highest_cosine(held: np.ndarray, wording: np.ndarray) -> float:
+    """Of the word counts of ``wording`` and of any as many consecutive words of ``held``; words are numbers."""
+    n, size = min(len(wording), len(held)), len(held)
+    known, times = np.unique(wording, return_counts=True)
+    place = np.searchsorted(known, held).clip(max=len(known) - 1)
+    products = np.append(0, np.cumsum(np.where(known[place] == held, times[place], 0)))
+    # A word adds to the squared length by the copies of it less than n words before, and takes off by those after it.
+    spots = held.astype(np.int64) * (size + n) + np.arange(size)
+    order = np.argsort(spots)
+    spots, rank = spots[order], np.arange(size)
+    before, after = np.empty(size, np.int64), np.empty(size, np.int64)
+    before[order] = rank - np.searchsorted(spots, spots - n + 1)
+    after[order] = np.searchsorted(spots, spots + n - 1, "right") - 1 - rank
+    length2 = np.cumsum(2 * before + 1)[n - 1 :] - np.append(0, np.cumsum(2 * after + 1))[: size - n + 1]
+    return float(np.max((products[n:] - products[:-n]) / np.sqrt(length2 * np.sum(times * times))))
+
+
+def closest(held: pa.Array, wording: pa.Array) -> pa.Array:
+    """``highest_cosine`` of each row's lists of words."""
+    numbers = pa.concat_arrays([held.flatten(), wording.flatten()]).dictionary_encode().indices.to_numpy()
+    ends = np.cumsum(pa.concat_arrays([held.value_lengths(), wording.value_lengths()]).to_numpy())
+    lists = np.split(numbers, ends[:-1])
+    return pa.array([highest_cosine(*pair) for pair in zip(lists[: len(held)], lists[len(held) :])], pa.float64())
 
 
 def best_cosines(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
-    """``path``, ``license`` and highest ``cosine`` wherever it reaches ``least``; ``files`` has ``path`` and ``words``."""
-    segments = promising_segments(files, known, least)
-    begin = F.col("segment") * SEGMENT
-    stretch = F.slice("words", (begin + 1).cast("int"), (F.lit(SEGMENT - 1) + F.col("n")).cast("int"))
-    key = ["path", "license", "id", "segment"]
-    placed = segments.join(files, "path").select(*key, "n", F.col("length2").alias("wording2"), "size", begin.alias("begin"), F.posexplode(stretch).alias("offset", "word"))
-    placed = placed.join(known.select("id", "word", "times"), ["id", "word"], "left").withColumn("at", F.col("begin") + F.col("offset"))
-
-    # Each word enters with the stretch that it ends and leaves n words later; a running sum counts its copies in between.
-    moves = F.array(F.struct(F.col("at").alias("moment"), F.lit(1).alias("step")), F.struct((F.col("at") + F.col("n")).alias("moment"), F.lit(-1).alias("step")))
-    changes = placed.select("*", F.inline(moves))
-    copies = F.sum("step").over(Window.partitionBy(*key, "word").orderBy("moment", "step").rowsBetween(Window.unboundedPreceding, 0))
-    changes = changes.select(
-        *key, "n", "size", "begin", "wording2", F.greatest(F.col("moment") - F.col("n") + 1, "begin").alias("start"),
-        (F.col("step") * F.coalesce("times", F.lit(0))).alias("product"), (2 * F.col("step") * copies - 1).alias("length2"),
-    )
-    last = F.least(F.col("begin") + SEGMENT - 1, F.greatest(F.col("size") - F.col("n"), F.lit(0)))
-    at_start = changes.where(F.col("start") <= last).groupBy(*key, "wording2", "start").agg(F.sum("product").alias("product"), F.sum("length2").alias("length2"))
-    so_far = Window.partitionBy(*key).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    cosine = F.sum("product").over(so_far) / F.sqrt(F.col("wording2") * F.sum("length2").over(so_far))
-    return at_start.select("path", "license", cosine.alias("cosine")).groupBy("path", "license").agg(F.max("cosine").alias("cosine")).where(F.col("cosine") >= least)
+    """``path``, ``license`` and highest ``cosine`` wherever it reaches ``least``; ``files`` has ``path`` and ``content``."""
+    longest = known.agg(F.max(F.size("wording"))).first()[0] or 1
+    # All later steps go by path, so that only the texts are shuffled, and only once.
+    files = files.repartition("path")
+    segments = cut(files.join(likely_wordings(cut(files, longest), known, least), "path"), longest)
+    pairs = segments.withColumn("id", F.explode(F.col("likely")[F.col("segment")])).join(F.broadcast(known), "id")
+    # What is left at the end of a long file is no stretch.
+    pairs = pairs.where((F.col("segment") == 0) | (F.size("words") >= F.size("wording")))
+    compared = pairs.select("path", "license", F.arrow_udf(closest, "double")("words", "wording").alias("cosine"))
+    return compared.where(F.col("cosine") >= least).groupBy("path", "license").agg(F.max("cosine").alias("cosine"))
 
 
 def tagged_licenses(files: DataFrame, wordings: DataFrame) -> DataFrame:
@@ -125,8 +144,7 @@ def scan_licenses(files: DataFrame, wordings: DataFrame, least: float = LEAST_CO
     """
     files = files.where("path IS NOT NULL").select("path", "content")
     known = known_wordings(wordings)
-    worded = files.where("content IS NOT NULL").select("path", words(F.col("content")).alias("words")).dropDuplicates()
-    found = best_cosines(worded, known, least).unionByName(tagged_licenses(files, wordings))
+    found = best_cosines(files.where("content IS NOT NULL"), known, least).unionByName(tagged_licenses(files, wordings))
     own = saved(found.groupBy("path", "license").agg(F.max("cosine").alias("cosine")), "own-licenses")
     without = files.select("path").distinct().join(own, "path", "left_anti")
     taken = saved(inherited(without, own), "inherited-licenses")

@@ -88,3 +88,12 @@ def test_empty_tables(spark):
     some = spark.createDataFrame([("a", "one two", "One", "one two")], nothing.schema)
     assert [scan_licenses(files, wordings).count() for files, wordings in [(nothing, some), (some, nothing)]] == [0, 1]
     assert scan_licenses(some, some).first().license == "One"
+
+
+def test_words_are_not_shuffled(spark, sf001, monkeypatch, capsys):
+    """Only whole texts move between tasks; their single words would take many times the room."""
+    saved = licenses.saved
+    monkeypatch.setattr(licenses, "saved", lambda rows, purpose: rows.explain() or saved(rows, purpose))
+    scan_licenses(*(spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("source_files", "license_texts")))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", capsys.readouterr().out))
+    assert "path" in keys and not [key for key in keys if "path" in key and ("word" in key or "segment" in key)]
