@@ -1,7 +1,8 @@
 """Apply robot answer files as they arrive, whatever micro-batches they arrive in.
 
-Every claimed task has a state of its own, which keeps the first answer line seen so
-far and a timer. Time is what the caller says it is: each run first gathers all lines that
+The state keeps every open claim with the first answer line seen so far and the time when it
+is due. Claims are dealt to a fixed number of slots that share a state and a timer, as calling Python
+for each task by itself takes far longer than the work. Time is what the caller says it is: each run first gathers all lines that
 have arrived, then moves the stream's clock to its ``now``. At this, answered claims give
 their one result row, and claims open for longer than their lifetime expire. So no split of the lines into
 micro-batches changes the result, and no task expires that a waiting line answers.
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from leadflow.operators import queue, results
 from leadflow.schemas import ANSWERS, I, L, S, TS, schema_of
@@ -31,9 +32,13 @@ from leadflow.streaming.common import run_available, sink_output
 # What moves a claim on: the claim itself, an answer line to it, or (without a task) the clock.
 CLAIM_EVENTS = schema_of(("task_id", L), ("customer_id", L), ("unit_id", L), ("claimed_ms", L), ("clock_ms", L))
 LINE_COLUMNS = ["row_idx", "file", "response_id", "status", "partner_no"]
-CLAIM_STATE = schema_of(
-    ("customer_id", L), ("unit_id", L), ("claimed_ms", L), ("row_idx", L), ("file", S), ("response_id", I), ("status", S), ("partner_no", S)
+NO_LINE = (None,) * len(LINE_COLUMNS)
+CLAIM = schema_of(
+    ("task_id", L), ("customer_id", L), ("unit_id", L), ("claimed_ms", L), ("row_idx", L), ("file", S), ("response_id", I), ("status", S), ("partner_no", S)
 )
+CLAIM_STATE = schema_of(("claims", ArrayType(CLAIM)))
+SLOTS = 1024
+"""Must stay the same for as long as a stream's checkpoint is used."""
 SETTLED = schema_of(
     ("task_id", L), ("customer_id", L), ("unit_id", L), ("response_id", I), ("status", S), ("partner_no", S),
     ("answered", L), ("claimed_ms", L), ("settled_ms", L),
@@ -65,29 +70,32 @@ def _line_order(line: tuple) -> list:
     return [(value is not None, value) for value in line]
 
 
-def settle_claim(ttl_ms: int):
-    """The state function of one task; see the module's description."""
+def settle_claims(ttl_ms: int):
+    """The state function of one slot's tasks; see the module's description."""
 
     def settle(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        clock = state.getCurrentWatermarkMs()
+        kept = [tuple(claim) for claim in state.get[0]] if state.exists else []
+        claims, lines = {claim[0]: claim[1:4] for claim in kept}, {claim[0]: claim[4:] for claim in kept if claim[4] is not None}
         if state.hasTimedOut:
-            customer_id, unit_id, claimed_ms, row_idx, _, *answer = state.get
-            state.remove()
-            row = (key[0], customer_id, unit_id, *answer, int(row_idx is not None), claimed_ms, state.getCurrentWatermarkMs())
-            yield pd.DataFrame([row], columns=SETTLED.names).astype({"unit_id": "Int64", "customer_id": "Int64", "response_id": "Int32"})
-            return
-        claim, line = (state.get[:3], state.get[3:]) if state.exists else (None, (None,) * len(LINE_COLUMNS))
-        for frame in frames:
+            due = [task for task, claim in claims.items() if task in lines or claim[2] + ttl_ms < clock]
+            rows = [(task, *claims[task][:2], *lines.get(task, NO_LINE)[2:], int(task in lines), claims[task][2], clock) for task in due]
+            for task in due:
+                del claims[task]
+            yield pd.DataFrame(rows, columns=SETTLED.names, dtype=object).astype({"unit_id": "Int64", "customer_id": "Int64", "response_id": "Int32"})
+        for frame in frames if not state.hasTimedOut else ():
             for event in frame.itertuples():
                 if not pd.isna(event.claimed_ms):
-                    claim = (_whole(event.customer_id), _whole(event.unit_id), int(event.claimed_ms))
+                    claims[event.task_id] = (_whole(event.customer_id), _whole(event.unit_id), int(event.claimed_ms))
                 elif not pd.isna(event.row_idx):
                     new = (int(event.row_idx), event.file, _whole(event.response_id), event.status, event.partner_no)
-                    line = new if line[0] is None else min(line, new, key=_line_order)
-        if claim is None:  # the clock, or a line for a task that is not claimed or has been settled
+                    lines[event.task_id] = min(lines.get(event.task_id, new), new, key=_line_order)
+        if not claims:  # only the clock, or lines for tasks that are not claimed or have been settled
+            if state.exists:
+                state.remove()
             return
-        state.update((*claim, *line))
-        soonest = state.getCurrentWatermarkMs() + 1
-        state.setTimeoutTimestamp(soonest if line[0] is not None else max(soonest, claim[2] + ttl_ms))
+        state.update(([(task, *claim, *lines.get(task, NO_LINE)) for task, claim in claims.items()],))
+        state.setTimeoutTimestamp(max(clock + 1, min(0 if task in lines else claim[2] + ttl_ms for task, claim in claims.items())))
 
     return settle
 
@@ -129,8 +137,11 @@ def apply_stream(
     lines = results.correlate_to(answers, index).where("matched").select("task_id", *LINE_COLUMNS)
     told = spark.readStream.schema(CLAIM_EVENTS).parquet(folder)
     events = told.unionByName(lines, allowMissingColumns=True).withColumn("clock", F.timestamp_millis("clock_ms"))
-    settled = events.withWatermark("clock", "0 seconds").groupBy("task_id").applyInPandasWithState(
-        settle_claim(int(ttl.total_seconds() * 1000)), SETTLED, CLAIM_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    events = events.withColumn("slot", F.pmod(F.xxhash64("task_id"), F.lit(SLOTS)))
+    # Pandas would round long ids in columns with nulls.
+    exact = {"task_id": F.coalesce("task_id", F.lit(-1)), "customer_id": F.col("customer_id").cast("string"), "unit_id": F.col("unit_id").cast("string")}
+    settled = events.withColumns(exact).withWatermark("clock", "0 seconds").groupBy("slot").applyInPandasWithState(
+        settle_claims(int(ttl.total_seconds() * 1000)), SETTLED, CLAIM_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
     def run() -> None:

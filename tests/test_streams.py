@@ -90,6 +90,20 @@ def test_claims_settle_once_and_expire_when_their_time_is_up(spark, tmp_path):
         run([], 30)
 
 
+def test_many_claims_share_a_state(spark, tmp_path):
+    """Made-up claims with long ids, every other one answered and some without an installation."""
+    claimed, out, name, far = datetime(2024, 1, 1, 10), str(tmp_path / "out"), "batch_20240101_100000_00", 2**60 + 1
+    ids = [far + i for i in range(3000)]
+    tasks = spark.createDataFrame([(i, i + 1, None if i % 3 else i + 2, None, None, "processing", False, claimed, claimed, None) for i in ids], TASKS)
+    manifests = spark.createDataFrame([(name, "", len(ids), False, [(i, f"{i - far}", "1", "pending") for i in ids])], MANIFESTS)
+    lines = [(f"results/{name}.csv", i - far, f"{i - far}", "1", f"{i - far}", "S", "") for i in ids[::2]]
+    spark.createDataFrame(lines, ANSWERS).write.parquet(str(tmp_path / "inbox"))
+    stream_results.apply_stream(spark, stream_folder(spark, str(tmp_path / "inbox"), ANSWERS), manifests, tasks, out, claimed + timedelta(minutes=5))
+    found = sorted((r.task_id, r.customer_id, r.unit_id, r.partner_no) for r in stream_results.appended_output(spark, out).collect())
+    assert found == [(i, i + 1, None if i % 3 else i + 2, f"{i - far}") for i in ids[::2]]
+    assert 0 < spark.read.format("statestore").load(f"{out}/checkpoint").count() <= 1024
+
+
 def test_replayed_micro_batch_replaces_its_output(spark, tmp_path):
     from leadflow.streaming.common import all_output, earlier_output, write_batch_output
 
