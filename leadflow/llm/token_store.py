@@ -148,6 +148,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, pac
                         ids, counts, frames, held = [], [], [], 0
         if ids:
             yield row()
+        # The process lives on, maybe for other work; the frequent pieces stay for a next part.
+        _encoder(tokenizer)[0].shrink()
 
     order = (F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)

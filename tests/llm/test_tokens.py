@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from leadflow.llm.pieces import PieceTable
@@ -78,3 +79,21 @@ def test_piece_table_stays_within_its_bytes():
         assert [list(found) for found in table.look_up(texts)] == [[len(piece) for piece in texts[0]]]
         assert table.held == table.size(table) < 2 << 20
     assert "often" in table
+
+
+def test_a_written_store_leaves_little_in_the_processes(spark, tmp_path):
+    """They may go on with other work. Every word of the made-up texts is new."""
+    path, one_part = f"{tokenizer_dir}/byte_bpe_50k.json", "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+
+    def held(batches):
+        from leadflow.llm.token_store import _encoder
+
+        yield from (pa.RecordBatch.from_pydict({"held": [_encoder(path)[0].held]}) for _ in batches)
+
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 10), i -> hex(xxhash64(id, i))), ' ') AS text")
+    spark.conf.set(one_part, "false")
+    try:
+        write_store(docs, f"{tmp_path}/store", path)
+    finally:
+        spark.conf.unset(one_part)
+    assert max(row.held for row in spark.range(0, 16, 1, 16).mapInArrow(held, "held long").collect()) < 30 << 20
