@@ -13,8 +13,6 @@ that word alone, so running sums give the cosine at every place.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +36,13 @@ def words(text: Column) -> Column:
 
 
 def known_wordings(wordings: DataFrame) -> DataFrame:
-    """Each ``license`` with an ``id`` and the words of a ``wording``."""
+    """For each word of each wording its ``times``, with the wording's ``n`` words and squared ``length2``."""
     rows = wordings.where("license IS NOT NULL").select("license", "wording").distinct()
-    known = rows.select("license", F.xxhash64("license", "wording").alias("id"), words(F.col("wording")).alias("wording"))
-    return saved(known.where(F.size("wording") > 0), "license-wordings")
+    counts = rows.select("license", F.xxhash64("license", "wording").alias("id"), F.explode(words(F.col("wording"))).alias("word"))
+    counts = counts.groupBy("license", "id", "word").agg(F.count(F.lit(1)).alias("times"))
+    whole = Window.partitionBy("id")
+    counts = counts.select("*", F.sum("times").over(whole).alias("n"), F.sum(F.col("times") * F.col("times")).over(whole).alias("length2"))
+    return saved(counts, "license-wordings")
 
 
 def cut(files: DataFrame, longest: int) -> DataFrame:
@@ -58,51 +59,40 @@ def likely_wordings(segments: DataFrame, known: DataFrame, least: float) -> Data
     No stretch is closer to a wording than the wording's part that consists of the words
     it holds.
     """
-    counts = known.select("id", F.explode("wording").alias("word")).groupBy("id", "word").agg(F.count(F.lit(1)).alias("times"))
-    square = F.col("times") * F.col("times")
-    shares = counts.select("id", "word", (square / F.sum(square).over(Window.partitionBy("id"))).alias("share"))
+    shares = known.select("id", "word", (F.col("times") * F.col("times") / F.col("length2")).alias("share"))
     held = segments.select("path", "segment", F.explode(F.array_distinct("words")).alias("word")).join(F.broadcast(shares), "word")
     likely = held.groupBy("path", "segment", "id").agg(F.sum("share").alias("share")).where(F.col("share") >= least**2 - 1e-6)
     likely = likely.groupBy("path", "segment").agg(F.collect_list("id").alias("ids"))
     return likely.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("segment", "ids"))).alias("likely"))
 
 
-def highest_cosine(held: np.ndarray, wording: np.ndarray) -> float:
-    """Of the word counts of ``wording`` and of any as many consecutive words of ``held``; words are numbers."""
-    n, size = min(len(wording), len(held)), len(held)
-    known, times = np.unique(wording, return_counts=True)
-    place = np.searchsorted(known, held).clip(max=len(known) - 1)
-    products = np.append(0, np.cumsum(np.where(known[place] == held, times[place], 0)))
-    # A word adds to the squared length by the copies of it less than n words before, and takes off by those after it.
-    spots = held.astype(np.int64) * (size + n) + np.arange(size)
-    order = np.argsort(spots)
-    spots, rank = spots[order], np.arange(size)
-    before, after = np.empty(size, np.int64), np.empty(size, np.int64)
-    before[order] = rank - np.searchsorted(spots, spots - n + 1)
-    after[order] = np.searchsorted(spots, spots + n - 1, "right") - 1 - rank
-    length2 = np.cumsum(2 * before + 1)[n - 1 :] - np.append(0, np.cumsum(2 * after + 1))[: size - n + 1]
-    return float(np.max((products[n:] - products[:-n]) / np.sqrt(length2 * np.sum(times * times))))
-
-
-def closest(held: pa.Array, wording: pa.Array) -> pa.Array:
-    """``highest_cosine`` of each row's lists of words."""
-    numbers = pa.concat_arrays([held.flatten(), wording.flatten()]).dictionary_encode().indices.to_numpy()
-    ends = np.cumsum(pa.concat_arrays([held.value_lengths(), wording.value_lengths()]).to_numpy())
-    lists = np.split(numbers, ends[:-1])
-    return pa.array([highest_cosine(*pair) for pair in zip(lists[: len(held)], lists[len(held) :])], pa.float64())
-
-
 def best_cosines(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
     """``path``, ``license`` and highest ``cosine`` wherever it reaches ``least``; ``files`` has ``path`` and ``content``."""
-    longest = known.agg(F.max(F.size("wording"))).first()[0] or 1
+    longest = known.agg(F.max("n")).first()[0] or 1
     # All later steps go by path, so that only the texts are shuffled, and only once.
     files = files.repartition("path")
-    segments = cut(files.join(likely_wordings(cut(files, longest), known, least), "path"), longest)
-    pairs = segments.withColumn("id", F.explode(F.col("likely")[F.col("segment")])).join(F.broadcast(known), "id")
+    likely = files.join(likely_wordings(cut(files, longest), known, least), "path").withColumn("file", F.monotonically_increasing_id())
+    lengths = known.select("license", "id", "n", F.col("length2").alias("wording2")).distinct()
+    pairs = cut(likely, longest).withColumn("id", F.explode(F.col("likely")[F.col("segment")])).join(F.broadcast(lengths), "id")
     # What is left at the end of a long file is no stretch.
-    pairs = pairs.where((F.col("segment") == 0) | (F.size("words") >= F.size("wording")))
-    compared = pairs.select("path", "license", F.arrow_udf(closest, "double")("words", "wording").alias("cosine"))
-    return compared.where(F.col("cosine") >= least).groupBy("path", "license").agg(F.max("cosine").alias("cosine"))
+    pairs = pairs.where((F.col("segment") == 0) | (F.size("words") >= F.col("n")))
+    key = ["path", "file", "segment", "id"]
+    last = F.greatest(F.least(F.size("words") - F.col("n"), F.lit(SEGMENT - 1)), F.lit(0)).alias("last")
+    placed = pairs.select(*key, "license", "n", "wording2", last, F.posexplode(F.slice("words", F.lit(1), (F.lit(SEGMENT - 1) + F.col("n")).cast("int"))).alias("at", "word"))
+    placed = placed.join(F.broadcast(known.select("id", "word", "times")), ["id", "word"], "left")
+
+    # Each word enters with the stretch that it ends and leaves n words later; a running sum counts its copies in between.
+    moves = F.array(F.struct(F.col("at").cast("long").alias("moment"), F.lit(1).alias("step")), F.struct((F.col("at") + F.col("n")).alias("moment"), F.lit(-1).alias("step")))
+    changes = placed.select("*", F.inline(moves))
+    copies = F.sum("step").over(Window.partitionBy(*key, "word").orderBy("moment", "step").rowsBetween(Window.unboundedPreceding, 0))
+    changes = changes.select(
+        *key, "license", "wording2", "last", F.greatest(F.col("moment") - F.col("n") + 1, F.lit(0)).alias("start"),
+        (F.col("step") * F.coalesce("times", F.lit(0))).alias("product"), (2 * F.col("step") * copies - 1).alias("length2"),
+    )
+    at_start = changes.where(F.col("start") <= F.col("last")).groupBy(*key, "license", "wording2", "start").agg(F.sum("product").alias("product"), F.sum("length2").alias("length2"))
+    so_far = Window.partitionBy(*key).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    cosine = F.sum("product").over(so_far) / F.sqrt(F.col("wording2") * F.sum("length2").over(so_far))
+    return at_start.select("path", "license", cosine.alias("cosine")).groupBy("path", "license").agg(F.max("cosine").alias("cosine")).where(F.col("cosine") >= least)
 
 
 def tagged_licenses(files: DataFrame, wordings: DataFrame) -> DataFrame:
