@@ -57,12 +57,16 @@ def likely_wordings(segments: DataFrame, known: DataFrame, least: float) -> Data
     """For each ``path`` a map from its segments to the ids of wordings that a stretch in them could reach the ``least`` cosine with.
 
     No stretch is closer to a wording than the wording's part that consists of the words
-    it holds.
+    it holds. Also, the scalar product of a stretch can't exceed that of its segment, and
+    a stretch of n words is at least as long as the square root of n.
     """
-    shares = known.select("id", "word", (F.col("times") * F.col("times") / F.col("length2")).alias("share"))
-    held = segments.select("path", "segment", F.explode(F.array_distinct("words")).alias("word")).join(F.broadcast(shares), "word")
-    likely = held.groupBy("path", "segment", "id").agg(F.sum("share").alias("share")).where(F.col("share") >= least**2 - 1e-6)
-    likely = likely.groupBy("path", "segment").agg(F.collect_list("id").alias("ids"))
+    key = ["path", "segment", "size", "id", "n", "length2"]
+    held = segments.select("path", "segment", F.size("words").alias("size"), F.explode("words").alias("word")).groupBy("path", "segment", "size", "word").agg(F.count(F.lit(1)).alias("found"))
+    met = held.join(F.broadcast(known), "word").groupBy(*key).agg(
+        F.sum(F.col("times") * F.col("times")).alias("part2"), F.sum(F.col("times") * F.col("found")).alias("total"),
+    )
+    likely = met.where((F.col("part2") >= least**2 * F.col("length2") - 1e-6) & (F.col("total") >= least * F.sqrt(F.col("length2") * F.least("n", "size")) - 1e-6))
+    likely = likely.groupBy("path", "segment").agg(F.collect_set("id").alias("ids"))
     return likely.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("segment", "ids"))).alias("likely"))
 
 
@@ -78,7 +82,7 @@ def best_cosines(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
     pairs = pairs.where((F.col("segment") == 0) | (F.size("words") >= F.col("n")))
     key = ["path", "file", "segment", "id"]
     last = F.greatest(F.least(F.size("words") - F.col("n"), F.lit(SEGMENT - 1)), F.lit(0)).alias("last")
-    placed = pairs.select(*key, "license", "n", "wording2", last, F.posexplode(F.slice("words", F.lit(1), (F.lit(SEGMENT - 1) + F.col("n")).cast("int"))).alias("at", "word"))
+    placed = pairs.select(*key, "n", "wording2", last, F.posexplode(F.slice("words", F.lit(1), (F.lit(SEGMENT - 1) + F.col("n")).cast("int"))).alias("at", "word"))
     placed = placed.join(F.broadcast(known.select("id", "word", "times")), ["id", "word"], "left")
 
     # Each word enters with the stretch that it ends and leaves n words later; a running sum counts its copies in between.
@@ -86,13 +90,14 @@ def best_cosines(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
     changes = placed.select("*", F.inline(moves))
     copies = F.sum("step").over(Window.partitionBy(*key, "word").orderBy("moment", "step").rowsBetween(Window.unboundedPreceding, 0))
     changes = changes.select(
-        *key, "license", "wording2", "last", F.greatest(F.col("moment") - F.col("n") + 1, F.lit(0)).alias("start"),
+        *key, "wording2", "last", F.greatest(F.col("moment") - F.col("n") + 1, F.lit(0)).alias("start"),
         (F.col("step") * F.coalesce("times", F.lit(0))).alias("product"), (2 * F.col("step") * copies - 1).alias("length2"),
     )
-    at_start = changes.where(F.col("start") <= F.col("last")).groupBy(*key, "license", "wording2", "start").agg(F.sum("product").alias("product"), F.sum("length2").alias("length2"))
+    at_start = changes.where(F.col("start") <= F.col("last")).groupBy(*key, "wording2", "start").agg(F.sum("product").alias("product"), F.sum("length2").alias("length2"))
     so_far = Window.partitionBy(*key).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
     cosine = F.sum("product").over(so_far) / F.sqrt(F.col("wording2") * F.sum("length2").over(so_far))
-    return at_start.select("path", "license", cosine.alias("cosine")).groupBy("path", "license").agg(F.max("cosine").alias("cosine")).where(F.col("cosine") >= least)
+    found = at_start.select("path", "id", cosine.alias("cosine")).where(F.col("cosine") >= least).join(F.broadcast(lengths.select("id", "license")), "id")
+    return found.groupBy("path", "license").agg(F.max("cosine").alias("cosine"))
 
 
 def tagged_licenses(files: DataFrame, wordings: DataFrame) -> DataFrame:
