@@ -12,6 +12,9 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+
 #: A space before a visible character of any script opens a new word for byte-level tokenizers.
 BEFORE_WORD = re.compile(r" (?=[^\s\0])")
 #: Tokenizers that fold runs of spaces into tokens, written with U+2581, need a lone space.
@@ -39,6 +42,44 @@ def byte_batches(texts: Iterable[str | None], cut: re.Pattern, size: int = 1 <<
         yield batch
 
 
+#: The first two bytes of characters beyond ASCII that are, or may be, white space.
+_WIDE_SPACE = np.array([0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380])
+_LETTER = np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", "uint8"))
+_OTHER_ASCII = ~_LETTER & (np.arange(256) < 0x80)
+
+
+def word_pieces(texts: list[str], whole: tuple[str, ...] = ()) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The texts cut into words for a byte-level tokenizer, as one array; and where each text begins in it, then its end.
+
+    Cuts lie before the spaces that open a word, and between an ASCII letter and
+    another ASCII sign, so that "word", "word," and "word." share a piece. Texts with a
+    string of ``whole``, which must stay in one piece, are only cut before spaces; no such
+    string may hold a space. No text may be empty. The pieces share the memory of the joined texts.
+    """
+    _, offsets, data = pa.array(texts, pa.large_string()).buffers()
+    ends = np.frombuffer(offsets, "int64")[: len(texts) + 1]
+    signs = np.frombuffer(data, "uint8")[: ends[-1]]
+    spaces = np.flatnonzero(signs[:-2] == 0x20)
+    following = signs[spaces + 1].astype("uint16")
+    opens = (following > 0x20) & ~np.isin(following << 8 | signs[spaces + 2], _WIDE_SPACE)
+    cut = np.zeros(len(signs) + 1, bool)
+    cut[1:-1] = _LETTER[signs[:-1]] & _OTHER_ASCII[signs[1:]]
+    for i, text in enumerate(texts) if whole else ():
+        if any(string in text for string in whole):
+            cut[ends[i] : ends[i + 1]] = False
+    before_word = spaces[opens]
+    cut[before_word[~np.isin(before_word + 1, ends)]] = True  # what follows the last sign of a text belongs to another
+    cut[ends] = True
+    cuts = np.flatnonzero(cut)
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, ends)
+
+
+def may_follow(piece: str, before: str) -> bool:
+    """Whether the pieces are parted as by ``word_pieces`` when they are joined."""
+    opens_word = piece[0] == " " and BEFORE_WORD.match(piece) is not None
+    return opens_word or (before[-1].isascii() and before[-1].isalpha() and piece[0].isascii() and not piece[0].isalpha())
+
+
 class PieceTable(dict):
     """What ``encode`` gives for each piece seen so far, in at most about ``most`` bytes and one batch of texts."""
 

@@ -19,6 +19,7 @@ import hashlib
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import by_batch, table, tokenizer_file
-from leadflow.llm.pieces import BEFORE_WORD, PieceTable, byte_batches
+from leadflow.llm.pieces import BEFORE_WORD, PieceTable, byte_batches, may_follow, word_pieces
 from leadflow.session import work_dir
 
 PACK = (
@@ -40,12 +41,14 @@ PACK_ARROW = pa.schema(
     + [(name, pa.list_(pa.int64())) for name in ("doc_ids", "n_tokens", "offsets")]
     + [("frames", pa.binary())]
 )
-_OPENS_TEXT = "\0"
+
+BATCH = 4 << 20
+"""Characters that are encoded together; the more, the fewer different words in all."""
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> tuple[PieceTable, int]:
-    """Serialized ids by piece, and the bytes of an id; kept for the life of the worker process."""
+def _encoder(path: str) -> tuple[PieceTable, int, tuple[str, ...]]:
+    """Serialized ids by piece, the bytes of an id, and the special tokens; kept for the life of the worker process."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -53,35 +56,43 @@ def _encoder(path: str) -> tuple[PieceTable, int]:
     special = tokenizer.get_added_tokens_decoder()
     if any(" " in token.content for token in special.values()):
         raise ValueError("texts can't be cut at spaces for a tokenizer whose special tokens contain one")
-    # A special token parts the pieces of a group: the library takes far longer for many short texts.
-    mark_id, mark = next(((i, t.content) for i, t in special.items() if not (t.lstrip or t.rstrip or t.single_word)), (None, None))
+    # A byte-level vocabulary writes each byte as one character.
+    vocabulary = tokenizer.get_vocab()
+    n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, "int64")
+    n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for i, token in special.items():
+        n_bytes[i] = len(token.content.encode())
 
     def encode(pieces: list[str]) -> Iterator[bytes]:
-        whole = [piece[1:] if piece[0] == _OPENS_TEXT else f" {piece}" for piece in pieces]
-        size = 1 if mark is None or any(mark in piece for piece in whole) else 64
-        groups = [whole[i : i + size] for i in range(0, len(whole), size)]
-        for group, found in zip(groups, tokenizer.encode_batch_fast([(mark or "").join(g) for g in groups], add_special_tokens=False), strict=True):
+        # The library takes far longer for many short texts, so pieces are joined where that merges none.
+        opening = [i for i, (before, piece) in enumerate(pairwise(pieces), 1) if not may_follow(piece, before)]
+        for first, end in pairwise(sorted({0, *opening, *range(0, len(pieces), 1024), len(pieces)})):
+            group = pieces[first:end]
+            [found] = tokenizer.encode_batch_fast(["".join(group)], add_special_tokens=False)
             ids = np.array(found.ids, f"<u{width}")
-            ends = [*(np.flatnonzero(ids == mark_id).tolist() if size > 1 else ()), len(ids)]
-            data, start = ids.tobytes(), 0
-            for _, end in zip(group, ends, strict=True):
-                yield data[start * width : end * width]
-                start = end + 1
+            reached, wanted = np.cumsum(n_bytes[ids]), np.cumsum([len(piece.encode()) for piece in group])
+            ends = np.searchsorted(reached, wanted) + 1
+            if len(reached) == ends[-1] and (reached[ends - 1] == wanted).all():
+                data = ids.tobytes()
+                yield from (data[a:b] for a, b in pairwise([0, *(ends * width).tolist()]))
+            else:  # a special token that takes up the space around it
+                yield from (np.array(alone.ids, f"<u{width}").tobytes() for alone in tokenizer.encode_batch_fast(group, add_special_tokens=False))
 
-    return PieceTable(encode), width
+    return PieceTable(encode), width, tuple(token.content for token in special.values())
 
 
 def serialized(texts: list[str | None], path: str, end_id: int = 0) -> tuple[list[bytes], int]:
     """The ids of each text and the end id, as little-endian bytes; and the bytes of an id."""
-    known, width = _encoder(path)
-    parts: list[list[bytes]] = [[] for _ in texts]
-    for batch in byte_batches(texts, BEFORE_WORD):
-        pieces = [BEFORE_WORD.split(part) for _, _, part in batch]
-        for (_, opens, _), words in zip(batch, pieces, strict=True):
-            if opens:
-                words[0] = _OPENS_TEXT + words[0]
-        for (row, _, _), ids in zip(batch, known.look_up(pieces), strict=True):
-            parts[row].append(b"".join(ids))
+    known, width, special = _encoder(path)
+    parts: list[list[memoryview]] = [[] for _ in texts]
+    for batch in byte_batches(texts, BEFORE_WORD, BATCH):
+        pieces, bounds = word_pieces([part if opens else f" {part}" for _, opens, part in batch], special)
+        # Each different piece is looked up once; Arrow lays out the ids of all.
+        different = pieces.dictionary_encode()
+        [ids] = known.look_up([different.dictionary.to_numpy(zero_copy_only=False).tolist()])
+        _, offsets, data = pa.array(ids, pa.large_binary()).take(different.indices).buffers()
+        for (row, _, _), (start, end) in zip(batch, pairwise(np.frombuffer(offsets, "int64")[bounds]), strict=True):
+            parts[row].append(memoryview(data)[start:end])
     end = end_id.to_bytes(width, "little")
     return [b"".join([*part, end]) for part in parts], width
 
@@ -134,8 +145,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, pac
             return pa.RecordBatch.from_arrays([pa.array([cell], field.type) for cell, field in zip(cells, PACK_ARROW, strict=True)], schema=PACK_ARROW)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                some = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 1024):
+                some = batch.slice(start, 1024)
                 texts, width = serialized(some["text"].to_pylist(), tokenizer, end_id)
                 for doc_id, text in zip(some["doc_id"].to_pylist(), texts, strict=True):
                     frames.append(compressor.compress(text))

@@ -72,6 +72,26 @@ def test_pieces_of_any_script_equal_the_library():
     assert lengths(texts, model).tolist() == [len(ids) for ids in sentencepiece.SentencePieceProcessor(model_file=model).encode(texts)]
 
 
+def test_words_next_to_other_signs_equal_the_library():
+    """Made-up texts of words, contractions, parts of special tokens and white space, joined in any order."""
+    from tokenizers import Tokenizer
+
+    rng = random.Random(7)
+    signs = ["we", "They", "'s", "'re", "'", "ll", "12", ",", ".", "...", "(", "<|endoftext", "|>", "<|endoftext|>", "é", "ñ,", "“", "— ", "\u2003x", "\xa0", "ế", "\n", "\n\n", "\t", "\r\n", "_", "\0", *" " * 10]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(20_000)]
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    expected = [np.array([*found.ids, 0], "<u2").tobytes() for found in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert serialized(texts, path)[0] == expected
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    from leadflow.llm.token_store import _encoder
+
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    serialized(["so zyxwv zyxwv, zyxwv. zyxwv! zyxwv's zyxwv\nzyxwv; zyxwv"], path)
+    assert [piece for piece in _encoder(path)[0] if "zyxwv" in piece] == [" zyxwv", "\nzyxwv"]
+
+
 def test_piece_table_stays_within_its_bytes():
     table = PieceTable(lambda pieces: map(len, pieces), most=1 << 20)
     for n in range(200):
