@@ -4,7 +4,8 @@ A file's own licences are those whose known wordings it holds, and those that it
 SPDX tags name. A wording may stand anywhere in a file, wrapped and reworded in places. So it is
 compared with every stretch of as many words, by the cosine of sparse word
 counts. Long files are cut into overlapping segments that are searched apart. A segment
-is only searched for wordings most of whose words it holds.
+is only searched for wordings most of whose words it holds, and not for those that it
+holds word for word.
 
 As a stretch moves on by one word, one word leaves it and one enters. Each changes the
 scalar product and the squared length by an amount that follows from the places of
@@ -35,10 +36,19 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit("([a-z0-9]+)"), 1)
 
 
+def spelled(words: Column) -> Column:
+    """The words with one space around each, so that one text holds another's words in a row exactly if it holds its spelling."""
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
+def wording_id() -> Column:
+    return F.xxhash64("license", "wording").alias("id")
+
+
 def known_wordings(wordings: DataFrame) -> DataFrame:
     """For each word of each wording its ``times``, with the wording's ``n`` words and squared ``length2``."""
     rows = wordings.where("license IS NOT NULL").select("license", "wording").distinct()
-    counts = rows.select("license", F.xxhash64("license", "wording").alias("id"), F.explode(words(F.col("wording"))).alias("word"))
+    counts = rows.select("license", wording_id(), F.explode(words(F.col("wording"))).alias("word"))
     counts = counts.groupBy("license", "id", "word").agg(F.count(F.lit(1)).alias("times"))
     whole = Window.partitionBy("id")
     counts = counts.select("*", F.sum("times").over(whole).alias("n"), F.sum(F.col("times") * F.col("times")).over(whole).alias("length2"))
@@ -61,7 +71,9 @@ def likely_wordings(segments: DataFrame, known: DataFrame, least: float) -> Data
     a stretch of n words is at least as long as the square root of n.
     """
     key = ["path", "segment", "size", "id", "n", "length2"]
-    held = segments.select("path", "segment", F.size("words").alias("size"), F.explode("words").alias("word")).groupBy("path", "segment", "size", "word").agg(F.count(F.lit(1)).alias("found"))
+    held = segments.select("path", "segment", F.size("words").alias("size"), F.explode("words").alias("word"))
+    # Most words of a text are in no wording, so they are dropped before any are counted.
+    held = held.join(F.broadcast(known.select("word").distinct()), "word").groupBy("path", "segment", "size", "word").agg(F.count(F.lit(1)).alias("found"))
     met = held.join(F.broadcast(known), "word").groupBy(*key).agg(
         F.sum(F.col("times") * F.col("times")).alias("part2"), F.sum(F.col("times") * F.col("found")).alias("total"),
     )
@@ -70,33 +82,42 @@ def likely_wordings(segments: DataFrame, known: DataFrame, least: float) -> Data
     return likely.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("segment", "ids"))).alias("likely"))
 
 
-def best_cosines(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
+def to_search() -> Column:
+    """The ``words`` to compare with a ``wording``; null where ``text`` holds that very wording, as no stretch is closer."""
+    return F.when(~F.contains("text", "wording"), F.slice("words", F.lit(1), (F.lit(SEGMENT - 1) + F.col("n")).cast("int")))
+
+
+def best_cosines(files: DataFrame, wordings: DataFrame, least: float) -> DataFrame:
     """``path``, ``license`` and highest ``cosine`` wherever it reaches ``least``; ``files`` has ``path`` and ``content``."""
+    known = known_wordings(wordings)
     longest = known.agg(F.max("n")).first()[0] or 1
     # All later steps go by path, so that only the texts are shuffled, and only once.
     files = files.repartition("path")
-    likely = files.join(likely_wordings(cut(files, longest), known, least), "path").withColumn("file", F.monotonically_increasing_id())
+    likely = files.join(likely_wordings(cut(files, longest), known, least), "path")
     lengths = known.select("license", "id", "n", F.col("length2").alias("wording2")).distinct()
-    pairs = cut(likely, longest).withColumn("id", F.explode(F.col("likely")[F.col("segment")])).join(F.broadcast(lengths), "id")
+    spellings = wordings.select(wording_id(), spelled(words(F.col("wording"))).alias("wording")).distinct()
+    pairs = cut(likely, longest).withColumn("text", spelled(F.col("words"))).withColumn("id", F.explode(F.col("likely")[F.col("segment")])).drop("likely")
+    pairs = pairs.join(F.broadcast(lengths.join(spellings, "id")), "id")
     # What is left at the end of a long file is no stretch.
-    pairs = pairs.where((F.col("segment") == 0) | (F.size("words") >= F.col("n")))
-    key = ["path", "file", "segment", "id"]
+    pairs = pairs.where((F.col("segment") == 0) | (F.size("words") >= F.col("n"))).withColumn("pair", F.monotonically_increasing_id())
     last = F.greatest(F.least(F.size("words") - F.col("n"), F.lit(SEGMENT - 1)), F.lit(0)).alias("last")
-    placed = pairs.select(*key, "n", "wording2", last, F.posexplode(F.slice("words", F.lit(1), (F.lit(SEGMENT - 1) + F.col("n")).cast("int"))).alias("at", "word"))
+    # A pair without words to search gives one row without a word.
+    placed = pairs.select("pair", "path", "id", "n", "wording2", last, F.posexplode_outer(to_search()).alias("at", "word"))
     placed = placed.join(F.broadcast(known.select("id", "word", "times")), ["id", "word"], "left")
 
-    # Each word enters with the stretch that it ends and leaves n words later; a running sum counts its copies in between.
-    moves = F.array(F.struct(F.col("at").cast("long").alias("moment"), F.lit(1).alias("step")), F.struct((F.col("at") + F.col("n")).alias("moment"), F.lit(-1).alias("step")))
-    changes = placed.select("*", F.inline(moves))
-    copies = F.sum("step").over(Window.partitionBy(*key, "word").orderBy("moment", "step").rowsBetween(Window.unboundedPreceding, 0))
+    # Each word enters with the stretch that it ends and, if another stretch follows, leaves n words later; a running sum counts its copies in between.
+    enters, leaves = (F.struct((F.col("at") + after).alias("moment"), F.lit(step).alias("step")) for after, step in ((F.lit(0), 1), (F.col("n").cast("int"), -1)))
+    changes = placed.select("*", F.inline(F.when(F.col("at") < F.col("last"), F.array(enters, leaves)).otherwise(F.array(enters))))
+    # The number of the pair comes first, as it tells most rows apart when they are sorted.
+    copies = F.sum("step").over(Window.partitionBy("pair", "word", "path").orderBy("moment", "step").rowsBetween(Window.unboundedPreceding, 0))
     changes = changes.select(
-        *key, "wording2", "last", F.greatest(F.col("moment") - F.col("n") + 1, F.lit(0)).alias("start"),
+        "pair", "path", "id", "wording2", F.col("word").isNull().alias("verbatim"), F.greatest(F.col("moment") - F.col("n") + 1, F.lit(0)).cast("int").alias("start"),
         (F.col("step") * F.coalesce("times", F.lit(0))).alias("product"), (2 * F.col("step") * copies - 1).alias("length2"),
     )
-    at_start = changes.where(F.col("start") <= F.col("last")).groupBy(*key, "wording2", "start").agg(F.sum("product").alias("product"), F.sum("length2").alias("length2"))
-    so_far = Window.partitionBy(*key).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    cosine = F.sum("product").over(so_far) / F.sqrt(F.col("wording2") * F.sum("length2").over(so_far))
-    found = at_start.select("path", "id", cosine.alias("cosine")).where(F.col("cosine") >= least).join(F.broadcast(lengths.select("id", "license")), "id")
+    # All changes of one start count together.
+    so_far = Window.partitionBy("pair", "path").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    cosine = F.when(F.col("verbatim"), 1.0).otherwise(F.sum("product").over(so_far) / F.sqrt(F.col("wording2") * F.sum("length2").over(so_far)))
+    found = changes.select("path", "id", cosine.alias("cosine")).where(F.col("cosine") >= least).join(F.broadcast(lengths.select("id", "license")), "id")
     return found.groupBy("path", "license").agg(F.max("cosine").alias("cosine"))
 
 
@@ -138,8 +159,7 @@ def scan_licenses(files: DataFrame, wordings: DataFrame, least: float = LEAST_CO
     path are left out, as are further columns.
     """
     files = files.where("path IS NOT NULL").select("path", "content")
-    known = known_wordings(wordings)
-    found = best_cosines(files.where("content IS NOT NULL"), known, least).unionByName(tagged_licenses(files, wordings))
+    found = best_cosines(files.where("content IS NOT NULL"), wordings, least).unionByName(tagged_licenses(files, wordings))
     own = saved(found.groupBy("path", "license").agg(F.max("cosine").alias("cosine")), "own-licenses")
     without = files.select("path").distinct().join(own, "path", "left_anti")
     taken = saved(inherited(without, own), "inherited-licenses")

@@ -5,7 +5,7 @@ from math import sqrt
 import pytest
 
 from leadflow.llm import licenses
-from leadflow.llm.licenses import scan_licenses
+from leadflow.llm.licenses import scan_licenses, spelled, to_search
 
 WORD = re.compile("[a-z0-9]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -96,4 +96,11 @@ def test_words_are_not_shuffled(spark, sf001, monkeypatch, capsys):
     monkeypatch.setattr(licenses, "saved", lambda rows, purpose: rows.explain() or saved(rows, purpose))
     scan_licenses(*(spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("source_files", "license_texts")))
     keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", capsys.readouterr().out))
-    assert "path" in keys and not [key for key in keys if "path" in key and ("word" in key or "segment" in key)]
+    assert "path" in keys and not [key for key in keys if "path" in key and ("word" in key or "segment" in key or "pair" in key)]
+
+
+def test_only_reworded_texts_are_searched(spark):
+    """A text that holds a wording word for word has the highest cosine already."""
+    texts = spark.createDataFrame([(["x", "b", "c"], ["b", "c"], 2), (["ab", "c", "x"], ["b", "c"], 2), (["b", "x", "c"], ["b", "c"], 2)], "words array<string>, wanted array<string>, n int")
+    searched = texts.withColumn("text", spelled(texts.words)).withColumn("wording", spelled(texts.wanted)).select(to_search())
+    assert [row[0] for row in searched.collect()] == [None, ["ab", "c", "x"], ["b", "x", "c"]]
