@@ -4,7 +4,7 @@ A file's own licences are those whose known wordings it holds, and those that it
 SPDX tags name. A wording may stand anywhere in a file, wrapped and reworded in places. So it is
 compared with every stretch of as many words, by the cosine of sparse word
 counts. Long files are cut into overlapping segments that are searched apart. A segment
-is only searched for wordings most of whose words it holds, and not for those that it
+is only searched for wordings whose words it holds often enough, and not for those that it
 holds word for word.
 
 As a stretch moves on by one word, one word leaves it and one enters. Each changes the
@@ -14,6 +14,8 @@ that word alone, so running sums give the cosine at every place.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,21 +65,32 @@ def cut(files: DataFrame, longest: int) -> DataFrame:
     return segments.withColumn("words", F.slice("words", F.col("segment") * SEGMENT + 1, F.lit(SEGMENT - 1 + longest)))
 
 
-def likely_wordings(segments: DataFrame, known: DataFrame, least: float) -> DataFrame:
+def length_ranges(longest: int) -> list[tuple[float, float]]:
+    """Ranges that hold the length of every stretch of up to ``longest`` words, divided by its wording's length."""
+    ends = [0.0, *(2 ** (k / 2) for k in range(-2, math.ceil(math.log2(longest)) + 1))]
+    return list(zip(ends, ends[1:]))
+
+
+def likely_wordings(segments: DataFrame, known: DataFrame, longest: int, least: float) -> DataFrame:
     """For each ``path`` a map from its segments to the ids of wordings that a stretch in them could reach the ``least`` cosine with.
 
-    No stretch is closer to a wording than the wording's part that consists of the words
-    it holds. Also, the scalar product of a stretch can't exceed that of its segment, and
-    a stretch of n words is at least as long as the square root of n.
+    A stretch is taken to hold each of a wording's words as often as suits it best, though
+    no more often than its segment, and to be filled up with different other words. Its
+    length is a square root, which lies above its chord in each range of lengths. With the chord in its
+    place every word counts by itself, and the best number of copies is the whole number next to a parabola's top.
     """
     key = ["path", "segment", "size", "id", "n", "length2"]
     held = segments.select("path", "segment", F.size("words").alias("size"), F.explode("words").alias("word"))
     # Most words of a text are in no wording, so they are dropped before any are counted.
     held = held.join(F.broadcast(known.select("word").distinct()), "word").groupBy("path", "segment", "size", "word").agg(F.count(F.lit(1)).alias("found"))
-    met = held.join(F.broadcast(known), "word").groupBy(*key).agg(
-        F.sum(F.col("times") * F.col("times")).alias("part2"), F.sum(F.col("times") * F.col("found")).alias("total"),
-    )
-    likely = met.where((F.col("part2") >= least**2 * F.col("length2") - 1e-6) & (F.col("total") >= least * F.sqrt(F.col("length2") * F.least("n", "size")) - 1e-6))
+    # A single common word gives more than this.
+    least = max(least, 1e-6)
+    gains, enough = [], F.lit(False)
+    for k, (low, high) in enumerate(length_ranges(longest)):
+        copies = F.least("found", F.floor((low + high) / (2 * least) * F.col("times")) + 1)
+        gains.append(F.sum((low + high) * F.col("times") * copies - least * copies * (copies - 1)).alias(f"gain{k}"))
+        enough |= F.col(f"gain{k}") >= least * (F.least("n", "size") + low * high * F.col("length2")) - 1e-6
+    likely = held.join(F.broadcast(known), "word").groupBy(*key).agg(*gains).where(enough)
     likely = likely.groupBy("path", "segment").agg(F.collect_set("id").alias("ids"))
     return likely.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("segment", "ids"))).alias("likely"))
 
@@ -93,7 +106,7 @@ def best_cosines(files: DataFrame, wordings: DataFrame, least: float) -> DataFra
     longest = known.agg(F.max("n")).first()[0] or 1
     # All later steps go by path, so that only the texts are shuffled, and only once.
     files = files.repartition("path")
-    likely = files.join(likely_wordings(cut(files, longest), known, least), "path")
+    likely = files.join(likely_wordings(cut(files, longest), known, longest, least), "path")
     lengths = known.select("license", "id", "n", F.col("length2").alias("wording2")).distinct()
     spellings = wordings.select(wording_id(), spelled(words(F.col("wording"))).alias("wording")).distinct()
     pairs = cut(likely, longest).withColumn("text", spelled(F.col("words"))).withColumn("id", F.explode(F.col("likely")[F.col("segment")])).drop("likely")

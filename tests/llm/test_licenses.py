@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from math import sqrt
@@ -5,7 +6,7 @@ from math import sqrt
 import pytest
 
 from leadflow.llm import licenses
-from leadflow.llm.licenses import scan_licenses, spelled, to_search
+from leadflow.llm.licenses import known_wordings, likely_wordings, scan_licenses, spelled, to_search
 
 WORD = re.compile("[a-z0-9]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -104,3 +105,22 @@ def test_only_reworded_texts_are_searched(spark):
     texts = spark.createDataFrame([(["x", "b", "c"], ["b", "c"], 2), (["ab", "c", "x"], ["b", "c"], 2), (["b", "x", "c"], ["b", "c"], 2)], "words array<string>, wanted array<string>, n int")
     searched = texts.withColumn("text", spelled(texts.words)).withColumn("wording", spelled(texts.wanted)).select(to_search())
     assert [row[0] for row in searched.collect()] == [None, ["ab", "c", "x"], ["b", "x", "c"]]
+
+
+def test_texts_with_too_few_copies_are_not_searched(spark):
+    """The made-up text holds all words of the wording, but no stretch of it is closer than 0.84."""
+    wording, text = "the the the the of of of and and to use", "the the of of and to use x y z w"
+    known = known_wordings(spark.createDataFrame([("One", wording)], "license string, wording string"))
+    segments = spark.createDataFrame([("a", 0, text.split()), ("b", 0, wording.split()[::-1])], "path string, segment int, words array<string>")
+    assert 0.83 < best_cosine(wording.split(), text.split()) < 0.84
+    assert [row.path for row in likely_wordings(segments, known, 11, 0.91).collect()] == ["b"]
+
+
+@pytest.mark.parametrize("least", [0.6, 0.91])
+def test_no_close_text_is_missed(spark, least):
+    """Made-up texts of few different words, some many times, so that lengths of stretches differ widely."""
+    chance = random.Random(5)
+    text = lambda longest: " ".join(chance.choices("abcdefghijkl", [chance.random() ** 4 for _ in range(12)], k=chance.randint(1, longest)))
+    wordings, files = [(f"L{i}", text(40)) for i in range(30)], [(f"{i}/a", text(90)) for i in range(200)]
+    found = scan_licenses(spark.createDataFrame(files, "path string, content string"), spark.createDataFrame(wordings, "license string, wording string"), least)
+    assert rounded(found.collect()) == rounded(plain_scan(files, wordings, least))
